@@ -1,0 +1,172 @@
+"""Repairs of what careless loads leave behind: repeated roster rows, stray links and matches loaded twice.
+
+Each repair first works out a compact list of faults and then applies it to the large tables.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stumpline.functions.scoring import sums
+from stumpline.model import BALL_ROLES, LINKS, MENTIONS, OWNERS, Link, MatchTables
+from stumpline.operators.context import join_on_link, keyed_innings, keyed_overs, with_match_id
+from stumpline.operators.frames import present, stacked
+from stumpline.operators.totals import ball_totals
+from stumpline.scale.scratch import stash
+from stumpline.scale.workers import side_by_side
+
+
+class Repair(NamedTuple):
+    """The new content of the tables that a repair changes, and a report of what it found."""
+
+    tables: dict[str, DataFrame]
+    report: DataFrame
+
+
+def dedupe_players(tables: MatchTables) -> Repair:
+    """Keep the lowest id among the player rows of one team row and name, and repoint all links to it.
+
+    The report has each surviving row with the `copies` it stands for and the `links` that now point at it.
+    """
+    # Rows without a name are never copies of each other.
+    entries = tables.players.groupBy("team_id", "name", F.when(F.isnull("name"), F.col("id")))
+    survivors = entries.agg(F.min("id").alias("new_id"), F.count("*").alias("copies"))
+    survivors = stash(survivors.select("new_id", "team_id", "name", "copies"))
+    copies = tables.players.join(survivors.where("copies > 1"), ["team_id", "name"]).where("id <> new_id")
+    moves = stash(copies.select("id", "new_id"))
+
+    repaired = {**_repointed(tables, "players", moves), "players": _without(tables.players, "id", moves)}
+    uses = stacked(
+        tables[table].select(F.explode(F.array(*(link.column for link in links))).alias("id"))
+        for table, links in _links_by_table("players").items()
+    )
+    links = (
+        uses.groupBy("id").count().join(moves, "id", "left")
+        .groupBy(F.coalesce("new_id", "id").alias("new_id")).agg(F.sum("count").alias("links"))
+    )
+    return Repair(repaired, survivors.join(links, "new_id", "left").fillna(0, ["links"]).withColumnRenamed("new_id", "id"))
+
+
+def relink_to_own_match(tables: MatchTables) -> Repair:
+    """Point player links that lead into another match at the row of that name in the ball's own match.
+
+    A link stays as it is if there is no such row. The report has one row per ball and `role` with a stray link.
+    """
+    links = [f"{role}_id" for role in BALL_ROLES]
+    homes = tables.teams.selectExpr("id AS team_id", "matches_id AS home")
+    rosters = tables.players.select("id", "name", "team_id").join(homes, "team_id")
+    used = (
+        with_match_id(tables, ball_totals(tables, ["inning_id", *links], ["balls"]))
+        .select("matches_id", F.explode(F.array(*links)).alias("batter_id"))
+        .distinct()
+    )
+    strays = join_on_link(tables, used, "deliveries.batter_id", rosters.withColumnRenamed("id", "batter_id"), "inner")
+    own_rows = rosters.groupBy(F.col("home").alias("matches_id"), "name").agg(F.min("id").alias("new_player_id"))
+    # One map per match, with an entry per player who strayed, lets a single join repair all three roles.
+    fix = F.struct("batter_id", F.struct("name", "new_player_id"))
+    fixes = stash(
+        strays.where("home <> matches_id")
+        .join(own_rows, ["matches_id", "name"], "left")
+        .groupBy("matches_id")
+        .agg(F.map_from_entries(F.collect_list(fix)).alias("fixes"))
+        .join(keyed_innings(tables), "matches_id")
+        .selectExpr("inning_id", "matches_id AS own_match", "fixes")
+    )
+    by_over = keyed_overs(tables).join(fixes, "inning_id").select("over_id", "own_match", "fixes")
+    balls = tables.deliveries.join(by_over, "over_id", "left")
+
+    relinked = balls.withColumns({link: F.expr(f"coalesce(fixes[{link}].new_player_id, {link})") for link in links})
+    roles = ", ".join(f"struct('{role}' AS role, {role}_id AS old_player_id)" for role in BALL_ROLES)
+    report = (
+        present(balls, "fixes")
+        .selectExpr("id AS delivery_id", "own_match", "fixes", f"inline(array({roles}))")
+        .selectExpr("delivery_id", "role", "own_match AS matches_id", "old_player_id", "fixes[old_player_id] AS fix")
+        .where("fix IS NOT NULL")
+        .select("delivery_id", "role", "matches_id", "old_player_id", "fix.*")
+    )
+    return Repair({"deliveries": relinked.select(tables.deliveries.columns)}, report)
+
+
+def duplicate_matches(tables: MatchTables) -> DataFrame:
+    """Each `matches_id` that is a later copy of the match `kept_id`.
+
+    Copies agree in date, venue, gender, format, team names, balls and runs. A match without a date or without
+    teams has no copies.
+    """
+    names = tables.teams.groupBy("matches_id").agg(F.sort_array(F.collect_set("name")).alias("names"))
+    innings = with_match_id(tables, ball_totals(tables, ["inning_id"], ["balls", "runs"]))
+    signature = F.struct("match_date", "venue", "gender", "match_type", "names", "balls", "runs")
+    signed = stash(
+        present(tables.matches, "match_date")
+        .withColumnRenamed("id", "matches_id")
+        .join(names, "matches_id")
+        .join(innings.groupBy("matches_id").agg(*sums("balls", "runs")), "matches_id", "left")
+        .fillna(0, ["balls", "runs"])
+        .select("matches_id", signature.alias("signature"))
+    )
+    originals = signed.groupBy("signature").agg(F.min("matches_id").alias("kept_id"), F.count("*").alias("loads"))
+    copies = signed.join(originals.where("loads > 1"), "signature").where("matches_id <> kept_id")
+    return copies.select("matches_id", "kept_id")
+
+
+def drop_duplicate_matches(tables: MatchTables) -> Repair:
+    """Remove later copies of matches with all their rows.
+
+    Links from other matches into removed rows move to a remaining row of the same name, preferably in the kept
+    match, and stay as they are if there is none. The report counts the rows that went with each copy.
+    """
+    copies = stash(duplicate_matches(tables))
+    removed = {"matches": copies.selectExpr("matches_id AS id", "matches_id AS copy_id", "kept_id")}
+    remaining = {"matches": _without(tables.matches, "id", removed["matches"])}
+    for table, column, parent in OWNERS:
+        owned = tables[table].join(removed[parent].selectExpr(f"id AS {column}", "copy_id", "kept_id"), column)
+        owned = owned.select("id", "copy_id", "kept_id", *{"name"} & set(owned.columns))
+        removed[table] = stash(owned) if any(link.parent == table for link in LINKS) else owned
+        remaining[table] = _without(tables[table], column, removed[parent])
+
+    teams = remaining["teams"].select("id", "name", "matches_id")
+    players = remaining["players"].select("id", "name", "team_id")
+    heirs = {"teams": teams, "players": players.join(teams.selectExpr("id AS team_id", "matches_id"), "team_id", "left")}
+    moves = side_by_side(copies.sparkSession, lambda table: stash(_successors(removed[table], heirs[table])), heirs)
+    for parent, parent_moves in zip(heirs, moves):
+        remaining |= _repointed(tables, parent, parent_moves, remaining)
+
+    counted = ("teams", "players", "innings", "deliveries", "wickets", "extras")
+    rows = stacked(removed[table].selectExpr("copy_id AS matches_id", "kept_id", f"'{table}' AS source") for table in counted)
+    counts = (F.expr(f"count_if(source = '{table}') AS n_{table}") for table in counted)
+    return Repair(remaining, rows.groupBy("matches_id", "kept_id").agg(*counts))
+
+
+def _successors(removed: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The `new_id` that takes over from each removed team or player row, if any has its name."""
+    in_kept_match = remaining.groupBy(F.col("matches_id").alias("kept_id"), "name").agg(F.min("id").alias("near"))
+    anywhere = remaining.groupBy("name").agg(F.min("id").alias("far"))
+    found = removed.join(in_kept_match, ["kept_id", "name"], "left").join(anywhere, "name")
+    return found.select("id", F.coalesce("near", "far").alias("new_id"))
+
+
+def _links_by_table(parent: str) -> dict[str, list[Link]]:
+    """The links that merely mention a row of `parent`, rather than belong to it."""
+    links = [link for link in MENTIONS if link.parent == parent]
+    return {link.table: [other for other in links if other.table == link.table] for link in links}
+
+
+def _repointed(
+    tables: MatchTables, parent: str, moves: DataFrame, current: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """The tables that mention `parent`, or their `current` versions, with each `id` of `moves` now its `new_id`."""
+    repointed = {}
+    for table, links in _links_by_table(parent).items():
+        rows = current[table] if current else tables[table]
+        for _, column, _ in links:
+            rows = join_on_link(tables, rows, f"{table}.{column}", moves.withColumnRenamed("id", column), "left")
+            rows = rows.withColumn(column, F.coalesce("new_id", column)).drop("new_id")
+        repointed[table] = rows.select(tables[table].columns)
+    return repointed
+
+
+def _without(rows: DataFrame, column: str, gone: DataFrame) -> DataFrame:
+    return rows.join(gone.selectExpr(f"id AS {column}"), column, "left_anti").select(rows.columns)
