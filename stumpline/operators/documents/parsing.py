@@ -99,7 +99,7 @@ def _holds_non_string() -> str:
     again, this time keeping the JSON type of each text field.
     """
     doubtful = _any_text("doc", f"text RLIKE r'{RENDERED_NON_STRING}'", prepare="array_distinct")
-    confirmed = _any_text("typed", "schema_of_variant(text) <> 'STRING'")
+    confirmed = _any_text("typed", "schema_of_variant(text) NOT IN ('STRING', 'VOID')")
     return f"if({doubtful}, exists(array({_from_json('variant')}), typed -> {confirmed}), false) IS TRUE"
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stumpline.operators.forecasts import chase, innings_total, match_winner, rain_table
 from stumpline.plans.training import Forecast, train_and_score
 from stumpline.scale.scratch import new_folder
-from stumpline.sources.datasets import read_stored_tables
+from stumpline.queries.inputs import stored_tables
 
 
 def _scored(forecast: Forecast, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    return train_and_score(forecast, read_stored_tables(spark, data_dir), output or new_folder(spark, "model"))
+    return train_and_score(forecast, stored_tables(spark, data_dir), output or new_folder(spark, "model"))
 
 
 def chase_win_probability(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,4 +31,4 @@ def match_winner_forecast(spark: SparkSession, data_dir: str, output: str | None
 
 def rain_resource_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """For twenty-over matches, the runs still to come for each number of overs left and wickets down."""
-    return rain_table.resource_table(read_stored_tables(spark, data_dir), overs=20)
+    return rain_table.resource_table(stored_tables(spark, data_dir), overs=20)

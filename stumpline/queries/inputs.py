@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stumpline.model import MatchTables
 from stumpline.scale.scratch import new_folder
 from stumpline.sources.archives import read_archives
-from stumpline.sources.datasets import read_updates, table_path
+from stumpline.sources.datasets import read_stored_tables, read_updates, table_path
 from stumpline.sources.documents import read_documents
 from stumpline.sources.match_store import MatchStore
 from stumpline.sources.table_folder import TableFolder
 
 
+def stored_tables(spark: SparkSession, data_dir: str) -> MatchTables:
+    """The tables of the `MatchStore` at `data_dir` if there is one, else the folder's `stored_*` tables."""
+    store = MatchStore(spark, data_dir)
+    return store.tables() if store.exists else read_stored_tables(spark, data_dir)
+
+
 def match_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, table_path(data_dir, "match_files"))
 

@@ -13,10 +13,10 @@ from stumpline.operators.quality.keys import column_fill
 from stumpline.plans import loading, reporting
 from stumpline.plans.full_run import run_from_archives
 from stumpline.plans.views import register_tables
-from stumpline.queries.inputs import archive_members, match_files, match_updates, output_folder, output_store
+from stumpline.queries.inputs import archive_members, match_files, match_updates, output_folder, output_store, stored_tables
 from stumpline.scale.scratch import new_folder
 from stumpline.sources.archives import member_documents
-from stumpline.sources.datasets import read_stored_tables, table_path
+from stumpline.sources.datasets import table_path
 from stumpline.sources.match_store import MatchStore
 
 
@@ -74,4 +74,4 @@ def closing_strike_rate_leaders(spark: SparkSession, data_dir: str, year: int =
 
 def register_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make all thirteen tables available to SQL by name, and show how far each column is filled."""
-    return column_fill(register_tables(read_stored_tables(spark, data_dir)))
+    return column_fill(register_tables(stored_tables(spark, data_dir)))

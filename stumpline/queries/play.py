@@ -5,57 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.operators.play import innings, summaries
-from stumpline.queries.inputs import output_folder
-from stumpline.sources.datasets import read_stored_tables
+from stumpline.queries.inputs import output_folder, stored_tables
 
 
 def delivery_context(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write `delivery_context`, a wide ball-by-ball table with names on every row, partitioned by year."""
-    wide = innings.delivery_context(read_stored_tables(spark, data_dir))
+    wide = innings.delivery_context(stored_tables(spark, data_dir))
     folder = output_folder(spark, output, "context").publish({"delivery_context": wide}, partition_by="year")
     return folder.read("delivery_context")
 
 
 def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoreboard line of every innings: runs, wickets, balls and run rate."""
-    return innings.innings_totals(read_stored_tables(spark, data_dir))
+    return innings.innings_totals(stored_tables(spark, data_dir))
 
 
 def over_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each innings over by over, with the running score and wickets."""
-    return innings.over_progression(read_stored_tables(spark, data_dir))
+    return innings.over_progression(stored_tables(spark, data_dir))
 
 
 def chase_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every limited-overs chase after each ball: runs needed, balls left and required rate."""
-    return innings.chase_progress(read_stored_tables(spark, data_dir))
+    return innings.chase_progress(stored_tables(spark, data_dir))
 
 
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every innings as partnerships, with their batters, their runs and the score at each fall of a wicket."""
-    return innings.partnerships(read_stored_tables(spark, data_dir))
+    return innings.partnerships(stored_tables(spark, data_dir))
 
 
 def venue_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ground by format: first-innings scores, and what batting first or winning the toss is worth."""
-    return summaries.venue_profiles(read_stored_tables(spark, data_dir))
+    return summaries.venue_profiles(stored_tables(spark, data_dir))
 
 
 def extras_conceded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra runs that each team gives away in the field, by year and type."""
-    return summaries.extras_conceded(read_stored_tables(spark, data_dir))
+    return summaries.extras_conceded(stored_tables(spark, data_dir))
 
 
 def dismissal_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wickets fall in each format and phase of the innings."""
-    return summaries.dismissal_breakdown(read_stored_tables(spark, data_dir))
+    return summaries.dismissal_breakdown(stored_tables(spark, data_dir))
 
 
 def scoring_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scoring by year, gender and format, with every subtotal and the grand total."""
-    return summaries.scoring_cube(read_stored_tables(spark, data_dir))
+    return summaries.scoring_cube(stored_tables(spark, data_dir))
 
 
 def approx_innings_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of typical and extreme innings totals for each format and year."""
-    return summaries.innings_quantiles(read_stored_tables(spark, data_dir))
+    return summaries.innings_quantiles(stored_tables(spark, data_dir))

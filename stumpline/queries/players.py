@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.functions.scoring import REPORT_YEAR
 from stumpline.operators.players import adjusted, batting, bowling, census, intervals, spells, strike_rates, styles
-from stumpline.queries.inputs import output_folder
-from stumpline.sources.datasets import read_stored_tables
+from stumpline.queries.inputs import output_folder, stored_tables
 
 
 def batter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs and balls of every batter in every year."""
-    return strike_rates.batter_totals(read_stored_tables(spark, data_dir))
+    return strike_rates.batter_totals(stored_tables(spark, data_dir))
 
 
 def strike_rate_leaders(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, top: int = 20) -> DataFrame:
@@ -27,71 +26,71 @@ def batter_season_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualified_strike_rate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten fastest scorers of each year, gender and format among those who faced thirty balls."""
-    return strike_rates.qualified_leaders(read_stored_tables(spark, data_dir))
+    return strike_rates.qualified_leaders(stored_tables(spark, data_dir))
 
 
 def batting_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batting card of every innings: runs, balls, boundaries and dismissal of each batter."""
-    return batting.scorecards(read_stored_tables(spark, data_dir))
+    return batting.scorecards(stored_tables(spark, data_dir))
 
 
 def batting_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's career by gender and format: runs, average, strike rate, best score and milestones."""
-    return batting.careers(read_stored_tables(spark, data_dir))
+    return batting.careers(stored_tables(spark, data_dir))
 
 
 def batter_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter innings by innings, with career runs so far and form over the last five."""
-    return batting.rolling_form(read_stored_tables(spark, data_dir))
+    return batting.rolling_form(stored_tables(spark, data_dir))
 
 
 def fastest_fifties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fifty and the balls it took, ranked within its format."""
-    return batting.fastest_to(read_stored_tables(spark, data_dir), milestone=50)
+    return batting.fastest_to(stored_tables(spark, data_dir), milestone=50)
 
 
 def bowling_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bowling card of every innings: balls, maidens, runs conceded and wickets of each bowler."""
-    return bowling.bowling_figures(read_stored_tables(spark, data_dir))
+    return bowling.bowling_figures(stored_tables(spark, data_dir))
 
 
 def bowling_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty leading wicket-takers of each year and gender, with economy and best figures."""
-    return bowling.bowling_leaders(read_stored_tables(spark, data_dir))
+    return bowling.bowling_leaders(stored_tables(spark, data_dir))
 
 
 def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record of every batter against every bowler they have faced."""
-    return bowling.matchups(read_stored_tables(spark, data_dir))
+    return bowling.matchups(stored_tables(spark, data_dir))
 
 
 def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's history of spells with teams."""
-    return spells.player_team_spells(read_stored_tables(spark, data_dir))
+    return spells.player_team_spells(stored_tables(spark, data_dir))
 
 
 def opponent_adjusted_batting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batter's strike rate, corrected for the quality of the bowlers faced."""
-    return adjusted.opponent_adjusted_batting(read_stored_tables(spark, data_dir))
+    return adjusted.opponent_adjusted_batting(stored_tables(spark, data_dir))
 
 
 def strike_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% bootstrap interval around the strike rate of each batter with ten innings."""
-    return intervals.strike_rate_intervals(batting.batter_innings(read_stored_tables(spark, data_dir)))
+    return intervals.strike_rate_intervals(batting.batter_innings(stored_tables(spark, data_dir)))
 
 
 def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batters in four scoring styles, by how often they block, run and hit boundaries."""
-    return styles.cluster_styles(styles.shot_shares(read_stored_tables(spark, data_dir)))
+    return styles.cluster_styles(styles.shot_shares(stored_tables(spark, data_dir)))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save mergeable `player_sketches`, and estimate from them how many batters, bowlers and match-ups there are."""
-    sketches = census.player_sketches(read_stored_tables(spark, data_dir))
+    sketches = census.player_sketches(stored_tables(spark, data_dir))
     folder = output_folder(spark, output, "sketches").publish({"player_sketches": sketches})
     return census.distinct_players(folder.read("player_sketches"))
 
 
 def approx_busiest_batters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that face an outsize share of all balls, such as stand-ins and merged namesakes."""
-    return census.busiest_batters(read_stored_tables(spark, data_dir))
+    return census.busiest_batters(stored_tables(spark, data_dir))

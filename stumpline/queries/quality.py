@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.operators.players.identities import resolve_identities
 from stumpline.operators.quality import keys, reconcile, repairs
-from stumpline.queries.inputs import output_folder
-from stumpline.sources.datasets import read_stored_tables
+from stumpline.queries.inputs import output_folder, stored_tables
 
 
 def _published(spark: SparkSession, repair: repairs.Repair, output: str | None) -> DataFrame:
@@ -17,44 +16,44 @@ def _published(spark: SparkSession, repair: repairs.Repair, output: str | None)
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table: ids that are not unique, and rows that are stored twice under different ids."""
-    return keys.audit_primary_keys(read_stored_tables(spark, data_dir))
+    return keys.audit_primary_keys(stored_tables(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per link between the tables: how many rows point at nothing."""
-    return keys.audit_foreign_keys(read_stored_tables(spark, data_dir))
+    return keys.audit_foreign_keys(stored_tables(spark, data_dir))
 
 
 def reconcile_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balls whose extra runs disagree with their itemised extras."""
-    return reconcile.reconcile_extras(read_stored_tables(spark, data_dir))
+    return reconcile.reconcile_extras(stored_tables(spark, data_dir))
 
 
 def reconcile_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded winning margin, checked against the ball-by-ball record."""
-    return reconcile.reconcile_margins(read_stored_tables(spark, data_dir))
+    return reconcile.reconcile_margins(stored_tables(spark, data_dir))
 
 
 def find_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that differ only in case, outer spaces or Unicode form, and so split the rows of reports."""
-    return reconcile.name_variants(read_stored_tables(spark, data_dir))
+    return reconcile.name_variants(stored_tables(spark, data_dir))
 
 
 def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One person id for each player row, joining misspellings and separating namesakes."""
-    return resolve_identities(read_stored_tables(spark, data_dir))
+    return resolve_identities(stored_tables(spark, data_dir))
 
 
 def dedupe_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the players without repeated roster entries, and the tables that link to them; list the survivors."""
-    return _published(spark, repairs.dedupe_players(read_stored_tables(spark, data_dir)), output)
+    return _published(spark, repairs.dedupe_players(stored_tables(spark, data_dir)), output)
 
 
 def relink_to_own_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the deliveries with player links brought back into their own match; list the links that strayed."""
-    return _published(spark, repairs.relink_to_own_match(read_stored_tables(spark, data_dir)), output)
+    return _published(spark, repairs.relink_to_own_match(stored_tables(spark, data_dir)), output)
 
 
 def drop_duplicate_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the nine tables without matches that were loaded again; list the copies that went."""
-    return _published(spark, repairs.drop_duplicate_matches(read_stored_tables(spark, data_dir)), output)
+    return _published(spark, repairs.drop_duplicate_matches(stored_tables(spark, data_dir)), output)

@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from stumpline.functions.scoring import REPORT_YEAR
 from stumpline.operators.context import dated_matches, in_year
 from stumpline.operators.teams import games, pools, ratings, win_records
-from stumpline.sources.datasets import read_stored_tables
+from stumpline.queries.inputs import stored_tables
 
 MATCH_HEADER = ("matches_id", "match_date", "gender", "match_type", "venue")
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return games.games_of(read_stored_tables(spark, data_dir))
+    return games.games_of(stored_tables(spark, data_dir))
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return win_records.win_records(read_stored_tables(spark, data_dir))
+    return win_records.win_records(stored_tables(spark, data_dir))
 
 
 def team_win_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,57 +32,57 @@ def best_teams(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> D
 
 def decided_win_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's win record without ties, no-results and rain-rule matches, winless teams included."""
-    return win_records.win_records(read_stored_tables(spark, data_dir), decided_only=True, include_winless=True)
+    return win_records.win_records(stored_tables(spark, data_dir), decided_only=True, include_winless=True)
 
 
 def games_with_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard win records with winless teams kept, provided that any match has a winner at all."""
-    tables = read_stored_tables(spark, data_dir)
+    tables = stored_tables(spark, data_dir)
     return win_records.if_any_decided(tables, win_records.win_records(tables, include_winless=True))
 
 
 def games_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many games each team played per year and gender, without rain-rule matches."""
-    tables = read_stored_tables(spark, data_dir)
+    tables = stored_tables(spark, data_dir)
     return win_records.games_played(tables, win_records.counted_matches(tables))
 
 
 def games_won(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many games each team won per year and gender, without rain-rule matches."""
-    tables = read_stored_tables(spark, data_dir)
+    tables = stored_tables(spark, data_dir)
     return win_records.games_won(tables, win_records.counted_matches(tables))
 
 
 def matches_in_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The matches that began in one year."""
-    return in_year(dated_matches(read_stored_tables(spark, data_dir)), year).select(*MATCH_HEADER)
+    return in_year(dated_matches(stored_tables(spark, data_dir)), year).select(*MATCH_HEADER)
 
 
 def matches_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that the rain rule settled."""
-    return win_records.matches_by_method(read_stored_tables(spark, data_dir))
+    return win_records.matches_by_method(stored_tables(spark, data_dir))
 
 
 def exclude_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches with an outcome that the rain rule did not settle."""
-    tables = read_stored_tables(spark, data_dir)
+    tables = stored_tables(spark, data_dir)
     return win_records.exclude_methods(tables, dated_matches(tables)).select(*MATCH_HEADER)
 
 
 def decided_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that record a winner."""
-    return win_records.decided_matches(read_stored_tables(spark, data_dir)).select(*MATCH_HEADER, "winner_id")
+    return win_records.decided_matches(stored_tables(spark, data_dir)).select(*MATCH_HEADER, "winner_id")
 
 
 def match_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of each match's winner."""
-    tables = read_stored_tables(spark, data_dir)
+    tables = stored_tables(spark, data_dir)
     return win_records.match_winners(tables, dated_matches(tables).select(*MATCH_HEADER, "winner_id")).drop("winner_id")
 
 
 def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's matches one by one, with result and margin: the detail behind the win records."""
-    return win_records.team_appearances(read_stored_tables(spark, data_dir))
+    return win_records.team_appearances(stored_tables(spark, data_dir))
 
 
 def team_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +122,4 @@ def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pools of teams that chains of matches link, within which records can be compared."""
-    return pools.team_pools(read_stored_tables(spark, data_dir))
+    return pools.team_pools(stored_tables(spark, data_dir))
