@@ -22,7 +22,7 @@ def local_session() -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "2g",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
