@@ -37,6 +37,11 @@ def chained(arrays: str) -> str:
     return f"coalesce(flatten(array_compact({arrays})), array())"
 
 
+def flat_map(array: str, function: str) -> str:
+    """All elements of the arrays that the SQL lambda `function` makes from the elements of `array`."""
+    return chained(f"transform({array}, {function})")
+
+
 def length_of(array: str) -> str:
     """The number of elements, 0 for null."""
     return f"coalesce(array_size({array}), 0)"

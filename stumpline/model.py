@@ -81,6 +81,15 @@ LINKS = OWNERS + MENTIONS
 BALL_ROLES = ("batter", "bowler", "non_striker")
 
 
+def mentions_of(parent: str) -> dict[str, list[str]]:
+    """By table, the columns that merely mention a row of `parent` rather than belong to it."""
+    columns: dict[str, list[str]] = {}
+    for link in MENTIONS:
+        if link.parent == parent:
+            columns.setdefault(link.table, []).append(link.column)
+    return columns
+
+
 def _table(name: str) -> property:
     return property(lambda tables: tables[name], doc=f"The {name} table.")
 

@@ -1,4 +1,4 @@
-"""Following links: from balls up to their innings and match, and from ids to team and player names.
+"""Following links: from balls up to their over, innings and match.
 
 Going upward drops rows whose parent does not exist. Where rows already carry the wanted columns, as those of a
 `MatchStore` do, no join is made.
@@ -8,13 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import match_year
-from stumpline.model import LINKS, MatchTables, table_columns
+from stumpline.model import MatchTables, table_columns
 from stumpline.scale.sizing import is_small
-from stumpline.scale.skew import find_hot_keys, salted_join
 
 
 def dated_matches(tables: MatchTables) -> DataFrame:
@@ -35,12 +34,6 @@ def keyed_balls(tables: MatchTables) -> DataFrame:
     return tables.deliveries.select(table_columns("deliveries")).withColumnRenamed("id", "delivery_id")
 
 
-def numbered_innings(tables: MatchTables) -> DataFrame:
-    """The innings with `innings_no`, their order of play from 1."""
-    order_of_play = Window.partitionBy("matches_id").orderBy("inning_id")
-    return keyed_innings(tables).withColumn("innings_no", F.row_number().over(order_of_play))
-
-
 def in_year(rows: DataFrame, year: int) -> DataFrame:
     """The rows of one calendar year. Of a `MatchStore`, only that year's files are read."""
     return rows.where(F.col("year") == year)
@@ -77,31 +70,3 @@ def balls_with_match(tables: MatchTables, *columns: str) -> DataFrame:
     if set(columns) <= set(tables.deliveries.columns):
         return tables.deliveries.withColumnRenamed("id", "delivery_id")
     return through_overs(tables, keyed_balls(tables), lambda rows: with_match(tables, rows, *columns))
-
-
-def join_on_link(tables: MatchTables, rows: DataFrame, link: str, lookup: DataFrame, how: str) -> DataFrame:
-    """Join on the column of `link`, written 'table.column', even if a few ids fill a large share of it.
-
-    All balls of unregistered players point at one stand-in row, so such ids are found and salted.
-    """
-    table, column = link.split(".")
-    if is_small(lookup):
-        return rows.join(lookup, column, how)
-    return salted_join(rows, lookup, column, find_hot_keys(tables[table], column), how)
-
-
-def with_name(tables: MatchTables, rows: DataFrame, link: str, name: str = "name", how: str = "left") -> DataFrame:
-    """Add, as column `name`, the name of the team or player row that `link` points at."""
-    _, column, parent = next(known for known in LINKS if f"{known.table}.{known.column}" == link)
-    return join_on_link(tables, rows, link, tables[parent].selectExpr(f"id AS {column}", f"name AS {name}"), how)
-
-
-def with_player(tables: MatchTables, rows: DataFrame, role: str, name: str = "name") -> DataFrame:
-    """Swap the id of the batter or bowler for their name, keeping only rows that lead to a name."""
-    named = with_name(tables, rows, f"deliveries.{role}_id", name, "inner")
-    return named.where(f"{name} IS NOT NULL").drop(f"{role}_id")
-
-
-def with_batter_and_bowler(tables: MatchTables, rows: DataFrame) -> DataFrame:
-    """Swap both ids for the names `batter` and `bowler`, keeping only rows that lead to two names."""
-    return with_player(tables, with_player(tables, rows, "batter", "batter"), "bowler", "bowler")

@@ -9,10 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stumpline.functions.json_values import length_of, path_key
+from stumpline.functions.json_values import path_key
 from stumpline.model import BALL_ROLES, MatchTables, table_columns
 from stumpline.operators.documents.resolving import resolve_player, resolve_team, team_position
 
+# The positions that lead from a match to each kind of row.
+TEAM = ("team_pos",)
+PLAYER = (*TEAM, "player_pos")
+INNINGS = ("innings_pos",)
+OVER = (*INNINGS, "over_pos")
+BALL = (*OVER, "ball_pos")
+
 # Loaded rows also carry their ancestry, which saves readers the joins up to the match.
 ADDED_COLUMNS = {
     "matches": ["outcome_id", "doc_id", "update_id", "modified_at", "year"],
@@ -27,20 +34,12 @@ ADDED_COLUMNS = {
 }
 
 
-def to_tables(records: DataFrame, closing_only: bool = False) -> MatchTables:
-    """The nine linked tables of valid match records.
-
-    With `closing_only`, play is cut down to each match's finish: the overs of its last innings, the balls of
-    the last of those overs, and the wickets and extras of the last of those balls.
-    """
-    headers = {"matches": matches, "teams": teams, "outcomes": outcomes, "players": players, "innings": innings}
-    play = {"overs": overs, "deliveries": deliveries, "wickets": wickets, "extras": extras}
-
-    def table(name: str) -> DataFrame:
-        rows = play[name](records, closing_only) if name in play else headers[name](records)
-        return rows.selectExpr(*table_columns(name), *ADDED_COLUMNS[name])
-
-    return MatchTables(table)
+def to_tables(records: DataFrame) -> MatchTables:
+    """The nine linked tables of valid match records."""
+    builders = (matches, teams, outcomes, players, innings, overs, deliveries, wickets, extras)
+    by_name = {builder.__name__: builder for builder in builders}
+    records = with_ids(records)
+    return MatchTables(lambda name: by_name[name](records).selectExpr(*table_columns(name), *ADDED_COLUMNS[name]))
 
 
 def matches(records: DataFrame) -> DataFrame:
@@ -60,8 +59,8 @@ def matches(records: DataFrame) -> DataFrame:
 
 def teams(records: DataFrame) -> DataFrame:
     """One row per team name that a document lists, repeats included."""
-    listed = with_ids(records).selectExpr("*", "posexplode(teams) AS (team_pos, name)")
-    return listed.where("name IS NOT NULL").selectExpr("*", f"{path_key('matches_id', 'team_pos')} AS id")
+    listed = with_ids(records).selectExpr("*", "posexplode_outer(teams) AS (team_pos, name)")
+    return listed.where("name IS NOT NULL").selectExpr("*", f"{_id(*TEAM)} AS id")
 
 
 def outcomes(records: DataFrame) -> DataFrame:
@@ -80,105 +79,78 @@ def outcomes(records: DataFrame) -> DataFrame:
 
 def players(records: DataFrame) -> DataFrame:
     """One row per roster entry of a listed team, null and repeated entries included."""
-    return (
-        with_ids(records)
-        .selectExpr("*", "inline(roster)")
-        .selectExpr(
-            "*",
-            "teams[team_pos] AS team",
-            f"{path_key('matches_id', 'team_pos')} AS team_id",
-            f"{path_key('matches_id', 'team_pos', 'player_pos')} AS id",
-        )
+    return _unnest(records, "roster", "team_pos").selectExpr(
+        "*", f"{_id(*PLAYER)} AS id", f"{_id(*TEAM)} AS team_id", "teams[team_pos] AS team"
     )
 
 
 def innings(records: DataFrame) -> DataFrame:
     """One row per innings, with or without overs, and its batting team."""
-    return _innings(records).selectExpr(
-        "*",
-        "inning_id AS id",
-        "inning.team",
-        f"{team_position('inning.team')} AS team_pos",
-        f"{resolve_team('inning.team')} AS team_id",
+    batting = with_ids(records).selectExpr("*", "posexplode(innings_teams) AS (innings_pos, team)")
+    return batting.selectExpr(
+        "*", f"{_id(*INNINGS)} AS id", f"{team_position('team')} AS team_pos", f"{resolve_team('team')} AS team_id"
     )
 
 
-def overs(records: DataFrame, closing_only: bool = False) -> DataFrame:
+def overs(records: DataFrame) -> DataFrame:
     """One row per over. Its number is the scorer's, and may skip or repeat."""
-    return _overs(records, closing_only).selectExpr(
-        "*", "over_id AS id", "`over`.`over` AS over_number", f"{length_of('`over`.deliveries')} AS n_deliveries"
+    return _unnest(records, "overs_bowled", "over_pos").selectExpr(
+        "*", f"{_id(*OVER)} AS id", f"{_id(*INNINGS)} AS inning_id"
     )
 
 
-def deliveries(records: DataFrame, closing_only: bool = False) -> DataFrame:
+def deliveries(records: DataFrame) -> DataFrame:
     """One row per ball. A `_ref` column locates a player as 'team position/roster position'."""
-    return _balls(records, closing_only).selectExpr(
+    return _unnest(records, "balls", "ball_pos").selectExpr(
         "*",
-        "delivery_id AS id",
-        "delivery.batter",
-        *(f"{resolve_player(f'delivery.{role}')} AS {role}_id" for role in BALL_ROLES),
-        *(f"{resolve_player(f'delivery.{role}', 'player_refs')} AS {role}_ref" for role in BALL_ROLES),
-        "delivery.runs.batter AS runs_batter",
-        "delivery.runs.extras AS runs_extras",
-        "bigint(delivery.runs.batter) + delivery.runs.extras AS total_runs",
+        f"{_id(*BALL)} AS id",
+        f"{_id(*OVER)} AS over_id",
+        f"{_id(*INNINGS)} AS inning_id",
+        *(f"{resolve_player(role)} AS {role}_id" for role in BALL_ROLES),
+        *(f"{resolve_player(role, 'player_refs')} AS {role}_ref" for role in BALL_ROLES),
+        "bigint(runs_batter) + runs_extras AS total_runs",
     )
 
 
-def wickets(records: DataFrame, closing_only: bool = False) -> DataFrame:
+def wickets(records: DataFrame) -> DataFrame:
     """One row per dismissal; a ball can have several."""
-    balls = _balls(records, closing_only, last_only=closing_only)
-    dismissals = _unnest(balls, "delivery.wickets", "delivery_id", "wicket", "wicket_pos")
-    return dismissals.selectExpr(
+    return _unnest(records, "wickets", "wicket_pos").selectExpr(
         "*",
-        "wicket_id AS id",
-        "wicket.player_out",
-        "wicket.kind",
-        f"{resolve_player('wicket.player_out')} AS player_out_id",
-        f"{resolve_player('wicket.player_out', 'player_refs')} AS player_out_ref",
+        f"{_id(*BALL, 'wicket_pos')} AS id",
+        f"{_id(*BALL)} AS delivery_id",
+        f"{resolve_player('player_out')} AS player_out_id",
+        f"{resolve_player('player_out', 'player_refs')} AS player_out_ref",
     )
 
 
-def extras(records: DataFrame, closing_only: bool = False) -> DataFrame:
+def extras(records: DataFrame) -> DataFrame:
     """One row per ball and type of extra, whatever the type and its amount."""
-    balls = _balls(records, closing_only, last_only=closing_only)
-    entries = _unnest(balls, "map_entries(delivery.extras)", "delivery_id", "extra", "extra_pos")
-    return entries.selectExpr("*", "extra_id AS id", "extra.key AS extra_type", "extra.value AS count")
+    return _unnest(records, "extras", "extra_pos").selectExpr(
+        "*", f"{_id(*BALL, 'extra_pos')} AS id", f"{_id(*BALL)} AS delivery_id"
+    )
 
 
 def with_ids(records: DataFrame) -> DataFrame:
-    """Add `year`, `matches_id` and the arrays in which team and player names are looked up.
+    """Add `year`, `matches_id` and the arrays in which team and player names are looked up, unless they are there.
 
     The year is part of the id, so a year that is reloaded alone can never clash with the others.
     """
-    player_id = path_key("matches_id", "entry.team_pos", "entry.player_pos")
+    if "matches_id" in records.columns:
+        return records
     dated = records.selectExpr("*", "year(match_date) AS year", "year(match_date) || '/' || doc_id AS matches_id")
     return dated.selectExpr(
         "*",
-        f"transform(teams, (team, pos) -> {path_key('matches_id', 'pos')}) AS team_ids",
+        f"transform(teams, (team, team_pos) -> {_id(*TEAM)}) AS team_ids",
         "roster.name AS player_names",
-        f"transform(roster, entry -> {player_id}) AS player_ids",
+        f"transform(roster, entry -> {_id('entry.team_pos', 'entry.player_pos')}) AS player_ids",
         "transform(roster, entry -> entry.team_pos || '/' || entry.player_pos) AS player_refs",
     )
 
 
-def _innings(records: DataFrame, last_only: bool = False) -> DataFrame:
-    return _unnest(with_ids(records), "innings", "matches_id", "inning", "innings_pos", last_only)
-
-
-def _overs(records: DataFrame, closing_only: bool, last_only: bool = False) -> DataFrame:
-    return _unnest(_innings(records, closing_only), "inning.overs", "inning_id", "over", "over_pos", last_only)
-
-
-def _balls(records: DataFrame, closing_only: bool, last_only: bool = False) -> DataFrame:
-    parents = _overs(records, closing_only, last_only=closing_only)
-    return _unnest(parents, "`over`.deliveries", "over_id", "delivery", "ball_pos", last_only)
+def _id(*positions: str) -> str:
+    return path_key("matches_id", *positions)
 
 
-def _unnest(
-    parents: DataFrame, array: str, parent_id: str, element: str, position: str, last_only: bool = False
-) -> DataFrame:
-    """One row per element of `array`, with its position and the column `<element>_id`."""
-    children = parents.selectExpr("*", f"posexplode({array}) AS ({position}, `{element}`)")
-    if last_only:
-        children = children.where(f"{position} = array_size({array}) - 1")
-    return children.selectExpr("*", f"{path_key(parent_id, position)} AS {element}_id")
+def _unnest(records: DataFrame, array: str, position: str) -> DataFrame:
+    """One row per element of `array`. Ahead of a plain `inline`, Spark would build the array twice more to test it."""
+    return with_ids(records).selectExpr("*", f"inline_outer({array})").where(f"{position} IS NOT NULL")

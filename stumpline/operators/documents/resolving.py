@@ -9,31 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions.json_values import (
-    calendar_day,
-    chained,
-    first_date,
-    json_int,
-    json_string,
-    optional_field,
-    position_of,
-)
-from stumpline.operators.documents.parsing import with_play
-from stumpline.operators.documents.validation import accepted, validate_documents
+from stumpline.functions.json_values import position_of
 
-# Where a document uses names, by role.
+# Where a match record uses names, by role.
 TEAM_ROLES = {
     "winner": "array(outcome.winner)",
     "bowl_out": "array(outcome.bowl_out)",
     "eliminator": "array(outcome.eliminator)",
-    "innings_team": "innings.team",
+    "innings_team": "innings_teams",
     "roster_team": "roster_teams",
 }
 PLAYER_ROLES = {
-    "batter": "all_balls.batter",
-    "bowler": "all_balls.bowler",
-    "non_striker": "all_balls.non_striker",
-    "player_out": "all_wickets.player_out",
+    "batter": "balls.batter",
+    "bowler": "balls.bowler",
+    "non_striker": "balls.non_striker",
+    "player_out": "wickets.player_out",
 }
 
 
@@ -52,48 +42,6 @@ def resolve_player(name: str, among: str = "player_ids") -> str:
     return f"get({among}, int(array_position(player_names, {name})) - 1)"
 
 
-def roster_entries() -> str:
-    """SQL for the entries of all rosters whose team is listed, in the order in which names resolve."""
-    entries = "transform(info.players[team], (name, player_pos) -> struct(team_pos, player_pos, name))"
-    first_listing = f"{position_of('team', 'info.teams')} = team_pos"
-    return chained(f"transform(info.teams, (team, team_pos) -> if({first_listing}, {entries}, NULL))")
-
-
-def match_records(raw: DataFrame, require_event: bool = True) -> DataFrame:
-    """One typed record per document, with the `reason` and `body` of those that cannot be loaded.
-
-    Details that validity does not depend on are null when they have an unexpected JSON type.
-    """
-    umpires = optional_field("info.officials", ".umpires", "array<variant>")
-    return validate_documents(raw, require_event).selectExpr(
-        "* EXCEPT (body, meta, info)",
-        "if(reason IS NULL, NULL, body) AS body",
-        f"{first_date('info.dates')} AS match_date",
-        "info.event.name AS event_name",
-        "info.event.match_number",
-        *(f"info.{field}" for field in ("match_type", "venue", "city", "gender", "overs", "team_type")),
-        "info.outcome",
-        "info.teams",
-        "map_keys(info.players) AS roster_teams",
-        f"{roster_entries()} AS roster",
-        f"{json_string(optional_field('meta', '.data_version'))} AS data_version",
-        f"{calendar_day(json_string(optional_field('meta', '.created')))} AS created",
-        f"{json_int(optional_field('meta', '.revision'))} AS revision",
-        f"{json_int('info.balls_per_over')} AS balls_per_over",
-        f"{json_int('info.match_type_number')} AS match_type_number",
-        f"{json_string('info.event.group')} AS match_group",
-        f"{json_string(optional_field('info.toss', '.decision'))} AS toss_decision",
-        f"{json_string(optional_field('info.toss', '.winner'))} AS toss_winner",
-        f"{json_string(optional_field('info.player_of_match', '[0]'))} AS player_of_match",
-        f"array_compact(transform({umpires}, umpire -> {json_string('umpire')})) AS umpires",
-    )
-
-
-def valid_records(raw: DataFrame) -> DataFrame:
-    """The records of the documents that can be loaded."""
-    return accepted(match_records(raw))
-
-
 def unresolved_names(records: DataFrame) -> DataFrame:
     """Each `name` and `role` that matches nobody in its own document, with its `occurrences`."""
     uses = ", ".join(
@@ -102,7 +50,7 @@ def unresolved_names(records: DataFrame) -> DataFrame:
         for role, names in roles.items()
     )
     return (
-        with_play(records.selectExpr("*", "roster.name AS player_names"))
+        records.selectExpr("*", "roster.name AS player_names")
         .selectExpr("doc_id", f"inline(array({uses}))")
         .select("doc_id", "role", F.explode("names").alias("name"))
         .groupBy("doc_id", "role", "name")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.operators.documents.parsing import with_play
 from stumpline.scale.ordered import OrderedGroups
+from stumpline.scale.skew import join_group_totals
 
 VERSION_ORDER = ("modified_at", "update_id")
 
@@ -25,14 +25,21 @@ def newest_versions(records: DataFrame) -> DataFrame:
     return records.groupBy("doc_id", invalid_update).agg(newest).select("newest.*")
 
 
+def without_outdated(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Leave out the valid versions that are no newer than the `stored` match of their document.
+
+    A match that came from a file has a version of nulls, which sorts before every update.
+    """
+    version = F.struct(*VERSION_ORDER)
+    standing = stored.groupBy("doc_id").agg(F.max(version).alias("standing"))
+    is_news = F.isnotnull("reason") | F.isnull("standing") | (version > F.col("standing"))
+    return join_group_totals(versions, standing, ["doc_id"], "left").where(is_news).drop("standing")
+
+
 def document_history(records: DataFrame) -> DataFrame:
     """One row per valid update, numbered within its document, with what it changed about the result."""
-    runs = "aggregate(all_balls, 0L, (total, ball) -> total + ball.runs.batter + ball.runs.extras)"
-    versions = (
-        with_play(records)
-        .selectExpr("update_id", "doc_id", "modified_at", "outcome.winner", f"{runs} AS runs")
-        .distinct()
-    )
+    runs = "aggregate(balls, 0L, (total, ball) -> total + ball.runs_batter + ball.runs_extras)"
+    versions = records.selectExpr("update_id", "doc_id", "modified_at", "outcome.winner", f"{runs} AS runs").distinct()
     ordered = OrderedGroups.of(versions, ["doc_id"], VERSION_ORDER)
     rows = ordered.with_row_number("version").with_neighbours("update_id", "winner", "runs").rows
     return rows.selectExpr(

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from stumpline.functions.scoring import BALLS_PER_OVER, WICKETS_PER_INNINGS
 from stumpline.model import MatchTables
-from stumpline.operators.context import keyed_innings, with_match, with_name
+from stumpline.operators.context import keyed_innings, with_match
 from stumpline.operators.forecasts import linear
 from stumpline.operators.frames import present
+from stumpline.operators.lookups import with_name
 from stumpline.operators.play.innings import chase_states, chases
 from stumpline.scale.scratch import stash
 

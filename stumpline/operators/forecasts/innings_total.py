@@ -9,7 +9,7 @@ from stumpline.functions.scoring import WICKETS_PER_INNINGS
 from stumpline.model import MatchTables
 from stumpline.operators.forecasts import linear
 from stumpline.operators.frames import present
-from stumpline.operators.play.innings import first_innings_overs, innings_so_far
+from stumpline.operators.play.innings import first_innings_overs
 
 IN_HAND = f"greatest({WICKETS_PER_INNINGS} - total_wickets, 0)"
 OVERS_LEFT = f"if({IN_HAND} = 0, 0, greatest(overs - overs_bowled, 0))"
@@ -29,8 +29,7 @@ FEATURES = tuple(
 
 def examples(tables: MatchTables) -> DataFrame:
     """The state after each over of every dated limited-overs first innings, with its `year` and `final_total`."""
-    overs = present(first_innings_overs(tables), "year")
-    return overs.withColumn("overs_bowled", F.count("*").over(innings_so_far("over_id")))
+    return present(first_innings_overs(tables), "year")
 
 
 def fit(training: DataFrame) -> linear.LinearModel:

@@ -1,64 +1,71 @@
-"""How each innings unfolded. Windows here span one innings, which the laws of the game keep short."""
+"""How each innings unfolded: its totals, its overs, its partnerships and the state of a chase."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import BALLS_PER_OVER, ball_runs, runs_per_over, sums
-from stumpline.model import BALL_ROLES, MatchTables
+from stumpline.model import BALL_ROLES, MatchTables, table_columns
 from stumpline.operators.context import (
     keyed_balls,
     keyed_innings,
     keyed_overs,
-    numbered_innings,
     through_overs,
     with_inning_id,
     with_match,
-    with_name,
 )
+from stumpline.operators.lookups import with_looked_up, with_name
+from stumpline.operators.order_of_play import balls_in_order, innings_in_order, opening_innings, overs_in_order
 from stumpline.operators.totals import with_events, with_totals
 from stumpline.scale.scratch import stash
 
 
 def innings_totals(tables: MatchTables) -> DataFrame:
     """The scoreboard line of every innings, even one without balls or without a match."""
-    innings = with_name(tables, numbered_innings(tables), "innings.team_id", "team")
+    numbered = innings_in_order(tables).with_row_number("innings_no").rows
+    innings = with_name(tables, numbered, "innings.team_id", "team")
     totals = with_totals(tables, innings, "inning_id", ["runs", "extra_runs", "balls", "illegal_balls", "wickets"])
     return totals.selectExpr(
-        *("inning_id", "matches_id", "innings_no", "team", "runs", "extra_runs", "wickets"),
+        "inning_id",
+        "matches_id",
+        "int(innings_no) AS innings_no",
+        "team",
+        "runs",
+        "extra_runs",
+        "wickets",
         "balls - illegal_balls AS legal_balls",
     ).withColumn("run_rate", runs_per_over("runs", "legal_balls"))
 
 
 def over_progression(tables: MatchTables) -> DataFrame:
-    """Every over with the score after it. Overs follow their ids, as their numbers may be null or repeat."""
-    return with_running_score(tables, keyed_overs(tables))
-
-
-def with_running_score(tables: MatchTables, overs: DataFrame) -> DataFrame:
-    """Add `runs` and `wickets`, and their running `total_`s, to all the overs of some innings."""
-    so_far = innings_so_far("over_id")
-    return with_totals(tables, overs, "over_id", ["runs", "wickets"]).withColumns(
-        {"total_runs": F.sum("runs").over(so_far), "total_wickets": F.sum("wickets").over(so_far)}
-    )
+    """Every over with its `runs` and `wickets`, and the innings' totals after it."""
+    overs = overs_in_order(tables, with_totals(tables, keyed_overs(tables), "over_id", ["runs", "wickets"]))
+    return overs.with_running_sums(total_runs=F.col("runs"), total_wickets=F.col("wickets")).rows
 
 
 def limited_overs_innings(tables: MatchTables) -> DataFrame:
     """Each match with a limit of `overs`, its `year`, and the ids of its `first_innings` and `second_innings`."""
-    order_of_play = Window.partitionBy("matches_id").orderBy("inning_id")
-    openers = numbered_innings(tables).withColumn("second_innings", F.lead("inning_id").over(order_of_play))
-    pairs = openers.where("innings_no = 1").selectExpr("matches_id", "inning_id AS first_innings", "second_innings")
+    pairs = (
+        opening_innings(tables, 2)
+        .groupBy("matches_id")
+        .agg(F.min("inning_id").alias("first_innings"), F.expr("max(if(rank = 2, inning_id, NULL)) AS second_innings"))
+    )
     return with_match(tables, pairs, "overs", "year").where("overs > 0")
 
 
 def first_innings_overs(tables: MatchTables, limit: int | None = None) -> DataFrame:
-    """The overs of first innings with one `limit`, or with any, with their running score and `final_total`."""
+    """The overs of first innings with one `limit`, or with any: the state after each, and the `final_total`."""
     innings = limited_overs_innings(tables).selectExpr("first_innings AS inning_id", "overs", "year")
     if limit is not None:
         innings = innings.where(F.col("overs") == limit)
-    scored = with_running_score(tables, keyed_overs(tables).join(innings, "inning_id"))
-    return scored.withColumn("final_total", F.sum("runs").over(Window.partitionBy("inning_id")))
+    overs = with_totals(tables, keyed_overs(tables).join(innings, "inning_id"), "over_id", ["runs", "wickets"])
+    return (
+        overs_in_order(tables, overs)
+        .with_running_sums(overs_bowled=F.lit(1), total_runs=F.col("runs"), total_wickets=F.col("wickets"))
+        .with_group_sums(final_total=F.col("runs"))
+        .rows
+    )
 
 
 def chases(tables: MatchTables) -> DataFrame:
@@ -71,13 +78,10 @@ def chases(tables: MatchTables) -> DataFrame:
 def chase_states(tables: MatchTables, chases: DataFrame) -> DataFrame:
     """One row per ball of `chases`, with the state of the chase after it and all columns of the chase."""
     balls = through_overs(tables, keyed_balls(tables), lambda rows: rows.join(chases, "inning_id", "left_semi"))
-    so_far = innings_so_far("delivery_id")
-    running = with_events(tables, balls, ["illegal_balls", "wickets"]).select(
-        "delivery_id",
-        "inning_id",
-        F.sum(ball_runs()).over(so_far).alias("score"),
-        F.sum("wickets").over(so_far).alias("wickets_down"),
-        F.sum(1 - F.col("illegal_balls")).over(so_far).alias("legal_balls"),
+    running = (
+        balls_in_order(tables, _scored(tables, balls, ["illegal_balls", "wickets"]))
+        .with_running_sums(score=F.col("runs"), wickets_down=F.col("wickets"), legal_balls=1 - F.col("illegal_balls"))
+        .rows.select("delivery_id", "inning_id", "score", "wickets_down", "legal_balls")
     )
     states = running.join(chases, "inning_id").selectExpr(
         "*",
@@ -96,23 +100,19 @@ def chase_progress(tables: MatchTables) -> DataFrame:
 
 def partnerships(tables: MatchTables) -> DataFrame:
     """Each innings cut after every ball with a wicket. A partnership is named by the pair on its first ball."""
-    balls = with_inning_id(tables, with_events(tables, keyed_balls(tables), ["wickets"])).select(
-        *("inning_id", "delivery_id", "batter_id", "non_striker_id"),
-        ball_runs().alias("runs"),
-        F.expr("int(wickets > 0) AS falls"),
-    )
-    falls_before = F.sum("falls").over(innings_so_far("delivery_id")) - F.col("falls")
+    pair = ["batter_id", "non_striker_id"]
+    balls = _scored(tables, with_inning_id(tables, keyed_balls(tables)), ["wickets"], *pair)
     stands = (
-        balls.withColumn("partnership_no", (falls_before + 1).cast("int"))
-        .groupBy("inning_id", "partnership_no")
+        balls_in_order(tables, balls)
+        .with_running_sums(falls=F.expr("int(wickets > 0)"), score=F.col("runs"))
+        .rows.groupBy("inning_id", F.expr("int(falls + int(wickets = 0)) AS partnership_no"))
         .agg(
-            F.min_by("batter_id", "delivery_id").alias("batter_id"),
-            F.min_by("non_striker_id", "delivery_id").alias("non_striker_id"),
+            *(F.min_by(link, "delivery_id").alias(link) for link in pair),
             *sums("runs"),
             F.count("*").alias("balls"),
-            (F.max("falls") == 0).alias("unbroken"),
+            F.max_by("score", "delivery_id").alias("end_score"),
+            (F.max("wickets") == 0).alias("unbroken"),
         )
-        .withColumn("end_score", F.sum("runs").over(innings_so_far("partnership_no")))
     )
     named = with_name(tables, stands, "deliveries.batter_id", "batter_a")
     return with_name(tables, named, "deliveries.non_striker_id", "batter_b").select(
@@ -127,16 +127,26 @@ def delivery_context(tables: MatchTables) -> DataFrame:
         rows = with_match(tables, overs.join(keyed_innings(tables), "inning_id"), "year", "gender", "match_type")
         return with_name(tables, rows, "innings.team_id", "batting_team")
 
-    balls = keyed_balls(tables)
-    for role in BALL_ROLES:
-        how = "inner" if role == "batter" else "left"
-        balls = with_name(tables, balls, f"deliveries.{role}_id", role, how).drop(f"{role}_id")
-    return through_overs(tables, balls, with_innings).select(
-        *("delivery_id", "matches_id", "inning_id", "over_number", "year", "gender", "match_type", "batting_team"),
-        *(*BALL_ROLES, "runs_batter", "runs_extras"),
+    balls = through_overs(tables, tables.deliveries.select(table_columns("deliveries")), with_innings)
+    # The struct tells a player row without a name from a link that leads nowhere.
+    players = tables.players.select("id", F.struct("name"))
+    named = with_looked_up(tables, balls, "deliveries", players, {f"{role}_id": role for role in BALL_ROLES})
+    return named.where("batter IS NOT NULL").select(
+        F.col("id").alias("delivery_id"),
+        "matches_id",
+        "inning_id",
+        "over_number",
+        "year",
+        "gender",
+        "match_type",
+        "batting_team",
+        *(F.col(f"{role}.name").alias(role) for role in BALL_ROLES),
+        "runs_batter",
+        "runs_extras",
         ball_runs().alias("total_runs"),
     )
 
 
-def innings_so_far(order: str) -> WindowSpec:
-    return Window.partitionBy("inning_id").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+def _scored(tables: MatchTables, balls: DataFrame, events: list[str], *kept: str) -> DataFrame:
+    """Balls with their `runs` and `events`, and without the columns that need not be shuffled into order."""
+    return with_events(tables, balls.select("inning_id", "delivery_id", *kept, ball_runs().alias("runs")), events)

@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stumpline.functions.scoring import per_hundred, sums
+from stumpline.functions.scoring import per_hundred, runs_per_over, sums
 from stumpline.model import MatchTables
 from stumpline.operators.context import (
+    dated_matches,
     keyed_balls,
     keyed_innings,
     keyed_overs,
-    numbered_innings,
     with_match,
     with_match_id,
-    with_name,
 )
 from stumpline.operators.frames import present
+from stumpline.operators.lookups import with_name
+from stumpline.operators.order_of_play import opening_innings
 from stumpline.operators.teams.games import two_sided_matches
 from stumpline.operators.totals import NAMED_EXTRAS, ball_totals, with_totals
+from stumpline.scale.skew import join_group_totals
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -34,7 +36,7 @@ PHASE = """
 def venue_profiles(tables: MatchTables) -> DataFrame:
     """Per ground and format: first-innings scores, and how often batting first or winning the toss wins."""
     ground = ["venue", "match_type"]
-    openers = with_totals(tables, numbered_innings(tables).where("innings_no = 1"), "inning_id", ["runs"])
+    openers = with_totals(tables, opening_innings(tables, 1), "inning_id", ["runs"])
     matches = present(with_match(tables, openers, *ground, "winner_id", "toss_winner_id"), *ground)
     matches = with_name(tables, matches, "matches.winner_id", "winner")
     matches = with_name(tables, matches, "matches.toss_winner_id", "toss_winner")
@@ -49,14 +51,27 @@ def venue_profiles(tables: MatchTables) -> DataFrame:
     )
 
 
+def toss_decisions(tables: MatchTables) -> DataFrame:
+    """Per year, gender and format: what the winners of the toss chose to do, and how often they went on to win."""
+    choice = ["year", "gender", "match_type", "toss_decision"]
+    matches = present(dated_matches(tables), *choice).select("matches_id", *choice, "toss_winner_id", "winner_id")
+    matches = with_name(tables, matches, "matches.toss_winner_id", "toss_winner", "inner")
+    matches = with_name(tables, matches, "matches.winner_id", "winner")
+    counts = matches.groupBy(choice).agg(
+        F.count("*").alias("match_count"),
+        F.count("winner").alias("decided"),
+        F.expr("count_if(toss_winner = winner) AS toss_wins"),
+    )
+    return counts.withColumn("toss_win_share", F.try_divide("toss_wins", "decided"))
+
+
 def extras_conceded(tables: MatchTables) -> DataFrame:
     """The extra runs that each team gives away in the field, by year and type."""
     types = [*NAMED_EXTRAS, "other_extras"]
     innings = ball_totals(tables, ["inning_id"], ["balls", *types]).join(keyed_innings(tables), "inning_id")
     innings = with_match(tables, with_name(tables, innings, "innings.team_id", "batting", "inner"), "year")
     conceded = (
-        present(innings, "year")
-        .join(two_sided_matches(tables), "matches_id")
+        join_group_totals(present(innings, "year"), two_sided_matches(tables), ["matches_id"])
         .where("batting IN (team_a, team_b)")
         .groupBy(F.expr("if(batting = team_a, team_b, team_a) AS name"), "year")
         .agg(*sums("balls", *types))
@@ -77,6 +92,24 @@ def dismissal_breakdown(tables: MatchTables) -> DataFrame:
     return counts.withColumn("share", F.col("dismissals") / in_phase)
 
 
+def phase_scoring(tables: MatchTables) -> DataFrame:
+    """How each team bats in the opening, middle and closing overs of each limited-overs format."""
+    measures = ["balls", "illegal_balls", "runs", "wickets", "fours", "sixes"]
+    overs = ball_totals(tables, ["over_id"], measures).join(keyed_overs(tables), "over_id")
+    innings = with_match(tables, keyed_innings(tables), "gender", "match_type", "overs")
+    batting = with_name(tables, present(innings, "gender", "match_type"), "innings.team_id", how="inner")
+    phases = (
+        overs.join(batting, "inning_id")
+        .groupBy("name", "gender", "match_type", F.expr(PHASE).alias("phase"))
+        .agg(
+            F.expr("sum(balls - illegal_balls) AS legal_balls"),
+            *sums("runs", "wickets"),
+            F.expr("sum(fours + sixes) AS boundaries"),
+        )
+    )
+    return phases.where("phase <> 'unknown'").withColumn("run_rate", runs_per_over("runs", "legal_balls"))
+
+
 def scoring_cube(tables: MatchTables) -> DataFrame:
     """Scoring by year, gender and format with all subtotals.
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import strike_rate, sums
 from stumpline.model import MatchTables
-from stumpline.operators.context import with_batter_and_bowler
 from stumpline.operators.frames import present
+from stumpline.operators.lookups import with_batter_and_bowler
 from stumpline.scale.scratch import stash
-from stumpline.scale.sizing import is_small
 from stumpline.scale.skew import find_hot_keys, salted_join
 
 PAIR = ("batter", "bowler")
@@ -27,7 +26,7 @@ def opponent_adjusted_batting(tables: MatchTables, iterations: int = 10, prior_b
     totals = by_id.agg(F.count("*").alias("balls"), F.sum("runs_batter").alias("runs"))
     pairs = stash(with_batter_and_bowler(tables, totals).groupBy(*PAIR).agg(*sums("balls", "runs")))
     mean = pairs.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
-    hot_names = {role: {} if is_small(pairs) else find_hot_keys(pairs, role) for role in PAIR}
+    hot_names = {role: find_hot_keys(pairs, role) for role in PAIR}
     effect = F.sum(F.col("runs") - F.col("balls") * (mean + F.col("effect"))) / (F.sum("balls") + prior_balls)
 
     def facing(effects: DataFrame, role: str) -> DataFrame:

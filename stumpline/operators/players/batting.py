@@ -1,17 +1,17 @@
-"""Batting innings by innings: scorecards, careers, form and milestones."""
+"""Batting innings by innings: scorecards, careers and form."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions.scoring import or_zero, strike_rate, sums
+from stumpline.functions.scoring import strike_rate, sums
 from stumpline.model import MatchTables
-from stumpline.operators.context import keyed_balls, through_overs, with_match, with_name, with_player
+from stumpline.operators.context import with_match
 from stumpline.operators.frames import present, stacked
-from stumpline.operators.totals import BALL_MEASURES, ball_totals, innings_link, roll_up, with_events
+from stumpline.operators.lookups import with_player
+from stumpline.operators.totals import BALL_MEASURES, ball_totals, innings_link, roll_up
 from stumpline.scale.ordered import OrderedGroups
-from stumpline.scale.scratch import stash
 from stumpline.scale.skew import salted_join
 
 CARD_FIGURES = ("runs", "balls_faced", "fours", "sixes")
@@ -58,47 +58,19 @@ def rolling_form(tables: MatchTables) -> DataFrame:
         .with_running_sums(innings_no=F.lit(1), career_runs=F.col("runs"))
         .moving_sums("innings_no", 5, last5_runs=F.col("runs"), last5_balls=F.col("balls"))
     )
-    return form.select(
-        *("name", "inning_id", "match_date", "innings_no", "runs", "balls", "career_runs", "last5_runs"),
-        strike_rate("last5_runs", "last5_balls").alias("last5_strike_rate"),
-    )
-
-
-def fastest_to(tables: MatchTables, milestone: int = 50) -> DataFrame:
-    """The ball on which a batter reached `milestone` runs in an innings, ranked by balls faced within the format.
-
-    Totals first pick out the few innings that can have got there; only their balls are put in order.
-    """
-    knock = ["inning_id", "name"]
-    totals = ball_totals(tables, ["inning_id", "batter_id"], ["positive_batter_runs"])
-    contenders = (
-        with_name(tables, totals, "deliveries.batter_id", how="inner")
-        .withColumn("ceiling", F.sum("positive_batter_runs").over(Window.partitionBy(knock)))
-        .where(F.col("ceiling") >= milestone)
-    )
-    contenders = present(with_match(tables, contenders, "match_type"), "name", "match_type")
-    contenders = stash(contenders.select(*knock, "batter_id", "match_type"))
-
-    balls = through_overs(
-        tables, keyed_balls(tables), lambda rows: rows.join(contenders.withColumnRenamed("batter_id", "contender_id"), "inning_id")
-    ).where("batter_id = contender_id")
-    so_far = Window.partitionBy(knock).orderBy("delivery_id").rowsBetween(Window.unboundedPreceding, 0)
-    progress = with_events(tables, balls, ["wide_balls"]).withColumns(
-        {"score": F.sum(or_zero("runs_batter")).over(so_far), "faced": F.sum(1 - F.col("wide_balls")).over(so_far)}
-    )
-    reached = (
-        progress.where(F.col("score") >= milestone)
-        .groupBy(*knock, "match_type")
-        .agg(F.min("delivery_id").alias("delivery_id"), F.min("faced").alias("balls_taken"))
-    )
-    return OrderedGroups.of(reached, ["match_type"], ["balls_taken", "delivery_id"]).with_rank("rank", ["balls_taken"]).rows
+    columns = ["name", "inning_id", "match_date", "innings_no", "runs", "balls", "career_runs", "last5_runs"]
+    return form.select(*columns, strike_rate("last5_runs", "last5_balls").alias("last5_strike_rate"))
 
 
 def _cards(tables: MatchTables) -> DataFrame:
     """The figures of each batting card, with `dismissed` and the first `wicket_id`."""
     link = innings_link(tables)
     balls = tables.deliveries.selectExpr(
-        *(link, "batter_id", "non_striker_id", "runs_batter AS runs", "1 AS balls_faced"),
+        link,
+        "batter_id",
+        "non_striker_id",
+        "runs_batter AS runs",
+        "1 AS balls_faced",
         *(f"{BALL_MEASURES[name]} AS {name}" for name in ("fours", "sixes")),
     )
     wides = tables.extras.where("extra_type = 'wides'").selectExpr("delivery_id", "-1 AS balls_faced").distinct()

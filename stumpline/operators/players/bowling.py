@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import BALLS_PER_OVER, BOWLER_WICKET_KINDS, runs_per_over, strike_rate, sums
 from stumpline.model import MatchTables
-from stumpline.operators.context import (
-    keyed_balls,
-    with_batter_and_bowler,
-    with_inning_id,
-    with_match,
-    with_name,
-    with_player,
-)
+from stumpline.operators.context import keyed_balls, with_inning_id, with_match
 from stumpline.operators.frames import present, stacked, top_per_group
+from stumpline.operators.lookups import with_batter_and_bowler, with_name, with_player
 from stumpline.operators.totals import ball_totals
 
 
@@ -26,7 +20,6 @@ def bowling_figures(tables: MatchTables) -> DataFrame:
     # Several player rows can share a bowler's name, so overs are totalled by name before maidens are judged.
     overs = (
         with_player(tables, by_id, "bowler")
-        .repartition("inning_id", "name")
         .groupBy("inning_id", "name", "over_id")
         .agg(
             F.expr("sum(balls - illegal_balls) AS legal_balls"),
@@ -63,7 +56,8 @@ def matchups(tables: MatchTables) -> DataFrame:
     pair = ["batter_id", "bowler_id"]
     credited = tables.wickets.where(F.col("kind").isin(*BOWLER_WICKET_KINDS)).select("delivery_id", "player_out_id")
     located = keyed_balls(tables).select("delivery_id", *pair).join(credited, "delivery_id")
-    dismissals = with_name(tables, located, "wickets.player_out_id", "player_out", "inner").drop("player_out_id").distinct()
+    named = with_name(tables, located, "wickets.player_out_id", "player_out", "inner")
+    dismissals = named.drop("player_out_id").distinct()
 
     entries = stacked([ball_totals(tables, pair, ["balls", "batter_runs", "fours", "sixes"]), dismissals])
     records = (

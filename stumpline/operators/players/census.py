@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import sums
 from stumpline.model import MatchTables
-from stumpline.operators.context import balls_with_match, with_batter_and_bowler
+from stumpline.operators.context import balls_with_match
 from stumpline.operators.frames import present
+from stumpline.operators.lookups import with_batter_and_bowler
 
 # 2^15 registers give a standard error of about 0.6% in at most 32 KB.
 SKETCH_BITS = 15

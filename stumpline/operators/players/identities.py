@@ -22,6 +22,7 @@ from stumpline.operators.frames import present, stacked
 from stumpline.operators.players.spells import spells_of
 from stumpline.scale.components import component_roots, with_component
 from stumpline.scale.scratch import stash
+from stumpline.scale.skew import join_group_totals
 
 # A real name hardly ever meets itself in a match; it takes this many such matches, and this share, to be a stand-in.
 STAND_IN_MATCHES = 3
@@ -59,17 +60,17 @@ def resolve_identities(tables: MatchTables) -> DataFrame:
         CASE WHEN person_id IS NOT NULL THEN 'identified' WHEN spelling IS NULL THEN 'unnamed'
              WHEN team IS NULL THEN 'no_team' ELSE 'stand_in' END
     """
-    return (
-        traced.selectExpr("player_id", "name", "coalesce(person_id, player_id) AS person_id", f"{status} AS status")
-        .join(names, "person_id", "left")
-        .select("player_id", "name", "person_id", "person_name", "status")
-    )
+    rows = traced.selectExpr("player_id", "name", "coalesce(person_id, player_id) AS person_id", f"{status} AS status")
+    named = join_group_totals(rows, names, ["person_id"], "left")
+    return named.select("player_id", "name", "person_id", "person_name", "status")
 
 
 def _roster_entries(tables: MatchTables) -> DataFrame:
     matches = dated_matches(tables).select("matches_id", "match_date", "gender")
     teams = tables.teams.join(matches, "matches_id", "left").select(
-        *(F.col("id").alias("team_id"), "matches_id", "match_date"),
+        F.col("id").alias("team_id"),
+        "matches_id",
+        "match_date",
         fold_name("name").alias("team"),
         F.expr("coalesce(lower(trim(gender)), '') AS listed_gender"),
         F.expr("team_type <=> 'international' AS national"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import strike_rate
+from stumpline.scale.sizing import spread
 from stumpline.scale.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -40,9 +41,7 @@ def strike_rate_intervals(
         tail = int(resamples * (1 - confidence) / 2)
         return pd.DataFrame([(drawn[tail], drawn[-1 - tail]) for drawn in rates], columns=["lower_rate", "upper_rate"])
 
-    # The rows are few bytes but much work, so the count is fixed to keep Spark from merging their partitions.
-    tasks = int(innings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    qualified = batters.where(F.col("innings_batted") >= min_innings).repartition(tasks, F.xxhash64("name"))
+    qualified = spread(batters.where(F.col("innings_batted") >= min_innings), F.xxhash64("name"))
     bounds = interval(F.xxhash64("name"), "scores.runs", "scores.balls", "scores.times")
     return qualified.withColumn("bounds", bounds).select("name", "innings_batted", "strike_rate", "bounds.*")
 

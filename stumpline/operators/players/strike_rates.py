@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import REPORT_YEAR, strike_rate, sums
 from stumpline.model import MatchTables
-from stumpline.operators.context import balls_with_match, in_year, with_match, with_player
+from stumpline.operators.context import balls_with_match, in_year, with_match
 from stumpline.operators.frames import present, top_per_group
+from stumpline.operators.lookups import with_player
 from stumpline.operators.totals import ball_totals
 from stumpline.scale.ordered import OrderedGroups
 

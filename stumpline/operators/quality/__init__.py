@@ -1 +1 @@
-"""Audits and repairs of stored tables. Files enforce no constraints, so these jobs check them afterwards."""
+"""Audits of stored tables. Files enforce no constraints, so these jobs check them afterwards."""

@@ -56,18 +56,28 @@ def match_finishes(closing: MatchTables) -> DataFrame:
     }
     last_overs = closing.overs.groupBy("matches_id").agg(F.max_by("over_number", "id").alias("over_number"))
     last_balls = closing.deliveries.groupBy("matches_id").agg(F.max_by("batter", "id").alias("last_batter"))
-    return (
-        _with_match_sums(closing, amounts)
-        .join(last_overs, "matches_id", "left")
-        .join(last_balls, "matches_id", "left")
-        .select("doc_id", "n_overs", "over_number", "n_deliveries", "runs_batter", "last_batter", "n_wickets", "n_extras")
+    finishes = _with_match_sums(closing, amounts).join(last_overs, "matches_id", "left")
+    return finishes.join(last_balls, "matches_id", "left").select(
+        "doc_id", "n_overs", "over_number", "n_deliveries", "runs_batter", "last_batter", "n_wickets", "n_extras"
+    )
+
+
+def rows_removed(before: MatchTables, after: MatchTables) -> DataFrame:
+    """Per `table_name`, its `rows_before` and `rows_after` a repair."""
+    return stacked(
+        stacked([before[table].selectExpr("1 AS earlier"), after[table].selectExpr("1 AS later")]).selectExpr(
+            f"'{table}' AS table_name", "count(earlier) AS rows_before", "count(later) AS rows_after"
+        )
+        for table in TABLE_NAMES
     )
 
 
 def _with_match_sums(tables: MatchTables, amounts: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """The matches with sums over their rows, given as table -> name of the sum -> what each row adds."""
     entries = stacked(
-        tables[table].selectExpr(f"{match_key(table)} AS matches_id", *(f"{sql} AS {name}" for name, sql in added.items()))
+        tables[table].selectExpr(
+            f"{match_key(table)} AS matches_id", *(f"{amount} AS {name}" for name, amount in added.items())
+        )
         for table, added in amounts.items()
     )
     names = entries.columns[1:]

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.model import LINKS, TABLE_NAMES, MatchTables
+from stumpline.model import LINKS, MatchTables
 from stumpline.operators.frames import stacked
 
 # What should occur only once. Two innings or balls may well be alike, so those have only their id.
@@ -46,29 +46,28 @@ def audit_primary_keys(tables: MatchTables) -> DataFrame:
 
 
 def audit_foreign_keys(tables: MatchTables) -> DataFrame:
-    """Per link: how often it is null, how often it points at no row, and how many such targets there are.
-
-    Each table is read once for all its links, and values are counted before they meet their parents, so a
-    much-used id is one row.
-    """
-    values = {}
-    for table in TABLE_NAMES:
-        links = [f"{number}, {link.column}" for number, link in enumerate(LINKS) if link.table == table]
-        values[table] = tables[table].selectExpr(f"stack({len(links)}, {', '.join(links)}) AS (link, id)")
-    parent_numbers = ", ".join(str(TABLE_NAMES.index(link.parent)) for link in LINKS)
-    uses = stacked(values.values()).groupBy("link", "id").count().selectExpr("*", f"array({parent_numbers})[link] AS parent")
-    parents = stacked(
-        tables[parent].selectExpr(f"{TABLE_NAMES.index(parent)} AS parent", "id")
-        for parent in dict.fromkeys(link.parent for link in LINKS)
+    """Per link: how often it is null, how often it points at no row, and how many such targets there are."""
+    return stacked(_audit_links_to(tables, parent) for parent in dict.fromkeys(link.parent for link in LINKS))
+
+
+def _audit_links_to(tables: MatchTables, parent: str) -> DataFrame:
+    """The ids of `parent` and all links to them meet in one aggregation, in which a much-used id is one row."""
+    links = [link for link in LINKS if link.parent == parent]
+    sightings = [tables[parent].selectExpr("id", "cast(NULL AS int) AS link")]
+    for table in dict.fromkeys(link.table for link in links):
+        own = [f"{link.column}, {number}" for number, link in enumerate(links) if link.table == table]
+        sightings.append(tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (id, link)"))
+    uses = (F.expr(f"count_if(link = {number}) AS uses_{number}") for number in range(len(links)))
+    per_id = stacked(sightings).groupBy("id").agg(F.expr("id IS NOT NULL AND every(link IS NOT NULL) AS lost"), *uses)
+    findings = ", ".join(
+        f"""struct(
+            '{link.table}' AS table_name, '{link.column}' AS column_name, '{parent}' AS parent_table,
+            coalesce(sum(uses_{number}) FILTER (WHERE id IS NULL), 0) AS null_links,
+            coalesce(sum(uses_{number}) FILTER (WHERE lost), 0) AS orphans,
+            count_if(lost AND uses_{number} > 0) AS missing_parents)"""
+        for number, link in enumerate(links)
     )
-    faults = uses.join(parents.hint("merge"), ["parent", "id"], "left_anti").groupBy("link").agg(
-        F.expr("sum(count) FILTER (WHERE id IS NULL) AS null_links"),
-        F.expr("sum(count) FILTER (WHERE id IS NOT NULL) AS orphans"),
-        F.count("id").alias("missing_parents"),
-    )
-    described = ", ".join(str((number, *link)) for number, link in enumerate(LINKS))
-    all_links = faults.sparkSession.sql(f"VALUES {described} AS links(link, table_name, column_name, parent_table)")
-    return all_links.join(faults, "link", "left").drop("link").fillna(0)
+    return per_id.where("lost OR id IS NULL").selectExpr(f"array({findings}) AS links").selectExpr("inline(links)")
 
 
 def column_fill(frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,6 +79,7 @@ def column_fill(frames: Mapping[str, DataFrame]) -> DataFrame:
             f"count(*) - count(`{name}`) AS null_count)"
             for name, data_type in frame.dtypes
         )
-        return frame.selectExpr(f"array({columns}) AS columns").selectExpr(f"'{table}' AS table_name", "inline(columns)")
+        counted = frame.selectExpr(f"array({columns}) AS columns")
+        return counted.selectExpr(f"'{table}' AS table_name", "inline(columns)")
 
     return stacked(fill(table, frame) for table, frame in frames.items())

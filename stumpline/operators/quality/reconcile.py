@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.names import fold_name
-from stumpline.functions.scoring import WICKETS_PER_INNINGS, or_zero
+from stumpline.functions.scoring import BALLS_PER_OVER, WICKETS_PER_INNINGS, or_zero
 from stumpline.model import MatchTables
-from stumpline.operators.context import keyed_balls, keyed_innings
+from stumpline.operators.context import keyed_balls, keyed_innings, keyed_overs, with_match
 from stumpline.operators.frames import present, stacked
 from stumpline.operators.totals import with_events, with_totals
+from stumpline.scale.skew import join_group_totals
 
 
 def reconcile_extras(tables: MatchTables) -> DataFrame:
@@ -37,21 +38,40 @@ def reconcile_margins(tables: MatchTables) -> DataFrame:
     )
 
 
+def miscounted_overs(tables: MatchTables) -> DataFrame:
+    """The overs with more legal balls than their match allows, or with fewer though the innings went on.
+
+    They betray lost or doubled deliveries, and wides or no-balls that were not itemised.
+    """
+    counted = with_totals(tables, keyed_overs(tables), "over_id", ["balls", "illegal_balls"])
+    irregular = (
+        with_match(tables, counted, "balls_per_over")
+        .withColumn("legal_balls", F.col("balls") - F.col("illegal_balls"))
+        .withColumn("expected_balls", F.coalesce("balls_per_over", F.lit(BALLS_PER_OVER)))
+        .where("legal_balls <> expected_balls")
+    )
+    endings = keyed_overs(tables).groupBy("inning_id").agg(F.max("over_id").alias("last_over"))
+    return (
+        join_group_totals(irregular, endings, ["inning_id"])
+        .where("legal_balls > expected_balls OR over_id <> last_over")
+        .select("over_id", "inning_id", "matches_id", "over_number", "legal_balls", "expected_balls")
+    )
+
+
 def name_variants(tables: MatchTables) -> DataFrame:
     """Spellings of one team or player name that differ only in case, outer spaces or Unicode form.
 
-    Rows are counted first, so each spelling is folded once and the window holds spellings, not rows.
+    Rows are counted first, so the work follows the number of spellings rather than of rows.
     """
     names = stacked(
         present(tables[table], "name").selectExpr(f"'{entity}' AS entity", "name")
         for entity, table in (("team", "teams"), ("player", "players"))
     )
-    spellings = names.groupBy("entity", "name").agg(F.count("*").alias("row_count"))
-    variants = Window.partitionBy("entity", "folded")
-    most_used = F.min_by("name", F.struct(-F.col("row_count"), "name"))
-    return (
-        spellings.withColumn("folded", fold_name("name"))
-        .withColumns({"preferred": most_used.over(variants), "variants": F.count("*").over(variants)})
-        .where("variants > 1")
-        .select("entity", "name", "row_count", "preferred")
+    counted = names.groupBy("entity", "name").agg(F.count("*").alias("row_count"))
+    spellings = counted.withColumn("folded", fold_name("name"))
+    variants = (
+        spellings.groupBy("entity", "folded")
+        .agg(F.expr("min_by(name, struct(-row_count, name)) AS preferred"), F.count("*").alias("spellings"))
+        .where("spellings > 1")
     )
+    return join_group_totals(spellings, variants, ["entity", "folded"]).drop("folded", "spellings")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.model import MatchTables
-from stumpline.operators.context import dated_matches, with_name
+from stumpline.operators.context import dated_matches
 from stumpline.operators.frames import present
+from stumpline.operators.lookups import with_name
 from stumpline.scale.ordered import OrderedGroups
 
 TEAM = ["name", "gender"]
@@ -115,8 +116,5 @@ def sides_with_form(games: DataFrame, days: int) -> DataFrame:
 
 def form_before_match(games: DataFrame, days: int = 365) -> DataFrame:
     """For both sides of each game, their win rate over the `days` before it and their days of rest."""
-    return sides_with_form(games, days).select(
-        *("matches_id", "name", "prior_games", "prior_wins"),
-        F.try_divide("prior_wins", "prior_games").alias("prior_win_rate"),
-        "rest_days",
-    )
+    win_rate = F.try_divide("prior_wins", "prior_games").alias("prior_win_rate")
+    return sides_with_form(games, days).select("matches_id", "name", "prior_games", "prior_wins", win_rate, "rest_days")

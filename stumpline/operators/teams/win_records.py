@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import RAIN_RULE, REPORT_YEAR, win_percentage
 from stumpline.model import MatchTables
-from stumpline.operators.context import dated_matches, in_year, with_name
+from stumpline.operators.context import dated_matches, in_year
 from stumpline.operators.frames import present, top_per_group
+from stumpline.operators.lookups import with_name
 from stumpline.scale.ordered import OrderedGroups
 
 TEAM_YEAR = ["name", "year", "gender"]
@@ -109,14 +110,11 @@ def team_appearances(tables: MatchTables) -> DataFrame:
         "matches_id", "by_runs", "by_wickets", _settled_by([RAIN_RULE]).alias("rain_rule")
     )
     results = with_name(tables, matches, "matches.winner_id", "winner").join(outcomes, "matches_id")
+    result = "CASE WHEN winner IS NULL THEN 'undecided' WHEN winner = name THEN 'won' ELSE 'lost' END AS result"
     return (
         tables.teams.selectExpr("id AS team_id", "matches_id", "name")
         .join(results, "matches_id")
-        .selectExpr(
-            *("team_id", "matches_id", "name", "year", "gender"),
-            "CASE WHEN winner IS NULL THEN 'undecided' WHEN winner = name THEN 'won' ELSE 'lost' END AS result",
-            *("by_runs", "by_wickets", "rain_rule"),
-        )
+        .selectExpr("team_id", "matches_id", "name", "year", "gender", result, "by_runs", "by_wickets", "rain_rule")
     )
 
 

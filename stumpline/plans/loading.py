@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.operators.documents.flatten import to_tables
-from stumpline.operators.documents.resolving import match_records
+from stumpline.operators.documents.records import finishes_only, match_records
 from stumpline.operators.documents.validation import accepted, rejected
-from stumpline.operators.documents.versions import VERSION_ORDER, newest_versions
+from stumpline.operators.documents.versions import VERSION_ORDER, newest_versions, without_outdated
 from stumpline.sources.match_store import MatchStore
 from stumpline.sources.table_folder import new_load_id
 
@@ -23,6 +23,8 @@ STAGED_RECORDS = "staged_records"
 
 
 class LoadCounts(NamedTuple):
+    """How many documents a load took in, and how many it quarantined."""
+
     loaded: int
     failed: int
 
@@ -45,8 +47,9 @@ def load_documents(
 ) -> Load:
     """Replace the whole content of `store` by `documents`. With `closing_only`, keep just each match's finish."""
     load_id = load_id or new_load_id()
-    records = store.folder.stage(STAGED_RECORDS, match_records(documents, require_event), load_id)
-    store.replace_all(to_tables(accepted(records), closing_only), rejected(records), load_id)
+    parsed = match_records(documents, require_event)
+    records = store.folder.stage(STAGED_RECORDS, finishes_only(parsed) if closing_only else parsed, load_id)
+    store.replace_all(to_tables(accepted(records)), rejected(records), load_id)
     return Load(records)
 
 
@@ -70,10 +73,7 @@ def merge_updates(store: MatchStore, updates: DataFrame, load_id: str | None = N
     stored = None
     if store.exists:
         stored = store.current_rows("matches").join(updates.select("doc_id").distinct(), "doc_id", "left_semi")
-        standing = stored.groupBy("doc_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("standing"))
-        # A match that came from a file has a version of nulls, which sorts before every update.
-        outdated = F.isnull("reason") & F.col("standing").isNotNull() & (F.struct(*VERSION_ORDER) <= F.col("standing"))
-        versions = versions.join(standing, "doc_id", "left").where(~outdated).drop("standing")
+        versions = without_outdated(versions, stored)
     records = store.folder.stage(STAGED_RECORDS, versions, load_id)
     replaced = None if stored is None else stored.join(accepted(records), "doc_id", "left_semi")
     store.replace_matches(replaced, to_tables(accepted(records)), _new_rejects(store, records), load_id)
@@ -91,4 +91,5 @@ def _new_rejects(store: MatchStore, records: DataFrame) -> DataFrame:
     if not store.exists:
         return rejects
     identity = F.struct("doc_id", "update_id", "body_sha256").alias("identity")
-    return rejects.select("*", identity).join(store.quarantine().select(identity), "identity", "left_anti").drop("identity")
+    known = store.quarantine().select(identity)
+    return rejects.select("*", identity).join(known, "identity", "left_anti").drop("identity")

@@ -24,7 +24,8 @@ from stumpline.sources.table_folder import TableFolder
 log = logging.getLogger(__name__)
 
 STANDARD_REPORTS = ("team_win_records", "best_teams", "strike_rate_leaders")
-REPORT_COLUMNS = ("name", "year", "gender", "games", "wins", "winning_percentage", "runs", "atbat", "strike_rate", "rank")
+TEAM_COLUMNS = ("gender", "games", "wins", "winning_percentage")
+BATTER_COLUMNS = ("runs", "atbat", "strike_rate")
 DEFAULT_PARAMETERS = {"year": REPORT_YEAR, "top": 20}
 RUN_LOG_SCHEMA = pa.schema(
     {"report": "string", "position": "int32", "status": "string", "row_count": "int64", "message": "string"}
@@ -41,7 +42,7 @@ def standard_reports(tables: MatchTables, year: int = REPORT_YEAR) -> dict[str,
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The standard reports as one table, each row marked with its `report`."""
     rows = stacked(frame.withColumn("report", F.lit(name)) for name, frame in reports.items())
-    return rows.select("report", *REPORT_COLUMNS)
+    return rows.select("report", "name", "year", *TEAM_COLUMNS, *BATTER_COLUMNS, "rank")
 
 
 def standard_report_files() -> list[Path]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.operators.documents import details, flatten, profiling, resolving, validation, versions
+from stumpline.operators.documents.records import PLAY, match_records, valid_records
 from stumpline.operators.frames import stacked
 from stumpline.queries.inputs import archive_members, match_files, match_updates, output_folder
 from stumpline.sources.archives import member_documents
@@ -15,15 +16,14 @@ BALL = ("doc_id", "innings_pos", "over_pos", "ball_pos")
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolving.valid_records(match_files(spark, data_dir))
+    return valid_records(match_files(spark, data_dir))
 
 
 def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """One header row per valid document, with the position of its winner among its teams."""
-    return flatten.matches(_records(spark, data_dir)).select(
-        *("doc_id", "event_name", "match_number", "match_type", "venue", "city"),
-        *("match_date", "year", "gender", "overs", "team_type", "winner_pos"),
-    )
+    fixture = ["event_name", "match_number", "match_type", "venue", "city", "match_date", "year"]
+    matches = flatten.matches(_records(spark, data_dir))
+    return matches.select("doc_id", *fixture, "gender", "overs", "team_type", "winner_pos")
 
 
 def flatten_teams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +33,9 @@ def flatten_teams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result, method, margin and tie-break teams of each match."""
-    return flatten.outcomes(_records(spark, data_dir)).select(
-        *("doc_id", "method", "result", "by_runs", "by_innings", "by_wickets"),
-        *("winner_pos", "bowl_out_pos", "eliminator_pos"),
-    )
+    margin = ["by_runs", "by_innings", "by_wickets"]
+    outcomes = flatten.outcomes(_records(spark, data_dir))
+    return outcomes.select("doc_id", "method", "result", *margin, "winner_pos", "bowl_out_pos", "eliminator_pos")
 
 
 def flatten_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def flatten_extras(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_match_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the `meta` and `officials` tables, and show each match's version, toss and player of the match."""
     folder, load_id = output_folder(spark, output, "details"), new_load_id()
-    headers = folder.stage("headers", _records(spark, data_dir).drop("innings"), load_id)
+    headers = folder.stage("headers", _records(spark, data_dir).drop(*PLAY), load_id)
     folder.publish({"meta": details.match_details(headers), "officials": details.officials(headers)}, load_id=load_id)
     return folder.read("meta").drop("matches_id")
 
@@ -93,7 +92,7 @@ def quarantine_documents(spark: SparkSession, data_dir: str, output: str | None
 
     They go to the two `status` partitions of the table `documents`, in a single pass.
     """
-    records = resolving.match_records(match_files(spark, data_dir))
+    records = match_records(match_files(spark, data_dir))
     sorted_out = records.selectExpr("*", "if(reason IS NULL, 'accepted', 'rejected') AS status")
     folder = output_folder(spark, output, "quarantine").publish({"documents": sorted_out}, partition_by="status")
     return folder.read("documents").select("doc_id", "status", "reason")
@@ -115,8 +114,8 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = stacked(rows.withColumn("source", F.lit(source)) for source, rows in sources.items())
     # Copies of an update are told apart after judging, when a verdict is shuffled rather than a body.
     updates = validation.validate_documents(match_updates(spark, data_dir)).select("update_id", "reason").distinct()
-    verdicts = [validation.validate_documents(documents).select("source", "reason"), updates.selectExpr("'updates' AS source", "reason")]
-    return validation.count_by_status(stacked(verdicts))
+    verdicts = validation.validate_documents(documents).select("source", "reason")
+    return validation.count_by_status(verdicts.union(updates.selectExpr("'updates' AS source", "reason")))
 
 
 def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,4 +130,4 @@ def profile_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of corrected documents, and which corrections changed a result."""
-    return versions.document_history(resolving.valid_records(match_updates(spark, data_dir)))
+    return versions.document_history(valid_records(match_updates(spark, data_dir)))

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.functions.scoring import REPORT_YEAR
 from stumpline.operators.documents.flatten import to_tables
-from stumpline.operators.documents.resolving import valid_records
+from stumpline.operators.documents.records import finishes_only, valid_records
 from stumpline.operators.players.strike_rates import batter_totals, top_batters
 from stumpline.operators.quality import inventory
 from stumpline.operators.quality.keys import column_fill
 from stumpline.plans import loading, reporting
 from stumpline.plans.full_run import run_from_archives
 from stumpline.plans.views import register_tables
-from stumpline.queries.inputs import archive_members, match_files, match_updates, output_folder, output_store, stored_tables
+from stumpline.queries.inputs import (
+    archive_members,
+    match_files,
+    match_updates,
+    output_folder,
+    output_store,
+    stored_tables,
+)
 from stumpline.scale.scratch import new_folder
 from stumpline.sources.archives import member_documents
 from stumpline.sources.datasets import table_path
@@ -68,7 +75,7 @@ def closing_slice(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def closing_strike_rate_leaders(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The strike-rate leaders over the last over of each match alone, straight from the match files."""
-    finishes = to_tables(valid_records(match_files(spark, data_dir)), closing_only=True)
+    finishes = to_tables(finishes_only(valid_records(match_files(spark, data_dir))))
     return top_batters(batter_totals(finishes), year)
 
 

@@ -40,6 +40,16 @@ def venue_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.venue_profiles(stored_tables(spark, data_dir))
 
 
+def toss_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the winners of the toss chose to bat or field, and how often they then won."""
+    return summaries.toss_decisions(stored_tables(spark, data_dir))
+
+
+def phase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's run rate, boundaries and wickets lost in the opening, middle and closing overs."""
+    return summaries.phase_scoring(stored_tables(spark, data_dir))
+
+
 def extras_conceded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extra runs that each team gives away in the field, by year and type."""
     return summaries.extras_conceded(stored_tables(spark, data_dir))

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.functions.scoring import REPORT_YEAR
-from stumpline.operators.players import adjusted, batting, bowling, census, intervals, spells, strike_rates, styles
+from stumpline.operators.players import (
+    adjusted,
+    batting,
+    bowling,
+    census,
+    feats,
+    intervals,
+    spells,
+    strike_rates,
+    styles,
+)
 from stumpline.queries.inputs import output_folder, stored_tables
 
 
@@ -46,7 +56,17 @@ def batter_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fastest_fifties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fifty and the balls it took, ranked within its format."""
-    return batting.fastest_to(stored_tables(spark, data_dir), milestone=50)
+    return feats.fastest_to(stored_tables(spark, data_dir), milestone=50)
+
+
+def hat_tricks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a bowler took wickets with three or more deliveries in a row."""
+    return feats.hat_tricks(stored_tables(spark, data_dir))
+
+
+def player_of_match_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten players of each year and gender who were most often player of the match."""
+    return feats.award_leaders(stored_tables(spark, data_dir))
 
 
 def bowling_figures(spark: SparkSession, data_dir: str) -> DataFrame:

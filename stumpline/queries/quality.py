@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.operators.players.identities import resolve_identities
-from stumpline.operators.quality import keys, reconcile, repairs
+from stumpline.operators.quality import inventory, keys, reconcile
+from stumpline.operators.repairs import duplicate_matches, repeated_players, stray_links
+from stumpline.operators.repairs.edits import Repair
+from stumpline.plans.repairing import repair_all
 from stumpline.queries.inputs import output_folder, stored_tables
 
 
-def _published(spark: SparkSession, repair: repairs.Repair, output: str | None) -> DataFrame:
+def _published(spark: SparkSession, repair: Repair, output: str | None) -> DataFrame:
     output_folder(spark, output, "repaired").publish(repair.tables)
     return repair.report
 
@@ -34,6 +37,11 @@ def reconcile_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.reconcile_margins(stored_tables(spark, data_dir))
 
 
+def check_over_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The overs with too many legal balls, or too few before the end of the innings."""
+    return reconcile.miscounted_overs(stored_tables(spark, data_dir))
+
+
 def find_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that differ only in case, outer spaces or Unicode form, and so split the rows of reports."""
     return reconcile.name_variants(stored_tables(spark, data_dir))
@@ -46,14 +54,20 @@ def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the players without repeated roster entries, and the tables that link to them; list the survivors."""
-    return _published(spark, repairs.dedupe_players(stored_tables(spark, data_dir)), output)
+    return _published(spark, repeated_players.dedupe_players(stored_tables(spark, data_dir)), output)
 
 
 def relink_to_own_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the deliveries with player links brought back into their own match; list the links that strayed."""
-    return _published(spark, repairs.relink_to_own_match(stored_tables(spark, data_dir)), output)
+    return _published(spark, stray_links.relink_to_own_match(stored_tables(spark, data_dir)), output)
 
 
 def drop_duplicate_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the nine tables without matches that were loaded again; list the copies that went."""
-    return _published(spark, repairs.drop_duplicate_matches(stored_tables(spark, data_dir)), output)
+    return _published(spark, duplicate_matches.drop_duplicate_matches(stored_tables(spark, data_dir)), output)
+
+
+def repair_stored_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the nine tables with all three repairs applied, ready for any query; count the rows that went."""
+    tables = stored_tables(spark, data_dir)
+    return inventory.rows_removed(tables, repair_all(tables, output_folder(spark, output, "repaired")))

@@ -1,12 +1,6 @@
 WITH counts AS (
-    SELECT match_type,
-           CASE WHEN over_number IS NULL OR overs IS NULL OR overs <= 0 THEN 'unknown'
-                WHEN 10 * over_number::BIGINT < 3 * overs::BIGINT THEN 'opening'
-                WHEN 10 * over_number::BIGINT < 8 * overs::BIGINT THEN 'middle'
-                ELSE 'closing' END AS phase,
-           coalesce(w.kind, 'unknown') AS kind, count(*) AS dismissals
-    FROM stored_wickets w JOIN {match_balls} b ON b.id = w.delivery_id
-    WHERE match_type IS NOT NULL
+    SELECT match_type, phase, coalesce(w.kind, 'unknown') AS kind, count(*) AS dismissals
+    FROM stored_wickets w JOIN {phased_balls} b ON b.id = w.delivery_id
     GROUP BY ALL
 )
 SELECT *, dismissals / sum(dismissals) OVER (PARTITION BY match_type, phase) AS share

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.functions.scoring import REPORT_YEAR
 from stumpline.operators.context import dated_matches, in_year
-from stumpline.operators.teams import games, pools, ratings, win_records
+from stumpline.operators.teams import games, pools, ratings, run_rates, win_records
 from stumpline.queries.inputs import stored_tables
 
 MATCH_HEADER = ("matches_id", "match_date", "gender", "match_type", "venue")
@@ -100,6 +100,11 @@ def event_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     return games.event_standings(_games(spark, data_dir))
 
 
+def net_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's net run rate in every limited-overs competition and year."""
+    return run_rates.net_run_rates(stored_tables(spark, data_dir))
+
+
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's longest run of consecutive wins, and its current one."""
     return games.win_streaks(_games(spark, data_dir))

@@ -31,9 +31,11 @@ class OrderedGroups:
     sliced: bool
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-        """`order` must leave no ties within a group."""
-        if is_small(frame):
+    def of(
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], split: bool = True
+    ) -> OrderedGroups:
+        """`order` must leave no ties within a group. Pass `split=False` if all groups are known to be short."""
+        if not split or is_small(frame):
             return cls(frame, keys, order, sliced=False)
         slices = frame.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
         # Range boundaries come from a sample; the checkpoint makes every later step see the same ones.
@@ -49,6 +51,19 @@ class OrderedGroups:
         frame = self.frame.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
         return replace(self, frame=self._add_earlier_slices(frame, self.keys, amounts))
 
+    def with_group_sums(self, **amounts: Column) -> OrderedGroups:
+        """Sums of non-null amounts over the whole of each row's group."""
+        whole = self._window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        frame = self.frame.withColumns({name: F.sum(amount).over(whole) for name, amount in amounts.items()})
+        if self.sliced:
+            slices = Window.partitionBy(*self.keys)
+            elsewhere = {
+                name: F.nullifzero(F.sum(F.sum(amount)).over(slices) - F.sum(amount))
+                for name, amount in amounts.items()
+            }
+            frame = self._correct(frame, self.keys, elsewhere, _plus_carry)
+        return replace(self, frame=frame)
+
     def with_row_number(self, name: str) -> OrderedGroups:
         return self.with_running_sums(**{name: F.lit(1)})
 
@@ -108,7 +123,7 @@ class OrderedGroups:
             return frame
         earlier = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carried = {name: F.sum(F.sum(amount)).over(earlier) for name, amount in amounts.items()}
-        return self._correct(frame, keys, carried, lambda own, carry: own + F.coalesce(carry, F.lit(0)))
+        return self._correct(frame, keys, carried, _plus_carry)
 
     def _correct(
         self,
@@ -132,3 +147,7 @@ class OrderedGroups:
             .withColumns({name: combine(F.col(name), F.col(carry)) for name, carry in carry_names.items()})
             .drop("_piece", *carry_names.values())
         )
+
+
+def _plus_carry(own: Column, carry: Column) -> Column:
+    return own + F.coalesce(carry, F.lit(0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -16,7 +16,13 @@ def is_small(frame: DataFrame) -> bool:
     return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size())) <= limit
 
 
-def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan by `key` if it has too few splits to occupy the cluster. Large scans are not shuffled."""
+def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan by `keys` if it has too few splits to occupy the cluster. Large scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle rows that are few bytes but much work. Left alone, Spark would give a small shuffle to one core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if is_small(rows) else rows.repartition(*keys)

@@ -3,26 +3,38 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Mapping
+from collections.abc import Callable, Hashable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 250_000
-SAMPLED_ROWS_PER_SALT = 250
+from stumpline.scale.sizing import is_small
+
+# The session setting for how many rows of one key a task should take at most.
+ROWS_PER_KEY = "spark.stumpline.rowsPerKey"
+DEFAULT_ROWS_PER_KEY = 250_000
+# A key at that limit shows up about this often in the sample.
+SAMPLED_ROWS_PER_KEY = 250
+# Further hot keys are left to adaptive execution.
 MOST_SALTED_KEYS = 500
+ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 HotKeys = Mapping[Hashable, int]
 
 
-def find_hot_keys(rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) -> HotKeys:
-    """The values of `key` with too many rows for one task, each with the number of salts it needs.
+def find_hot_keys(rows: DataFrame, key: str, locate: Callable[[DataFrame], DataFrame] | None = None) -> HotKeys:
+    """The values of `key` with too many rows for one task, each with the number of tasks it needs.
 
-    The answer comes from a sample and only steers where rows go: a key that is missed still joins in full.
+    The answer comes from a sample and only steers where rows go: a key that is missed is still processed in full.
+    If the rows get their key through a join, `locate` makes that join for the sample alone.
     """
-    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    quota = rows_per_salt * fraction
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("seen"))
+    if is_small(rows):
+        return {}
+    limit = int(rows.sparkSession.conf.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY)))
+    quota = min(limit, SAMPLED_ROWS_PER_KEY)
+    sample = rows.sample(quota / limit, seed=0)
+    keys = (locate(sample) if locate else sample).select(key).dropna()
+    counts = keys.groupBy(key).agg(F.count("*").alias("seen"))
     busiest = counts.where(F.col("seen") > quota).orderBy(F.desc("seen")).limit(MOST_SALTED_KEYS)
     return {value: math.ceil(seen / quota) for value, seen in busiest.collect()}
 
@@ -42,3 +54,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot_keys: HotKeys,
     scattered = rows.withColumn("_salt", F.when(F.isnull(key), row_hash).otherwise(F.pmod(row_hash, salts)))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+def join_group_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to the aggregate of their group in such a way that adaptive execution can split a hot group.
+
+    It splits only joins that read both sides straight from a shuffle, and an aggregate on the join's keys would
+    run inside the join's stage. The `coalesce` moves no row, but makes Spark finish the aggregate beforehand.
+    """
+    return rows.join(totals.coalesce(ANY_NUMBER_OF_PARTITIONS), list(keys), how)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.scale.scratch import materialize
+from stumpline.scale.sizing import spread, use_all_cores
 from stumpline.scale.workers import ship_with_tasks
 from stumpline.sources.datasets import ARCHIVES_SCHEMA, is_table_path
 from stumpline.sources.files import open_storage, scan_files
@@ -47,18 +48,18 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
 
 def unpack(archives: DataFrame) -> DataFrame:
     """The members of archives held in a column, spread anew because archives differ greatly in size."""
-    members = archives.select("archive_name", "content").mapInArrow(_unpack_contents, MEMBERS_SCHEMA)
-    return members.repartition("archive_name", "member")
+    return spread(_unpacked(archives), "archive_name", "member")
 
 
 def scan_archives(spark: SparkSession, location: str, share_bytes: int = SHARE_BYTES) -> DataFrame:
     """The members of the ZIP files at `location`.
 
     A file above `share_bytes` is never loaded whole: several tasks each seek to their own share of its entries,
-    first to check them and then, if all shares are sound, to unpack them.
+    first to check them and then, if all shares are sound, to unpack them. As no task gets much more than that,
+    the members need no shuffle to even them out.
     """
     files = scan_files(spark, location).withColumnRenamed("name", "archive_name")
-    members = unpack(files.where(F.col("length") <= share_bytes))
+    members = use_all_cores(_unpacked(files.where(F.col("length") <= share_bytes)), "archive_name", "member")
     large = files.where(F.col("length") > share_bytes).select(
         "archive_name", "path", F.ceil(F.col("length") / share_bytes).alias("shares")
     )
@@ -84,6 +85,10 @@ def member_documents(members: DataFrame) -> DataFrame:
     )
 
 
+def _unpacked(archives: DataFrame) -> DataFrame:
+    return archives.select("archive_name", "content").mapInArrow(_unpack_contents, MEMBERS_SCHEMA)
+
+
 def _unpack_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def members() -> Iterator[Member]:
         for batch in batches:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stumpline.scale.workers import side_by_side
+from stumpline.session import WRITE_SETTINGS, with_settings
 from stumpline.sources.filesystem import Folder
 
 
@@ -76,9 +77,8 @@ class TableFolder:
         """
         replace, append, load_id = replace or {}, append or {}, load_id or new_load_id()
         frames = {**replace, **append}
-        parts = side_by_side(
-            self.spark, lambda table: self._write(table, frames[table], load_id, partition_by), frames
-        )
+        with with_settings(self.spark, WRITE_SETTINGS):
+            parts = side_by_side(self.spark, lambda entry: self._write(*entry, load_id, partition_by), frames.items())
         tables = {table: entry for table, entry in self._current["tables"].items() if table not in drop}
         for (table, frame), part in zip(frames.items(), parts):
             earlier = [other for other in self._parts(table) if other != part] if table in append else []
@@ -91,7 +91,8 @@ class TableFolder:
 
     def stage(self, name: str, frame: DataFrame, load_id: str) -> DataFrame:
         """Write an intermediate result that readers never see, once per `load_id`, and read it back."""
-        part = self._write(name, frame, load_id, partition_by=None)
+        with with_settings(self.spark, WRITE_SETTINGS):
+            part = self._write(name, frame, load_id, partition_by=None)
         return self.spark.read.schema(frame.schema).parquet(f"{self.location}/{part}")
 
     def unused_paths(self) -> list[str]:

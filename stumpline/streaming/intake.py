@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.operators.documents.validation import validate_documents
+from stumpline.scale.workers import ship_with_tasks
 from stumpline.streaming import plumbing
 
+ship_with_tasks(__name__)
+
 KEYS = ["day", "sender"]
 MICROSECONDS = 1_000_000
 
@@ -25,7 +32,8 @@ def start_intake_monitor(
         "timestampdiff(MICROSECOND, modified_at, received_at) AS delay",
     )
     counts = (
-        verdicts.dropDuplicates(["update_id"])
+        verdicts.mapInArrow(_drop_copies, verdicts.schema.toNullable())
+        .dropDuplicates(["update_id"])
         .groupBy(KEYS)
         .agg(
             F.count("*").alias("updates"),
@@ -38,4 +46,12 @@ def start_intake_monitor(
 
 
 def read_intake(spark: SparkSession, location: str) -> DataFrame:
+    """The current counts of every day and sender."""
     return plumbing.KeyedSink(spark, location, KEYS).read()
+
+
+def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out copies before the shuffle, in case a sender that is stuck in a loop makes up much of the stream."""
+    for verdicts in batches:
+        _, firsts = np.unique(verdicts["update_id"], return_index=True)
+        yield verdicts.take(firsts)

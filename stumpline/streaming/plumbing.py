@@ -36,6 +36,7 @@ def start(
 
 
 def is_replay(output: TableFolder, batch_id: int) -> bool:
+    """Whether the batch was published by a run that stopped before Spark could record it."""
     return batch_id <= output.notes.get(LAST_BATCH, -1)
 
 
@@ -45,15 +46,17 @@ class KeyedSink:
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
         self._spark, self._location, self._keys = spark, location, list(keys)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._latest(self.changes()).drop("batch_id")
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of those that agree with a row of `only` in its columns."""
+        changes = self.changes() if only is None else self.changes().join(only, only.columns, "left_semi")
+        return self._latest(changes).drop("batch_id")
 
     def changes(self) -> DataFrame:
         """The rows as published, each with its `batch_id`."""
         return TableFolder(self._spark, self._location).read(CHANGES)
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Publish the rows that a batch changed, unless that batch has been published before."""
         output = TableFolder(changed.sparkSession, self._location)
         rows, notes = changed.withColumn("batch_id", F.lit(batch_id).cast("long")), {LAST_BATCH: batch_id}
         if is_replay(output, batch_id):

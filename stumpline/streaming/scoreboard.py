@@ -2,7 +2,7 @@
 
 A wicket names only its ball, so the two streams meet in state that is keyed by blocks of consecutive delivery ids.
 A block holds a bounded number of balls, whatever the innings looks like, and a wicket simply waits there for its
-ball. Each block reports what a batch added to each innings, and a running aggregate puts those together.
+ball. Each block reports its piece of every innings that a batch changed, and the pieces add up to the scores.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stumpline.functions.scoring import ball_runs, sums
+from stumpline.scale.skew import join_group_totals
 from stumpline.scale.workers import ship_with_tasks
 from stumpline.streaming import plumbing
 
@@ -26,10 +27,8 @@ BLOCK_BITS = 14
 KEYS = ["inning_id"]
 # What is known of a delivery id. All are sums, and `balls` is 0 until the ball itself has come.
 SLOT = ["delivery_id", "inning_id", "balls", "runs", "wickets"]
-ADDITIVE = ["balls", "runs", "wickets"]
-REPORT_SCHEMA = (
-    "inning_id long, block long, balls long, runs long, wickets long, last_delivery_id long, "
-    "wickets_in_block long, balls_in_block long, runs_to_last_wicket long"
+PIECE_SCHEMA = (
+    "inning_id long, block long, balls long, runs long, wickets long, runs_to_last_wicket long, last_delivery_id long"
 )
 
 
@@ -43,52 +42,57 @@ def start_scoreboard(
 ) -> StreamingQuery:
     """Publish, after each batch, the score of every innings that it changed. `overs` stands still."""
     placed = balls.join(overs.selectExpr("id AS over_id", "inning_id"), "over_id")
-    events = placed.select("id", "inning_id", F.lit(1), ball_runs(), F.lit(0)).toDF(*SLOT)
-    events = events.union(wickets.selectExpr("delivery_id", "0", "0", "0", "1"))
-    reports = (
-        events.withColumn("block", F.shiftright("delivery_id", block_bits))
+    bowled = placed.select("id", "inning_id", F.lit(1), ball_runs(), F.lit(0)).toDF(*SLOT)
+    fallen = wickets.selectExpr("delivery_id", "0 AS inning_id", "0 AS balls", "0 AS runs", "1 AS wickets")
+    changed_pieces = (
+        bowled.unionByName(fallen)
+        .withColumn("block", F.shiftright("delivery_id", block_bits))
         .groupBy("block")
-        .applyInPandasWithState(_update_block, REPORT_SCHEMA, "slots binary", "append", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_update_block, PIECE_SCHEMA, "slots binary", "update", GroupStateTimeout.NoTimeout)
     )
-    # Within a block the counts only grow, so the greatest report is the latest one of the last block with a wicket.
-    fall = "if(wickets_in_block > 0, struct(block, wickets_in_block, balls_in_block, runs_to_last_wicket), NULL)"
-    changed = reports.where("balls > 0 OR wickets > 0")
-    totals = changed.groupBy(KEYS).agg(
-        *sums(*ADDITIVE),
-        F.max("last_delivery_id").alias("last_delivery_id"),
-        F.expr(f"max({fall}) AS fall"),
-        F.collect_list(F.struct("block", "runs")).alias("instalments"),
-    )
-    runs_before = "aggregate(instalments, 0L, (total, part) -> total + if(part.block < fall.block, part.runs, 0))"
-    scores = totals.selectExpr(
-        *("inning_id", "runs", "balls", "last_delivery_id", "wickets"),
-        f"{runs_before} + fall.runs_to_last_wicket AS score_at_last_wicket",
-    )
-    return plumbing.start(scores, location, plumbing.KeyedSink(balls.sparkSession, location, KEYS).write, every)
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        pieces = plumbing.KeyedSink(spark, f"{location}/pieces", [*KEYS, "block"])
+        pieces.write(changed, batch_id)
+        changed_innings = pieces.changes().where(F.col("batch_id") == batch_id).select(KEYS)
+        plumbing.KeyedSink(spark, location, KEYS).write(_scores(pieces.read(changed_innings)), batch_id)
+
+    return plumbing.start(changed_pieces, location, publish, every)
 
 
 def read_scoreboard(spark: SparkSession, location: str) -> DataFrame:
+    """The current score of every innings that has a ball."""
     return plumbing.KeyedSink(spark, location, KEYS).read()
 
 
+def _scores(pieces: DataFrame) -> DataFrame:
+    last_falls = pieces.where("wickets > 0").groupBy(KEYS).agg(F.max("block").alias("last_fall"))
+    to_last_wicket = "CASE WHEN block < last_fall THEN runs WHEN block = last_fall THEN runs_to_last_wicket END"
+    return (
+        join_group_totals(pieces, last_falls, KEYS, "left")
+        .groupBy(KEYS)
+        .agg(
+            *sums("runs", "balls"),
+            F.max("last_delivery_id").alias("last_delivery_id"),
+            F.sum("wickets").alias("wickets"),
+            F.expr(f"sum({to_last_wicket}) AS score_at_last_wicket"),
+        )
+    )
+
+
 def _update_block(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add the new events to the block's slots, and total the innings whose balls they concern."""
     stored = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8")
-    slots = earlier = pd.DataFrame(stored.reshape(-1, len(SLOT)), columns=SLOT)
+    slots = pd.DataFrame(stored.reshape(-1, len(SLOT)), columns=SLOT).assign(news=0)
     for events in batches:
-        slots = pd.concat([slots, events[SLOT].astype("int64")]).groupby("delivery_id", as_index=False).sum()
-    state.update((slots.to_numpy(dtype="<i8").tobytes(),))
+        arrived = events[SLOT].astype("int64").assign(news=1)
+        slots = pd.concat([slots, arrived]).groupby("delivery_id", as_index=False).sum()
+    state.update((slots[SLOT].to_numpy(dtype="<i8").tobytes(),))
 
     bowled = slots[slots["balls"] > 0]
-    wickets_to_come = bowled[::-1].groupby("inning_id")["wickets"].cumsum()
+    wickets_to_come = bowled[::-1].groupby("inning_id")["wickets"].cumsum()[::-1]
     by_innings = bowled.assign(runs_to_last_wicket=bowled["runs"] * (wickets_to_come > 0)).groupby("inning_id")
-    now = by_innings[[*ADDITIVE, "runs_to_last_wicket"]].sum()
-    before = earlier[earlier["balls"] > 0].groupby("inning_id")[ADDITIVE].sum()
-    added = now[ADDITIVE] - before.reindex(now.index, fill_value=0)
-    report = added.assign(
-        block=key[0],
-        last_delivery_id=by_innings["delivery_id"].max(),
-        wickets_in_block=now["wickets"],
-        balls_in_block=now["balls"],
-        runs_to_last_wicket=now["runs_to_last_wicket"],
-    )
-    yield report.reset_index()
+    pieces = by_innings[["balls", "runs", "wickets", "runs_to_last_wicket", "news"]].sum()
+    pieces = pieces.assign(block=key[0], last_delivery_id=by_innings["delivery_id"].max())
+    yield pieces[pieces["news"] > 0].drop(columns="news").reset_index()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from stumpline.session import with_settings
 from tests.support.documents import write_odd_raw_tables, write_raw_tables
 from tests.support.messy_tables import messy_tables, write_stored_tables
-from tests.support.sessions import AS_IF_LARGE, local_session, sample_dir, with_settings
+from tests.support.sessions import AS_IF_LARGE, local_session, sample_dir
 
 
 @pytest.fixture(scope="session")

@@ -81,7 +81,9 @@ class Document:
         self.overs = self._under(self.innings, "overs")
         self.balls = self._under(self.overs, "deliveries")
         self.wickets = self._under(self.balls, "wickets")
-        self.extras = [(*place, *extra) for place, ball in self.balls for extra in (at(ball, "extras", of=dict) or {}).items()]
+        self.extras = [
+            (*place, *extra) for place, ball in self.balls for extra in (at(ball, "extras", of=dict) or {}).items()
+        ]
         self.teams = [(pos, team) for pos, team in enumerate(items(self.info, "teams")) if type(team) is str]
         self.date = real_day((items(self.info, "dates") or [None])[0])
 
@@ -95,10 +97,18 @@ class Document:
             "innings": ([innings for _, innings in self.innings], ["team"]),
             "over": ([over for _, over in self.overs], ["over"]),
             "ball": ([ball for _, ball in self.balls], [*ROLES, "runs"]),
-            "ball.runs": ([ball["runs"] for _, ball in self.balls if at(ball, "runs") is not None], ["batter", "extras"]),
+            "ball.runs": (
+                [ball["runs"] for _, ball in self.balls if at(ball, "runs") is not None], ["batter", "extras"]
+            ),
             "wicket": ([wicket for _, wicket in self.wickets], ["player_out", "kind"]),
         }
-        gaps = [f"{name}.{key}" for name, (found, keys) in owners.items() for it in found for key in keys if at(it, key) is None]
+        gaps = [
+            f"{name}.{key}"
+            for name, (found, keys) in owners.items()
+            for it in found
+            for key in keys
+            if at(it, key) is None
+        ]
         whole = {"info": self.info is None, "innings": not self.innings, "info.dates": at(self.info, "dates") == []}
         return Counter(gaps + [name for name, absent in whole.items() if absent])
 
@@ -113,7 +123,9 @@ class Document:
             "kind": (150, [at(wicket, "kind") for _, wicket in self.wickets]),
             "extra_type": (50, [extra[3] for extra in self.extras]),
         }
-        lengths = {field: [len(text) for text in texts if len(text or "") > width] for field, (width, texts) in checks.items()}
+        lengths = {
+            field: [len(text) for text in texts if len(text or "") > width] for field, (width, texts) in checks.items()
+        }
         found = {field: (len(overlong), max(overlong)) for field, overlong in lengths.items() if overlong}
         return {**found, "match_date": (1, None)} if items(self.info, "dates") and not self.date else found
 
@@ -137,7 +149,9 @@ class Document:
     @cached_property
     def players(self) -> list[tuple]:
         rosters = [(self.team_pos(team), team, names or []) for team, names in self.info["players"].items()]
-        return sorted((pos, i, team, name) for pos, team, names in rosters if pos is not None for i, name in enumerate(names))
+        return sorted(
+            (pos, i, team, name) for pos, team, names in rosters if pos is not None for i, name in enumerate(names)
+        )
 
     def ref(self, name: object) -> str | None:
         return next((f"{team}/{i}" for team, i, _, listed in self.players if listed == name is not None), None)
@@ -171,7 +185,9 @@ def win_records(documents: list[Document]) -> list[tuple]:
         if d.info.get("gender") is not None and d.outcome.get("method") != "D/L":
             games.update((team, d.date.year, d.info["gender"]) for _, team in d.teams)
             wins[d.winner, d.date.year, d.info["gender"]] += 1
-    return [(*team, games[team], wins[team], float(round(100 * wins[team] / games[team]))) for team in games if wins[team]]
+    return [
+        (*team, games[team], wins[team], float(round(100 * wins[team] / games[team]))) for team in games if wins[team]
+    ]
 
 
 def strike_rate_leaders(balls_by_document: list[tuple[Document, list]]) -> list[tuple]:
@@ -204,7 +220,9 @@ class RawData:
         self.files = [Document(**row) for row in rows("match_files")]
         self.matches = valid(self.files)
         updates = {row["update_id"]: row for row in rows("match_updates")}.values()
-        self.updates = [Document(**row) for row in sorted(updates, key=lambda row: (row["modified_at"], row["update_id"]))]
+        self.updates = [
+            Document(**row) for row in sorted(updates, key=lambda row: (row["modified_at"], row["update_id"]))
+        ]
         self.members, self.unreadable = {}, []
         for row in rows("match_archives"):
             try:
@@ -233,7 +251,9 @@ class RawData:
     def flatten_matches(self) -> Iterator[tuple]:
         for d in self.matches:
             event = map(d.info["event"].get, ["name", "match_number"])
-            place, rules = map(d.info.get, ["match_type", "venue", "city"]), map(d.info.get, ["gender", "overs", "team_type"])
+            place, rules = map(d.info.get, ["match_type", "venue", "city"]), map(
+                d.info.get, ["gender", "overs", "team_type"]
+            )
             yield d.id, *event, *place, d.date, d.date.year, *rules, d.team_pos(d.winner)
 
     def flatten_teams(self) -> list[tuple]:
@@ -262,7 +282,9 @@ class RawData:
 
     def flatten_wickets(self) -> Iterator[tuple]:
         for d in self.matches:
-            yield from ((d.id, *place, it["player_out"], d.ref(it["player_out"]), it["kind"]) for place, it in d.wickets)
+            yield from (
+                (d.id, *place, it["player_out"], d.ref(it["player_out"]), it["kind"]) for place, it in d.wickets
+            )
 
     def flatten_extras(self) -> list[tuple]:
         return [(d.id, *extra) for d in self.matches for extra in d.extras]
@@ -348,14 +370,18 @@ class RawData:
             overs, balls = d.finish()
             over, last = (overs or [{}])[-1], (balls or [{}])[-1]
             runs, events = sum(ball["runs"]["batter"] for ball in balls), (last.get("wickets"), last.get("extras"))
-            yield d.id, len(overs), over.get("over"), len(balls), runs, last.get("batter"), *(len(it or ()) for it in events)
+            yield d.id, len(overs), over.get("over"), len(balls), runs, last.get("batter"), *(
+                len(it or ()) for it in events
+            )
 
     def closing_strike_rate_leaders(self) -> list[tuple]:
         return strike_rate_leaders([(d, d.finish()[1]) for d in self.matches])
 
     def upsert_match_updates(self, from_files: bool = True) -> Iterator[tuple]:
         for d in {d.id: d for d in self.matches * from_files + valid(self.updates)}.values():
-            yield d.id, d.update.get("update_id"), d.date, d.winner, len(d.innings), len(d.balls), len(d.wickets), d.runs
+            yield d.id, d.update.get(
+                "update_id"
+            ), d.date, d.winner, len(d.innings), len(d.balls), len(d.wickets), d.runs
 
     def current_win_records(self) -> list[tuple]:
         return win_records(list({d.id: d for d in valid(self.updates)}.values()))
@@ -363,11 +389,15 @@ class RawData:
     def intake(self) -> Iterator[tuple]:
         days = defaultdict(list)
         for d in self.updates:
-            days[d.update["modified_at"].date(), "unknown" if d.update["sender"] is None else d.update["sender"]].append(d)
+            days[
+                d.update["modified_at"].date(), "unknown" if d.update["sender"] is None else d.update["sender"]
+            ].append(d)
         for key, documents in days.items():
             delays = [d.update["received_at"] - d.update["modified_at"] for d in documents]
             late = sum(delay > timedelta(hours=1) for delay in delays)
-            yield *key, len(documents), len(documents) - len(valid(documents)), late, max(delays) // timedelta(seconds=1)
+            yield *key, len(documents), len(documents) - len(
+                valid(documents)
+            ), late, max(delays) // timedelta(seconds=1)
 
 
 raw_data = cache(RawData)

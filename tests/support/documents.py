@@ -86,7 +86,9 @@ def paths(value: object, prefix: tuple = ()) -> Iterator[tuple]:
 
 
 ODD_VALUES = [ABSENT, None, "", "7", "true", "[A]", "Brill", "B2", 7, -1, 2.5, 2**31, True, [], {}, [None], {"a": 1}]
-ODD_DATES = ["2019-02-30", "2020-02-29", "2019-3-1", "2019-03-01 ", "2019-03-01T10", "0000-01-01", "0001-01-01", "+2019-03-0"]
+ODD_DATES = [
+    "2019-02-30", "2020-02-29", "2019-3-1", "2019-03-01 ", "2019-03-01T10", "0000-01-01", "0001-01-01", "+2019-03-0"
+]
 NOT_DOCUMENTS = [None, "", " \n", "null", "7", '"text"', "[]", "{}", "Rain stopped play.", "{'info': {}}", '{"x": NaN}']
 ODD_BUT_VALID = [
     {"teams": [7, "Brill", None, "Arden", "Brill", {"name": "Corve"}]},
@@ -102,7 +104,16 @@ ODD_BUT_VALID = [
 
 def odd_bodies(seed: int = 0, combinations: int = 300) -> list[str | None]:
     """Every field in turn given every odd value, text at and over each width, and random heaps of such changes."""
-    base = match(outcome={"winner": "Arden", "bowl_out": "Brill", "eliminator": "Arden", "method": "Awarded", "result": "tie", "by": {"runs": 5, "innings": 1, "wickets": 2}})
+    base = match(
+        outcome={
+            "winner": "Arden",
+            "bowl_out": "Brill",
+            "eliminator": "Arden",
+            "method": "Awarded",
+            "result": "tie",
+            "by": {"runs": 5, "innings": 1, "wickets": 2},
+        }
+    )
     documents = [altered(base, path, value) for path in paths(base) for value in ODD_VALUES]
     documents += [match(**info) for info in ODD_BUT_VALID] + [match(dates=[day]) for day in ODD_DATES]
     last_ball = ("innings", 1, "overs", 1, "deliveries", 1)
@@ -118,7 +129,9 @@ def odd_bodies(seed: int = 0, combinations: int = 300) -> list[str | None]:
             document = altered(document, dice.choice(list(paths(document))), value)
         documents.append(document)
     texts = [json.dumps(document, ensure_ascii=dice.random() < 0.5) for document in documents]
-    return [*texts, *NOT_DOCUMENTS, match_text()[:-1], f"[{match_text()}]", f"﻿{match_text()}", f"\r\n {match_text()}\r\n"]
+    return [
+        *texts, *NOT_DOCUMENTS, match_text()[:-1], f"[{match_text()}]", f"﻿{match_text()}", f"\r\n {match_text()}\r\n"
+    ]
 
 
 def zipped(members: Iterable[tuple[str, str | bytes]], compression: int = zipfile.ZIP_DEFLATED) -> bytes:
@@ -161,17 +174,30 @@ def odd_updates(bodies: list[str | None], dice: Random) -> list[dict]:
     updates = []
     for number, body in enumerate(bodies):
         doc_id = dice.choice(["0.json", f"{dice.randrange(60)}.json", f"new {dice.randrange(40)}"])
-        row = update(number, doc_id, body, 20 * dice.randrange(6), sender=dice.choice(["desk", "Desk", None, "unknown", f"s{number}"]))
+        row = update(
+            number,
+            doc_id,
+            body,
+            20 * dice.randrange(6),
+            sender=dice.choice(["desk", "Desk", None, "unknown", f"s{number}"]),
+        )
         row["received_at"] += timedelta(seconds=dice.choice([-0.5, 0.9, 3600, 3600.000001, 500_000.7]))
         updates += [row] * dice.choice([1, 1, 1, 3])
     dice.shuffle(updates)
     return updates
 
 
-def write_raw_tables(folder: Path, bodies: list[str | None], archives: dict[str, bytes | None], updates: list[dict]) -> str:
+def write_raw_tables(
+    folder: Path, bodies: list[str | None], archives: dict[str, bytes | None], updates: list[dict]
+) -> str:
     files = [{"doc_id": f"{number}.json", "body": body} for number, body in enumerate(bodies)]
     write_table(folder, "match_files", FILES_SCHEMA, files)
-    write_table(folder, "match_archives", ARCHIVES_SCHEMA, [{"archive_name": name, "content": content} for name, content in archives.items()])
+    write_table(
+        folder,
+        "match_archives",
+        ARCHIVES_SCHEMA,
+        [{"archive_name": name, "content": content} for name, content in archives.items()],
+    )
     write_table(folder, "match_updates", UPDATES_SCHEMA, updates)
     return str(folder)
 

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from stumpline import build_session
+from stumpline.scale.skew import ROWS_PER_KEY
 
 # Under these settings even a few rows are shuffled, sliced and salted the way a large table is.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ROWS_PER_KEY: "2",
 }
 
 
@@ -34,15 +34,3 @@ def local_session() -> SparkSession:
 
 def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
-@contextmanager
-def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

@@ -9,8 +9,9 @@ import pytest
 from stumpline import TableFolder
 from stumpline.operators.players import census, intervals
 from stumpline.queries import play, players
+from stumpline.session import with_settings
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from tests.support.sessions import AS_IF_LARGE, sample_dir, with_settings
+from tests.support.sessions import AS_IF_LARGE, sample_dir
 
 EXACT_PLAYER_COUNTS = """
     SELECT gender, coalesce(year::VARCHAR, 'all'), count(*), count(DISTINCT batter.name),

@@ -64,7 +64,9 @@ def test_innings_total_forecast(spark, case):
     assert_same_rows([row[:4] for row in rows], [over[:4] for over in overs])
     assert all(projected >= score for _, _, score, _, projected in rows)
     if realistic:
-        assert np.mean([abs(row[4] - row[3]) for row in rows]) <= 0.75 * np.mean([abs(row[4] - row[3]) for row in overs])
+        assert np.mean([abs(row[4] - row[3]) for row in rows]) <= 0.75 * np.mean(
+            [abs(row[4] - row[3]) for row in overs]
+        )
 
 
 def test_match_winner_forecast(spark, case):
@@ -125,8 +127,12 @@ def test_results_from_a_day_on_do_not_change_its_winner_forecasts(spark, sample,
     tables = stored_tables(spark, sample)
     [(day,)] = sql_rows("SELECT min(match_date) FROM {game_sides} WHERE won AND year = 2021", sample)
     losers = tables.teams.join(tables.matches.selectExpr("winner_id AS id"), "id", "left_anti")
-    upset = tables.matches.join(losers.groupBy(F.col("matches_id").alias("id")).agg(F.min("id").alias("loser")), "id", "left")
-    upset = upset.withColumn("winner_id", F.when(F.col("match_date") >= day, F.col("loser")).otherwise(F.col("winner_id")))
+    upset = tables.matches.join(
+        losers.groupBy(F.col("matches_id").alias("id")).agg(F.min("id").alias("loser")), "id", "left"
+    )
+    upset = upset.withColumn(
+        "winner_id", F.when(F.col("match_date") >= day, F.col("loser")).otherwise(F.col("winner_id"))
+    )
 
     def forecasts_until_then(matches, folder):
         scored = train_and_score(match_winner, tables.replace(matches=matches), tmp_path / folder)

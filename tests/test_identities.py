@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from stumpline.operators.documents.flatten import to_tables
-from stumpline.operators.documents.resolving import valid_records
+from stumpline.operators.documents.records import valid_records
 from stumpline.operators.players.identities import resolve_identities
 from stumpline.queries import quality
 from stumpline.queries.inputs import match_files, stored_tables
@@ -40,13 +40,19 @@ def test_each_made_up_person_gets_one_id_of_their_own(spark, tmp_path):
         for name, team, months in stays:
             for month in months:
                 truth[len(players)] = person
-                players.append({"id": len(players), "name": name, "team_id": sheets.setdefault((team, month), len(sheets))})
+                players.append(
+                    {"id": len(players), "name": name, "team_id": sheets.setdefault((team, month), len(sheets))}
+                )
     teams = [
         {"id": key, "matches_id": key, "name": team, "team_type": "international" if team.isupper() else "club"}
         for (team, _), key in sheets.items()
     ]
     matches = [
-        {"id": key, "match_date": date(2019, month, 1), "gender": None if month == 7 else "female" if "Women" in team else "male"}
+        {
+            "id": key,
+            "match_date": date(2019, month, 1),
+            "gender": None if month == 7 else "female" if "Women" in team else "male",
+        }
         for (team, month), key in sheets.items()
     ]
     data_dir = write_stored_tables(tmp_path, {"players": players, "teams": teams, "matches": matches})
@@ -58,7 +64,10 @@ def test_each_made_up_person_gets_one_id_of_their_own(spark, tmp_path):
 
 def test_every_player_row_gets_a_person(spark, data_dir):
     people = quality.resolve_player_identities(spark, data_dir)
-    assert_same_rows(people.where("person_id <= player_id").select("player_id", "name"), stored_tables(spark, data_dir).players.select("id", "name"))
+    assert_same_rows(
+        people.where("person_id <= player_id").select("player_id", "name"),
+        stored_tables(spark, data_dir).players.select("id", "name"),
+    )
 
 
 def test_identities_agree_with_the_person_ids_in_the_documents(spark):

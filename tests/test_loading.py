@@ -15,7 +15,9 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.documents import altered, ball, match, match_text, update, zipped
 
 # Made up for the test, including the document that is cut off.
-FILES = {"old": match_text(dates=["2018-05-01"]), "a": match_text(), "copy of a": match_text(), "cut": match_text()[:40]}
+FILES = {
+    "old": match_text(dates=["2018-05-01"]), "a": match_text(), "copy of a": match_text(), "cut": match_text()[:40]
+}
 
 
 def documents(spark, bodies):
@@ -48,12 +50,19 @@ def test_a_load_links_every_row_and_quarantines_the_rest(spark, tmp_path):
     assert rows_of(store.quarantine().select("doc_id", "reason", "body")) == [("cut", "malformed_json", FILES["cut"])]
     assert keys.audit_primary_keys(store.tables()).where("bad_ids > 0").isEmpty()
     links = keys.audit_foreign_keys(store.tables())
-    assert_same_rows(links.where("orphans + null_links > 0").select("column_name", "orphans"), [("bowl_out_id", 0), ("eliminator_id", 0)])
+    assert_same_rows(
+        links.where("orphans + null_links > 0").select("column_name", "orphans"),
+        [("bowl_out_id", 0), ("eliminator_id", 0)],
+    )
 
 
 def test_ids_sort_in_order_of_play(spark, tmp_path):
-    overs = [{"over": 0, "deliveries": [ball("A1", "B1", "A2", 12 * over + at) for at in range(12)]} for over in range(110)]
-    store = loaded(spark, tmp_path, {"long": json.dumps(altered(match(), ("innings",), [{"team": "Arden", "overs": overs}]))})
+    overs = [
+        {"over": 0, "deliveries": [ball("A1", "B1", "A2", 12 * over + at) for at in range(12)]} for over in range(110)
+    ]
+    store = loaded(
+        spark, tmp_path, {"long": json.dumps(altered(match(), ("innings",), [{"team": "Arden", "overs": overs}]))}
+    )
     assert [row.runs_batter for row in store.tables().deliveries.orderBy("id").collect()] == list(range(1320))
 
 
@@ -83,7 +92,9 @@ def test_a_stopped_load_shows_nothing_and_resumes_without_redoing_work(spark, tm
     with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
         patch.setattr(TableFolder, "_write", write_or_fail)
         loaded(spark, folder, load_id="nightly")
-    assert_same_rows(inventory.rows_per_match(MatchStore(spark, folder).tables()), [("before", 1, 1, 2, 4, 2, 4, 7, 2, 3)])
+    assert_same_rows(
+        inventory.rows_per_match(MatchStore(spark, folder).tables()), [("before", 1, 1, 2, 4, 2, 4, 7, 2, 3)]
+    )
 
     assert content(loaded(spark, folder, load_id="nightly")) == unbroken
     assert content(loaded(spark, folder, load_id="nightly")) == unbroken

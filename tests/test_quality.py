@@ -8,6 +8,8 @@ import pytest
 from stumpline import TableFolder
 from stumpline.model import LINKS, MENTIONS, OWNERS, TABLE_NAMES
 from stumpline.operators.quality import keys
+from stumpline.operators.repairs.duplicate_matches import duplicate_matches
+from stumpline.operators.repairs.stray_links import stray_players
 from stumpline.queries import quality
 from stumpline.queries.inputs import stored_tables
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
@@ -52,7 +54,9 @@ def test_deduplicating_players_repoints_every_link(spark, data_dir, stored, tmp_
     quality.dedupe_players(spark, data_dir, str(tmp_path))
     first, survivor = {}, {}
     for player_id, row in sorted(stored["players"].items()):
-        survivor[player_id] = player_id if row["name"] is None else first.setdefault((row["team_id"], row["name"]), player_id)
+        survivor[player_id] = player_id if row["name"] is None else first.setdefault(
+            (row["team_id"], row["name"]), player_id
+        )
     repoint(stored, "players", survivor)
     stored["players"] = {player_id: stored["players"][player_id] for player_id in survivor.values()}
     assert_written(spark, tmp_path, stored, ["players", "deliveries", "wickets", "matches"])
@@ -86,3 +90,18 @@ def test_dropping_copies_removes_their_rows_and_repoints_links_into_them(spark,
         }
         repoint(left, parent, moves)
     assert_written(spark, tmp_path, left, TABLE_NAMES)
+
+
+def test_all_repairs_together_leave_no_fault_and_lose_no_ball(spark, sample, tmp_path):
+    repaired = str(tmp_path)
+    lost = {
+        name: before - after for name, before, after in rows_of(quality.repair_stored_tables(spark, sample, repaired))
+    }
+    copies = "SELECT count(*), sum(n_teams), sum(n_deliveries), sum(n_wickets) FROM {drop_duplicate_matches}"
+    assert [(lost["matches"], lost["teams"], lost["deliveries"], lost["wickets"])] == sql_rows(copies, sample)
+    assert lost["matches"] > 0
+
+    tables = stored_tables(spark, repaired)
+    assert duplicate_matches(tables).isEmpty()
+    assert stray_players(tables).where("new_player_id IS NOT NULL").isEmpty()
+    assert tables.players.where("name IS NOT NULL").groupBy("team_id", "name").count().where("count > 1").isEmpty()

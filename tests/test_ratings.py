@@ -28,7 +28,9 @@ def elo_by_hand(data_dir):
     for month, sides in groupby(sql_rows(DECIDED_SIDES, data_dir), key=lambda side: side[0]):
         surprises = defaultdict(list)
         for _, gender, name, opponent, won in sides:
-            surprises[name, gender].append(won - 1 / (1 + 10 ** ((rating[opponent, gender] - rating[name, gender]) / 400)))
+            surprises[name, gender].append(
+                won - 1 / (1 + 10 ** ((rating[opponent, gender] - rating[name, gender]) / 400))
+            )
         for team, values in surprises.items():
             rating[team] += 32 * sum(values) / len(values)
             yield *team, month, len(values), rating[team]
@@ -72,7 +74,10 @@ def test_opponent_adjusted_batting(spark, data_dir):
         bowled[bowler].append((batter, runs))
 
     def effects(records, others):
-        return {name: sum(runs - mean - others[other] for other, runs in own) / (len(own) + 60) for name, own in records.items()}
+        return {
+            name: sum(runs - mean - others[other] for other, runs in own) / (len(own) + 60)
+            for name, own in records.items()
+        }
 
     bowling = defaultdict(float)
     for _ in range(10):

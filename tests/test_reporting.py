@@ -6,7 +6,7 @@ import pytest
 from stumpline import TableFolder
 from stumpline.model import TABLE_NAMES
 from stumpline.operators.documents.flatten import to_tables
-from stumpline.operators.documents.resolving import valid_records
+from stumpline.operators.documents.records import valid_records
 from stumpline.operators.players.strike_rates import batter_totals, top_batters
 from stumpline.operators.teams.win_records import best_teams, if_any_decided, sort_records, win_records
 from stumpline.plans import reporting
@@ -84,7 +84,9 @@ def test_sql_reports_save_the_standard_rows(spark, data_dir, tmp_path):
     log = reporting.run_sql_reports(stored_tables(spark, data_dir), reporting.standard_report_files(), output)
     for name in reporting.STANDARD_REPORTS:
         assert_matches_sql(output.read(name), plain_sql.statement(name), data_dir)
-    saved = [(name, place, "ok", output.read(name).count(), None) for place, name in enumerate(reporting.STANDARD_REPORTS, 1)]
+    saved = [
+        (name, place, "ok", output.read(name).count(), None) for place, name in enumerate(reporting.STANDARD_REPORTS, 1)
+    ]
     assert rows_of(log) == saved
 
 

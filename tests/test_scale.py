@@ -11,9 +11,9 @@ from stumpline.scale.components import component_roots
 from stumpline.scale.ordered import SLICE, OrderedGroups
 from stumpline.scale.scratch import new_folder, shared_folder
 from stumpline.scale.sizing import is_small, use_all_cores
-from stumpline.scale.skew import find_hot_keys, salted_join
+from stumpline.scale.skew import ROWS_PER_KEY, find_hot_keys, join_group_totals, salted_join
+from stumpline.session import with_settings
 from tests.support.compare import assert_same_rows
-from tests.support.sessions import with_settings
 
 ROWS = 30_000
 
@@ -43,6 +43,11 @@ def test_running_and_moving_sums_match_plain_windows(lopsided):
     assert_same_rows(groups.moving_sums("number", 5, recent=F.col("id")), lopsided.select("*", *plain))
 
 
+def test_group_sums_match_plain_windows(lopsided):
+    groups = OrderedGroups.of(lopsided, ["key"], ["id"]).with_group_sums(total=F.col("id"), nothing=F.lit(0))
+    assert_same_rows(groups.rows, lopsided.select("*", F.sum("id").over(Window.partitionBy("key")), F.lit(0)))
+
+
 def test_neighbours_match_plain_windows(lopsided):
     window, value = Window.partitionBy("key").orderBy("id"), F.struct("id", "value")
     assert_same_rows(
@@ -62,13 +67,26 @@ def test_ties_share_a_rank_across_slices(lopsided):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_is_whole_and_balanced(spark, lopsided, how):
     lookup = spark.range(900).selectExpr("id AS key", "string(id) AS name")
-    hot_keys = find_hot_keys(lopsided, "key", rows_per_salt=200)
+    with with_settings(spark, {ROWS_PER_KEY: "200"}):
+        hot_keys = find_hot_keys(lopsided, "key")
     assert hot_keys == {0: 75}
     joined = salted_join(lopsided, lookup, "key", hot_keys, how)
     assert_same_rows(joined, lopsided.join(lookup, "key", how))
     assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.25
 
 
+def test_a_hot_group_meets_its_totals_in_many_tasks(spark, lopsided):
+    totals = lopsided.groupBy("key").count()
+    any_size_may_be_skewed = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with with_settings(spark, any_size_may_be_skewed):
+        joined = join_group_totals(lopsided, totals, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in joined], lopsided.join(totals, "key"))
+    assert len({row.task for row in joined if row.key == 0}) > 1
+
+
 def test_components_of_long_chains_and_stars_across_many_batches(spark, as_if_large):
     nodes = Random(0).sample(range(100_000), 3000)
     chain, star, pairs = nodes[:1500], nodes[1500:2500], nodes[2500:]

@@ -10,13 +10,27 @@ from stumpline.sources.documents import read_documents, scan_documents, write_do
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.documents import match_text, odd_archives, zipped
 
-ODD_NAMES = ["a.json", "no extension", "é (révisé).JSON", "_first", ".dot", "a+b%20c", "x:y", "../up", "[*]?{#}", "f.gz", "a._COPYING_"]
+ODD_NAMES = [
+    "a.json",
+    "no extension",
+    "é (révisé).JSON",
+    "_first",
+    ".dot",
+    "a+b%20c",
+    "x:y",
+    "../up",
+    "[*]?{#}",
+    "f.gz",
+    "a._COPYING_",
+]
 
 
 def test_documents_survive_a_trip_through_a_folder(spark, tmp_path):
     documents = [(name, f"﻿ {name}\r\n\n\x00\U0001f3cf ") for name in ODD_NAMES]
     folder = str(tmp_path / "inbox é #1")
-    written = write_document_folder(spark.createDataFrame([*documents, ("empty", ""), ("null", None)], FILES_SCHEMA), folder)
+    written = write_document_folder(
+        spark.createDataFrame([*documents, ("empty", ""), ("null", None)], FILES_SCHEMA), folder
+    )
     assert written == len(documents)
     assert_same_rows(scan_documents(spark, folder, escaped_names=True), documents)
 
@@ -32,7 +46,9 @@ def test_a_folder_is_read_with_its_subfolders(spark, tmp_path):
     (tmp_path / "a%20b.json").write_text("top")
     (tmp_path / "2019" / "a.json").write_text("nested")
     (tmp_path / "latin").write_bytes(b"caf\xe9")
-    assert_same_rows(read_documents(spark, str(tmp_path)), [("a%20b.json", "top"), ("2019/a.json", "nested"), ("latin", None)])
+    assert_same_rows(
+        read_documents(spark, str(tmp_path)), [("a%20b.json", "top"), ("2019/a.json", "nested"), ("latin", None)]
+    )
 
 
 def test_an_empty_folder_has_no_documents_and_no_archives(spark, tmp_path):
@@ -47,7 +63,9 @@ def test_zip_files_unpack_alike_whole_or_in_shares(spark, tmp_path, share_bytes)
         (tmp_path / name).write_bytes(content)
     members = scan_archives(spark, str(tmp_path), share_bytes)
     assert_same_rows(members, unpack(spark.createDataFrame(files.items(), ARCHIVES_SCHEMA)))
-    assert_same_rows(members.where("status = 'unreadable'").select("archive_name"), [("cut.zip",), ("damaged.zip",), ("text.zip",)])
+    assert_same_rows(
+        members.where("status = 'unreadable'").select("archive_name"), [("cut.zip",), ("damaged.zip",), ("text.zip",)]
+    )
 
 
 def test_one_large_zip_file_is_unpacked_by_many_tasks(spark, tmp_path):

@@ -76,13 +76,17 @@ def test_intake_monitor(spark, feed, messy, monkeypatch, batches_between_compact
 def test_strike_rate_leaders(spark, feed, messy):
     tables = stored_tables(spark, messy)
     output = feed(lambda balls, to: leaders.start_leaderboard(balls, tables, to), deliveries="stored_deliveries")
-    assert_matches_sql(leaders.read_leaderboard(spark, output), plain_sql.statement("strike_rate_leaders_by_year"), messy)
+    assert_matches_sql(
+        leaders.read_leaderboard(spark, output), plain_sql.statement("strike_rate_leaders_by_year"), messy
+    )
 
 
 @pytest.mark.parametrize("block_bits", [6, scoreboard.BLOCK_BITS])
 def test_scoreboard(spark, feed, messy, block_bits):
     def start(balls, wickets, output):
-        return scoreboard.start_scoreboard(balls, wickets, stored_tables(spark, messy).overs, output, block_bits=block_bits)
+        return scoreboard.start_scoreboard(
+            balls, wickets, stored_tables(spark, messy).overs, output, block_bits=block_bits
+        )
 
     output = feed(start, deliveries="stored_deliveries", wickets="stored_wickets")
     assert_matches_sql(scoreboard.read_scoreboard(spark, output), plain_sql.statement("scoreboard"), messy)
@@ -118,4 +122,6 @@ def test_the_scoreboard_publishes_only_changed_innings(spark, tmp_path):
         streams = (plumbing.arrivals(spark, kind, tmp_path / kind) for kind in batches)
         scoreboard.start_scoreboard(*streams, overs, output).awaitTermination()
     changes = plumbing.KeyedSink(spark, output, scoreboard.KEYS).changes()
-    assert_same_rows(changes.select("batch_id", "inning_id", "wickets", "score_at_last_wicket"), [(0, 10, 0, None), (1, 20, 1, 1)])
+    assert_same_rows(
+        changes.select("batch_id", "inning_id", "wickets", "score_at_last_wicket"), [(0, 10, 0, None), (1, 20, 1, 1)]
+    )
