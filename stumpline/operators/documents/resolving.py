@@ -45,14 +45,15 @@ def resolve_player(name: str, among: str = "player_ids") -> str:
 def unresolved_names(records: DataFrame) -> DataFrame:
     """Each `name` and `role` that matches nobody in its own document, with its `occurrences`."""
     uses = ", ".join(
-        f"struct('{role}' AS role, filter({names}, name -> array_position({known}, name) = 0) AS names)"
+        f"struct('{role}' AS role, {names} AS names, array_except({names}, {known}) AS unknown)"
         for known, roles in (("teams", TEAM_ROLES), ("player_names", PLAYER_ROLES))
         for role, names in roles.items()
     )
     return (
         records.selectExpr("*", "roster.name AS player_names")
         .selectExpr("doc_id", f"inline(array({uses}))")
-        .select("doc_id", "role", F.explode("names").alias("name"))
+        .where("array_size(unknown) > 0")
+        .selectExpr("doc_id", "role", "explode(filter(names, name -> array_contains(unknown, name))) AS name")
         .groupBy("doc_id", "role", "name")
         .agg(F.count("*").alias("occurrences"))
     )

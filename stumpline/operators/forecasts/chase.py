@@ -30,6 +30,14 @@ FEATURES = (
     f"ln({IN_HAND} + 1)",
     "int(runs_needed = 0)",
 )
+# States that are alike for learning. The logarithms keep the last balls and runs of a close finish apart.
+SIMILAR_STATES = (
+    "overs",
+    IN_HAND,
+    "floor(6 * ln(balls_left + 1))",
+    "floor(12 * ln(runs_needed + 1))",
+    f"floor(3 * target / {ALLOTTED_BALLS})",
+)
 
 
 def examples(tables: MatchTables) -> DataFrame:
@@ -42,7 +50,7 @@ def examples(tables: MatchTables) -> DataFrame:
 
 
 def fit(training: DataFrame) -> linear.LinearModel:
-    return linear.fit(training, FEATURES, "chaser_won", "binomial", penalty=1e-4)
+    return linear.fit_logistic(training, FEATURES, "chaser_won", penalty=1e-4, cell=SIMILAR_STATES)
 
 
 def predict(model: linear.LinearModel, states: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def examples(tables: MatchTables) -> DataFrame:
 
 def fit(training: DataFrame) -> linear.LinearModel:
     """The model learns the runs still to come."""
-    return linear.fit(training, FEATURES, "final_total - total_runs", "gaussian", penalty=1e-3)
+    return linear.fit_linear(training, FEATURES, "final_total - total_runs", penalty=1e-3)
 
 
 def predict(model: linear.LinearModel, overs: DataFrame) -> DataFrame:

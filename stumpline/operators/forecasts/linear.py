@@ -1,4 +1,4 @@
-"""Linear and logistic models on features given as SQL expressions."""
+"""Linear and logistic models on features given as SQL expressions. Either fit reads its examples only once."""
 
 from __future__ import annotations
 
@@ -9,25 +9,31 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.scale.scratch import materialize
+
 LinearModel = GeneralizedLinearRegressionModel
 
 
-def fit(examples: DataFrame, features: Sequence[str], label: str, family: str, penalty: float) -> LinearModel:
-    """Fit a 'gaussian' or 'binomial' model, in one pass over the examples or a few.
+def fit_linear(examples: DataFrame, features: Sequence[str], label: str, penalty: float) -> LinearModel:
+    """Ridge regression of the amount `label`."""
+    weighted = examples.selectExpr(f"array({', '.join(features)})", label, "1")
+    return _fit(weighted, len(features), "gaussian", penalty)
+
+
+def fit_logistic(
+    examples: DataFrame, features: Sequence[str], label: str, penalty: float, cell: Sequence[str]
+) -> LinearModel:
+    """Logistic regression of the condition `label`.
 
-    Two neutral examples are added, so that without any history the model is merely uninformed, not undefined.
+    That takes many passes, so all examples that agree in the expressions of `cell` are first averaged into one,
+    weighted by their number. The passes then cost the same however long the history is.
     """
-    vector = F.expr(f"cast(array({', '.join(features)}) AS array<double>)")
-    known = examples.select(vector.alias("features"), F.expr(label).cast("double").alias("label"))
-    neutral = examples.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double")
+    cells = examples.groupBy(*map(F.expr, cell)).agg(
+        F.expr(f"array({', '.join(f'avg({feature})' for feature in features)}) AS features"),
+        F.expr(f"avg(int({label})) AS label"),
+        F.expr("count(*) AS weight"),
     )
-    training = known.union(neutral).persist()
-    try:
-        estimator = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3)
-        return estimator.fit(training.withColumn("features", array_to_vector("features")))
-    finally:
-        training.unpersist()
+    return _fit(materialize(cells.select("features", "label", "weight")), len(features), "binomial", penalty)
 
 
 def linear_score(model: LinearModel, features: Sequence[str]) -> Column:
@@ -38,3 +44,12 @@ def linear_score(model: LinearModel, features: Sequence[str]) -> Column:
 
 def probability(model: LinearModel, features: Sequence[str]) -> Column:
     return 1 / (1 + F.exp(-linear_score(model, features)))
+
+
+def _fit(weighted: DataFrame, width: int, family: str, penalty: float) -> LinearModel:
+    """Two neutral examples come first, so that without any history the model is merely uninformed, not undefined."""
+    neutral = weighted.sparkSession.range(2, numPartitions=1).selectExpr(
+        f"array_repeat(0D, {width}) AS features", "double(id) AS label", "1D AS weight"
+    )
+    training = neutral.union(weighted).withColumn("features", array_to_vector("features"))
+    return GeneralizedLinearRegression(family=family, regParam=penalty, weightCol="weight", tol=1e-3).fit(training)

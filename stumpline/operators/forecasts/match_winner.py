@@ -29,7 +29,7 @@ def examples(tables: MatchTables) -> DataFrame:
 
 
 def fit(training: DataFrame) -> linear.LinearModel:
-    return linear.fit(training, FEATURES, "a_won", "binomial", penalty=1e-2)
+    return linear.fit_logistic(training, FEATURES, "a_won", penalty=1e-2, cell=["floor(100 * record_gap)"])
 
 
 def predict(model: linear.LinearModel, games: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from stumpline.model import MatchTables
 from stumpline.operators.frames import present
 from stumpline.operators.lookups import with_batter_and_bowler
 from stumpline.scale.scratch import stash
-from stumpline.scale.skew import find_hot_keys, salted_join
+from stumpline.scale.skew import find_hot_keys, join_group_totals, salted_join
 
 PAIR = ("batter", "bowler")
 
@@ -22,22 +22,32 @@ def opponent_adjusted_batting(tables: MatchTables, iterations: int = 10, prior_b
     `prior_balls` average balls are added to every player, which keeps short records near the mean. The fit reads
     one row per pair of players rather than the balls, and Spark reuses the shuffle of those rows in every turn.
     """
-    by_id = present(tables.deliveries, "runs_batter").groupBy("batter_id", "bowler_id")
-    totals = by_id.agg(F.count("*").alias("balls"), F.sum("runs_batter").alias("runs"))
-    pairs = stash(with_batter_and_bowler(tables, totals).groupBy(*PAIR).agg(*sums("balls", "runs")))
+    pairs = stash(_pair_totals(tables))
     mean = pairs.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
-    hot_names = {role: find_hot_keys(pairs, role) for role in PAIR}
+    hot_players = {role: find_hot_keys(pairs, role) for role in PAIR}
     effect = F.sum(F.col("runs") - F.col("balls") * (mean + F.col("effect"))) / (F.sum("balls") + prior_balls)
 
     def facing(effects: DataFrame, role: str) -> DataFrame:
-        return salted_join(pairs, effects.hint("shuffle_hash"), role, hot_names[role], "inner")
+        return salted_join(pairs, effects.hint("shuffle_hash"), role, hot_players[role], "inner")
 
     against_bowlers = pairs.withColumn("effect", F.lit(0.0))
     for _ in range(iterations - 1):
         against_batters = facing(against_bowlers.groupBy("batter").agg(effect.alias("effect")), "batter")
         against_bowlers = facing(against_batters.groupBy("bowler").agg(effect.alias("effect")), "bowler")
-    return against_bowlers.groupBy(F.col("batter").alias("name")).agg(
+    batters = against_bowlers.groupBy("batter").agg(
         *sums("balls"),
         strike_rate(F.sum("runs"), F.sum("balls")).alias("strike_rate"),
         (100 * (mean + effect)).alias("adjusted_strike_rate"),
     )
+    return tables.players.selectExpr("id AS batter", "name").join(batters.hint("shuffle_hash"), "batter").drop("batter")
+
+
+def _pair_totals(tables: MatchTables) -> DataFrame:
+    """`balls` and `runs` per `batter` and `bowler`. A name goes by its lowest player id, which joins faster."""
+    players = tables.players.select("id", "name")
+    lowest = players.groupBy("name").agg(F.min("id").alias("lowest_id"))
+    aliases = stash(join_group_totals(players, lowest, ["name"]).selectExpr("id", "lowest_id AS name"))
+    by_id = present(tables.deliveries, "runs_batter").groupBy("batter_id", "bowler_id")
+    totals = by_id.agg(F.count("*").alias("balls"), F.sum("runs_batter").alias("runs"))
+    pairs = with_batter_and_bowler(tables.replace(players=aliases), totals)
+    return pairs.groupBy(*PAIR).agg(*sums("balls", "runs"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stumpline.functions.names import fold_name, typo_keys
+from stumpline.functions.scoring import sums
 from stumpline.model import MatchTables
 from stumpline.operators.context import dated_matches
 from stumpline.operators.frames import present, stacked
@@ -43,26 +44,24 @@ def resolve_identities(tables: MatchTables) -> DataFrame:
     'stand_in', 'unnamed' or 'no_team' rather than 'identified' cannot be traced to anybody, and keep their own id.
     """
     entries = stash(_roster_entries(tables))
-    listings = stash(_listings(entries))
-    members = listings.groupBy("member_id", *SQUAD, "spelling").agg(
-        F.sum("rows").alias("rows"), F.max("national").alias("national")
-    )
+    usages = stash(_usages(entries))
+    listings = stash(_listings(usages))
+    members = listings.groupBy("member_id", *SQUAD, "spelling").agg(*sums("rows"), F.max("national").alias("national"))
     picks = entries.drop("national").join(listings, LISTING)
-    moves = stash(_club_moves(picks))
+    moves = stash(_club_moves(members, picks))
     same_person = stacked([_misspellings(members, picks), moves, _call_ups(members, moves)])
 
     roots = component_roots(same_person, [], "member_id", "same_as")
     people = with_component(listings, roots, "member_id", "person_id").select(*LISTING, "person_id")
-    traced = entries.join(people, LISTING, "left")
-    spellings = present(traced, "person_id").groupBy("person_id", "name").count()
-    names = spellings.groupBy("person_id").agg(F.expr("min_by(name, struct(-count, name)) AS person_name"))
+    spellings = usages.join(people, LISTING).groupBy("person_id", "name").agg(*sums("rows"))
+    names = spellings.groupBy("person_id").agg(F.expr("min_by(name, struct(-rows, name)) AS person_name"))
     status = """
         CASE WHEN person_id IS NOT NULL THEN 'identified' WHEN spelling IS NULL THEN 'unnamed'
              WHEN team IS NULL THEN 'no_team' ELSE 'stand_in' END
     """
-    rows = traced.selectExpr("player_id", "name", "coalesce(person_id, player_id) AS person_id", f"{status} AS status")
-    named = join_group_totals(rows, names, ["person_id"], "left")
-    return named.select("player_id", "name", "person_id", "person_name", "status")
+    return entries.join(stash(join_group_totals(people, names, ["person_id"])), LISTING, "left").selectExpr(
+        "player_id", "name", "coalesce(person_id, player_id) AS person_id", "person_name", f"{status} AS status"
+    )
 
 
 def _roster_entries(tables: MatchTables) -> DataFrame:
@@ -80,8 +79,8 @@ def _roster_entries(tables: MatchTables) -> DataFrame:
     return players.join(teams, "team_id", "left").drop("team_id")
 
 
-def _listings(entries: DataFrame) -> DataFrame:
-    """Each way a real name is listed, with its `member_id`. A missing gender is taken from its other matches."""
+def _usages(entries: DataFrame) -> DataFrame:
+    """In how many `rows` each team lists each name that is no stand-in, exactly as written."""
     traceable = present(entries, "spelling", "team")
     stand_ins = (
         traceable.groupBy("spelling", "matches_id")
@@ -90,13 +89,21 @@ def _listings(entries: DataFrame) -> DataFrame:
         .agg(F.count_if("both_sides").alias("clashes"), F.count("*").alias("matches"))
         .where(f"clashes >= greatest({STAND_IN_MATCHES}, {STAND_IN_SHARE} * matches)")
     )
+    return (
+        traceable.groupBy(*LISTING, "name")
+        .agg(F.count("*").alias("rows"), F.min("player_id").alias("member_id"), F.max("national").alias("national"))
+        .join(stash(stand_ins), "spelling", "left_anti")
+    )
+
+
+def _listings(usages: DataFrame) -> DataFrame:
+    """Each way a name is listed, with its `member_id`. A missing gender is taken from its other matches."""
     usual_gender = F.expr("max_by(listed_gender, struct(listed_gender <> '', rows, listed_gender))")
     gender = F.coalesce(F.expr("nullif(listed_gender, '')"), usual_gender.over(Window.partitionBy("team", "spelling")))
     member = Window.partitionBy(*SQUAD, "spelling")
     return (
-        traceable.groupBy(LISTING)
-        .agg(F.count("*").alias("rows"), F.min("player_id").alias("member_id"), F.max("national").alias("national"))
-        .join(stand_ins, "spelling", "left_anti")
+        usages.groupBy(LISTING)
+        .agg(*sums("rows"), F.min("member_id").alias("member_id"), F.max("national").alias("national"))
         .withColumn("gender", gender)
         .withColumns({"member_id": F.min("member_id").over(member), "national": F.max("national").over(member)})
     )
@@ -108,26 +115,25 @@ def _misspellings(members: DataFrame, picks: DataFrame) -> DataFrame:
         *SQUAD, F.explode(typo_keys("spelling")).alias("key"), "member_id", "rows"
     )
     most_common = F.max(F.struct("rows", "member_id")).over(Window.partitionBy(*SQUAD, "key"))
-    candidates = (
+    candidates = stash(
         keyed.withColumn("common", most_common)
         .where(F.col("common.rows") >= MISSPELLING_RATIO * F.col("rows"))
         .groupBy("member_id")
         .agg(F.max("common")["member_id"].alias("same_as"))
     )
-    together = (
-        picks.select("member_id", "matches_id")
-        .join(candidates, "member_id")
-        .join(picks.selectExpr("member_id AS same_as", "matches_id"), ["same_as", "matches_id"], "left_semi")
-    )
+    rare_picks = picks.select("member_id", "matches_id").join(candidates, "member_id")
+    common_picks = picks.selectExpr("member_id AS same_as", "matches_id").join(candidates, "same_as", "left_semi")
+    together = rare_picks.distinct().join(common_picks.distinct(), ["same_as", "matches_id"])
     return candidates.join(together, "member_id", "left_anti")
 
 
-def _club_moves(picks: DataFrame) -> DataFrame:
+def _club_moves(members: DataFrame, picks: DataFrame) -> DataFrame:
     """Members whose first spell follows a spell at another club that they left for good or went straight back to."""
     appearances = present(picks.where("NOT national"), "match_date").selectExpr(
         *NAMESAKES, "match_date", "matches_id", "member_id AS team"
     )
-    spells = stash(spells_of(appearances.distinct(), NAMESAKES))
+    at_several_clubs = stash(members.where("NOT national").groupBy(NAMESAKES).count().where("count > 1"))
+    spells = stash(spells_of(appearances.join(at_several_clubs, NAMESAKES, "left_semi").distinct(), NAMESAKES))
     stays = spells.groupBy(*NAMESAKES, "team")
     arrivals = stays.agg(
         (F.min("spell_no") - 1).alias("spell_no"),

@@ -1,7 +1,7 @@
 """Ratings that weigh each result by the strength of the opponent.
 
 Both models take many small steps in sequence, and a shuffle per step would cost far more than the arithmetic.
-Teams only ever affect their own pool, so Spark finds the pools and hands each to a task, which takes all steps
+Teams only ever affect their own pool, so Spark finds the pools and deals them out to tasks, which take all steps
 at once. A pool too large for that takes the same steps as joins across the cluster.
 """
 
@@ -20,11 +20,14 @@ from stumpline.operators.frames import present, stacked
 from stumpline.operators.teams.games import by_side
 from stumpline.scale.components import component_roots, with_component
 from stumpline.scale.scratch import materialize, stash
+from stumpline.scale.sizing import spread
 from stumpline.scale.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 MOST_PAIRINGS_PER_TASK = 500_000
+# Most pools are one small league. They are rated in bundles of about this size, as one array operation.
+PAIRINGS_PER_BUNDLE = 2_000
 
 ELO_START = 1500.0
 ELO_SCALE = 400
@@ -78,25 +81,29 @@ def team_strengths(
 
 def _rate(games: DataFrame, scope: Sequence[str], model: RatingModel, most_pairings_per_task: int) -> DataFrame:
     """`games`, `wins` and `rating` of each team and `period`. Each value of `scope` is rated alone."""
-    pairings = materialize(
+    pairings = stash(
         by_side(present(games, "winner", "match_date"))
         .groupBy(*scope, "period", "name", F.expr("if(name = team_a, team_b, team_a) AS opponent"))
         .agg(F.count("*").alias("games"), F.count_if("won").alias("wins"))
     )
     pool = [*scope, "pool"]
     pooled = with_component(pairings, component_roots(pairings, scope, "name", "opponent"), "name", "pool")
-    oversized = pooled.groupBy(pool).count().where(F.col("count") > most_pairings_per_task).select(pool)
-    if oversized.isEmpty():
-        return _rate_pool_by_pool(pooled, scope, model)
-    rated = _rate_pool_by_pool(pooled.join(oversized, pool, "left_anti"), scope, model)
+    sizes = pooled.groupBy(pool).agg(F.count("*").alias("pairings"))
+    total, largest = (value or 0 for value in sizes.agg(F.sum("pairings"), F.max("pairings")).first())
+    bundles = 1 + total // PAIRINGS_PER_BUNDLE
+    if largest <= most_pairings_per_task:
+        return _rate_in_tasks(pooled, scope, model, bundles)
+    oversized = stash(sizes.where(F.col("pairings") > most_pairings_per_task).select(pool))
+    rated = _rate_in_tasks(pooled.join(oversized, pool, "left_anti"), scope, model, bundles)
     return rated.unionByName(_rate_with_joins(pooled.join(oversized, pool, "left_semi"), scope, model))
 
 
-def _rate_pool_by_pool(pooled: DataFrame, scope: Sequence[str], model: RatingModel) -> DataFrame:
-    def rate_pool(pairings: pd.DataFrame) -> pd.DataFrame:
+def _rate_in_tasks(pooled: DataFrame, scope: Sequence[str], model: RatingModel, bundles: int) -> DataFrame:
+    def rate_bundle(pairings: pd.DataFrame) -> pd.DataFrame:
         pairings = pairings.sort_values(["period", "name", "opponent"], ignore_index=True)
-        teams = pd.Index(pairings["name"].unique())
-        own, other = teams.get_indexer(pairings["name"]), teams.get_indexer(pairings["opponent"])
+        sides = [pd.MultiIndex.from_frame(pairings[[*scope, side]]) for side in ("name", "opponent")]
+        teams = sides[0].unique()
+        own, other = map(teams.get_indexer, sides)
         games, wins = pairings["games"].to_numpy(), pairings["wins"].to_numpy()
         ratings, after_period = np.full(len(teams), model.start), np.empty(len(pairings))
         for rows in np.split(np.arange(len(pairings)), np.flatnonzero(np.diff(pairings["period"])) + 1):
@@ -110,7 +117,8 @@ def _rate_pool_by_pool(pooled: DataFrame, scope: Sequence[str], model: RatingMod
         return by_team.agg({"games": "sum", "wins": "sum", "rating": "first"})
 
     schema = pooled.select(*scope, "period", "name", "games", "wins", F.lit(0.0).alias("rating")).schema
-    return pooled.groupBy(*scope, "pool").applyInPandas(rate_pool, schema)
+    bundled = pooled.withColumn("bundle", F.pmod(F.xxhash64(*scope, "pool"), F.lit(bundles))).drop("pool")
+    return spread(bundled, "bundle").groupBy("bundle").applyInPandas(rate_bundle, schema)
 
 
 def _rate_with_joins(pairings: DataFrame, scope: Sequence[str], model: RatingModel) -> DataFrame:

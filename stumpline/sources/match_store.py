@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.model import MatchTables, match_key
+from stumpline.scale.sizing import is_small
 from stumpline.sources.table_folder import TableFolder
 
 QUARANTINE = "quarantine"
@@ -80,9 +81,9 @@ class MatchStore:
 
 
 def _sized(tables: MatchTables, rejects: DataFrame) -> dict[str, DataFrame]:
-    """Gather the small tables into files of a useful size. Deliveries fill theirs without a shuffle."""
+    """Gather rows into files of a useful size. The deliveries of a large load fill theirs without a shuffle."""
     frames = {
-        name: table if name == "deliveries" else table.hint("rebalance", "year")
+        name: table if name == "deliveries" and not is_small(table) else table.hint("rebalance", "year")
         for name, table in tables.as_dict().items()
     }
     return {**frames, QUARANTINE: rejects.hint("rebalance")}

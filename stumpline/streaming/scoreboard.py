@@ -1,22 +1,29 @@
 """A live score for every innings from a stream of balls and a stream of wickets, in any order.
 
 A wicket names only its ball, so the two streams meet in state that is keyed by blocks of consecutive delivery ids.
-A block holds a bounded number of balls, whatever the innings looks like, and a wicket simply waits there for its
-ball. Each block reports its piece of every innings that a batch changed, and the pieces add up to the scores.
+A block holds a bounded number of balls, whatever an over or an innings looks like, and a wicket simply waits there
+for its ball. Scores are then added up in three steps:
+
+1. A block that a batch touched reports its passages of play, each of which ends with its over or with a wicket.
+2. The passages find their innings, and give that block's piece of every innings that changed.
+3. The stored pieces of those innings give their scores.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stumpline.functions.scoring import ball_runs, sums
+from stumpline.operators.frames import present
 from stumpline.scale.skew import join_group_totals
 from stumpline.scale.workers import ship_with_tasks
 from stumpline.streaming import plumbing
@@ -25,11 +32,12 @@ ship_with_tasks(__name__)
 
 BLOCK_BITS = 14
 KEYS = ["inning_id"]
-# What is known of a delivery id. All are sums, and `balls` is 0 until the ball itself has come.
-SLOT = ["delivery_id", "inning_id", "balls", "runs", "wickets"]
-PIECE_SCHEMA = (
-    "inning_id long, block long, balls long, runs long, wickets long, runs_to_last_wicket long, last_delivery_id long"
-)
+PIECE_KEYS = [*KEYS, "block"]
+# A slot is what is known of one delivery id, as a row of whole numbers. A ball and each of its wickets fill in
+# their own fields and leave the others 0, so that slots of the same id merge by addition.
+SLOT = ["delivery_id", "over_id", "balls", "runs", "wickets"]
+SLOT_TYPE = "<i8"
+PASSAGE_SCHEMA = "block long, over_id long, last_delivery_id long, balls long, runs long, wickets long, news long"
 
 
 def start_scoreboard(
@@ -40,32 +48,51 @@ def start_scoreboard(
     every: str | None = None,
     block_bits: int = BLOCK_BITS,
 ) -> StreamingQuery:
-    """Publish, after each batch, the score of every innings that it changed. `overs` stands still."""
-    placed = balls.join(overs.selectExpr("id AS over_id", "inning_id"), "over_id")
-    bowled = placed.select("id", "inning_id", F.lit(1), ball_runs(), F.lit(0)).toDF(*SLOT)
-    fallen = wickets.selectExpr("delivery_id", "0 AS inning_id", "0 AS balls", "0 AS runs", "1 AS wickets")
-    changed_pieces = (
-        bowled.unionByName(fallen)
-        .withColumn("block", F.shiftright("delivery_id", block_bits))
+    """Publish, after each batch, the score of every innings that it changed. `overs` stands still.
+
+    A ball whose over does not exist counts nowhere, and nor does a wicket whose ball never comes.
+    """
+    bowled = balls.select("id", "over_id", F.lit(1), ball_runs(), F.lit(0)).toDF(*SLOT)
+    fallen = wickets.select("delivery_id", F.lit(0), F.lit(0), F.lit(0), F.lit(1)).toDF(*SLOT)
+    passages = (
+        present(bowled.union(fallen), "delivery_id", "over_id")
+        .mapInArrow(partial(_pack_by_block, block_bits=block_bits), "block long, slots binary")
         .groupBy("block")
-        .applyInPandasWithState(_update_block, PIECE_SCHEMA, "slots binary", "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_update_block, PASSAGE_SCHEMA, "slots binary", "update", GroupStateTimeout.NoTimeout)
     )
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        pieces = plumbing.KeyedSink(spark, f"{location}/pieces", [*KEYS, "block"])
-        pieces.write(changed, batch_id)
+    def publish(reported: DataFrame, batch_id: int) -> None:
+        spark = reported.sparkSession
+        pieces = plumbing.KeyedSink(spark, f"{location}/pieces", PIECE_KEYS)
+        pieces.write(_changed_pieces(reported, overs), batch_id)
         changed_innings = pieces.changes().where(F.col("batch_id") == batch_id).select(KEYS)
         plumbing.KeyedSink(spark, location, KEYS).write(_scores(pieces.read(changed_innings)), batch_id)
 
-    return plumbing.start(changed_pieces, location, publish, every)
+    return plumbing.start(passages, location, publish, every)
 
 
 def read_scoreboard(spark: SparkSession, location: str) -> DataFrame:
-    """The current score of every innings that has a ball."""
+    """Every innings that has a ball: its runs, balls and wickets, its latest ball and the score at its last wicket."""
     return plumbing.KeyedSink(spark, location, KEYS).read()
 
 
+def _changed_pieces(passages: DataFrame, overs: DataFrame) -> DataFrame:
+    # The outer join makes Spark read every passage even if there are no overs, and only then is the state saved.
+    placed = passages.join(overs.selectExpr("id AS over_id", "inning_id"), "over_id", "left")
+    last_fall = F.expr("max(if(wickets > 0, last_delivery_id, NULL))").over(Window.partitionBy(PIECE_KEYS))
+    return (
+        placed.withColumn("last_fall", last_fall)
+        .groupBy(PIECE_KEYS)
+        .agg(
+            *sums("balls", "runs", "wickets", "news"),
+            F.expr("sum(runs) FILTER (WHERE last_delivery_id <= last_fall) AS runs_to_last_wicket"),
+            F.max("last_delivery_id").alias("last_delivery_id"),
+        )
+        .where("news > 0")
+        .drop("news")
+    )
+
+
 def _scores(pieces: DataFrame) -> DataFrame:
     last_falls = pieces.where("wickets > 0").groupBy(KEYS).agg(F.max("block").alias("last_fall"))
     to_last_wicket = "CASE WHEN block < last_fall THEN runs WHEN block = last_fall THEN runs_to_last_wicket END"
@@ -81,18 +108,38 @@ def _scores(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _pack_by_block(batches: Iterator[pa.RecordBatch], block_bits: int) -> Iterator[pa.RecordBatch]:
+    """Merge events into slots before the shuffle, and send each block its share as a single row."""
+    for events in filter(len, batches):
+        slots = _merged(np.column_stack([column.to_numpy() for column in events.columns]))
+        blocks, starts = np.unique(slots[:, 0] >> block_bits, return_index=True)
+        yield pa.record_batch({"block": blocks, "slots": [share.tobytes() for share in np.split(slots, starts[1:])]})
+
+
 def _update_block(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add the new events to the block's slots, and total the innings whose balls they concern."""
-    stored = np.frombuffer(state.get[0] if state.exists else b"", dtype="<i8")
-    slots = pd.DataFrame(stored.reshape(-1, len(SLOT)), columns=SLOT).assign(news=0)
-    for events in batches:
-        arrived = events[SLOT].astype("int64").assign(news=1)
-        slots = pd.concat([slots, arrived]).groupby("delivery_id", as_index=False).sum()
-    state.update((slots[SLOT].to_numpy(dtype="<i8").tobytes(),))
-
-    bowled = slots[slots["balls"] > 0]
-    wickets_to_come = bowled[::-1].groupby("inning_id")["wickets"].cumsum()[::-1]
-    by_innings = bowled.assign(runs_to_last_wicket=bowled["runs"] * (wickets_to_come > 0)).groupby("inning_id")
-    pieces = by_innings[["balls", "runs", "wickets", "runs_to_last_wicket", "news"]].sum()
-    pieces = pieces.assign(block=key[0], last_delivery_id=by_innings["delivery_id"].max())
-    yield pieces[pieces["news"] > 0].drop(columns="news").reset_index()
+    """Merge the new slots into the block, and report its passages. `news` counts their balls that changed."""
+    arrived = _unpacked(b"")
+    for shares in batches:
+        arrived = _merged(np.concatenate([arrived, _unpacked(b"".join(shares["slots"]))]))
+    slots = _merged(np.concatenate([arrived, _unpacked(state.get[0] if state.exists else b"")]))
+    state.update((slots.tobytes(),))
+
+    ids, over_ids, balls, runs, wickets = slots[slots[:, SLOT.index("balls")] > 0].T
+    if len(ids) == 0:
+        return
+    ends_passage = (over_ids[:-1] != over_ids[1:]) | (wickets[:-1] > 0)
+    firsts, lasts = np.flatnonzero(np.r_[True, ends_passage]), np.flatnonzero(np.r_[ends_passage, True])
+    amounts = {"balls": balls, "runs": runs, "wickets": wickets, "news": np.isin(ids, arrived[:, 0])}
+    totals = {name: np.add.reduceat(values, firsts, dtype=np.int64) for name, values in amounts.items()}
+    yield pd.DataFrame({"block": key[0], "over_id": over_ids[lasts], "last_delivery_id": ids[lasts], **totals})
+
+
+def _merged(slots: np.ndarray) -> np.ndarray:
+    """One slot per delivery id, in order of play."""
+    ordered = slots[np.argsort(slots[:, 0], kind="stable")]
+    ids, starts = np.unique(ordered[:, 0], return_index=True)
+    return np.column_stack([ids, np.add.reduceat(ordered[:, 1:], starts)]).astype(SLOT_TYPE)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, SLOT_TYPE).reshape(-1, len(SLOT))
