@@ -82,7 +82,7 @@ def merge(args: Namespace) -> None:
 def compact(args: Namespace) -> None:
     """Rewrite a store as one load, and list the folders that it no longer uses."""
     store = MatchStore(build_session(), args.store)
-    loading.compact(store)
+    store.compact()
     print(*store.folder.unused_paths(), sep="\n")
 
 

@@ -9,7 +9,7 @@ from stumpline.functions.json_values import first_date, json_string, length_of,
 from stumpline.operators.documents.flatten import with_ids
 from stumpline.operators.documents.resolving import resolve_player
 from stumpline.operators.documents.validation import validate_documents
-from stumpline.scale.skew import join_group_totals
+from stumpline.scale.skew import splittable_join
 
 REGISTRY_LAYOUT = "info struct<registry: struct<people: map<string, variant>>>"
 
@@ -59,4 +59,4 @@ def registered_people(raw: DataFrame) -> DataFrame:
 def with_namesakes(people: DataFrame) -> DataFrame:
     """Add how many other people share each name; reports that group by name merge them."""
     others = people.groupBy("name").agg((F.count("*") - 1).alias("namesakes"))
-    return join_group_totals(people, others, ["name"])
+    return splittable_join(people, others, ["name"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.scale.ordered import OrderedGroups
-from stumpline.scale.skew import join_group_totals
+from stumpline.scale.skew import splittable_join
 
 VERSION_ORDER = ("modified_at", "update_id")
 
@@ -33,7 +33,7 @@ def without_outdated(versions: DataFrame, stored: DataFrame) -> DataFrame:
     version = F.struct(*VERSION_ORDER)
     standing = stored.groupBy("doc_id").agg(F.max(version).alias("standing"))
     is_news = F.isnotnull("reason") | F.isnull("standing") | (version > F.col("standing"))
-    return join_group_totals(versions, standing, ["doc_id"], "left").where(is_news).drop("standing")
+    return splittable_join(versions, standing, ["doc_id"], "left").where(is_news).drop("standing")
 
 
 def document_history(records: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from stumpline.operators.lookups import with_name
 from stumpline.operators.order_of_play import opening_innings
 from stumpline.operators.teams.games import two_sided_matches
 from stumpline.operators.totals import NAMED_EXTRAS, ball_totals, with_totals
-from stumpline.scale.skew import join_group_totals
+from stumpline.scale.skew import splittable_join
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -71,7 +71,7 @@ def extras_conceded(tables: MatchTables) -> DataFrame:
     innings = ball_totals(tables, ["inning_id"], ["balls", *types]).join(keyed_innings(tables), "inning_id")
     innings = with_match(tables, with_name(tables, innings, "innings.team_id", "batting", "inner"), "year")
     conceded = (
-        join_group_totals(present(innings, "year"), two_sided_matches(tables), ["matches_id"])
+        splittable_join(present(innings, "year"), two_sided_matches(tables), ["matches_id"])
         .where("batting IN (team_a, team_b)")
         .groupBy(F.expr("if(batting = team_a, team_b, team_a) AS name"), "year")
         .agg(*sums("balls", *types))

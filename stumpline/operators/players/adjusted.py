@@ -10,7 +10,7 @@ from stumpline.model import MatchTables
 from stumpline.operators.frames import present
 from stumpline.operators.lookups import with_batter_and_bowler
 from stumpline.scale.scratch import stash
-from stumpline.scale.skew import find_hot_keys, join_group_totals, salted_join
+from stumpline.scale.skew import find_hot_keys, salted_join, splittable_join
 
 PAIR = ("batter", "bowler")
 
@@ -46,7 +46,7 @@ def _pair_totals(tables: MatchTables) -> DataFrame:
     """`balls` and `runs` per `batter` and `bowler`. A name goes by its lowest player id, which joins faster."""
     players = tables.players.select("id", "name")
     lowest = players.groupBy("name").agg(F.min("id").alias("lowest_id"))
-    aliases = stash(join_group_totals(players, lowest, ["name"]).selectExpr("id", "lowest_id AS name"))
+    aliases = stash(splittable_join(players, lowest, ["name"]).selectExpr("id", "lowest_id AS name"))
     by_id = present(tables.deliveries, "runs_batter").groupBy("batter_id", "bowler_id")
     totals = by_id.agg(F.count("*").alias("balls"), F.sum("runs_batter").alias("runs"))
     pairs = with_batter_and_bowler(tables.replace(players=aliases), totals)

@@ -23,7 +23,7 @@ from stumpline.operators.frames import present, stacked
 from stumpline.operators.players.spells import spells_of
 from stumpline.scale.components import component_roots, with_component
 from stumpline.scale.scratch import stash
-from stumpline.scale.skew import join_group_totals
+from stumpline.scale.skew import splittable_join
 
 # A real name hardly ever meets itself in a match; it takes this many such matches, and this share, to be a stand-in.
 STAND_IN_MATCHES = 3
@@ -59,7 +59,7 @@ def resolve_identities(tables: MatchTables) -> DataFrame:
         CASE WHEN person_id IS NOT NULL THEN 'identified' WHEN spelling IS NULL THEN 'unnamed'
              WHEN team IS NULL THEN 'no_team' ELSE 'stand_in' END
     """
-    return entries.join(stash(join_group_totals(people, names, ["person_id"])), LISTING, "left").selectExpr(
+    return entries.join(stash(splittable_join(people, names, ["person_id"])), LISTING, "left").selectExpr(
         "player_id", "name", "coalesce(person_id, player_id) AS person_id", "person_name", f"{status} AS status"
     )
 

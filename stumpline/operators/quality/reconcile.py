@@ -11,7 +11,7 @@ from stumpline.model import MatchTables
 from stumpline.operators.context import keyed_balls, keyed_innings, keyed_overs, with_match
 from stumpline.operators.frames import present, stacked
 from stumpline.operators.totals import with_events, with_totals
-from stumpline.scale.skew import join_group_totals
+from stumpline.scale.skew import splittable_join
 
 
 def reconcile_extras(tables: MatchTables) -> DataFrame:
@@ -52,7 +52,7 @@ def miscounted_overs(tables: MatchTables) -> DataFrame:
     )
     endings = keyed_overs(tables).groupBy("inning_id").agg(F.max("over_id").alias("last_over"))
     return (
-        join_group_totals(irregular, endings, ["inning_id"])
+        splittable_join(irregular, endings, ["inning_id"])
         .where("legal_balls > expected_balls OR over_id <> last_over")
         .select("over_id", "inning_id", "matches_id", "over_number", "legal_balls", "expected_balls")
     )
@@ -74,4 +74,4 @@ def name_variants(tables: MatchTables) -> DataFrame:
         .agg(F.expr("min_by(name, struct(-row_count, name)) AS preferred"), F.count("*").alias("spellings"))
         .where("spellings > 1")
     )
-    return join_group_totals(spellings, variants, ["entity", "folded"]).drop("folded", "spellings")
+    return splittable_join(spellings, variants, ["entity", "folded"]).drop("folded", "spellings")

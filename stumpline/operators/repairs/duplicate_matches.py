@@ -12,7 +12,7 @@ from stumpline.operators.frames import present, stacked
 from stumpline.operators.repairs.edits import Repair, repointed, without
 from stumpline.operators.totals import ball_totals
 from stumpline.scale.scratch import stash
-from stumpline.scale.skew import join_group_totals
+from stumpline.scale.skew import splittable_join
 from stumpline.scale.workers import side_by_side
 
 COUNTED_TABLES = ("teams", "players", "innings", "deliveries", "wickets", "extras")
@@ -39,7 +39,7 @@ def duplicate_matches(tables: MatchTables) -> DataFrame:
         .select("matches_id", signature.alias("signature"))
     )
     originals = signed.groupBy("signature").agg(F.min("matches_id").alias("kept_id"), F.count("*").alias("loads"))
-    copies = join_group_totals(signed, originals.where("loads > 1"), ["signature"]).where("matches_id <> kept_id")
+    copies = splittable_join(signed, originals.where("loads > 1"), ["signature"]).where("matches_id <> kept_id")
     return copies.select("matches_id", "kept_id")
 
 
@@ -81,8 +81,8 @@ def _successors(removed: DataFrame, remaining: DataFrame) -> DataFrame:
     """The `new_id` that takes over from each removed team or player row, if any has its name."""
     in_kept_match = remaining.groupBy(F.col("matches_id").alias("kept_id"), "name").agg(F.min("id").alias("near"))
     anywhere = remaining.groupBy("name").agg(F.min("id").alias("far"))
-    found = join_group_totals(removed, anywhere, ["name"])
-    found = join_group_totals(found, in_kept_match, ["kept_id", "name"], "left")
+    found = splittable_join(removed, anywhere, ["name"])
+    found = splittable_join(found, in_kept_match, ["kept_id", "name"], "left")
     return found.select("id", F.coalesce("near", "far").alias("new_id"))
 
 

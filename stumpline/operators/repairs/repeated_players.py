@@ -10,7 +10,7 @@ from stumpline.model import MatchTables, mentions_of
 from stumpline.operators.frames import stacked
 from stumpline.operators.repairs.edits import Repair, repointed, without
 from stumpline.scale.scratch import stash
-from stumpline.scale.skew import join_group_totals
+from stumpline.scale.skew import splittable_join
 
 
 def dedupe_players(tables: MatchTables) -> Repair:
@@ -24,7 +24,7 @@ def dedupe_players(tables: MatchTables) -> Repair:
         F.min("id").alias("new_id"), F.count("*").alias("copies"), F.sum(or_zero("links")).alias("links")
     )
     repeated = survivors.where("copies > 1").select("team_id", "name", "new_id")
-    copies = stash(join_group_totals(entries, repeated, ["team_id", "name"]).where("id <> new_id"))
+    copies = stash(splittable_join(entries, repeated, ["team_id", "name"]).where("id <> new_id"))
     # Most copies are never linked to. Leaving those out often makes the rest small enough to broadcast.
     relinked = repointed(tables, "players", stash(copies.where("links > 0").select("id", "new_id")), tables)
     report = survivors.selectExpr("new_id AS id", "team_id", "name", "copies", "links")

@@ -12,6 +12,7 @@ from stumpline.operators.lookups import join_on_link
 from stumpline.operators.repairs.edits import Repair
 from stumpline.operators.totals import ball_totals
 from stumpline.scale.scratch import stash
+from stumpline.scale.skew import splittable_join
 
 PLAYER_LINKS = {role: f"{role}_id" for role in BALL_ROLES}
 
@@ -22,14 +23,17 @@ def relink_to_own_match(tables: MatchTables) -> Repair:
     A link stays as it is if there is no such row. The report has one row per ball and `role` with a stray link.
     """
     strays = stash(stray_players(tables))
+    # Strays mostly lead to rows that were loaded earlier, so their range rules out most links before the second join.
+    ranges = strays.groupBy("matches_id").agg(F.min("old_player_id").alias("low"), F.max("old_player_id").alias("high"))
 
     def in_affected_matches(overs: DataFrame) -> DataFrame:
-        return with_match_id(tables, overs).join(strays, "matches_id", "left_semi")
+        return splittable_join(with_match_id(tables, overs), ranges, ["matches_id"])
 
     roles = [F.col(link).alias(role) for role, link in PLAYER_LINKS.items()]
     report = stash(
         through_overs(tables, keyed_balls(tables), in_affected_matches)
-        .unpivot(["delivery_id", "matches_id"], roles, "role", "old_player_id")
+        .unpivot(["delivery_id", "matches_id", "low", "high"], roles, "role", "old_player_id")
+        .where("old_player_id BETWEEN low AND high")
         .join(strays, ["matches_id", "old_player_id"])
         .select("delivery_id", "role", "matches_id", "old_player_id", "name", "new_player_id")
     )

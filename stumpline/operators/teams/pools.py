@@ -10,7 +10,7 @@ from stumpline.operators.context import with_match
 from stumpline.operators.frames import present
 from stumpline.scale.components import component_roots, with_component
 from stumpline.scale.scratch import materialize
-from stumpline.scale.skew import join_group_totals
+from stumpline.scale.skew import splittable_join
 
 
 def team_pools(tables: MatchTables) -> DataFrame:
@@ -18,11 +18,11 @@ def team_pools(tables: MatchTables) -> DataFrame:
     teams = tables.teams.select("matches_id", "name")
     # Tying every name of a match to one of them connects the same teams as all their pairs would.
     anchors = with_match(tables, teams.groupBy("matches_id").agg(F.min("name").alias("anchor")), "gender")
-    tied = join_group_totals(teams, present(anchors, "gender"), ["matches_id"])
+    tied = splittable_join(teams, present(anchors, "gender"), ["matches_id"])
     links = materialize(tied.drop("matches_id").distinct())
 
     roots = component_roots(links, ["gender"], "name", "anchor")
     sizes = roots.groupBy("gender", F.col("root").alias("pool")).agg((F.count("*") + 1).alias("pool_size"))
     members = with_component(links.select("gender", "name").distinct(), roots, "name", "pool")
-    sized = join_group_totals(members, sizes, ["gender", "pool"], "left").fillna(1, ["pool_size"])
+    sized = splittable_join(members, sizes, ["gender", "pool"], "left").fillna(1, ["pool_size"])
     return sized.select("gender", "name", "pool", "pool_size")

@@ -13,6 +13,7 @@ from stumpline.operators.context import dated_matches, in_year
 from stumpline.operators.frames import present, top_per_group
 from stumpline.operators.lookups import with_name
 from stumpline.scale.ordered import OrderedGroups
+from stumpline.scale.skew import splittable_join
 
 TEAM_YEAR = ["name", "year", "gender"]
 
@@ -48,7 +49,7 @@ def match_winners(tables: MatchTables, matches: DataFrame) -> DataFrame:
 
 def games_played(tables: MatchTables, matches: DataFrame) -> DataFrame:
     """How many team rows each team has in `matches` each year, ties and no-results included."""
-    appearances = tables.teams.select("matches_id", "name").join(matches, "matches_id")
+    appearances = splittable_join(tables.teams.select("matches_id", "name"), matches, ["matches_id"])
     return appearances.groupBy(TEAM_YEAR).agg(F.count("*").alias("games"))
 
 
@@ -111,10 +112,9 @@ def team_appearances(tables: MatchTables) -> DataFrame:
     )
     results = with_name(tables, matches, "matches.winner_id", "winner").join(outcomes, "matches_id")
     result = "CASE WHEN winner IS NULL THEN 'undecided' WHEN winner = name THEN 'won' ELSE 'lost' END AS result"
-    return (
-        tables.teams.selectExpr("id AS team_id", "matches_id", "name")
-        .join(results, "matches_id")
-        .selectExpr("team_id", "matches_id", "name", "year", "gender", result, "by_runs", "by_wickets", "rain_rule")
+    sides = splittable_join(tables.teams.selectExpr("id AS team_id", "matches_id", "name"), results, ["matches_id"])
+    return sides.selectExpr(
+        "team_id", "matches_id", "name", "year", "gender", result, "by_runs", "by_wickets", "rain_rule"
     )
 
 

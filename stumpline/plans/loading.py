@@ -2,7 +2,8 @@
 
 Every load parses its documents once into staged Parquet records, derives the nine tables and the quarantine from
 those, and publishes them together. A document therefore loads wholly or not at all. If a load stops, running it
-again with the same `load_id` keeps whatever was finished; once it has finished, running it again changes nothing.
+again on the same input with the same `load_id` keeps whatever was finished. Running a finished load again gives
+the same tables.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def merge_updates(store: MatchStore, updates: DataFrame, load_id: str | None = N
     versions = newest_versions(match_records(updates.select("doc_id", *VERSION_ORDER, "body")))
     stored = None
     if store.exists:
-        stored = store.current_rows("matches").join(updates.select("doc_id").distinct(), "doc_id", "left_semi")
+        stored = store.current_matches().join(updates.select("doc_id").distinct(), "doc_id", "left_semi")
         versions = without_outdated(versions, stored)
     records = store.folder.stage(STAGED_RECORDS, versions, load_id)
     replaced = None if stored is None else stored.join(accepted(records), "doc_id", "left_semi")
@@ -80,11 +81,6 @@ def merge_updates(store: MatchStore, updates: DataFrame, load_id: str | None = N
     return Load(records)
 
 
-def compact(store: MatchStore) -> None:
-    """Rewrite the store as one load, so that readers no longer skip replaced rows or open many small files."""
-    store.replace_all(store.tables(), store.quarantine(), new_load_id())
-
-
 def _new_rejects(store: MatchStore, records: DataFrame) -> DataFrame:
     """The rejects among `records` that are not in quarantine yet."""
     rejects = rejected(records)

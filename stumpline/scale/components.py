@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.scale.scratch import materialize
-from stumpline.scale.skew import join_group_totals
+from stumpline.scale.skew import splittable_join
 from stumpline.scale.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,7 +45,7 @@ def with_component(rows: DataFrame, roots: DataFrame, node: str, name: str) -> D
 def _large_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Move each link from its lower end on to that end's lowest neighbour."""
     onward = links.groupBy(*scope, "node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
-    moved = join_group_totals(links, onward, [*scope, "root"], "left")
+    moved = splittable_join(links, onward, [*scope, "root"], "left")
     return moved.select(*scope, "node", F.coalesce("lowest", "root").alias("root"))
 
 
@@ -53,7 +53,7 @@ def _small_star(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
     lowest = links.groupBy(*scope, "node").agg(F.min("root").alias("lowest"))
     member = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    tied = join_group_totals(links, lowest, [*scope, "node"])
+    tied = splittable_join(links, lowest, [*scope, "node"])
     return tied.select(*scope, member.alias("node"), F.col("lowest").alias("root"))
 
 

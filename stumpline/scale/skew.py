@@ -56,10 +56,10 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot_keys: HotKeys,
     return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def join_group_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to the aggregate of their group in such a way that adaptive execution can split a hot group.
+def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join so that adaptive execution can split a hot key, though `lookup` was itself grouped or joined by `keys`.
 
-    It splits only joins that read both sides straight from a shuffle, and an aggregate on the join's keys would
-    run inside the join's stage. The `coalesce` moves no row, but makes Spark finish the aggregate beforehand.
+    It splits only joins that read both sides straight from a shuffle, and Spark would finish such a lookup inside
+    the join's stage. The `coalesce` moves no row, but makes it finish the lookup beforehand.
     """
-    return rows.join(totals.coalesce(ANY_NUMBER_OF_PARTITIONS), list(keys), how)
+    return rows.join(lookup.coalesce(ANY_NUMBER_OF_PARTITIONS), list(keys), how)

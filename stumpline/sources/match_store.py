@@ -1,24 +1,27 @@
 """The nine tables and their quarantine on storage, partitioned by year.
 
 Every change becomes visible in all tables at once, so readers never meet part of a match. A change writes only
-its own rows: replaced matches and years are masked when reading, until `compact` rewrites the tables.
+its own rows: replaced matches and years are left out when reading, until `compact` rewrites the tables.
 """
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.model import MatchTables, match_key
 from stumpline.scale.sizing import is_small
-from stumpline.sources.table_folder import TableFolder
+from stumpline.sources.table_folder import WRITTEN_IN, TableFolder
 
 QUARANTINE = "quarantine"
+# Table with the `matches_id` of each match that an update replaced, and the version that it `stood_in`.
 REPLACED_MATCHES = "replaced_matches"
-# Note from a year to the loads whose rows of that year have been replaced.
+# Note from a year to the version that last replaced all its rows.
 REPLACED_YEARS = "replaced_years"
-# Note with the ids of the loads since the last full refresh.
-LOADS = "loads"
+# Note with the version that last wrote all rows.
+LAST_REWRITE = "last_rewrite"
 
 
 class MatchStore:
@@ -32,52 +35,71 @@ class MatchStore:
         return "matches" in self.folder
 
     @property
-    def loads(self) -> list[str]:
-        """The ids of the finished loads since the last full refresh, oldest first."""
-        return self.folder.notes.get(LOADS, [])
+    def load_count(self) -> int:
+        """How many loads' files a reader has to open."""
+        return len(self.folder.paths("matches"))
 
     def tables(self) -> MatchTables:
         """The current rows. Later changes to the store do not show in the returned tables."""
-        pinned = MatchStore(self.folder.spark, self.folder.location)
-        return MatchTables(lambda table: pinned.current_rows(table).drop("load"))
+        pinned = copy(self.folder)
+        return MatchTables(lambda table: _current_rows(pinned, table).drop(WRITTEN_IN))
 
     def quarantine(self) -> DataFrame:
         """`doc_id`, `update_id`, `reason` and the unchanged `body` of all that could not be loaded."""
         return self.folder.read(QUARANTINE)
 
-    def current_rows(self, table: str) -> DataFrame:
-        """The rows of one table that have not been replaced, with the `load` that wrote them."""
-        rows = self.folder.read(table, with_load=True)
-        for year, loads in self.folder.notes.get(REPLACED_YEARS, {}).items():
-            rows = rows.where((F.col("year") != int(year)) | ~F.col("load").isin(loads))
-        if REPLACED_MATCHES not in self.folder:
-            return rows
-        replaced = self.folder.read(REPLACED_MATCHES).toDF(match_key(table), "load")
-        return rows.join(replaced, replaced.columns, "left_anti").select(rows.columns)
-
-    def replace_all(self, tables: MatchTables, rejects: DataFrame, load_id: str) -> None:
+    def current_matches(self) -> DataFrame:
+        """The current matches, each with the version that it was `written_in`."""
+        return _current_rows(self.folder, "matches")
+
+    def replace_all(self, tables: MatchTables, rejects: DataFrame, load_id: str | None = None) -> None:
         """Make `tables` and `rejects` the whole content of the store."""
-        notes = {LOADS: [load_id], REPLACED_YEARS: {}}
-        self._publish(load_id, notes, replace=_sized(tables, rejects), drop=[REPLACED_MATCHES])
+        notes = {LAST_REWRITE: self.folder.version + 1, REPLACED_YEARS: {}}
+        self.folder.publish(
+            _sized(tables, rejects), drop=[REPLACED_MATCHES], notes=notes, partition_by="year", load_id=load_id
+        )
 
     def replace_year(self, year: int, tables: MatchTables, rejects: DataFrame, load_id: str) -> None:
         """Make `tables`, which hold matches of `year` only, the whole content of that year."""
-        replaced_years = {**self.folder.notes.get(REPLACED_YEARS, {}), str(year): self.loads}
-        notes = {LOADS: [*self.loads, load_id], REPLACED_YEARS: replaced_years}
-        self._publish(load_id, notes, append=_sized(tables, rejects))
+        notes = {REPLACED_YEARS: {**self.folder.notes.get(REPLACED_YEARS, {}), str(year): self.folder.version + 1}}
+        self.folder.publish(append=_sized(tables, rejects), notes=notes, partition_by="year", load_id=load_id)
 
     def replace_matches(
         self, replaced: DataFrame | None, tables: MatchTables, rejects: DataFrame, load_id: str
     ) -> None:
-        """Add `tables`, and withdraw the matches `replaced`, taken from `current_rows`, with all their rows."""
+        """Add `tables`, and withdraw the matches `replaced`, taken from `current_matches`, with all their rows."""
         added = _sized(tables, rejects)
         if replaced is not None:
-            added[REPLACED_MATCHES] = replaced.selectExpr("id AS matches_id", "load AS written_by").hint("rebalance")
-        self._publish(load_id, {LOADS: [*self.loads, load_id]}, append=added)
-
-    def _publish(self, load_id: str, notes: dict, **changes) -> None:
-        if load_id not in self.loads:
-            self.folder.publish(**changes, notes=notes, partition_by="year", load_id=load_id)
+            added[REPLACED_MATCHES] = replaced.select("id", WRITTEN_IN).toDF("matches_id", "stood_in").hint("rebalance")
+        self.folder.publish(append=added, partition_by="year", load_id=load_id)
+
+    def compact(self) -> None:
+        """Rewrite the store as one load, so that readers no longer skip replaced rows or open many small files."""
+        self.replace_all(self.tables(), self.quarantine())
+
+    def compact_recent(self) -> None:
+        """Rewrite as one load just the loads since the last full refresh or `compact`, which is far cheaper."""
+        folder, settled = self.folder, self.folder.notes.get(LAST_REWRITE, 0)
+
+        def recent(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col(WRITTEN_IN) > settled).drop(WRITTEN_IN)
+
+        tables = MatchTables(lambda table: recent(_current_rows(folder, table)))
+        rewritten = _sized(tables, recent(folder.read(QUARANTINE, with_version=True)))
+        if REPLACED_MATCHES in folder:
+            still_needed = folder.read(REPLACED_MATCHES).where(F.col("stood_in") <= settled)
+            rewritten[REPLACED_MATCHES] = still_needed.hint("rebalance")
+        folder.publish(append=rewritten, append_to_version=settled, partition_by="year")
+
+
+def _current_rows(folder: TableFolder, table: str) -> DataFrame:
+    rows = folder.read(table, with_version=True)
+    for year, version in folder.notes.get(REPLACED_YEARS, {}).items():
+        rows = rows.where(f"year <> {int(year)} OR {WRITTEN_IN} >= {int(version)}")
+    if REPLACED_MATCHES not in folder:
+        return rows
+    replaced = folder.read(REPLACED_MATCHES).toDF(match_key(table), WRITTEN_IN)
+    return rows.join(replaced, replaced.columns, "left_anti").select(rows.columns)
 
 
 def _sized(tables: MatchTables, rejects: DataFrame) -> dict[str, DataFrame]:

@@ -3,17 +3,19 @@
 Spark commits one table at a time, and overwriting removes the old rows before the new ones exist. So each write
 goes to a new subfolder, and a small numbered file then names the subfolders that make up the tables:
 
-    <folder>/<table>/load=<load id>/attempt=<n>/...parquet
+    <folder>/<table>/written_in=<version>/written_by=<load id>.<attempt>/...parquet
     <folder>/_versions/<version>.json
 
-Nothing is ever deleted. One writer at a time is assumed; readers are never disturbed.
+Nothing is ever deleted, so readers are never disturbed. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -24,48 +26,52 @@ from stumpline.scale.workers import side_by_side
 from stumpline.session import WRITE_SETTINGS, with_settings
 from stumpline.sources.filesystem import Folder
 
+# The column that tells with which version a row was published.
+WRITTEN_IN = "written_in"
+
 
 def new_load_id() -> str:
     return f"run-{uuid4().hex[:16]}"
 
 
 class TableFolder:
-    """The tables of a folder as they stood when it was opened, or as this object last published them."""
+    """The tables of a folder as they stood when it was opened, or as this object last published them.
+
+    `version` counts the publications so far, and `notes` holds what writers recorded along with the tables.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
         self.location = self._folder.location
-        self._current = {"version": 0, "tables": {}, "notes": {}}
-        if versions := self._folder.children("_versions"):
-            self._current = json.loads(self._folder.read_text(f"_versions/{versions[-1]}"))
+        self.version = _latest_version(self._folder)
+        listing = json.loads(self._folder.read_text(_version_file(self.version))) if self.version else {}
+        self.notes: Mapping[str, Any] = listing.get("notes", {})
+        self._tables: Mapping[str, dict] = listing.get("tables", {})
 
     def __contains__(self, table: str) -> bool:
-        return table in self._current["tables"]
-
-    @property
-    def notes(self) -> Mapping[str, Any]:
-        """What writers recorded along with the tables."""
-        return self._current["notes"]
+        return table in self._tables
 
     def paths(self, table: str) -> list[str]:
-        """The plain Parquet folders that make up a table."""
-        return [f"{self.location}/{part}" for part in self._parts(table)]
+        """The plain Parquet folders that make up a table, oldest first."""
+        return [f"{self.location}/{part}" for _, part in self._parts(table)]
 
-    def read(self, table: str, with_load: bool = False) -> DataFrame:
-        """A table; `with_load` adds the id of the load that wrote each row as column `load`."""
+    def read(self, table: str, with_version: bool = False) -> DataFrame:
+        """A table; `with_version` adds the column `written_in`."""
         if table not in self:
             raise FileNotFoundError(f"No table '{table}' has been published in {self.location}")
-        schema = StructType.fromJson(self._current["tables"][table]["schema"])
-        stored = StructType(list(schema)).add("load", "string").add("attempt", "integer")
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        stored = StructType(list(schema)).add(WRITTEN_IN, "long").add("written_by", "string")
         reader = self.spark.read.schema(stored).option("basePath", f"{self.location}/{table}")
-        return reader.parquet(*self.paths(table)).select(*schema.names, *(["load"] if with_load else []))
+        columns = [*schema.names, WRITTEN_IN] if with_version else schema.names
+        return reader.parquet(*self.paths(table)).selectExpr(*(f"`{name.replace('`', '``')}`" for name in columns))
 
     def publish(
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         *,
+        append_to_version: int | None = None,
         drop: Sequence[str] = (),
         notes: Mapping[str, Any] | None = None,
         partition_by: str | None = None,
@@ -73,24 +79,26 @@ class TableFolder:
     ) -> TableFolder:
         """Replace, extend and drop tables in one step. Those with a `partition_by` column are split by it.
 
-        Calling this again with the `load_id` of a run that stopped writes only the tables it had not finished.
+        With `append_to_version`, the appended rows take the place of all that were appended after that version.
+        Calling this again with the `load_id` of a run that stopped writes only the tables it had not finished,
+        unless something else has been published since, which may have made them stale.
         """
         replace, append, load_id = replace or {}, append or {}, load_id or new_load_id()
-        frames = {**replace, **append}
+        frames, version = {**replace, **append}, self.version + 1
         with with_settings(self.spark, WRITE_SETTINGS):
             parts = side_by_side(self.spark, lambda entry: self._write(*entry, load_id, partition_by), frames.items())
-        tables = {table: entry for table, entry in self._current["tables"].items() if table not in drop}
+
+        tables = {table: entry for table, entry in self._tables.items() if table not in drop}
         for (table, frame), part in zip(frames.items(), parts):
-            earlier = [other for other in self._parts(table) if other != part] if table in append else []
-            tables[table] = {"schema": frame.schema.jsonValue(), "parts": [*earlier, part]}
-        version = self._current["version"] + 1
-        following = {"version": version, "tables": tables, "notes": {**self.notes, **(notes or {})}}
-        self._folder.create_text(f"_versions/{version:012d}.json", json.dumps(following))
-        self._current = following
+            kept = self._parts(table, append_to_version) if table in append else []
+            tables[table] = {"schema": frame.schema.jsonValue(), "parts": [*kept, (version, part)]}
+        notes = {**self.notes, **(notes or {})}
+        self._folder.create_text(_version_file(version), json.dumps({"tables": tables, "notes": notes}))
+        self.version, self._tables, self.notes = version, tables, notes
         return self
 
     def stage(self, name: str, frame: DataFrame, load_id: str) -> DataFrame:
-        """Write an intermediate result that readers never see, once per `load_id`, and read it back."""
+        """Write an intermediate result of the next publication, unless `load_id` has done so, and read it back."""
         with with_settings(self.spark, WRITE_SETTINGS):
             part = self._write(name, frame, load_id, partition_by=None)
         return self.spark.read.schema(frame.schema).parquet(f"{self.location}/{part}")
@@ -98,29 +106,44 @@ class TableFolder:
     def unused_paths(self) -> list[str]:
         """Subfolders outside the current tables, which may be expired once no run is reading or resuming."""
         folder = self._folder
-        used = {part for table in self._current["tables"] for part in self._parts(table)}
+        used = {part for table in self._tables for _, part in self._parts(table)}
         written = (
-            f"{table}/{load}/{attempt}"
+            f"{table}/{version}/{attempt}"
             for table in folder.children()
-            for load in folder.children(table)
-            if load.startswith("load=")
-            for attempt in folder.children(f"{table}/{load}")
+            if not table.startswith("_")
+            for version in folder.children(table)
+            if version.startswith(f"{WRITTEN_IN}=")
+            for attempt in folder.children(f"{table}/{version}")
         )
         return [f"{self.location}/{part}" for part in written if part not in used]
 
-    def _parts(self, table: str) -> list[str]:
-        return self._current["tables"][table]["parts"] if table in self else []
+    def _parts(self, table: str, until: int | None = None) -> list[tuple[int, str]]:
+        """The version and subfolder of each write to a table."""
+        parts = self._tables[table]["parts"] if table in self else []
+        return [(version, part) for version, part in parts if until is None or version <= until]
 
     def _write(self, table: str, frame: DataFrame, load_id: str, partition_by: str | None) -> str:
         for name in (table, load_id):
             if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", name):
                 raise ValueError(f"'{name}' must consist of letters, digits, '_' and '-'")
-        load = f"{table}/load={load_id}"
-        attempts = self._folder.children(load)
-        for attempt in attempts:
-            if self._folder.exists(f"{load}/{attempt}/_SUCCESS"):
-                return f"{load}/{attempt}"
-        part = f"{load}/attempt={len(attempts) + 1}"
+        for attempt in count(1):
+            part = f"{table}/{WRITTEN_IN}={self.version + 1}/written_by={load_id}.{attempt}"
+            if not self._folder.exists(part):
+                break
+            if self._folder.exists(f"{part}/_SUCCESS"):
+                return part
         writer = frame.write.partitionBy(partition_by) if partition_by in frame.columns else frame.write
         writer.parquet(f"{self.location}/{part}")
         return part
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:012d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    """Versions have no gaps, so a few probes find the last one. A stream makes too many of them to list."""
+    missing = 1
+    while folder.exists(_version_file(missing)):
+        missing *= 2
+    return bisect_left(range(1, missing), True, missing // 2, key=lambda at: not folder.exists(_version_file(at)))

@@ -12,9 +12,15 @@ from stumpline.streaming import plumbing
 
 
 def start_loading(updates: DataFrame, store_location: str, every: str | None = None) -> StreamingQuery:
-    """Merge each batch into the store. The stored versions are the only state, and they make a replay harmless."""
+    """Merge each batch into the store, so that every document stands at its newest valid version.
+
+    Invalid updates are quarantined once. The stored versions are the only state, and they make a replay harmless.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_updates(MatchStore(batch.sparkSession, store_location), use_all_cores(batch, "update_id"))
+        store = MatchStore(batch.sparkSession, store_location)
+        merge_updates(store, use_all_cores(batch, "update_id"))
+        if store.load_count > plumbing.BATCHES_BETWEEN_COMPACTIONS:
+            store.compact_recent()
 
     return plumbing.start(updates, store_location, merge, every)

@@ -68,4 +68,5 @@ class KeyedSink:
             output.publish({CHANGES: self._latest(rows.unionByName(output.read(CHANGES)))}, notes=notes)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
-        return changes.groupBy(self._keys).agg(F.max_by(F.struct("*"), "batch_id").alias("row")).select("row.*")
+        values = [F.max_by(name, "batch_id").alias(name) for name in changes.columns if name not in self._keys]
+        return changes.groupBy(self._keys).agg(*values)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stumpline.functions.scoring import ball_runs, sums
 from stumpline.operators.frames import present
-from stumpline.scale.skew import join_group_totals
+from stumpline.scale.skew import splittable_join
 from stumpline.scale.workers import ship_with_tasks
 from stumpline.streaming import plumbing
 
@@ -97,7 +97,7 @@ def _scores(pieces: DataFrame) -> DataFrame:
     last_falls = pieces.where("wickets > 0").groupBy(KEYS).agg(F.max("block").alias("last_fall"))
     to_last_wicket = "CASE WHEN block < last_fall THEN runs WHEN block = last_fall THEN runs_to_last_wicket END"
     return (
-        join_group_totals(pieces, last_falls, KEYS, "left")
+        splittable_join(pieces, last_falls, KEYS, "left")
         .groupBy(KEYS)
         .agg(
             *sums("runs", "balls"),

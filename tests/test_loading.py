@@ -1,6 +1,7 @@
 """Loading, resuming, backfilling, merging and compacting a store."""
 
 import json
+from contextlib import contextmanager
 
 import pytest
 
@@ -43,6 +44,20 @@ def doc_ids(store):
     return sorted(row.doc_id for row in store.tables().matches.collect())
 
 
+@contextmanager
+def stopping_at(failing_table):
+    """Make the load inside the block die while it writes one table."""
+    write = TableFolder._write
+
+    def write_or_fail(self, table, frame, *args, **kwargs):
+        broken = frame.where("raise_error('executor lost') IS NULL")
+        return write(self, table, broken if table == failing_table else frame, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="executor lost"):
+        patch.setattr(TableFolder, "_write", write_or_fail)
+        yield
+
+
 def test_a_load_links_every_row_and_quarantines_the_rest(spark, tmp_path):
     store = loaded(spark, tmp_path)
     counts = (1, 1, 2, 4, 2, 4, 7, 2, 3)
@@ -79,26 +94,34 @@ def test_matches_outside_any_event_load_on_request(spark, tmp_path):
 
 
 @pytest.mark.parametrize("failing", [loading.STAGED_RECORDS, "deliveries", "quarantine"])
-def test_a_stopped_load_shows_nothing_and_resumes_without_redoing_work(spark, tmp_path, monkeypatch, failing):
+def test_a_stopped_load_shows_nothing_and_resumes_without_redoing_work(spark, tmp_path, failing):
     unbroken = content(loaded(spark, tmp_path / "unbroken"))
     folder = tmp_path / "store"
     loaded(spark, folder, {"before": match_text()})
-    write = TableFolder._write
-
-    def write_or_fail(self, table, frame, *args, **kwargs):
-        broken = frame.where("raise_error('executor lost') IS NULL")
-        return write(self, table, broken if table == failing else frame, *args, **kwargs)
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="executor lost"):
-        patch.setattr(TableFolder, "_write", write_or_fail)
+    with stopping_at(failing):
         loaded(spark, folder, load_id="nightly")
     assert_same_rows(
         inventory.rows_per_match(MatchStore(spark, folder).tables()), [("before", 1, 1, 2, 4, 2, 4, 7, 2, 3)]
     )
 
     assert content(loaded(spark, folder, load_id="nightly")) == unbroken
+    assert all(len(list(folder.glob(f"{table}/*/written_by=nightly.*/_SUCCESS"))) == 1 for table in TABLE_NAMES)
     assert content(loaded(spark, folder, load_id="nightly")) == unbroken
-    assert all(len(list(folder.glob(f"{table}/load=nightly/*/_SUCCESS"))) == 1 for table in TABLE_NAMES)
+
+
+def test_a_resumed_merge_yields_to_newer_versions_that_came_meanwhile(spark, tmp_path):
+    store = loaded(spark, tmp_path, {"a": match_text()})
+    older, newer = (updates(spark, [update(number, "a", match_text(), minute=number)]) for number in (1, 2))
+    with stopping_at("deliveries"):
+        loading.merge_updates(store, older, load_id="monday")
+    loading.merge_updates(store, newer, load_id="tuesday")
+    loading.merge_updates(store, older, load_id="monday")
+    assert rows_of(inventory.match_summaries(store.tables()).select("update_id", "n_deliveries")) == [(2, 7)]
+
+
+def test_the_id_of_a_finished_load_can_be_used_again(spark, tmp_path):
+    loaded(spark, tmp_path, {"monday": match_text()}, load_id="nightly")
+    assert doc_ids(loaded(spark, tmp_path, {"tuesday": match_text()}, load_id="nightly")) == ["tuesday"]
 
 
 def test_replacing_a_year_touches_no_other(spark, tmp_path):
@@ -144,11 +167,27 @@ def test_merging_is_the_same_in_any_order_and_any_number_of_times(spark, tmp_pat
     assert len(merged["deliveries"]) == 21
     assert_same_rows(at_once.quarantine().select("doc_id", "update_id"), [("cut", None), ("a", 4)])
 
-    loading.compact(piecemeal)
+    piecemeal.compact()
     assert content(piecemeal) == merged
     assert spark.read.parquet(*piecemeal.folder.paths("deliveries")).count() == 21
 
 
+def test_compacting_recent_loads_changes_no_row_and_leaves_the_first_load_alone(spark, tmp_path):
+    store = loaded(spark, tmp_path)
+    first_load = store.folder.paths("deliveries")
+    loading.merge_updates(store, updates(spark, [update(1, "a", match_text()), update(2, "b", "junk")]))
+    loading.replace_year(store, documents(spark, {"older": match_text(dates=["2018-01-01"])}), 2018)
+    loading.merge_updates(store, updates(spark, [update(3, "a", match_text(outcome={"winner": "Brill"}))]))
+    before = content(store)
+
+    store.compact_recent()
+    assert content(store) == before
+    assert store.load_count == 2 and store.folder.paths("deliveries")[:1] == first_load
+    loading.merge_updates(store, updates(spark, [update(4, "a", match_text())]))
+    summaries = inventory.match_summaries(store.tables()).select("doc_id", "update_id", "n_deliveries")
+    assert_same_rows(summaries, [("a", 4, 7), ("copy of a", None, 7), ("older", None, 7)])
+
+
 def test_the_whole_run_from_a_folder_of_zip_files(spark, tmp_path):
     downloads = tmp_path / "downloads"
     downloads.mkdir()

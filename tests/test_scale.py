@@ -11,7 +11,7 @@ from stumpline.scale.components import component_roots
 from stumpline.scale.ordered import SLICE, OrderedGroups
 from stumpline.scale.scratch import new_folder, shared_folder
 from stumpline.scale.sizing import is_small, use_all_cores
-from stumpline.scale.skew import ROWS_PER_KEY, find_hot_keys, join_group_totals, salted_join
+from stumpline.scale.skew import ROWS_PER_KEY, find_hot_keys, salted_join, splittable_join
 from stumpline.session import with_settings
 from tests.support.compare import assert_same_rows
 
@@ -82,7 +82,7 @@ def test_a_hot_group_meets_its_totals_in_many_tasks(spark, lopsided):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
     }
     with with_settings(spark, any_size_may_be_skewed):
-        joined = join_group_totals(lopsided, totals, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+        joined = splittable_join(lopsided, totals, ["key"]).withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in joined], lopsided.join(totals, "key"))
     assert len({row.task for row in joined if row.key == 0}) > 1
 

@@ -88,6 +88,19 @@ def test_published_tables_are_replaced_extended_and_dropped_together(spark, tmp_
     assert later.unused_paths() == earlier.paths("a") + earlier.paths("c")
 
 
+def test_a_reader_always_finds_the_latest_version(spark, tmp_path):
+    folder = TableFolder(spark, tmp_path)
+    for version in range(1, 20):
+        folder.publish(notes={"latest": version})
+        assert TableFolder(spark, tmp_path).notes == {"latest": version}
+
+
+def test_columns_may_have_any_name(spark, tmp_path):
+    rows = spark.range(1).selectExpr("id * 1.5", "2 AS `a``b`", "3 AS version")
+    published = TableFolder(spark, tmp_path).publish({"odd": rows}).read("odd")
+    assert (published.columns, published.collect()) == (rows.columns, rows.collect())
+
+
 def test_a_failed_write_publishes_nothing(spark, tmp_path):
     folder = TableFolder(spark, tmp_path).publish({"a": spark.range(2)})
     with pytest.raises(Exception, match="disk full"):

@@ -54,7 +54,8 @@ def feed(spark, tmp_path, monkeypatch, messy):
     return run
 
 
-def test_loading_updates(spark, feed, messy):
+def test_loading_updates(spark, feed, messy, monkeypatch):
+    monkeypatch.setattr(plumbing, "BATCHES_BETWEEN_COMPACTIONS", 2)
     store, by_hand = MatchStore(spark, feed(match_updates.start_loading, updates="match_updates")), raw_data(messy)
     assert_same_rows(match_summaries(store.tables()), by_hand.upsert_match_updates(from_files=False))
     invalid = [(sent.update["update_id"], sent.reason) for sent in by_hand.updates if sent.reason]
