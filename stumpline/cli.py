@@ -11,58 +11,81 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.functions.scoring import REPORT_YEAR
+from stumpline.operators.forecasts import chase, innings_total, match_winner
 from stumpline.plans import loading, reporting
 from stumpline.plans.full_run import run_from_archives
+from stumpline.plans.training import score_with_saved_model
 from stumpline.plans.views import register_tables
 from stumpline.queries.catalog import all_queries
 from stumpline.queries.inputs import stored_tables
 from stumpline.session import build_session
 from stumpline.sources.archives import member_documents, read_archives
 from stumpline.sources.datasets import read_updates
-from stumpline.sources.documents import read_documents
+from stumpline.sources.documents import read_documents, write_document_folder
 from stumpline.sources.match_store import MatchStore
 from stumpline.sources.table_folder import TableFolder
-from stumpline.streaming.intake import start_intake_monitor
+from stumpline.streaming.intake import read_intake, start_intake_monitor
+from stumpline.streaming.leaders import read_leaderboard, start_leaderboard
 from stumpline.streaming.match_updates import start_loading
 from stumpline.streaming.plumbing import arrivals
-from stumpline.streaming.win_records import start_win_records
+from stumpline.streaming.scoreboard import read_scoreboard, start_scoreboard
+from stumpline.streaming.win_records import read_win_records, start_win_records
 
 UPDATE_STREAMS = {"load": start_loading, "win-records": start_win_records, "intake": start_intake_monitor}
+STREAM_RESULTS = {
+    "win-records": read_win_records,
+    "intake": read_intake,
+    "leaders": read_leaderboard,
+    "scoreboard": read_scoreboard,
+}
+FORECASTS = {"chase": chase, "innings-total": innings_total, "match-winner": match_winner}
 
 ARGUMENTS = {
     "archives": {"help": "a ZIP file, a folder of them, or a .parquet table of archives"},
     "source": {"help": "a folder of match documents, or a .parquet table of them"},
     "updates": {"help": "Parquet files of new and corrected documents"},
+    "balls": {"help": "the folder in which Parquet files of deliveries land"},
+    "wickets": {"help": "the folder in which Parquet files of wickets land"},
     "store": {"help": "the folder of the loaded tables"},
     "data": {"help": "a store, or a data folder of .parquet tables"},
     "output": {"help": "the folder for the results"},
+    "model": {"help": "where a forecast query saved its model"},
     "name": {"help": "the name of a query; see the command 'queries'"},
+    "table": {"help": "the name of a published table, such as 'quarantine' or that of a report"},
     "text": {"help": "one Spark SQL query"},
+    "year": {"type": int},
     "job": {"choices": UPDATE_STREAMS},
+    "result": {"choices": STREAM_RESULTS},
+    "forecast": {"choices": FORECASTS},
     "--files": {"nargs": "+", "type": Path, "help": "SQL files to run in place of the standard reports"},
     "--zipped": {"action": "store_true", "help": "the source holds ZIP archives of documents"},
-    "--year": {"type": int, "default": REPORT_YEAR, "help": "the year to report on"},
-    "year": {"type": int},
-    "--load-id": {"help": "run again with the same id to resume a load that stopped"},
+    "--friendlies": {"action": "store_true", "help": "also load matches that belong to no event"},
+    "--year": {"type": int, "help": f"the year to report on, by default {REPORT_YEAR}"},
+    "--load-id": {"help": "run again with the same id and input to resume a load that stopped"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
+    "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this many files"},
+    "--output": {"help": "where the query puts the tables or the model that it writes"},
     "--save": {"help": "write the result as Parquet to this new folder instead of showing it"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
 }
+DELIVERY = ("--save", "--rows")
+PACE = ("--every", "--files-per-batch")
 
 
 def run(args: Namespace) -> None:
     """Unpack archives, replace all tables and show the standard reports."""
-    result = run_from_archives(build_session(), args.archives, args.store, args.year, args.load_id)
+    result = run_from_archives(build_session(), args.archives, args.store, **_given(args, "year", "load_id"))
     _print_counts(result.counts)
     for name, report in result.reports.items():
-        print(name)
+        print(f"{name}: {reporting.standard_description(name)}")
         report.show(args.rows, truncate=False)
 
 
 def load(args: Namespace) -> None:
     """Replace all tables by the documents of a source."""
     spark = build_session()
-    _print_counts(loading.load_documents(MatchStore(spark, args.store), _documents(spark, args), args.load_id).counts())
+    store, documents = MatchStore(spark, args.store), _documents(spark, args)
+    _print_counts(loading.load_documents(store, documents, args.load_id, require_event=not args.friendlies).counts())
 
 
 def backfill(args: Namespace) -> None:
@@ -86,21 +109,53 @@ def compact(args: Namespace) -> None:
     print(*store.folder.unused_paths(), sep="\n")
 
 
+def rejects(args: Namespace) -> None:
+    """Write each quarantined text as a file, named after its reason and document, to hand back to its sender."""
+    quarantine = MatchStore(build_session(), args.store).quarantine()
+    named = quarantine.selectExpr("concat_ws('-', reason, update_id, left(body_sha256, 8), doc_id) AS doc_id", "body")
+    print(f"{write_document_folder(named, args.output)} files written")
+
+
 def stream(args: Namespace) -> None:
-    """Follow a folder in which updates land."""
-    updates = arrivals(build_session(), "updates", args.updates)
+    """Keep a store, the win records or the intake counts current from arriving updates."""
+    updates = arrivals(build_session(), "updates", args.updates, args.files_per_batch)
     UPDATE_STREAMS[args.job](updates, args.output, args.every).awaitTermination()
 
 
+def stream_leaders(args: Namespace) -> None:
+    """Keep each year's strike-rate leaders current from arriving balls."""
+    spark = build_session()
+    balls = arrivals(spark, "deliveries", args.balls, args.files_per_batch)
+    start_leaderboard(balls, stored_tables(spark, args.data), args.output, args.every).awaitTermination()
+
+
+def stream_scoreboard(args: Namespace) -> None:
+    """Keep the score of every innings current from arriving balls and wickets."""
+    spark = build_session()
+    balls = arrivals(spark, "deliveries", args.balls, args.files_per_batch)
+    wickets = arrivals(spark, "wickets", args.wickets, args.files_per_batch)
+    start_scoreboard(balls, wickets, stored_tables(spark, args.data).overs, args.output, args.every).awaitTermination()
+
+
+def current(args: Namespace) -> None:
+    """Show where a streaming job's result stands."""
+    _deliver(STREAM_RESULTS[args.result](build_session(), args.output), args)
+
+
 def reports(args: Namespace) -> int:
     """Run SQL reports and save their rows. The exit status is 1 if any failed."""
     spark = build_session()
     files, output = args.files or reporting.standard_report_files(), TableFolder(spark, args.output)
-    run_log = reporting.run_sql_reports(stored_tables(spark, args.data), files, output, {"year": args.year})
+    run_log = reporting.run_sql_reports(stored_tables(spark, args.data), files, output, _given(args, "year"))
     run_log.show(len(files), truncate=False)
     return 0 if run_log.where("status = 'failed'").isEmpty() else 1
 
 
+def show(args: Namespace) -> None:
+    """Show a table that a load, a report or a query published."""
+    _deliver(TableFolder(build_session(), args.output).read(args.table), args)
+
+
 def sql(args: Namespace) -> None:
     """Run ad hoc SQL on the thirteen tables."""
     spark = build_session()
@@ -110,9 +165,10 @@ def sql(args: Namespace) -> None:
 
 def query(args: Namespace) -> None:
     """Run a ready-made query."""
-    if args.name not in all_queries():
-        raise SystemExit(f"There is no query '{args.name}'. The command 'queries' lists them.")
-    _deliver(all_queries()[args.name](build_session(), args.data), args)
+    function, options = _query_named(args.name), _given(args, "year", "output")
+    if unknown := options.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"The query '{args.name}' takes no --{min(unknown)}.")
+    _deliver(function(build_session(), args.data, **options), args)
 
 
 def queries(args: Namespace) -> None:
@@ -121,17 +177,35 @@ def queries(args: Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def describe(args: Namespace) -> None:
+    """Explain what a ready-made query returns, and by which rules."""
+    print(inspect.getdoc(_query_named(args.name)))
+
+
+def score(args: Namespace) -> None:
+    """Apply a saved forecast model to all matches of the data."""
+    tables = stored_tables(build_session(), args.data)
+    _deliver(score_with_saved_model(FORECASTS[args.forecast], tables, args.model), args)
+
+
 COMMANDS: dict[Callable[[Namespace], int | None], Sequence[str]] = {
     run: ["archives", "store", "--year", "--load-id", "--rows"],
-    load: ["source", "store", "--zipped", "--load-id"],
+    load: ["source", "store", "--zipped", "--friendlies", "--load-id"],
     backfill: ["year", "source", "store", "--zipped", "--load-id"],
     merge: ["updates", "store", "--load-id"],
     compact: ["store"],
-    stream: ["job", "updates", "output", "--every"],
+    rejects: ["store", "output"],
+    stream: ["job", "updates", "output", *PACE],
+    stream_leaders: ["balls", "data", "output", *PACE],
+    stream_scoreboard: ["balls", "wickets", "data", "output", *PACE],
+    current: ["result", "output", *DELIVERY],
     reports: ["data", "output", "--files", "--year"],
-    sql: ["text", "data", "--save", "--rows"],
-    query: ["name", "data", "--save", "--rows"],
+    show: ["table", "output", *DELIVERY],
+    sql: ["text", "data", *DELIVERY],
+    query: ["name", "data", "--year", "--output", *DELIVERY],
     queries: [],
+    describe: ["name"],
+    score: ["forecast", "model", "data", *DELIVERY],
 }
 
 
@@ -139,7 +213,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = ArgumentParser(prog="stumpline", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in COMMANDS.items():
-        subparser = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        name = command.__name__.replace("_", "-")
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for argument in arguments:
             subparser.add_argument(argument, **ARGUMENTS[argument])
@@ -148,6 +223,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(args) or 0
 
 
+def _given(args: Namespace, *options: str) -> dict:
+    return {option: getattr(args, option) for option in options if getattr(args, option) is not None}
+
+
+def _query_named(name: str) -> Callable[..., DataFrame]:
+    if name not in all_queries():
+        raise SystemExit(f"There is no query '{name}'. The command 'queries' lists them.")
+    return all_queries()[name]
+
+
 def _documents(spark: SparkSession, args: Namespace) -> DataFrame:
     return member_documents(read_archives(spark, args.source)) if args.zipped else read_documents(spark, args.source)
 

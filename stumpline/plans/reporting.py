@@ -50,6 +50,11 @@ def standard_report_files() -> list[Path]:
     return [resources.files(__package__) / "reports" / f"{name}.sql" for name in STANDARD_REPORTS]
 
 
+def standard_description(report: str) -> str:
+    """What one of the standard reports shows, in a sentence."""
+    return _description(standard_report_files()[STANDARD_REPORTS.index(report)].read_text(encoding="utf-8"))
+
+
 def run_sql_reports(
     tables: MatchTables, files: Sequence[Path], output: TableFolder, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:

@@ -16,10 +16,10 @@ def is_small(frame: DataFrame) -> bool:
     return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size())) <= limit
 
 
-def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan by `keys` if it has too few splits to occupy the cluster. Large scans are not shuffled."""
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has too few splits to occupy the cluster. Large scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

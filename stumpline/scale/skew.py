@@ -17,6 +17,8 @@ DEFAULT_ROWS_PER_KEY = 250_000
 SAMPLED_ROWS_PER_KEY = 250
 # Further hot keys are left to adaptive execution.
 MOST_SALTED_KEYS = 500
+# No shuffle has so many partitions that further salts would spread a key more evenly.
+MOST_SALTS = 1_000_000
 ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 HotKeys = Mapping[Hashable, int]
@@ -36,7 +38,7 @@ def find_hot_keys(rows: DataFrame, key: str, locate: Callable[[DataFrame], DataF
     keys = (locate(sample) if locate else sample).select(key).dropna()
     counts = keys.groupBy(key).agg(F.count("*").alias("seen"))
     busiest = counts.where(F.col("seen") > quota).orderBy(F.desc("seen")).limit(MOST_SALTED_KEYS)
-    return {value: math.ceil(seen / quota) for value, seen in busiest.collect()}
+    return {value: min(math.ceil(seen / quota), MOST_SALTS) for value, seen in busiest.collect()}
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot_keys: HotKeys, how: str) -> DataFrame:

@@ -59,7 +59,7 @@ def scan_archives(spark: SparkSession, location: str, share_bytes: int = SHARE_B
     the members need no shuffle to even them out.
     """
     files = scan_files(spark, location).withColumnRenamed("name", "archive_name")
-    members = use_all_cores(_unpacked(files.where(F.col("length") <= share_bytes)), "archive_name", "member")
+    members = use_all_cores(_unpacked(files.where(F.col("length") <= share_bytes)))
     large = files.where(F.col("length") > share_bytes).select(
         "archive_name", "path", F.ceil(F.col("length") / share_bytes).alias("shares")
     )

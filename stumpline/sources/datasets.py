@@ -32,4 +32,4 @@ def read_stored_tables(spark: SparkSession, data_dir: str) -> MatchTables:
 
 def read_updates(spark: SparkSession, location: str) -> DataFrame:
     """A Parquet table of new and corrected documents. Rows with the same `update_id` are copies."""
-    return use_all_cores(spark.read.schema(UPDATES_SCHEMA).parquet(location), "update_id")
+    return use_all_cores(spark.read.schema(UPDATES_SCHEMA).parquet(location))

@@ -24,7 +24,7 @@ UNSAFE_IN_FILE_NAME = re.compile(r"^[._]|[%/:\x00-\x1f]|(?<=\._COPYING)_$")
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
     """Documents from a folder of files, or from a `.parquet` table of `doc_id, body`."""
     if is_table_path(location):
-        return use_all_cores(spark.read.schema(FILES_SCHEMA).parquet(location), "doc_id")
+        return use_all_cores(spark.read.schema(FILES_SCHEMA).parquet(location))
     return scan_documents(spark, location)
 
 

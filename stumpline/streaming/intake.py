@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stumpline.functions.times import MICROSECONDS_PER_SECOND, microseconds_between, whole_seconds
 from stumpline.operators.documents.validation import validate_documents
 from stumpline.scale.workers import ship_with_tasks
 from stumpline.streaming import plumbing
@@ -17,7 +18,6 @@ from stumpline.streaming import plumbing
 ship_with_tasks(__name__)
 
 KEYS = ["day", "sender"]
-MICROSECONDS = 1_000_000
 
 
 def start_intake_monitor(
@@ -29,7 +29,7 @@ def start_intake_monitor(
         "cast(modified_at AS date) AS day",
         "coalesce(sender, 'unknown') AS sender",
         "reason",
-        "timestampdiff(MICROSECOND, modified_at, received_at) AS delay",
+        f"{microseconds_between('modified_at', 'received_at')} AS delay",
     )
     counts = (
         verdicts.mapInArrow(_drop_copies, verdicts.schema.toNullable())
@@ -38,8 +38,8 @@ def start_intake_monitor(
         .agg(
             F.count("*").alias("updates"),
             F.count("reason").alias("invalid"),
-            F.count_if(F.col("delay") > late_after_seconds * MICROSECONDS).alias("late"),
-            F.max(F.expr(f"(delay - pmod(delay, {MICROSECONDS})) div {MICROSECONDS}")).alias("max_delay_seconds"),
+            F.count_if(F.col("delay") > late_after_seconds * MICROSECONDS_PER_SECOND).alias("late"),
+            F.max(F.expr(whole_seconds("delay"))).alias("max_delay_seconds"),
         )
     )
     return plumbing.start(counts, location, plumbing.KeyedSink(updates.sparkSession, location, KEYS).write, every)

@@ -19,7 +19,7 @@ def start_loading(updates: DataFrame, store_location: str, every: str | None = N
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         store = MatchStore(batch.sparkSession, store_location)
-        merge_updates(store, use_all_cores(batch, "update_id"))
+        merge_updates(store, use_all_cores(batch))
         if store.load_count > plumbing.BATCHES_BETWEEN_COMPACTIONS:
             store.compact_recent()
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stumpline.functions.json_values import first_date, position_of
 from stumpline.functions.scoring import RAIN_RULE, win_percentage
+from stumpline.functions.times import microseconds_between
 from stumpline.operators.documents.validation import accepted, validate_documents
 from stumpline.operators.teams.win_records import TEAM_YEAR
 from stumpline.scale.workers import ship_with_tasks
@@ -23,6 +24,7 @@ ship_with_tasks(__name__)
 RESULT_SCHEMA = "year int, gender string, teams array<string>, winner_pos int"
 STATE_SCHEMA = "saved_at long, update_id long, result string"
 VERSION = ["saved_at", "update_id"]
+EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
 
 
 def start_win_records(updates: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -33,7 +35,7 @@ def start_win_records(updates: DataFrame, location: str, every: str | None = Non
     counts = f"info.gender IS NOT NULL AND info.outcome.method IS DISTINCT FROM '{RAIN_RULE}'"
     versions = accepted(validate_documents(updates)).selectExpr(
         "doc_id",
-        "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', modified_at) AS saved_at",
+        f"{microseconds_between(EPOCH, 'modified_at')} AS saved_at",
         "update_id",
         f"if({counts}, {result}, '{{}}') AS result",
     )

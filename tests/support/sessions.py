@@ -24,6 +24,7 @@ def local_session() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # No result may depend on the zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -107,8 +107,8 @@ def test_inputs_of_unknown_or_great_size_are_not_small(spark):
 def test_only_scans_with_too_few_splits_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(1000, numPartitions=cores)
-    assert use_all_cores(wide, "id") is wide
-    assert use_all_cores(spark.range(1000, numPartitions=1), "id").rdd.getNumPartitions() == cores
+    assert use_all_cores(wide) is wide
+    assert use_all_cores(spark.range(1000, numPartitions=1)).rdd.getNumPartitions() == cores
 
 
 def session_like(master, settings):

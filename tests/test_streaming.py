@@ -1,5 +1,6 @@
 """Streams end with the batch answer, whatever the batches, the order of arrival, the stops and the replays."""
 
+from datetime import date, datetime
 from random import Random
 
 import pyarrow.parquet as pq
@@ -74,6 +75,15 @@ def test_intake_monitor(spark, feed, messy, monkeypatch, batches_between_compact
     assert_same_rows(intake.read_intake(spark, output), raw_data(messy).intake())
 
 
+def test_delays_ignore_the_hour_that_the_session_zone_skips(spark, tmp_path):
+    times = {"modified_at": datetime(2022, 3, 13, 2, 30), "received_at": datetime(2022, 3, 13, 4, 0)}
+    (tmp_path / "inbox").mkdir()
+    write_table(tmp_path / "inbox", "sent", UPDATES_SCHEMA, [update(1, "a", match_text(), **times)])
+    output = str(tmp_path / "output")
+    intake.start_intake_monitor(plumbing.arrivals(spark, "updates", tmp_path / "inbox"), output).awaitTermination()
+    assert rows_of(intake.read_intake(spark, output)) == [(date(2022, 3, 13), "desk", 1, 0, 1, 5400)]
+
+
 def test_strike_rate_leaders(spark, feed, messy):
     tables = stored_tables(spark, messy)
     output = feed(lambda balls, to: leaders.start_leaderboard(balls, tables, to), deliveries="stored_deliveries")

@@ -2,18 +2,36 @@
 
 import pytest
 
-from stumpline.queries import plain_sql
+from stumpline.model import table_columns
+from stumpline.queries import loads, plain_sql
 from stumpline.queries.catalog import all_queries
+from stumpline.queries.inputs import stored_tables
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows
 
 QUERIES = {name: query for name, query in all_queries().items() if plain_sql.has_statement(name)}
 
 
+@pytest.fixture(scope="module")
+def store_and_export(spark, sample, tmp_path_factory):
+    """A store loaded from the sample's documents, and its rows as plain tables for DuckDB."""
+    store, export = (str(tmp_path_factory.mktemp(name)) for name in ("store", "export"))
+    loads.load_match_folder(spark, sample, store)
+    for name, table in stored_tables(spark, store).as_dict().items():
+        table.select(table_columns(name)).write.parquet(f"{export}/stored_{name}.parquet")
+    return store, export
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_agrees_with_plain_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql.statement(name), data_dir)
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_gives_the_same_on_a_store(spark, store_and_export, name):
+    store, export = store_and_export
+    assert_matches_sql(QUERIES[name](spark, store), plain_sql.statement(name), export)
+
+
 @pytest.mark.parametrize("name", ["team_win_records", "strike_rate_leaders"])
 def test_report_rows_come_in_order(spark, data_dir, name):
     assert rows_of(QUERIES[name](spark, data_dir)) == sql_rows(plain_sql.statement(name), data_dir)
