@@ -7,6 +7,7 @@ Going upward drops rows whose parent does not exist. Where rows already carry th
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ def in_year(rows: DataFrame, year: int) -> DataFrame:
     return rows.where(F.col("year") == year)
 
 
+def narrowed_to_year(tables: MatchTables, year: int) -> MatchTables:
+    """The tables without the matches of other years. Unlike a computed year, a range of dates reaches the scan."""
+    began_that_year = F.col("match_date").between(date(year, 1, 1), date(year, 12, 31))
+    return tables.replace(matches=tables.matches.where(began_that_year))
+
+
 def with_inning_id(tables: MatchTables, rows: DataFrame) -> DataFrame:
     """Add `inning_id` to rows that have an `over_id`."""
     return rows if "inning_id" in rows.columns else rows.join(keyed_overs(tables).drop("over_number"), "over_id")

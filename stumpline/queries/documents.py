@@ -1,4 +1,7 @@
-"""Queries on raw match documents: what they hold, what is wrong with them, and the rows they give."""
+"""Queries on raw match documents: what they hold, what is wrong with them, and the rows they give.
+
+The `flatten_` queries cover valid documents only, and locate each row by `doc_id` and array positions from 0.
+"""
 
 from __future__ import annotations
 
@@ -20,60 +23,95 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One header row per valid document, with the position of its winner among its teams."""
+    """One header row per valid document, with the position of its winner among its teams.
+
+    The date is the first one listed. `winner_pos` is null unless the outcome's winner is exactly one of the listed
+    teams; taking a tie-break is not winning.
+    """
     fixture = ["event_name", "match_number", "match_type", "venue", "city", "match_date", "year"]
     matches = flatten.matches(_records(spark, data_dir))
     return matches.select("doc_id", *fixture, "gender", "overs", "team_type", "winner_pos")
 
 
 def flatten_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per team in each match."""
+    """One row per team in each match.
+
+    Only strings in the team list are teams, but everything in it counts towards `team_pos`. A name that is listed
+    twice gives two rows.
+    """
     return flatten.teams(_records(spark, data_dir)).select("doc_id", "team_pos", "name", "team_type")
 
 
 def flatten_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result, method, margin and tie-break teams of each match."""
+    """The result, method, margin and tie-break teams of each match.
+
+    A margin that is not given is null rather than 0. Each `_pos` column is the first position of that name in the
+    team list, or null.
+    """
     margin = ["by_runs", "by_innings", "by_wickets"]
     outcomes = flatten.outcomes(_records(spark, data_dir))
     return outcomes.select("doc_id", "method", "result", *margin, "winner_pos", "bowl_out_pos", "eliminator_pos")
 
 
 def flatten_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per roster entry, attached to its team in that match."""
+    """One row per roster entry, attached to its team in that match.
+
+    Rosters of teams that the match does not list are left out. Null and repeated entries keep their rows.
+    """
     return flatten.players(_records(spark, data_dir)).select("doc_id", "team_pos", "player_pos", "team", "name")
 
 
 def flatten_innings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per innings, with its batting team resolved."""
+    """One row per innings, with its batting team resolved.
+
+    An innings keeps its row even without overs, or with a null `team_pos` because its team is not listed.
+    """
     return flatten.innings(_records(spark, data_dir)).select("doc_id", "innings_pos", "team", "team_pos")
 
 
 def flatten_overs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per over of every innings."""
+    """One row per over of every innings.
+
+    `over_number` is what the scorer wrote and may skip or repeat; `over_pos` gives the order of play.
+    """
     overs = flatten.overs(_records(spark, data_dir))
     return overs.select("doc_id", "innings_pos", "over_pos", "over_number", "n_deliveries")
 
 
 def flatten_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ball, with its runs and its three players resolved within the match."""
+    """One row per ball, with its runs and its three players resolved within the match.
+
+    A reference such as '1/4' is the `team_pos` and `player_pos` of the first roster entry with that name. It is
+    null if there is none; the ball stays either way.
+    """
     return flatten.deliveries(_records(spark, data_dir)).select(
         *BALL, "batter", "batter_ref", "bowler_ref", "non_striker_ref", "runs_batter", "runs_extras", "total_runs"
     )
 
 
 def flatten_wickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per dismissal, with the dismissed player resolved within the match."""
+    """One row per dismissal, with the dismissed player resolved within the match.
+
+    A ball may have several, and the player need not be its batter. References are as in `flatten_deliveries`.
+    """
     wickets = flatten.wickets(_records(spark, data_dir))
     return wickets.select(*BALL, "wicket_pos", "player_out", "player_out_ref", "kind")
 
 
 def flatten_extras(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per ball and type of extra."""
+    """One row per ball and type of extra.
+
+    Every type counts as written, known or not, and also with an amount of 0 or null.
+    """
     return flatten.extras(_records(spark, data_dir)).selectExpr(*BALL, "extra_type", "count AS extra_count")
 
 
 def flatten_match_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the `meta` and `officials` tables, and show each match's version, toss and player of the match."""
+    """Write the `meta` and `officials` tables, and show each match's version, toss and player of the match.
+
+    These fields never make a document invalid, so a value of an unexpected JSON type is simply null. So is a toss
+    winner or player of the match who is not in the match.
+    """
     folder, load_id = output_folder(spark, output, "details"), new_load_id()
     headers = folder.stage("headers", _records(spark, data_dir).drop(*PLAY), load_id)
     folder.publish({"meta": details.match_details(headers), "officials": details.officials(headers)}, load_id=load_id)
@@ -81,7 +119,11 @@ def flatten_match_details(spark: SparkSession, data_dir: str, output: str | None
 
 
 def build_player_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the `registry` of person ids, and show which names stand for more than one person."""
+    """Write the `registry` of person ids, and show which names stand for more than one person.
+
+    One row per `name` and `person_id` that valid documents pair up, with how many `documents` do so and over which
+    dates. `namesakes` counts the other ids that go by the name.
+    """
     people = details.registered_people(match_files(spark, data_dir))
     folder = output_folder(spark, output, "registry").publish({"registry": people})
     return details.with_namesakes(folder.read("registry"))
@@ -99,17 +141,29 @@ def quarantine_documents(spark: SparkSession, data_dir: str, output: str | None
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every required field that each document lacks, so that its sender can fix all gaps at once."""
+    """Every required field that each document lacks, so that its sender can fix all gaps at once.
+
+    One row per `doc_id` and `field`, such as 'ball.runs.batter', with its `occurrences`. Null counts as missing.
+    Malformed documents cannot be checked, and complete ones have no row.
+    """
     return validation.missing_fields(match_files(spark, data_dir))
 
 
 def check_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value that the tables cannot hold: overlong text and impossible match dates."""
+    """Every value that the tables cannot hold: overlong text and impossible match dates.
+
+    One row per `doc_id` and `field`, with its `occurrences` and the `max_length` found, in code points. Every
+    well-formed document is checked, complete or not.
+    """
     return validation.limit_violations(match_files(spark, data_dir))
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many files, archive members and updates load, and how many fail for each reason."""
+    """How many files, archive members and updates load, and how many fail for each reason.
+
+    One row per `source` and `status`, with its `share` of that source. An unreadable archive counts as one
+    document, and an update that was sent twice as one.
+    """
     sources = {"files": match_files(spark, data_dir), "archives": member_documents(archive_members(spark, data_dir))}
     documents = stacked(rows.withColumn("source", F.lit(source)) for source, rows in sources.items())
     # Copies of an update are told apart after judging, when a verdict is shuffled rather than a body.
@@ -119,15 +173,27 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unresolved_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that match nobody in their own document, and so would silently drop wins or balls from reports."""
+    """Names that match nobody in their own document, and so would silently drop wins or balls from reports.
+
+    One row per `doc_id`, `role` and `name`. Team names are looked for in the team list, and player names in the
+    rosters of listed teams.
+    """
     return resolving.unresolved_names(_records(spark, data_dir))
 
 
 def profile_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which fields and JSON types the documents really hold."""
+    """Which fields and JSON types the documents really hold.
+
+    One row per `level` (top, info, innings or ball), `field` and `json_type`, with its `occurrences` and the number
+    of `documents` that have it. Invalid documents count too, as long as they are JSON objects.
+    """
     return profiling.profile_fields(match_files(spark, data_dir))
 
 
 def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of corrected documents, and which corrections changed a result."""
+    """The versions of corrected documents, and which corrections changed a result.
+
+    One row per valid update, with its `version` in the order of saving and the update that it was `replaced_by`.
+    `winner_changed` and `runs_change` compare it with the version before.
+    """
     return versions.document_history(valid_records(match_updates(spark, data_dir)))

@@ -15,20 +15,36 @@ def _scored(forecast: Forecast, spark: SparkSession, data_dir: str, output: str
 
 
 def chase_win_probability(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """How likely the chasing team is to win, after each ball of the later matches."""
+    """How likely the chasing team is to win, after each ball of the later matches.
+
+    A logistic model of the runs needed, balls left, wickets in hand and pace so far. `chaser_won` is what really
+    happened, to score it against.
+    """
     return _scored(chase, spark, data_dir, output)
 
 
 def innings_total_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The projected total after each over of the later first innings."""
+    """The projected total after each over of the later first innings.
+
+    A linear model of the runs still to come, from overs left, wickets in hand and pace so far. The projection is
+    never below the `score`, and `final_total` is what really happened.
+    """
     return _scored(innings_total, spark, data_dir, output)
 
 
 def match_winner_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each side's chance before play in the later games."""
+    """Each side's chance before play in the later games.
+
+    A logistic model of the gap between the two teams' records on earlier days. `team_a` is the name that sorts
+    first, and `a_won` what really happened.
+    """
     return _scored(match_winner, spark, data_dir, output)
 
 
 def rain_resource_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For twenty-over matches, the runs still to come for each number of overs left and wickets down."""
+    """For twenty-over matches, the runs still to come for each number of overs left and wickets down.
+
+    All 200 cells, learnt from first innings. `expected_runs` stays as near to the observed means as it can without
+    ever favouring fewer overs or fewer wickets in hand.
+    """
     return rain_table.resource_table(stored_tables(spark, data_dir), overs=20)

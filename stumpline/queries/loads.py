@@ -34,13 +34,22 @@ def _loaded_store(spark: SparkSession, data_dir: str, output: str | None, closin
 
 
 def archives_to_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The whole run: unpack the archives, replace all tables and stack the three standard reports."""
+    """The whole run: unpack the archives, replace all tables and stack the three standard reports.
+
+    Rows of `team_win_records`, `best_teams` and `strike_rate_leaders` over the freshly written store, told apart by
+    `report`. A column that a report lacks is null. Damaged archives and invalid members are quarantined and counted
+    in the log, and never stop the run.
+    """
     run = run_from_archives(spark, table_path(data_dir, "match_archives"), output or new_folder(spark, "store"))
     return reporting.stack_reports(run.reports)
 
 
 def unpack_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the bytes of every archive member in the table `members`, and list them with size and digest."""
+    """Store the bytes of every archive member in the table `members`, and list them with size and digest.
+
+    One row per `archive_name` and `member`, with status 'ok'. An archive that cannot be read in full gives a single
+    'unreadable' row instead, so that half a download is never taken for a whole one.
+    """
     members = archive_members(spark, data_dir).selectExpr(
         "*", "bigint(length(content)) AS n_bytes", "sha2(content, 256) AS sha256"
     )
@@ -48,12 +57,21 @@ def unpack_archives(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def load_match_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load all match files as a full refresh, and count the written rows by table and year."""
+    """Load all match files as a full refresh, and count the written rows by table and year.
+
+    A document adds all its rows or none, and copies under other names load again. `match_count` tells how many
+    matches the `row_count` rows of a table and year belong to.
+    """
     return inventory.rows_per_year(_loaded_store(spark, data_dir, output).tables())
 
 
 def upsert_match_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the match files, merge the updates into them, and summarise each match as it then stands."""
+    """Load the match files, merge the updates into them, and summarise each match as it then stands.
+
+    One row per `doc_id`. Of its valid updates, the one saved last wins, and the higher `update_id` settles a tie;
+    `update_id` is null where the original file still stands. The winning version replaces the match in all nine
+    tables, even if it moves to another year. Invalid updates are quarantined.
+    """
     store = _loaded_store(spark, data_dir, output)
     loading.merge_updates(store, match_updates(spark, data_dir))
     return inventory.match_summaries(store.tables())
@@ -62,14 +80,22 @@ def upsert_match_updates(spark: SparkSession, data_dir: str, output: str | None
 def replace_one_year(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Load the match files, backfill one year from the archives, and count the rows by table and year."""
+    """Load the match files, backfill one year from the archives, and count the rows by table and year.
+
+    The year's old matches go, and the archives' valid documents of that year take their place, however few they
+    are. No file of another year is rewritten.
+    """
     store = _loaded_store(spark, data_dir, output)
     loading.replace_year(store, member_documents(archive_members(spark, data_dir)), year)
     return inventory.rows_per_year(store.tables())
 
 
 def closing_slice(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load only each match's finish into a store that the reports can read, and describe each finish."""
+    """Load only each match's finish into a store that the reports can read, and describe each finish.
+
+    The finish is the last innings' overs, the last over's balls, and the last ball's wickets and extras. One row
+    per `doc_id` counts those rows and gives the closing over's number, its runs off the bat and its last batter.
+    """
     return inventory.match_finishes(_loaded_store(spark, data_dir, output, closing_only=True).tables())
 
 
@@ -80,5 +106,9 @@ def closing_strike_rate_leaders(spark: SparkSession, data_dir: str, year: int =
 
 
 def register_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make all thirteen tables available to SQL by name, and show how far each column is filled."""
+    """Make all thirteen tables available to SQL by name, and show how far each column is filled.
+
+    One row per table and column, with its type and its number of nulls. `meta`, `officials`, `registry` and
+    `outcome` are declared but empty. Views of the same names are replaced.
+    """
     return column_fill(register_tables(stored_tables(spark, data_dir)))

@@ -1,4 +1,7 @@
-"""Queries on the course of play, within innings and across matches."""
+"""Queries on the course of play, within innings and across matches.
+
+Ids give the order of play. A ball's runs are those off the bat plus its extras, with null as 0.
+"""
 
 from __future__ import annotations
 
@@ -9,62 +12,106 @@ from stumpline.queries.inputs import output_folder, stored_tables
 
 
 def delivery_context(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write `delivery_context`, a wide ball-by-ball table with names on every row, partitioned by year."""
+    """Write `delivery_context`, a wide ball-by-ball table with names on every row, partitioned by year.
+
+    A ball is in it if its batter row, over, innings and match exist. Any other name that cannot be found is null.
+    Running it again replaces the table.
+    """
     wide = innings.delivery_context(stored_tables(spark, data_dir))
     folder = output_folder(spark, output, "context").publish({"delivery_context": wide}, partition_by="year")
     return folder.read("delivery_context")
 
 
 def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoreboard line of every innings: runs, wickets, balls and run rate."""
+    """The scoreboard line of every innings: runs, wickets, balls and run rate.
+
+    Every innings has a row, with zeros if it has no balls. Wides and no-balls are not `legal_balls`, and `run_rate`
+    is runs per six of those.
+    """
     return innings.innings_totals(stored_tables(spark, data_dir))
 
 
 def over_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each innings over by over, with the running score and wickets."""
+    """Each innings over by over, with the running score and wickets.
+
+    One row per over, in the order of ids, as over numbers may be missing or repeat.
+    """
     return innings.over_progression(stored_tables(spark, data_dir))
 
 
 def chase_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every limited-overs chase after each ball: runs needed, balls left and required rate."""
+    """Every limited-overs chase after each ball: runs needed, balls left and required rate.
+
+    One row per ball of a match's second innings. The `target` is one more than the first innings, whatever the rain
+    rule said. `required_rate` is per six balls, and null once none are left.
+    """
     return innings.chase_progress(stored_tables(spark, data_dir))
 
 
 def partnerships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every innings as partnerships, with their batters, their runs and the score at each fall of a wicket."""
+    """Every innings as partnerships, with their batters, their runs and the score at each fall of a wicket.
+
+    A partnership ends on a ball with a wicket, and is `unbroken` if the innings ends first. Its batters are the two
+    on its first ball, and its runs include extras.
+    """
     return innings.partnerships(stored_tables(spark, data_dir))
 
 
 def venue_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ground by format: first-innings scores, and what batting first or winning the toss is worth."""
+    """Each ground by format: first-innings scores, and what batting first or winning the toss is worth.
+
+    Matches count if they have an innings. `bat_first_wins` and `toss_wins` are out of the `decided` ones.
+    """
     return summaries.venue_profiles(stored_tables(spark, data_dir))
 
 
 def toss_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the winners of the toss chose to bat or field, and how often they then won."""
+    """Whether the winners of the toss chose to bat or field, and how often they then won.
+
+    One row per year, gender, format and decision. `toss_win_share` is out of the `decided` matches.
+    """
     return summaries.toss_decisions(stored_tables(spark, data_dir))
 
 
 def phase_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's run rate, boundaries and wickets lost in the opening, middle and closing overs."""
+    """Each team's run rate, boundaries and wickets lost in the opening, middle and closing overs.
+
+    One row per team, gender, limited-overs format and phase. The phases are those of `dismissal_breakdown`.
+    """
     return summaries.phase_scoring(stored_tables(spark, data_dir))
 
 
 def extras_conceded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extra runs that each team gives away in the field, by year and type."""
+    """The extra runs that each team gives away in the field, by year and type.
+
+    The fielding team is whichever of a match's two sides is not batting. Types other than the four usual ones go
+    into `other_extras`.
+    """
     return summaries.extras_conceded(stored_tables(spark, data_dir))
 
 
 def dismissal_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How wickets fall in each format and phase of the innings."""
+    """How wickets fall in each format and phase of the innings.
+
+    The first three tenths of the allotted overs are 'opening', the last two 'closing' and the rest 'middle';
+    without a limit or an over number the phase is 'unknown'. `share` is each kind's part of its format and phase.
+    """
     return summaries.dismissal_breakdown(stored_tables(spark, data_dir))
 
 
 def scoring_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scoring by year, gender and format, with every subtotal and the grand total."""
+    """Scoring by year, gender and format, with every subtotal and the grand total.
+
+    `level` tells a subtotal from a group whose value is null: it adds 4 if all years are summed, 2 if all genders
+    are and 1 if all formats are.
+    """
     return summaries.scoring_cube(stored_tables(spark, data_dir))
 
 
 def approx_innings_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of typical and extreme innings totals for each format and year."""
+    """Estimates of typical and extreme innings totals for each format and year.
+
+    Each of `p10`, `p50`, `p90` and `p99` is a real total within a thousandth of that rank. Innings without balls
+    are left out.
+    """
     return summaries.innings_quantiles(stored_tables(spark, data_dir))

@@ -1,10 +1,11 @@
-"""Queries on batters and bowlers."""
+"""Queries on batters and bowlers. A player is an exact name, so namesakes merge and spellings split."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.functions.scoring import REPORT_YEAR
+from stumpline.operators.context import narrowed_to_year
 from stumpline.operators.players import (
     adjusted,
     batting,
@@ -20,47 +21,79 @@ from stumpline.queries.inputs import output_folder, stored_tables
 
 
 def batter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs and balls of every batter in every year."""
+    """The runs and balls of every batter in every year.
+
+    `atbat` counts every ball, wides included. `runs` is null if none of them records any.
+    """
     return strike_rates.batter_totals(stored_tables(spark, data_dir))
 
 
 def strike_rate_leaders(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, top: int = 20) -> DataFrame:
-    """The batters with the highest strike rate of the year."""
-    return strike_rates.top_batters(batter_totals(spark, data_dir), year, top)
+    """The batters with the highest strike rate of the year.
+
+    The strike rate is runs off the bat per hundred balls, wides included, with no minimum. Exactly the first `top`
+    rows come, in order: an unknown rate first, and equal rates by name though they share a `rank`.
+    """
+    tables = narrowed_to_year(stored_tables(spark, data_dir), year)
+    return strike_rates.top_batters(strike_rates.batter_totals(tables), year, top)
 
 
 def batter_season_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every batter of every year ranked by strike rate: the full table behind the leaders."""
+    """Every batter of every year ranked by strike rate: the full table behind the leaders.
+
+    Equal rates share a `rank` and leave a gap. An unknown rate ranks first.
+    """
     return strike_rates.rank_batters(batter_totals(spark, data_dir))
 
 
 def qualified_strike_rate_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten fastest scorers of each year, gender and format among those who faced thirty balls."""
+    """The ten fastest scorers of each year, gender and format among those who faced thirty balls.
+
+    Unlike in `strike_rate_leaders`, wides are not balls faced. More runs, and then the name, break ties.
+    """
     return strike_rates.qualified_leaders(stored_tables(spark, data_dir))
 
 
 def batting_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batting card of every innings: runs, balls, boundaries and dismissal of each batter."""
+    """The batting card of every innings: runs, balls, boundaries and dismissal of each batter.
+
+    One row per innings and name that faced a ball, stood at the other end or was dismissed. Wides are not balls
+    faced. `how_out` is the kind of the player's first wicket row.
+    """
     return batting.scorecards(stored_tables(spark, data_dir))
 
 
 def batting_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batter's career by gender and format: runs, average, strike rate, best score and milestones."""
+    """Each batter's career by gender and format: runs, average, strike rate, best score and milestones.
+
+    It adds up `batting_scorecards`. `average` is runs per dismissal, and a hundred is not also a fifty.
+    """
     return batting.careers(stored_tables(spark, data_dir))
 
 
 def batter_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batter innings by innings, with career runs so far and form over the last five."""
+    """Each batter innings by innings, with career runs so far and form over the last five.
+
+    One row per name and innings in which they faced a ball, by date and then innings id, across all teams and
+    formats. Wides count as balls.
+    """
     return batting.rolling_form(stored_tables(spark, data_dir))
 
 
 def fastest_fifties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fifty and the balls it took, ranked within its format."""
+    """Every fifty and the balls it took, ranked within its format.
+
+    `delivery_id` is the ball on which the batter's runs in the innings first reached fifty, and `balls_taken`
+    leaves out wides. Equally fast fifties share a `rank`.
+    """
     return feats.fastest_to(stored_tables(spark, data_dir), milestone=50)
 
 
 def hat_tricks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time that a bowler took wickets with three or more deliveries in a row."""
+    """Every time that a bowler took wickets with three or more deliveries in a row.
+
+    The run must lie within one innings, but may span the bowler's overs. Run-outs do not count.
+    """
     return feats.hat_tricks(stored_tables(spark, data_dir))
 
 
@@ -70,47 +103,81 @@ def player_of_match_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bowling_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bowling card of every innings: balls, maidens, runs conceded and wickets of each bowler."""
+    """The bowling card of every innings: balls, maidens, runs conceded and wickets of each bowler.
+
+    Wides and no-balls are not legal balls, and their runs are conceded; byes and leg byes are not. A maiden is an
+    over with six legal balls by the bowler and no run conceded. Only dismissals that are credited to the bowler
+    count. `economy` is runs conceded per six legal balls.
+    """
     return bowling.bowling_figures(stored_tables(spark, data_dir))
 
 
 def bowling_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty leading wicket-takers of each year and gender, with economy and best figures."""
+    """The twenty leading wicket-takers of each year and gender, with economy and best figures.
+
+    It adds up `bowling_figures`. Fewer runs conceded break a tie, both on the board and for the best innings.
+    """
     return bowling.bowling_leaders(stored_tables(spark, data_dir))
 
 
 def batter_bowler_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of every batter against every bowler they have faced."""
+    """The record of every batter against every bowler they have faced.
+
+    Wides count as balls. `dismissals` counts the balls on which the bowler is credited with this batter's wicket.
+    """
     return bowling.matchups(stored_tables(spark, data_dir))
 
 
 def player_team_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's history of spells with teams."""
+    """Each player's history of spells with teams.
+
+    One row per unbroken run of appearances for one team, in order of date. Coming back to a team starts a new
+    spell; merely not playing for a while does not.
+    """
     return spells.player_team_spells(stored_tables(spark, data_dir))
 
 
 def opponent_adjusted_batting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batter's strike rate, corrected for the quality of the bowlers faced."""
+    """Each batter's strike rate, corrected for the quality of the bowlers faced.
+
+    Runs per ball are fitted as the overall mean plus a batter's and a bowler's effect, in ten alternating turns.
+    Sixty average balls are added to every player, which keeps short records near the mean.
+    """
     return adjusted.opponent_adjusted_batting(stored_tables(spark, data_dir))
 
 
 def strike_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% bootstrap interval around the strike rate of each batter with ten innings."""
+    """A 95% bootstrap interval around the strike rate of each batter with ten innings.
+
+    Whole innings are redrawn, as the balls of one innings are not independent. Where two intervals overlap widely,
+    the gap between the batters may be luck. The same input gives the same intervals.
+    """
     return intervals.strike_rate_intervals(batting.batter_innings(stored_tables(spark, data_dir)))
 
 
 def batter_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batters in four scoring styles, by how often they block, run and hit boundaries."""
+    """Batters in four scoring styles, by how often they block, run and hit boundaries.
+
+    One row per name with sixty recorded balls. The styles are k-means clusters of the three shares, numbered from
+    the fewest dot balls to the most. The same input gives the same styles.
+    """
     return styles.cluster_styles(styles.shot_shares(stored_tables(spark, data_dir)))
 
 
 def approx_distinct_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save mergeable `player_sketches`, and estimate from them how many batters, bowlers and match-ups there are."""
+    """Save mergeable `player_sketches`, and estimate from them how many batters, bowlers and match-ups there are.
+
+    One row per gender and `period`, which is a year or 'all'. `balls` is exact, and the other counts have a
+    standard error below 1%.
+    """
     sketches = census.player_sketches(stored_tables(spark, data_dir))
     folder = output_folder(spark, output, "sketches").publish({"player_sketches": sketches})
     return census.distinct_players(folder.read("player_sketches"))
 
 
 def approx_busiest_batters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that face an outsize share of all balls, such as stand-ins and merged namesakes."""
+    """The names that face an outsize share of all balls, such as stand-ins and merged namesakes.
+
+    A name is listed if it faces at least one in a thousand of the `total_balls`.
+    """
     return census.busiest_batters(stored_tables(spark, data_dir))

@@ -18,56 +18,99 @@ def _published(spark: SparkSession, repair: Repair, output: str | None) -> DataF
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table: ids that are not unique, and rows that are stored twice under different ids."""
+    """Per table: ids that are not unique, and rows that are stored twice under different ids.
+
+    `bad_ids` counts null and repeated ids. `repeated_keys` counts the natural keys, such as a team row's match and
+    name, that occur more than once, and `surplus_rows` the rows beyond the first of each.
+    """
     return keys.audit_primary_keys(stored_tables(spark, data_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per link between the tables: how many rows point at nothing."""
+    """Per link between the tables: how many rows point at nothing.
+
+    `orphans` are rows whose link has no parent, and `missing_parents` the different ids that they ask for.
+    `null_links` are counted apart, as they break no rule.
+    """
     return keys.audit_foreign_keys(stored_tables(spark, data_dir))
 
 
 def reconcile_extras(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balls whose extra runs disagree with their itemised extras."""
+    """The balls whose extra runs disagree with their itemised extras.
+
+    `difference` is the ball's `runs_extras` less the `itemised` sum of its extras rows. Nulls count as 0.
+    """
     return reconcile.reconcile_extras(stored_tables(spark, data_dir))
 
 
 def reconcile_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recorded winning margin, checked against the ball-by-ball record."""
+    """Each recorded winning margin, checked against the ball-by-ball record.
+
+    Only matches of exactly two innings and without a method are checked. By runs, the `derived` margin is the first
+    innings' lead; by wickets, it is what the second innings had in hand.
+    """
     return reconcile.reconcile_margins(stored_tables(spark, data_dir))
 
 
 def check_over_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overs with too many legal balls, or too few before the end of the innings."""
+    """The overs with too many legal balls, or too few before the end of the innings.
+
+    An over has six legal balls unless its match says otherwise. Such overs betray lost or doubled deliveries.
+    """
     return reconcile.miscounted_overs(stored_tables(spark, data_dir))
 
 
 def find_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that differ only in case, outer spaces or Unicode form, and so split the rows of reports."""
+    """Names that differ only in case, outer spaces or Unicode form, and so split the rows of reports.
+
+    One row per team or player spelling that has a variant. `preferred` is the most used of them, and of equally
+    used ones the first in sort order.
+    """
     return reconcile.name_variants(stored_tables(spark, data_dir))
 
 
 def resolve_player_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One person id for each player row, joining misspellings and separating namesakes."""
+    """One person id for each player row, joining misspellings and separating namesakes.
+
+    Teams, genders and dates decide whether two rows are one person; `stumpline.operators.players.identities` lists
+    the rules. `person_name` is the person's most used spelling. A row whose `status` is not 'identified' cannot be
+    traced to anybody and keeps its own id.
+    """
     return resolve_identities(stored_tables(spark, data_dir))
 
 
 def dedupe_players(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the players without repeated roster entries, and the tables that link to them; list the survivors."""
+    """Write the players without repeated roster entries, and the tables that link to them; list the survivors.
+
+    Of the rows with one team row and name, the lowest id survives and inherits all links. `copies` is how many rows
+    it stands for and `links` how many now point at it. Rows without a name all survive.
+    """
     return _published(spark, repeated_players.dedupe_players(stored_tables(spark, data_dir)), output)
 
 
 def relink_to_own_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the deliveries with player links brought back into their own match; list the links that strayed."""
+    """Write the deliveries with player links brought back into their own match; list the links that strayed.
+
+    One row per ball and `role` whose player row belongs to another match. `new_player_id` is the first row of that
+    name in the ball's own match. If there is none, it is null and the old link is kept.
+    """
     return _published(spark, stray_links.relink_to_own_match(stored_tables(spark, data_dir)), output)
 
 
 def drop_duplicate_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the nine tables without matches that were loaded again; list the copies that went."""
+    """Write the nine tables without matches that were loaded again; list the copies that went.
+
+    Copies agree in date, venue, gender, format, team names, number of balls and runs, and the lowest id is kept.
+    Each removed match is listed with the rows that went with it. Links into those rows move to a remaining row of
+    the same name.
+    """
     return _published(spark, duplicate_matches.drop_duplicate_matches(stored_tables(spark, data_dir)), output)
 
 
 def repair_stored_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the nine tables with all three repairs applied, ready for any query; count the rows that went."""
+    """Write the nine tables with all three repairs applied, ready for any query; count the rows that went.
+
+    The repairs are `relink_to_own_match`, `drop_duplicate_matches` and `dedupe_players`, in that order.
+    """
     tables = stored_tables(spark, data_dir)
     return inventory.rows_removed(tables, repair_all(tables, output_folder(spark, output, "repaired")))

@@ -1,11 +1,15 @@
-"""Queries on the results of teams."""
+"""Queries on the results of teams. A team is an exact name and a gender.
+
+The win records count team rows and winner links just as they are stored. Standings, streaks, form and ratings rest
+on games instead: matches with exactly two team names, won only if the winner link leads to one of those names.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.functions.scoring import REPORT_YEAR
-from stumpline.operators.context import dated_matches, in_year
+from stumpline.operators.context import dated_matches, in_year, narrowed_to_year
 from stumpline.operators.teams import games, pools, ratings, run_rates, win_records
 from stumpline.queries.inputs import stored_tables
 
@@ -21,17 +25,30 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_win_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Games, wins and win percentage of each team with a win, by year and gender, without rain-rule matches."""
+    """Games, wins and win percentage of each team with a win, by year and gender, without rain-rule matches.
+
+    A match counts if it has a date, a gender and an outcome whose method is not exactly 'D/L'. Every team row in it
+    is a game, so ties and no-results are too. The percentage is whole, with halves rounded to even. Rows come
+    sorted by name, year and percentage.
+    """
     return win_records.sort_records(_records(spark, data_dir))
 
 
 def best_teams(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """The team of each gender with the highest win percentage of the year; more wins break a tie."""
-    return win_records.best_teams(_records(spark, data_dir), year)
+    """The team of each gender with the highest win percentage of the year; more wins break a tie.
+
+    Teams compare by their row in `team_win_records`, so by the rounded percentage and with no minimum of games. The
+    name settles what is still tied.
+    """
+    tables = narrowed_to_year(stored_tables(spark, data_dir), year)
+    return win_records.best_teams(win_records.win_records(tables), year)
 
 
 def decided_win_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's win record without ties, no-results and rain-rule matches, winless teams included."""
+    """Every team's win record without ties, no-results and rain-rule matches, winless teams included.
+
+    Only matches that record a winner count. All else is as in `team_win_records`.
+    """
     return win_records.win_records(stored_tables(spark, data_dir), decided_only=True, include_winless=True)
 
 
@@ -55,7 +72,8 @@ def games_won(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matches_in_year(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The matches that began in one year."""
-    return in_year(dated_matches(stored_tables(spark, data_dir)), year).select(*MATCH_HEADER)
+    tables = narrowed_to_year(stored_tables(spark, data_dir), year)
+    return in_year(dated_matches(tables), year).select(*MATCH_HEADER)
 
 
 def matches_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,50 +99,89 @@ def match_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's matches one by one, with result and margin: the detail behind the win records."""
+    """Each team's matches one by one, with result and margin: the detail behind the win records.
+
+    One row per team row whose match has an outcome. `result` is 'won' or 'lost' by the winner's name, and
+    'undecided' without one. `rain_rule` marks the matches that the win records leave out.
+    """
     return win_records.team_appearances(stored_tables(spark, data_dir))
 
 
 def team_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All teams ranked within each year and gender, and how they moved since the year before."""
+    """All teams ranked within each year and gender, and how they moved since the year before.
+
+    The rows of `team_win_records`, numbered in the order of `best_teams`. `previous_rank` and `places_gained` are
+    null for a team that had no row the year before.
+    """
     return win_records.rank_teams(_records(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-time record between each pair of teams that have met."""
+    """The all-time record between each pair of teams that have met.
+
+    One row per gender and pair, with `team_a` first in sort order. Rain-rule games count like any other.
+    """
     return games.head_to_head(_games(spark, data_dir))
 
 
 def event_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points table of every competition and year."""
+    """The points table of every competition and year.
+
+    One row per event, year, gender and team. A win earns two points and a game without a winner one. Teams level on
+    both points and wins share a `position`.
+    """
     return games.event_standings(_games(spark, data_dir))
 
 
 def net_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's net run rate in every limited-overs competition and year."""
+    """Each team's net run rate in every limited-overs competition and year.
+
+    That is the runs per over that it scored less those that it conceded. A side that is bowled out is charged all
+    its overs, and tie-break innings do not count.
+    """
     return run_rates.net_run_rates(stored_tables(spark, data_dir))
 
 
 def win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's longest run of consecutive wins, and its current one."""
+    """Each team's longest run of consecutive wins, and its current one.
+
+    Games are taken by date and then id. Any game without a win ends a run; the turn of the year does not. The dates
+    are those of the earliest longest run.
+    """
     return games.win_streaks(_games(spark, data_dir))
 
 
 def team_form_before_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's form over the year before each of its games, using nothing from that day or later."""
+    """Each team's form over the year before each of its games, using nothing from that day or later.
+
+    Two rows per game, with the games and wins of the 365 days before it. `rest_days` goes back to the team's
+    previous day of play, however long ago.
+    """
     return games.form_before_match(_games(spark, data_dir))
 
 
 def team_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elo ratings month by month, in which wins over strong opponents count for more."""
+    """Elo ratings month by month, in which wins over strong opponents count for more.
+
+    Teams start at 1500. All decided games of a month are judged by the ratings at its start, and a rating then
+    moves by 32 times the mean gap between result and expectation. One row per team and month with such a game.
+    """
     return ratings.elo_ratings(_games(spark, data_dir))
 
 
 def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's yearly strength from who beat whom, corrected for easy or hard opponents."""
+    """Each team's yearly strength from who beat whom, corrected for easy or hard opponents.
+
+    `strength` is the Bradley-Terry value after twenty iterations on the year's decided games; 1 is average. A team
+    of strength s beats one of strength o with chance s / (s + o).
+    """
     return ratings.team_strengths(_games(spark, data_dir))
 
 
 def team_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pools of teams that chains of matches link, within which records can be compared."""
+    """The pools of teams that chains of matches link, within which records can be compared.
+
+    One row per gender and team name. Any two names in one match are linked, whatever its result, and a `pool` goes
+    by its first name in sort order.
+    """
     return pools.team_pools(stored_tables(spark, data_dir))

@@ -25,6 +25,8 @@ def local_session() -> SparkSession:
             "spark.driver.memory": "2g",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Any job in any test fails if one of its joins would pair all rows.
+            "spark.sql.crossJoin.enabled": "false",
             # No result may depend on the zone, so the tests run in an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
         },
