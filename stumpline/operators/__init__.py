@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They neither read input locations nor write results."""
+"""Transformations from DataFrames to DataFrames.
+
+They know no input or output location. Most are lazy; those that iterate, sample for hot keys or use a result twice
+run Spark jobs when called, and keep what they compute under `spark.checkpoint.dir`.
+"""

@@ -1,4 +1,4 @@
-"""Documents that are sent again with corrections.
+"""Documents that are sent again, as copies or with corrections.
 
 Of two versions of a document, the later `modified_at` wins, and then the higher `update_id`. When a version
 arrives never matters, and an invalid one never displaces a valid one.
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.scale.ordered import OrderedGroups
+from stumpline.scale.scratch import stash
 from stumpline.scale.skew import splittable_join
 
 VERSION_ORDER = ("modified_at", "update_id")
@@ -52,3 +53,14 @@ def document_history(records: DataFrame) -> DataFrame:
         "if(version > 1, winner IS DISTINCT FROM previous.winner, NULL) AS winner_changed",
         "runs - previous.runs AS runs_change",
     )
+
+
+def copied_documents(raw: DataFrame) -> DataFrame:
+    """Each `doc_id` whose text is exactly that of the `original`, the first of its copies in sort order.
+
+    Only digests are shuffled, and each copy meets just one row, however often a text recurs.
+    """
+    digests = stash(raw.where("body <> ''").selectExpr("doc_id", "sha2(body, 256) AS sha256"))
+    texts = digests.groupBy("sha256").agg(F.min("doc_id").alias("original"), F.count("*").alias("files"))
+    copies = splittable_join(digests, texts.where("files > 1"), ["sha256"]).where("doc_id <> original")
+    return copies.select("doc_id", "original", "files", "sha256")

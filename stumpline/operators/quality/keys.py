@@ -1,4 +1,4 @@
-"""Audits of ids, natural keys, links and nulls. Every table and link gets a row, even if it is empty."""
+"""Audits of ids, natural keys, links and nulls. In the counts, even an empty table gets its row."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.model import LINKS, MatchTables
+from stumpline.model import LINKS, OWNERS, MatchTables
 from stumpline.operators.frames import stacked
 
 # What should occur only once. Two innings or balls may well be alike, so those have only their id.
@@ -23,6 +23,9 @@ NATURAL_KEYS = {
     "extras": ["delivery_id", "extra_type"],
 }
 
+# Most balls have no row in these. Every other parent should have at least one in each table that belongs to it.
+OPTIONAL_CHILDREN = ("wickets", "extras")
+
 
 def audit_primary_keys(tables: MatchTables) -> DataFrame:
     """Per table: ids that are null or repeated, and rows that are stored twice under different ids."""
@@ -70,6 +73,17 @@ def _audit_links_to(tables: MatchTables, parent: str) -> DataFrame:
     return per_id.where("lost OR id IS NULL").selectExpr(f"array({findings}) AS links").selectExpr("inline(links)")
 
 
+def childless_rows(tables: MatchTables) -> DataFrame:
+    """The `table_name` and `id` of each row that `lacks` any row in a table that belongs to it."""
+    return stacked(
+        tables[parent]
+        .join(tables[table].selectExpr(f"{column} AS id").distinct(), "id", "left_anti")
+        .selectExpr(f"'{parent}' AS table_name", "id", f"'{table}' AS lacks")
+        for table, column, parent in OWNERS
+        if table not in OPTIONAL_CHILDREN
+    )
+
+
 def column_fill(frames: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of the named tables: its `data_type`, the table's `row_count` and its `null_count`."""
 

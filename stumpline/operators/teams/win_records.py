@@ -118,6 +118,23 @@ def team_appearances(tables: MatchTables) -> DataFrame:
     )
 
 
+def record_coverage(tables: MatchTables) -> DataFrame:
+    """How many matches of each `year` and `gender` get each `treatment` from the standard win records."""
+    matches = dated_matches(tables).select("matches_id", "year", "gender", "winner_id")
+    outcomes = tables.outcomes.select("matches_id", _settled_by([RAIN_RULE]).alias("rain_rule"))
+    treatment = """
+        CASE WHEN year IS NULL THEN 'no_date' WHEN gender IS NULL THEN 'no_gender'
+             WHEN rain_rule IS NULL THEN 'no_outcome' WHEN rain_rule THEN 'rain_rule'
+             WHEN winner IS NULL THEN 'counted_without_win' ELSE 'counted' END
+    """
+    return (
+        with_name(tables, matches, "matches.winner_id", "winner")
+        .join(outcomes, "matches_id", "left")
+        .groupBy("year", "gender", F.expr(treatment).alias("treatment"))
+        .agg(F.count("*").alias("match_count"))
+    )
+
+
 def _settled_by(methods: Sequence[str]) -> Column:
     return F.col("method").isNotNull() & F.col("method").isin(*methods)
 

@@ -190,6 +190,14 @@ def profile_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_fields(match_files(spark, data_dir))
 
 
+def find_copied_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files with exactly the text of another file, each of which would load as a match of its own.
+
+    One row per surplus copy, with the `original` to keep and the number of `files` that share the text.
+    """
+    return versions.copied_documents(match_files(spark, data_dir))
+
+
 def document_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of corrected documents, and which corrections changed a result.
 

@@ -35,6 +35,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.audit_foreign_keys(stored_tables(spark, data_dir))
 
 
+def check_childless_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose own rows are missing, such as a match without an outcome or an over without balls.
+
+    A load that broke off leaves these behind. No link dangles, so `check_foreign_keys` cannot see them.
+    """
+    return keys.childless_rows(stored_tables(spark, data_dir))
+
+
 def reconcile_extras(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balls whose extra runs disagree with their itemised extras.
 

@@ -107,6 +107,15 @@ def team_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     return win_records.team_appearances(stored_tables(spark, data_dir))
 
 
+def win_record_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every match: how many the win records count, and why they leave out the others.
+
+    One row per year, gender and `treatment`, which is the first that applies of 'no_date', 'no_gender',
+    'no_outcome', 'rain_rule', 'counted_without_win' and 'counted'.
+    """
+    return win_records.record_coverage(stored_tables(spark, data_dir))
+
+
 def team_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All teams ranked within each year and gender, and how they moved since the year before.
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 # Jobs that write tables also apply these themselves, for as long as they write.
-WRITE_SETTINGS = {
+WRITE_DEFAULTS = {
     # One open file per year spares each task a sort of all its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # A row can be a whole match, so that the default batch of 4096 rows takes hundreds of megabytes.
@@ -16,11 +16,12 @@ WRITE_SETTINGS = {
     # A match document is about 25 KB. At the default cost of 4 MB a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
 }
-SETTINGS = {
-    **WRITE_SETTINGS,
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+DEFAULTS = {
+    **WRITE_DEFAULTS,
+    # Consecutive ids shrink to a byte or two per row on disk. Judged by its files alone, a table of many
+    # millions of rows would pass as small enough to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "16",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Split a skewed join partition even when the step after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting where the measured partitions of one side are small enough to hash.
@@ -29,9 +30,17 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave `master` unset under spark-submit."""
-    builder = SparkSession.builder.appName("stumpline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session. `settings`, and those given to spark-submit, take precedence over the defaults."""
+    builder = SparkSession.builder.appName("stumpline").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in still_unset(spark, DEFAULTS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def still_unset(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of `defaults` for which nobody has chosen a value."""
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

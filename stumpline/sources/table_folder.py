@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stumpline.scale.workers import side_by_side
-from stumpline.session import WRITE_SETTINGS, with_settings
+from stumpline.session import WRITE_DEFAULTS, still_unset, with_settings
 from stumpline.sources.filesystem import Folder
 
 # The column that tells with which version a row was published.
@@ -85,7 +85,7 @@ class TableFolder:
         """
         replace, append, load_id = replace or {}, append or {}, load_id or new_load_id()
         frames, version = {**replace, **append}, self.version + 1
-        with with_settings(self.spark, WRITE_SETTINGS):
+        with with_settings(self.spark, still_unset(self.spark, WRITE_DEFAULTS)):
             parts = side_by_side(self.spark, lambda entry: self._write(*entry, load_id, partition_by), frames.items())
 
         tables = {table: entry for table, entry in self._tables.items() if table not in drop}
@@ -99,7 +99,7 @@ class TableFolder:
 
     def stage(self, name: str, frame: DataFrame, load_id: str) -> DataFrame:
         """Write an intermediate result of the next publication, unless `load_id` has done so, and read it back."""
-        with with_settings(self.spark, WRITE_SETTINGS):
+        with with_settings(self.spark, still_unset(self.spark, WRITE_DEFAULTS)):
             part = self._write(name, frame, load_id, partition_by=None)
         return self.spark.read.schema(frame.schema).parquet(f"{self.location}/{part}")
 

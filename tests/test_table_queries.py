@@ -1,4 +1,4 @@
-"""Every query on the stored tables against its plain SQL statement."""
+"""Every query that SQL can state against its plain SQL statement."""
 
 import pytest
 
@@ -26,7 +26,7 @@ def test_query_agrees_with_plain_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql.statement(name), data_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if "stored_" in plain_sql.statement(name)])
 def test_query_gives_the_same_on_a_store(spark, store_and_export, name):
     store, export = store_and_export
     assert_matches_sql(QUERIES[name](spark, store), plain_sql.statement(name), export)
