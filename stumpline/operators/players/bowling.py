@@ -12,21 +12,14 @@ from stumpline.operators.frames import present, stacked, top_per_group
 from stumpline.operators.lookups import with_batter_and_bowler, with_name, with_player
 from stumpline.operators.totals import ball_totals
 
+BOWLING_MEASURES = ("balls", "batter_runs", "illegal_balls", "bowler_extras", "bowler_wickets")
+
 
 def bowling_figures(tables: MatchTables) -> DataFrame:
     """One row per innings and bowler. Byes and leg byes are not conceded, and run-outs are not the bowler's."""
-    measures = ["balls", "batter_runs", "illegal_balls", "bowler_extras", "bowler_wickets"]
-    by_id = with_inning_id(tables, ball_totals(tables, ["over_id", "bowler_id"], measures))
     # Several player rows can share a bowler's name, so overs are totalled by name before maidens are judged.
-    overs = (
-        with_player(tables, by_id, "bowler")
-        .groupBy("inning_id", "name", "over_id")
-        .agg(
-            F.expr("sum(balls - illegal_balls) AS legal_balls"),
-            F.expr("sum(batter_runs + bowler_extras) AS runs_conceded"),
-            F.sum("bowler_wickets").alias("wickets"),
-        )
-    )
+    by_id = with_inning_id(tables, ball_totals(tables, ["over_id", "bowler_id"], BOWLING_MEASURES))
+    overs = _figures_by_name(tables, by_id, "inning_id", "over_id")
     maiden = (F.col("legal_balls") >= BALLS_PER_OVER) & (F.col("runs_conceded") == 0)
     figures = overs.groupBy("inning_id", "name").agg(
         *sums("legal_balls", "runs_conceded"), F.count_if(maiden).alias("maidens"), *sums("wickets")
@@ -38,8 +31,9 @@ def bowling_leaders(tables: MatchTables, top: int = 20) -> DataFrame:
     """The `top` wicket-takers of each year and gender, with their economy and best figures in an innings."""
     board = ["year", "gender"]
     best = F.max(F.struct("wickets", (-F.col("runs_conceded")).alias("runs_saved")))
+    by_id = with_match(tables, ball_totals(tables, ["inning_id", "bowler_id"], BOWLING_MEASURES), *board)
     seasons = (
-        present(with_match(tables, bowling_figures(tables), *board), *board)
+        _figures_by_name(tables, present(by_id, *board), *board, "inning_id")
         .groupBy(*board, "name")
         .agg(
             *sums("wickets", "runs_conceded", "legal_balls"),
@@ -71,3 +65,16 @@ def matchups(tables: MatchTables) -> DataFrame:
         )
     )
     return records.withColumn("strike_rate", strike_rate("runs", "balls"))
+
+
+def _figures_by_name(tables: MatchTables, by_id: DataFrame, *keys: str) -> DataFrame:
+    """Turn the bowling measures of player rows into the figures of each `name` within `keys`."""
+    return (
+        with_player(tables, by_id, "bowler")
+        .groupBy(*keys, "name")
+        .agg(
+            F.expr("sum(balls - illegal_balls) AS legal_balls"),
+            F.expr("sum(batter_runs + bowler_extras) AS runs_conceded"),
+            F.sum("bowler_wickets").alias("wickets"),
+        )
+    )

@@ -46,19 +46,22 @@ def load_documents(
     require_event: bool = True,
     closing_only: bool = False,
 ) -> Load:
-    """Replace the whole content of `store` by `documents`. With `closing_only`, keep just each match's finish."""
-    load_id = load_id or new_load_id()
-    parsed = match_records(documents, require_event)
-    records = store.folder.stage(STAGED_RECORDS, finishes_only(parsed) if closing_only else parsed, load_id)
-    store.replace_all(to_tables(accepted(records)), rejected(records), load_id)
+    """Replace the whole content of `store` by `documents`.
+
+    Without `require_event`, matches outside any competition load too. With `closing_only`, just the finish of each
+    match is kept. The store remembers both, and later merges and backfills follow suit.
+    """
+    load_id, options = load_id or new_load_id(), {"require_event": require_event, "closing_only": closing_only}
+    records = store.folder.stage(STAGED_RECORDS, _records(documents, **options), load_id)
+    store.replace_all(to_tables(accepted(records)), rejected(records), options, load_id)
     return Load(records)
 
 
 def replace_year(store: MatchStore, documents: DataFrame, year: int, load_id: str | None = None) -> Load:
     """Replace one year of `store` by the `documents` of that year. No file of another year is read or written."""
     load_id = load_id or new_load_id()
-    wanted = match_records(documents).where(F.col("reason").isNotNull() | (F.year("match_date") == year))
-    records = store.folder.stage(STAGED_RECORDS, wanted, load_id)
+    wanted = F.col("reason").isNotNull() | (F.year("match_date") == year)
+    records = store.folder.stage(STAGED_RECORDS, _records(documents, **store.load_options).where(wanted), load_id)
     store.replace_year(year, to_tables(accepted(records)), _new_rejects(store, records), load_id)
     return Load(records)
 
@@ -70,7 +73,7 @@ def merge_updates(store: MatchStore, updates: DataFrame, load_id: str | None = N
     batches and any number of times. The cost of writing follows the updates, not the size of the store.
     """
     load_id = load_id or new_load_id()
-    versions = newest_versions(match_records(updates.select("doc_id", *VERSION_ORDER, "body")))
+    versions = newest_versions(_records(updates.select("doc_id", *VERSION_ORDER, "body"), **store.load_options))
     stored = None
     if store.exists:
         stored = store.current_matches().join(updates.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -81,6 +84,11 @@ def merge_updates(store: MatchStore, updates: DataFrame, load_id: str | None = N
     return Load(records)
 
 
+def _records(documents: DataFrame, require_event: bool = True, closing_only: bool = False) -> DataFrame:
+    records = match_records(documents, require_event)
+    return finishes_only(records) if closing_only else records
+
+
 def _new_rejects(store: MatchStore, records: DataFrame) -> DataFrame:
     """The rejects among `records` that are not in quarantine yet."""
     rejects = rejected(records)

@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stumpline.sources.parquet import write_parquet
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -37,5 +39,5 @@ def stash(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Like `materialize`, but as Parquet: later steps can skip columns, and joins are planned on its true size."""
     spark = frame.sparkSession
     folder = new_folder(spark, "stash")
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    write_parquet(frame, folder, *partition_by)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -6,6 +6,7 @@ its own rows: replaced matches and years are left out when reading, until `compa
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ REPLACED_MATCHES = "replaced_matches"
 REPLACED_YEARS = "replaced_years"
 # Note with the version that last wrote all rows.
 LAST_REWRITE = "last_rewrite"
+# Note with the options of the last full refresh.
+LOAD_OPTIONS = "load_options"
 
 
 class MatchStore:
@@ -39,6 +42,11 @@ class MatchStore:
         """How many loads' files a reader has to open."""
         return len(self.folder.paths("matches"))
 
+    @property
+    def load_options(self) -> Mapping[str, bool]:
+        """How the stored documents were turned into rows."""
+        return self.folder.notes.get(LOAD_OPTIONS, {})
+
     def tables(self) -> MatchTables:
         """The current rows. Later changes to the store do not show in the returned tables."""
         pinned = copy(self.folder)
@@ -52,9 +60,11 @@ class MatchStore:
         """The current matches, each with the version that it was `written_in`."""
         return _current_rows(self.folder, "matches")
 
-    def replace_all(self, tables: MatchTables, rejects: DataFrame, load_id: str | None = None) -> None:
+    def replace_all(
+        self, tables: MatchTables, rejects: DataFrame, load_options: Mapping[str, bool], load_id: str | None = None
+    ) -> None:
         """Make `tables` and `rejects` the whole content of the store."""
-        notes = {LAST_REWRITE: self.folder.version + 1, REPLACED_YEARS: {}}
+        notes = {LAST_REWRITE: self.folder.version + 1, REPLACED_YEARS: {}, LOAD_OPTIONS: load_options}
         self.folder.publish(
             _sized(tables, rejects), drop=[REPLACED_MATCHES], notes=notes, partition_by="year", load_id=load_id
         )
@@ -75,7 +85,7 @@ class MatchStore:
 
     def compact(self) -> None:
         """Rewrite the store as one load, so that readers no longer skip replaced rows or open many small files."""
-        self.replace_all(self.tables(), self.quarantine())
+        self.replace_all(self.tables(), self.quarantine(), self.load_options)
 
     def compact_recent(self) -> None:
         """Rewrite as one load just the loads since the last full refresh or `compact`, which is far cheaper."""

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from stumpline.scale.workers import side_by_side
 from stumpline.session import WRITE_DEFAULTS, still_unset, with_settings
 from stumpline.sources.filesystem import Folder
+from stumpline.sources.parquet import write_parquet
 
 # The column that tells with which version a row was published.
 WRITTEN_IN = "written_in"
@@ -132,8 +133,8 @@ class TableFolder:
                 break
             if self._folder.exists(f"{part}/_SUCCESS"):
                 return part
-        writer = frame.write.partitionBy(partition_by) if partition_by in frame.columns else frame.write
-        writer.parquet(f"{self.location}/{part}")
+        partitions = [partition_by] if partition_by in frame.columns else []
+        write_parquet(frame, f"{self.location}/{part}", *partitions)
         return part
 
 

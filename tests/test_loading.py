@@ -93,6 +93,15 @@ def test_matches_outside_any_event_load_on_request(spark, tmp_path):
     assert doc_ids(loaded(spark, tmp_path, {"friendly": match_text(event=None)}, require_event=False)) == ["friendly"]
 
 
+def test_merges_and_backfills_follow_the_options_of_the_last_full_refresh(spark, tmp_path):
+    store = loaded(spark, tmp_path, {"a": match_text()}, require_event=False, closing_only=True)
+    loading.merge_updates(store, updates(spark, [update(1, "b", match_text(event=None))]))
+    store.compact()
+    loading.replace_year(store, documents(spark, {"c": match_text(event=None, dates=["2020-01-01"])}), 2020)
+    balls = inventory.rows_per_match(store.tables()).select("doc_id", "n_deliveries")
+    assert_same_rows(balls, [("a", 2), ("b", 2), ("c", 2)])
+
+
 @pytest.mark.parametrize("failing", [loading.STAGED_RECORDS, "deliveries", "quarantine"])
 def test_a_stopped_load_shows_nothing_and_resumes_without_redoing_work(spark, tmp_path, failing):
     unbroken = content(loaded(spark, tmp_path / "unbroken"))
