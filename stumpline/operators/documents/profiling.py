@@ -5,40 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions.json_values import chained, optional_field
-from stumpline.operators.documents.parsing import with_settled_column
-
+from stumpline.functions.json_values import optional_field
+from stumpline.operators.documents.parsing import balls_of, overs_of, with_settled_column
+
+# Reading a variant as one of these types gives null for each part that has another shape, and keeps the rest.
+OBJECT = "map<string, variant>"
+PLAY = optional_field("doc", ".innings", f"array<struct<overs: array<struct<deliveries: array<{OBJECT}>>>>>")
+LEVELS = {
+    "top": f"array({optional_field('doc', '', OBJECT)})",
+    "info": f"array({optional_field('doc', '.info', OBJECT)})",
+    "innings": optional_field("doc", ".innings", f"array<{OBJECT}>"),
+    "ball": balls_of(overs_of(PLAY)),
+}
+# Objects and arrays are told by a cast, as their schema would take a walk through all that they hold.
 JSON_TYPE = """
-    CASE left(schema_of_variant(value), 4)
-        WHEN 'OBJE' THEN 'object' WHEN 'ARRA' THEN 'array' WHEN 'STRI' THEN 'string'
-        WHEN 'BOOL' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number'
+    CASE WHEN try_cast(value AS struct<>) IS NOT NULL THEN 'object'
+         WHEN try_cast(value AS array<struct<>>) IS NOT NULL THEN 'array'
+         ELSE coalesce(
+             map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')[schema_of_variant(value)], 'number')
     END
 """
 
 
 def profile_fields(raw: DataFrame) -> DataFrame:
     """Count each key and type at the top, info, innings and ball level of every JSON object, valid or not."""
-    innings = optional_field("doc", ".innings", "array<variant>")
-    levels = {
-        "top": "array(doc)",
-        "info": f"array({optional_field('doc', '.info')})",
-        "innings": "innings",
-        "ball": _elements_under(_elements_under("innings", "overs"), "deliveries"),
-    }
-    objects = ", ".join(f"struct('{level}' AS level, {found} AS objects)" for level, found in levels.items())
+    objects = ", ".join(f"struct('{level}' AS level, {found} AS objects)" for level, found in LEVELS.items())
     fields = (
         with_settled_column(raw, "doc", "try_parse_json(body)")
-        .selectExpr("doc_id", "doc", f"{innings} AS innings")
         .selectExpr("doc_id", f"inline(array({objects}))")
         .selectExpr("doc_id", "level", "explode(objects) AS object")
-        .selectExpr("doc_id", "level", "explode(try_cast(object AS map<string, variant>)) AS (field, value)")
+        .selectExpr("doc_id", "level", "explode(object) AS (field, value)")
         .selectExpr("doc_id", "level", "field", f"{JSON_TYPE} AS json_type")
     )
     per_document = fields.groupBy("doc_id", "level", "field", "json_type").count()
     return per_document.groupBy("level", "field", "json_type").agg(
         F.sum("count").alias("occurrences"), F.count("*").alias("documents")
     )
-
-
-def _elements_under(parents: str, key: str) -> str:
-    return chained(f"transform({parents}, parent -> {optional_field('parent', f'.{key}', 'array<variant>')})")

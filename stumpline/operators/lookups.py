@@ -7,31 +7,34 @@ whenever the table that is looked up is too large to broadcast.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.model import LINKS, MatchTables
+from stumpline.model import MENTIONS, MatchTables, mentions_of
 from stumpline.scale.sizing import is_small
-from stumpline.scale.skew import find_hot_keys, salted_join
+from stumpline.scale.skew import HotKeys, find_hot_keys, salted_join
 
 # A stretch is 2^8 consecutive delivery ids, about one match's worth.
 STRETCH_BITS = 8
+LINK_NAMED = {f"{link.table}.{link.column}": link for link in MENTIONS}
 
 
 def join_on_link(
     tables: MatchTables, rows: DataFrame, link: str, lookup: DataFrame, how: str, key: str | None = None
 ) -> DataFrame:
     """Join on the values of `link`, written 'table.column'. Both sides hold them in that column, or in `key`."""
-    table, column = link.split(".")
+    table, column, parent = LINK_NAMED[link]
     if is_small(lookup):
         return rows.join(lookup, key or column, how)
-    return salted_join(rows, lookup, key or column, find_hot_keys(tables[table], column), how)
+    hot_ids = _hot_ids(tables[table], *mentions_of(parent)[table])
+    return salted_join(rows, lookup, key or column, hot_ids, how)
 
 
 def with_name(tables: MatchTables, rows: DataFrame, link: str, name: str = "name", how: str = "left") -> DataFrame:
     """Add, as column `name`, the name of the team or player row that `link` points at."""
-    _, column, parent = next(known for known in LINKS if f"{known.table}.{known.column}" == link)
+    _, column, parent = LINK_NAMED[link]
     return join_on_link(tables, rows, link, tables[parent].selectExpr(f"id AS {column}", f"name AS {name}"), how)
 
 
@@ -60,6 +63,12 @@ def with_looked_up(
     return rows
 
 
+@lru_cache(maxsize=8)
+def _hot_ids(table: DataFrame, *links: str) -> HotKeys:
+    """The ids that are hot across all `links`, such as a ball's three players. One sample serves all their joins."""
+    return find_hot_keys(table, "link", lambda sample: sample.select(F.explode(F.array(*links)).alias("link")))
+
+
 def _looked_up_by_stretch(
     tables: MatchTables, balls: DataFrame, lookup: DataFrame, links: Mapping[str, str]
 ) -> DataFrame:

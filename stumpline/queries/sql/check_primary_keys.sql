@@ -1,5 +1,6 @@
 WITH keyed(table_name, id, natural_key) AS (
-    SELECT 'matches', id, json_array(match_date, venue, gender, match_type, event_name, match_number) FROM stored_matches
+    SELECT 'matches', id, json_array(match_date, venue, gender, match_type, event_name, match_number)
+    FROM stored_matches
     UNION ALL SELECT 'teams', id, json_array(matches_id, name) FROM stored_teams
     UNION ALL SELECT 'outcomes', id, json_array(matches_id) FROM stored_outcomes
     UNION ALL SELECT 'players', id, json_array(team_id, name) FROM stored_players

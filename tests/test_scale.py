@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from stumpline import MatchTables
+from stumpline.operators.lookups import join_on_link
 from stumpline.scale.components import component_roots
 from stumpline.scale.ordered import SLICE, OrderedGroups
 from stumpline.scale.scratch import new_folder, shared_folder
@@ -75,6 +77,15 @@ def test_salted_join_is_whole_and_balanced(spark, lopsided, how):
     assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.25
 
 
+def test_a_player_who_is_hot_in_any_role_is_spread(spark, lopsided):
+    balls = lopsided.selectExpr("id AS batter_id", "key AS bowler_id", "id AS non_striker_id")
+    mentions, names = balls.selectExpr("batter_id", "bowler_id AS player"), spark.range(ROWS).toDF("player")
+    tables = MatchTables.of(deliveries=balls)
+    with with_settings(spark, {ROWS_PER_KEY: "200"}):
+        joined = join_on_link(tables, mentions, "deliveries.batter_id", names, "left", key="player")
+    assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.25
+
+
 def test_a_hot_group_meets_its_totals_in_many_tasks(spark, lopsided):
     totals = lopsided.groupBy("key").count()
     any_size_may_be_skewed = {
