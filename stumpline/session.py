@@ -7,6 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These cannot be changed once Spark has started.
+AT_START = {
+    "spark.ui.enabled": "false",
+    # A load compiles more classes than the hundred that Spark keeps, so a stream would redo them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 # Jobs that write tables also apply these themselves, for as long as they write.
 WRITE_DEFAULTS = {
     # One open file per year spares each task a sort of all its rows.
@@ -30,8 +36,8 @@ DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `settings`, and those given to spark-submit, take precedence over the defaults."""
-    builder = SparkSession.builder.appName("stumpline").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    """Start or reuse a session. Settings given to spark-submit outrank `DEFAULTS`, and `settings` outrank all."""
+    builder = SparkSession.builder.appName("stumpline").config(map={**AT_START, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in still_unset(spark, DEFAULTS).items():
         spark.conf.set(key, value)
