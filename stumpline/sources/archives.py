@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import lzma
+import math
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
@@ -27,7 +28,8 @@ from stumpline.sources.files import open_storage, scan_files
 ship_with_tasks(__name__)
 
 # Compressed bytes per task. Match documents grow some twelvefold when unpacked.
-SHARE_BYTES = 32 << 20
+LEAST_SHARE_BYTES = 4 << 20
+MOST_SHARE_BYTES = 32 << 20
 BATCH_BYTES = 8 << 20
 
 MEMBERS_SCHEMA = "archive_name string, member string, status string, content binary"
@@ -51,25 +53,27 @@ def unpack(archives: DataFrame) -> DataFrame:
     return spread(_unpacked(archives), "archive_name", "member")
 
 
-def scan_archives(spark: SparkSession, location: str, share_bytes: int = SHARE_BYTES) -> DataFrame:
+def scan_archives(spark: SparkSession, location: str, least_share_bytes: int = LEAST_SHARE_BYTES) -> DataFrame:
     """The members of the ZIP files at `location`.
 
-    A file above `share_bytes` is never loaded whole: several tasks each seek to their own share of its entries,
-    first to check them and then, if all shares are sound, to unpack them. As no task gets much more than that,
-    the members need no shuffle to even them out.
+    A file that is more than one task's fair share is never loaded whole: several tasks each seek to their own part
+    of its entries, first to check them and then, if all parts are sound, to unpack them. The members therefore
+    need no shuffle to even them out.
     """
     files = scan_files(spark, location).withColumnRenamed("name", "archive_name")
+    total, largest = (size or 0 for size in files.agg(F.sum("length"), F.max("length")).first())
+    per_core = math.ceil(total / spark.sparkContext.defaultParallelism)
+    share_bytes = min(max(per_core, least_share_bytes), MOST_SHARE_BYTES)
     members = use_all_cores(_unpacked(files.where(F.col("length") <= share_bytes)))
+    if largest <= share_bytes:
+        return members
     large = files.where(F.col("length") > share_bytes).select(
         "archive_name", "path", F.ceil(F.col("length") / share_bytes).alias("shares")
     )
-    tasks = large.agg(F.sum("shares")).first()[0]
-    if not tasks:
-        return members
     shares = large.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-    checked = shares.repartition(tasks, "path", "share").mapInArrow(_damaged_shares, MEMBERS_SCHEMA)
-    unreadable = materialize(checked.distinct())
-    sound = shares.join(unreadable, "archive_name", "left_anti").repartition(tasks, "path", "share")
+    tasks = shares.count()
+    unreadable = materialize(shares.repartition(tasks).mapInArrow(_damaged_shares, MEMBERS_SCHEMA).distinct())
+    sound = shares.join(unreadable, "archive_name", "left_anti").repartition(tasks)
     return members.union(sound.mapInArrow(_unpack_shares, MEMBERS_SCHEMA)).union(unreadable)
 
 

@@ -1,5 +1,7 @@
 """Folders of documents, ZIP files and published tables."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +58,8 @@ def test_an_empty_folder_has_no_documents_and_no_archives(spark, tmp_path):
 
 
 @pytest.mark.parametrize("share_bytes", [10**9, 700])
-def test_zip_files_unpack_alike_whole_or_in_shares(spark, tmp_path, share_bytes):
+def test_zip_files_unpack_alike_whole_or_in_shares(spark, tmp_path, monkeypatch, share_bytes):
+    monkeypatch.setattr("stumpline.sources.archives.MOST_SHARE_BYTES", share_bytes)
     archives = odd_archives([match_text(city=str(number)) for number in range(12)])
     files = {name: content for name, content in archives.items() if content and "/" not in name}
     for name, content in files.items():
@@ -68,12 +71,15 @@ def test_zip_files_unpack_alike_whole_or_in_shares(spark, tmp_path, share_bytes)
     )
 
 
-def test_one_large_zip_file_is_unpacked_by_many_tasks(spark, tmp_path):
-    (tmp_path / "all.zip").write_bytes(zipped((f"{number}.json", match_text()) for number in range(40)))
-    documents = member_documents(scan_archives(spark, str(tmp_path / "all.zip"), share_bytes=2000))
+@pytest.mark.parametrize("small_archives", [0, 20])
+def test_a_zip_file_with_most_of_the_input_is_unpacked_by_many_tasks(spark, tmp_path, small_archives):
+    (tmp_path / "all.zip").write_bytes(zipped((f"{number}.json", match_text()) for number in range(400)))
+    for number in range(small_archives):
+        (tmp_path / f"{number}.zip").write_bytes(zipped([("a.json", match_text())]))
+    documents = member_documents(scan_archives(spark, str(tmp_path), least_share_bytes=2000))
     names, tasks = zip(*rows_of(documents.select("doc_id", F.spark_partition_id())))
-    assert sorted(names) == sorted(f"all.zip!/{number}.json" for number in range(40))
-    assert len(set(tasks)) > 4
+    assert sorted(names)[small_archives:] == sorted(f"all.zip!/{number}.json" for number in range(400))
+    assert max(Counter(tasks).values()) <= 1.5 * len(names) / spark.sparkContext.defaultParallelism
 
 
 def test_published_tables_are_replaced_extended_and_dropped_together(spark, tmp_path):
