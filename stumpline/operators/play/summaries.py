@@ -69,9 +69,10 @@ def extras_conceded(tables: MatchTables) -> DataFrame:
     """The extra runs that each team gives away in the field, by year and type."""
     types = [*NAMED_EXTRAS, "other_extras"]
     innings = ball_totals(tables, ["inning_id"], ["balls", *types]).join(keyed_innings(tables), "inning_id")
-    innings = with_match(tables, with_name(tables, innings, "innings.team_id", "batting", "inner"), "year")
+    innings = with_name(tables, innings, "innings.team_id", "batting", "inner")
+    fixtures = present(with_match(tables, two_sided_matches(tables), "year"), "year")
     conceded = (
-        splittable_join(present(innings, "year"), two_sided_matches(tables), ["matches_id"])
+        splittable_join(innings, fixtures, ["matches_id"])
         .where("batting IN (team_a, team_b)")
         .groupBy(F.expr("if(batting = team_a, team_b, team_a) AS name"), "year")
         .agg(*sums("balls", *types))
