@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from stumpline.scale.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+BYTES_AT_ONCE = 16 << 20
+
 
 def component_roots(edges: DataFrame, scope: Sequence[str], left: str, right: str) -> DataFrame:
     """`scope`, `node` and `root`, the lowest node of its component. Roots themselves get no row.
@@ -66,19 +70,45 @@ def _only_stars(links: DataFrame, scope: Sequence[str]) -> bool:
 
 def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links of each batch by stars that connect the same nodes, which saves whole passes."""
+    for links in _gathered(batches):
+        nodes, ends = _numbered_nodes(links)
+        roots = _union_find(len(nodes), *ends.reshape(2, -1))
+        members = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield from nodes.take(members).append_column("root", nodes["node"].take(roots[members])).to_batches()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        parents: dict[tuple, tuple] = {}
-        for *scope, node, root in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted((_top(parents, (*scope, node)), _top(parents, (*scope, root))))
-            if low != high:
-                parents[high] = low
-        stars = [(*node, _top(parents, node)[-1]) for node in list(parents)]
-        if stars:
-            yield pa.record_batch([list(column) for column in zip(*stars)], schema=batch.schema)
-
-
-def _top(parents: dict[tuple, tuple], node: tuple) -> tuple:
-    while node in parents:
-        parents[node] = parents.get(parents[node], parents[node])
-        node = parents[node]
-    return node
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= BYTES_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _numbered_nodes(links: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The distinct nodes with their scope, lowest first, and the number of each link's node and then of each root."""
+    *scope, node, root = links.columns
+    names = links.column_names[:-1]
+    ends = pa.concat_tables([pa.table([*scope, node], names), pa.table([*scope, root], names)])
+    order = pc.sort_indices(ends, [(name, "ascending") for name in names]).to_numpy()
+    ends = ends.take(order)
+    differs = [pc.not_equal(column[1:], column[:-1]).to_numpy() for column in ends.columns]
+    is_new = np.append(True, np.logical_or.reduce(differs))
+    numbers = np.empty(len(ends), np.int64)
+    numbers[order] = np.cumsum(is_new) - 1
+    return ends.filter(is_new), numbers
+
+
+def _union_find(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The lowest node that each is connected to. All trees are hooked at once, and then all paths are compressed."""
+    parents = np.arange(nodes)
+    while len(left):
+        np.minimum.at(parents, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparents := parents[parents], parents):
+            parents = grandparents
+        apart = parents[left] != parents[right]
+        left, right = parents[left[apart]], parents[right[apart]]
+    return parents
