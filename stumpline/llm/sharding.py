@@ -1,6 +1,6 @@
 """Sharding as vector bin packing: bytes, tokens and rows are balanced together, and equal texts stay together.
 
-Groups are placed largest first, each in the shard whose remaining room has the highest dot product with it. See
+Groups are placed one by one, each in the shard whose remaining room has the highest dot product with it. See
 Panigrahy et al., "Heuristics for Vector Bin Packing" (2011). That rule is sequential, so the few heavy groups are
 placed first, and the others are dealt into lanes that each fill, side by side, their share of the room left.
 """
@@ -26,8 +26,8 @@ GROUP = ["digest", "part"]
 PLACED_SCHEMA = "digest binary, part long, rows long, shard int"
 # A group is heavy if it has more than one such share of any load, so at most three times as many groups are.
 HEAVY_SHARES = 8192
-# A shard may overrun its bytes by this share, or the one with the last free bytes would get all the smallest rows.
-OVERRUN = 0.001
+# A group is placed while the shards still have room for this many times its excess over the smallest.
+HEADROOM = 10
 
 
 def shard_documents(
@@ -75,20 +75,23 @@ def write_shards(documents: DataFrame, folder: str, shards: int) -> None:
 def place(loads: np.ndarray, room: np.ndarray, seed: int) -> np.ndarray:
     """The shard of each row of `loads`, given each shard's `room` in the same units. Bytes come first in both.
 
-    A load goes only where its bytes fit, or failing that to the shard with most of its bytes free. Ties go by a lot
-    that is weighted by room, so that many lanes do not all favour the same shard.
+    The largest loads come first. The others come in a random order that ends with the smallest, for only while large
+    and small ones alternate can a shard that is short of rows make up its bytes. A load goes only where its bytes fit,
+    or failing that to the shard with most of its bytes free. Ties go by a lot that is weighted by room, so that many
+    lanes do not all favour the same shard.
     """
-    open_shards = np.flatnonzero(room[:, 0] > 0)
-    lots = np.random.default_rng(seed).exponential(size=len(open_shards)) / room[open_shards, 0]
-    open_shards = open_shards[np.argsort(lots)]
-    room = room[open_shards]
+    random = np.random.default_rng(seed)
+    by_lot = np.argsort(random.exponential(size=len(room)) / room[:, 0])
+    room = room[by_lot]
+    urgency = HEADROOM * (loads - loads.min(axis=0, initial=np.inf)).max(axis=1) / room.mean()
+    urgency += random.random(len(loads)) * np.maximum(1 - urgency, 0)
     left, chosen = room.copy(), np.zeros(len(loads), np.int32)
-    for index in np.argsort(-loads.sum(axis=1), kind="stable"):
+    for index in np.argsort(-urgency, kind="stable"):
         load = loads[index]
-        fits = left[:, 0] + OVERRUN * room[:, 0] >= load[0]
+        fits = left[:, 0] >= load[0]
         best = np.argmax(np.where(fits, left @ load, -np.inf) if fits.any() else left[:, 0] / room[:, 0])
         left[best] -= load
-        chosen[index] = open_shards[best]
+        chosen[index] = by_lot[best]
     return chosen
 
 
