@@ -92,7 +92,7 @@ RECOGNISERS = (
     Recogniser("short_card", r"4(?<![\w-]4)[0-9]{12}(?![ -]?[0-9])\b", _card_of(13, 13), 35, "card|credit|debit|visa"),
     Recogniser(
         "local_phone",
-        r"[(0-9](?<![\w+)-].)(?<![0-9)] .)[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![.-]?\w)",
+        r"[(0-9](?<![\w+()-].)(?<![0-9)] .)[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![.-]?\w)",
         lambda span: F.length(_digits(span)).between(10, 11),
         35,
         "phone|telephone|tel|mobile|call|fax",
