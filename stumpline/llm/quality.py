@@ -52,7 +52,8 @@ def fit_quality(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             features, bounds = encode_passages(batch["text"], passage_words)
-            columns = [batch["draw"], batch["label"], np.diff(bounds), binary_array(features.ravel(), FEATURES * bounds)]
+            packed = binary_array(features.ravel(), FEATURES * bounds)
+            columns = [batch["draw"], batch["label"], np.diff(bounds), packed]
             yield pa.record_batch(columns, ["draw", "label", "passages", "features"])
 
     sample = labelled_sample(documents, labels, max_training_rows).mapInArrow(encode, EXAMPLES_SCHEMA)

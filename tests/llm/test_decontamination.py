@@ -50,7 +50,8 @@ def by_hand(documents, items, width=10):
     }
     for doc_id, text in documents:
         words = words_of(text)
-        hits = [(item, at, len(run)) for item, run in windows for at in range(len(words)) if words[at : at + len(run)] == run]
+        starts = range(len(words))
+        hits = [(item, at, len(run)) for item, run in windows for at in starts if words[at : at + len(run)] == run]
         covered = {word for _, at, length in hits for word in range(at, at + length)}
         yield doc_id, len(words), len(covered), sorted({item for item, *_ in hits} - {None}), bool(hits)
 
@@ -86,6 +87,8 @@ def test_empty_tables(spark):
 
 
 def test_query_agrees_with_sql(spark, sample, tmp_path):
-    write_table(tmp_path, "documents", [row for row in DOCUMENTS if len(row[1] or "") < 9999], doc_id="int64", text="string")
+    short_ones = [row for row in DOCUMENTS if len(row[1] or "") < 9999]
+    write_table(tmp_path, "documents", short_ones, doc_id="int64", text="string")
     for data_dir in (sample, write_table(tmp_path, "benchmark", ITEMS, item_id="int64", text="string")):
-        assert_matches_sql(queries.benchmark_contamination(spark, data_dir), statement("benchmark_contamination"), data_dir)
+        result = queries.benchmark_contamination(spark, data_dir)
+        assert_matches_sql(result, statement("benchmark_contamination"), data_dir)

@@ -17,7 +17,8 @@ FURNISHED = """<!DOCTYPE html><html><head><title>Site</title><style>p>a{}</style
 <div class="sidebar-layout"><main><article class="post tag-social">
 <h1>The  headline</h1><script>var end = "</article>";</script><p>One <b>bo</b>ld&nbsp;&amp;
 <a href="/x?a>b" title='>'>linked</a> line<br>and the next<!-- <p>hidden</p> --><div class="ad-slot">Buy</div>
-<ul><li>first<li>second</ul><ul><li><a href=1>Older</a><li><a href=2>Newer</a></ul><p hidden>gone<p>1 < 2 &lt;b&gt; &#233;
+<ul><li>first<li>second</ul><ul><li><a href=1>Older</a><li><a href=2>Newer</a></ul>
+<p hidden>gone<p>1 < 2 &lt;b&gt; &#233;
 <form><label>Mail</label><button>Join</button></form><footer>Filed under</footer>
 <section id="comments"><article><p>A reader's remark that goes on far longer than the whole article does, and on, and
 on, and on, and on, and on.</p></article></section></article></main><aside>More</aside></div><footer>Imprint</footer>"""
@@ -35,7 +36,8 @@ def unnamed(number, article, beside):
 
 
 def test_furniture_goes_and_all_else_stays():
-    assert alone(FURNISHED) == ["The headline", "One bold & linked line", "and the next", "first", "second", "1 < 2 <b> é"]
+    blocks = ["The headline", "One bold & linked line", "and the next", "first", "second", "1 < 2 <b> é"]
+    assert alone(FURNISHED) == blocks
 
 
 @pytest.mark.parametrize(
@@ -73,7 +75,7 @@ def test_the_host_outvotes_a_page_that_would_pick_its_sidebar(spark, as_if_large
 
 def test_odd_rows_and_no_rows(spark):
     long_page = "<article>" + "<p>word</p>" * 50_000
-    rows = [(1, "", None), (2, "::", ""), (None, None, "<p>a<p>b"), (None, None, "<p>a<p>b"), (3, "x.example", long_page)]
+    rows = [(1, "", None), (2, "::", ""), *[(None, None, "<p>a<p>b")] * 2, (3, "x.example", long_page)]
     texts = ["", "", "a\nb", "a\nb", "\n".join(["word"] * 50_000)]
     extracted = extract_main_text(frame(spark, rows, SCHEMA), separator="\n").drop("path")
     assert_same_rows(extracted, [(*row[:2], text) for row, text in zip(rows, texts)])

@@ -50,9 +50,8 @@ def test_stopping_early_changes_no_signature(monkeypatch):
 def test_estimates_are_unbiased_and_steadier_than_independent_hashes():
     pairs, slots = 2000, 256
     pools = np.random.default_rng(0).integers(2**64, size=(pairs, 40), dtype=np.uint64)
-    one, other = (
-        signatures.super_min_hash(side.ravel(), bounds_of([37] * pairs), slots) for side in (pools[:, 3:], pools[:, :37])
-    )
+    sides = pools[:, 3:], pools[:, :37]
+    one, other = (signatures.super_min_hash(side.ravel(), bounds_of([37] * pairs), slots) for side in sides)
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.85, abs=0.002) and estimates.var() < 0.65 * 0.85 * 0.15 / slots
     width = signatures.band_width(slots, 0.85, 1e-5)

@@ -23,7 +23,8 @@ def document(seed, passages, junk_at=None):
 def model(spark):
     rows = [(n, document(n, 1 + n % 13, n % (1 + n % 13) if n % 3 == 0 else None)) for n in range(240)]
     labels = [*((n, int(n % 3 > 0)) for n in range(240)), (None, 1), (1, None), (-1, 0), (-5, 1), (-7, 1), (-7, 1)]
-    return fit_quality(frame(spark, [*rows, *odd_rows()]), frame(spark, labels, LABELS_SCHEMA), max_training_passages=900)
+    documents = frame(spark, [*rows, *odd_rows()])
+    return fit_quality(documents, frame(spark, labels, LABELS_SCHEMA), max_training_passages=900)
 
 
 def test_gradients_agree_with_finite_differences():
@@ -48,7 +49,8 @@ def test_a_text_is_encoded_alike_in_any_batch():
 
 
 def test_attention_finds_the_one_bad_passage(spark, model):
-    spoilt, sound = sorted(score_quality(frame(spark, [(0, document(900, 30, 29)), (1, document(900, 30))]), model).collect())
+    documents = frame(spark, [(0, document(900, 30, 29)), (1, document(900, 30))])
+    spoilt, sound = sorted(score_quality(documents, model).collect())
     assert spoilt.score < 0.3 < sound.score
     assert np.argmax(spoilt.attention) == 29 and sum(spoilt.attention) == pytest.approx(1)
 
