@@ -47,6 +47,8 @@ SERIAL_NUMBER = re.compile(r"(?<=[-_])\d{2,}|\d{3,}")
 # The share of a container's text that also counts for the container around it.
 INHERITED = 0.6
 TAG_BONUS, NAME_BONUS = {"article": 3.0, "main": 1.5}, 1.25
+# For a container in which the headline stands beside paragraphs.
+HEADLINE_BONUS = 2.0
 # A list or container with several links, which make up this much of its text, is a menu.
 MENU_LINK_SHARE = 0.8
 STEP_SEPARATOR = " "
@@ -62,6 +64,7 @@ class Element:
     container: Element | None = None
     is_furniture: bool = False
     bonus: float = 1.0
+    named_as_content: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -69,7 +72,7 @@ class Element:
 
     @property
     def score(self) -> float:
-        return self.prose * self.bonus
+        return self.prose * self.bonus * (NAME_BONUS if self.named_as_content else 1)
 
     @property
     def path(self) -> str:
@@ -170,15 +173,19 @@ class Outline:
     def _score_containers(self) -> list[Element]:
         """Pass text up from the innermost elements, and return the containers that lie in no furniture.
 
-        A container around the page's `main`, or around an article or form with the headline, is only a wrapper,
-        whatever its name says.
+        A container around the page's `main`, or around an article, form or named content with the headline, is only a
+        wrapper, whatever its name says.
         """
+        headed, written = ({it.container for it in self._elements if it.tag == tag} for tag in ("h1", "p"))
+        for container in headed & written - {self._root}:
+            container.bonus *= HEADLINE_BONUS
         has_headline, has_main = set(), set()
         for element in reversed(self._elements[1:]):
             tag, parent = element.tag, element.parent
             if tag == "h1" or element in has_headline:
                 has_headline.add(parent)
-            if tag == "main" or element in has_main or (tag in ("article", "form") and element in has_headline):
+            may_be_article = tag in ("article", "form") or (element.named_as_content and not element.is_furniture)
+            if tag == "main" or element in has_main or (may_be_article and element in has_headline):
                 has_main.add(parent)
                 element.is_furniture &= tag not in CONTAINER_TAGS
             elif element.links > 1 and (tag in LIST_TAGS or tag in CONTAINER_TAGS):
@@ -205,5 +212,4 @@ def _apply_attributes(element: Element, attributes: str) -> None:
     words = set(re.findall("[a-z]+", " ".join(names)))
     hidden = "hidden" in values or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))
     element.is_furniture |= bool(hidden or words & FURNITURE_WORDS)
-    if words & CONTENT_WORDS:
-        element.bonus *= NAME_BONUS
+    element.named_as_content = bool(words & CONTENT_WORDS)

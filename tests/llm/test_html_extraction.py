@@ -48,6 +48,8 @@ def test_furniture_goes_and_all_else_stays():
         ("</div></p><P>cut <B>off<a href='x", ["cut off"]),
         ("<p>before<script>never closed<p>after", ["before"]),
         ("<form><div><h1>Title</h1><p>In a form</div></form>", ["Title", "In a form"]),
+        ("<div class=sidebar-wrap><div class=post><h1>Title</h1>In a wrapper</div></div>", ["Title", "In a wrapper"]),
+        ("<div><h1>Title</h1><p>Short</div><div><p>Longer remark</div>", ["Title", "Short"]),
         ("<table><tr><td class=menu>Menu<td><p>Cell</table>", ["Cell"]),
         ("<article><svg/><p>a<div><p>a much longer part</div></article>", ["a", "a much longer part"]),
         pytest.param("<div>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"], id="deep"),
