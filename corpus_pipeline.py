@@ -8,13 +8,16 @@ rows give no rows.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stumpline import build_session
 from stumpline.llm.decontamination import drop_contaminated
 from stumpline.llm.exact_duplicates import drop_exact_duplicates
 from stumpline.llm.near_duplicates import drop_near_duplicates
-from stumpline.llm.packing import pack_documents
+from stumpline.llm.packing import pack_documents, write_buckets
 from stumpline.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SCORE_THRESHOLD, read_table, training_labels
 from stumpline.llm.tokenizing import tokenizer_file
 from stumpline.llm.toxicity import drop_toxic, fit_toxicity
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stash(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, with one subfolder per length")
+    arguments = parser.parse_args()
+    write_buckets(run(build_session(), arguments.data), arguments.output)
