@@ -1,8 +1,9 @@
-"""Size checks that cost no Spark job."""
+"""Size checks that cost no Spark job, and ways to even out small or lumpy inputs."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def is_small(frame: DataFrame) -> bool:
@@ -16,10 +17,22 @@ def is_small(frame: DataFrame) -> bool:
     return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size())) <= limit
 
 
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a scan would leave half of the cores idle."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has too few splits to occupy the cluster. Large scans are not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if has_few_splits(scan) else scan
+
+
+def deal_by_size(rows: DataFrame, size: str, name: str, least_tasks: int = 0) -> DataFrame:
+    """Deal rows of very different sizes like cards, the largest first, to one task per core or to `least_tasks`."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, least_tasks)
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    dealt = rows.sortWithinPartitions(F.desc(size), name).withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "_task").drop("_task")
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:

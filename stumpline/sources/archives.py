@@ -2,6 +2,10 @@
 
 An archive counts wholly or not at all. If it cannot be opened or any entry is damaged, it gives a single row
 with status 'unreadable'. Folders give no row, and of two entries with the same path the later one counts.
+
+Work is balanced while it is still packed, so no unpacked byte is ever shuffled. An ordinary archive is inflated once,
+by one task. A larger one is cut into shares along its directory, which is read once; many tasks then check the
+shares and, if all are sound, unpack them.
 """
 
 from __future__ import annotations
@@ -11,32 +15,48 @@ import lzma
 import math
 import struct
 import zlib
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from stumpline.scale.scratch import materialize
-from stumpline.scale.sizing import spread, use_all_cores
+from stumpline.scale.scratch import stash
+from stumpline.scale.sizing import deal_by_size, has_few_splits
 from stumpline.scale.workers import ship_with_tasks
 from stumpline.sources.datasets import ARCHIVES_SCHEMA, is_table_path
-from stumpline.sources.files import open_storage, scan_files
+from stumpline.sources.files import BATCH_BYTES, Files, Storage, in_batches, rows_in
 
 ship_with_tasks(__name__)
 
-# Compressed bytes per task. Match documents grow some twelvefold when unpacked.
-LEAST_SHARE_BYTES = 4 << 20
-MOST_SHARE_BYTES = 32 << 20
-BATCH_BYTES = 8 << 20
+# Match documents grow about this much when unpacked.
+GROWTH = 12
+# Compressed bytes per task.
+LEAST_SHARE_BYTES = 1 << 20
+MOST_SHARE_BYTES = 16 << 20
+# An archive that unpacks to more is not held in memory until it has proved sound, but is checked first.
+MOST_HELD_BYTES = 256 << 20
 
-MEMBERS_SCHEMA = "archive_name string, member string, status string, content binary"
 UNREADABLE_ARCHIVE = "unreadable_archive"
+MEMBERS = pa.schema({"archive_name": "string", "member": "string", "status": "string", "content": "binary"})
+# What the directory says of an entry. `counts` is false for a folder, and for a path that comes again.
+ENTRY_NUMBERS = ("header_offset", "compress_type", "compress_size", "file_size", "CRC", "flag_bits")
+ENTRY = pa.struct({"filename": pa.string(), "counts": pa.bool_(), **dict.fromkeys(ENTRY_NUMBERS, pa.int64())})
+# The bytes from `start` to `end` of an archive, given as `content` or to be read from `path`, and their entries.
+SHARES = pa.schema(
+    {"name": "string", "path": "string", "start": "int64", "end": "int64", "content": "binary"}
+    | {"entries": pa.list_(ENTRY)}
+)
+EMPTY_DIRECTORY = b"PK\x05\x06" + bytes(18)
 
 # What the ZIP reader and its codecs raise on damaged, encrypted or unsupported data.
 DAMAGE = (BadZipFile, EOFError, OverflowError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)
+# Bytes in memory cannot fail to be read, so for them an OSError also means damage.
+DAMAGE_IN_MEMORY = (*DAMAGE, OSError)
 
 Member = tuple[str, str, str, bytes | None]
 
@@ -45,40 +65,29 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """The members of a ZIP file, a folder of them, or a `.parquet` table of `archive_name, content`."""
     if is_table_path(location):
         return unpack(spark.read.schema(ARCHIVES_SCHEMA).parquet(location))
-    return scan_archives(spark, location)
-
+    return unpack_files(Files(spark, location))
 
-def unpack(archives: DataFrame) -> DataFrame:
-    """The members of archives held in a column, spread anew because archives differ greatly in size."""
-    return spread(_unpacked(archives), "archive_name", "member")
 
+def unpack(archives: DataFrame, least_share_bytes: int = LEAST_SHARE_BYTES) -> DataFrame:
+    """The members of archives held in a column."""
+    archives = archives.selectExpr("archive_name AS name", "content", "coalesce(length(content), 0) AS length")
+    share_bytes, any_larger = _share_size(archives, least_share_bytes)
+    ordinary = archives.where(F.col("length") <= share_bytes)
+    members = _each(deal_by_size(ordinary, "length", "name") if has_few_splits(archives) else ordinary, _unpack_whole)
+    larger = archives.where(F.col("length") > share_bytes)
+    return members.union(_unpack_in_shares(larger, None, share_bytes)) if any_larger else members
 
-def scan_archives(spark: SparkSession, location: str, least_share_bytes: int = LEAST_SHARE_BYTES) -> DataFrame:
-    """The members of the ZIP files at `location`.
 
-    A file that is more than one task's fair share is never loaded whole: several tasks each seek to their own part
-    of its entries, first to check them and then, if all parts are sound, to unpack them. The members therefore
-    need no shuffle to even them out.
-    """
-    files = scan_files(spark, location).withColumnRenamed("name", "archive_name")
-    total, largest = (size or 0 for size in files.agg(F.sum("length"), F.max("length")).first())
-    per_core = math.ceil(total / spark.sparkContext.defaultParallelism)
-    share_bytes = min(max(per_core, least_share_bytes), MOST_SHARE_BYTES)
-    members = use_all_cores(_unpacked(files.where(F.col("length") <= share_bytes)))
-    if largest <= share_bytes:
-        return members
-    large = files.where(F.col("length") > share_bytes).select(
-        "archive_name", "path", F.ceil(F.col("length") / share_bytes).alias("shares")
-    )
-    shares = large.selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-    tasks = shares.count()
-    unreadable = materialize(shares.repartition(tasks).mapInArrow(_damaged_shares, MEMBERS_SCHEMA).distinct())
-    sound = shares.join(unreadable, "archive_name", "left_anti").repartition(tasks)
-    return members.union(sound.mapInArrow(_unpack_shares, MEMBERS_SCHEMA)).union(unreadable)
+def unpack_files(files: Files, least_share_bytes: int = LEAST_SHARE_BYTES) -> DataFrame:
+    """The members of ZIP files. One that is more than a task's share is never loaded whole."""
+    share_bytes, any_larger = _share_size(files.entries, least_share_bytes)
+    members = _each(files.read(files.entries.where(F.col("length") <= share_bytes), GROWTH), _unpack_whole)
+    larger = files.entries.where(F.col("length") > share_bytes)
+    return members.union(_unpack_in_shares(larger, files.storage, share_bytes)) if any_larger else members
 
 
-def member_documents(members: DataFrame) -> DataFrame:
-    """Members as documents named `<archive>!/<member>`. Text that is not UTF-8 gives a null body.
+def member_documents(members: DataFrame, *kept: str) -> DataFrame:
+    """Members as documents named `<archive>!/<member>`, with the expressions `kept`. Text that is not UTF-8 is null.
 
     An unreadable archive becomes one document with a `source_error`, so that it is quarantined and counted.
     """
@@ -86,79 +95,115 @@ def member_documents(members: DataFrame) -> DataFrame:
         "concat(replace(replace(archive_name, '%', '%25'), '!', '%21'), '!/', member) AS doc_id",
         "try_validate_utf8(cast(content AS string)) AS body",
         f"if(status = 'ok', NULL, '{UNREADABLE_ARCHIVE}') AS source_error",
+        *kept,
     )
 
 
-def _unpacked(archives: DataFrame) -> DataFrame:
-    return archives.select("archive_name", "content").mapInArrow(_unpack_contents, MEMBERS_SCHEMA)
+def _share_size(archives: DataFrame, least_share_bytes: int) -> tuple[int, bool]:
+    """How many packed bytes one task should take, and whether any archive has more."""
+    total, largest = (size or 0 for size in archives.agg(F.sum("length"), F.max("length")).first())
+    per_core = math.ceil(total / archives.sparkSession.sparkContext.defaultParallelism)
+    share_bytes = min(max(per_core, least_share_bytes), MOST_SHARE_BYTES)
+    return share_bytes, largest > share_bytes
+
+
+def _unpack_in_shares(archives: DataFrame, storage: Storage | None, share_bytes: int) -> DataFrame:
+    shares = stash(_each(archives, partial(_cut, storage=storage, share_bytes=share_bytes), SHARES))
+    tasks = max(shares.count(), 1)
+    unreadable = stash(_each(shares.repartition(tasks), partial(_check_share, storage=storage)).distinct())
+    sound = shares.join(unreadable.selectExpr("archive_name AS name"), "name", "left_anti")
+    return _each(sound.repartition(tasks), partial(_unpack_share, storage=storage)).union(unreadable)
 
 
-def _unpack_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def members() -> Iterator[Member]:
-        for batch in batches:
-            for name, content in zip(batch["archive_name"].to_pylist(), batch["content"]):
-                file = io.BytesIO(content.as_py() or b"")
-                # Bytes in memory cannot fail to be read, so here an OSError also means damage.
-                yield from _members(name, file) if _is_sound(file, (*DAMAGE, OSError)) else [_unreadable(name)]
+def _each(rows: DataFrame, expand: Callable[[dict], Iterator[tuple]], schema: pa.Schema = MEMBERS) -> DataFrame:
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return in_batches((result for row in rows_in(batches) for result in expand(row)), schema)
 
-    return _in_batches(members())
+    return rows.mapInArrow(expand_all, from_arrow_schema(schema))
 
 
-def _damaged_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    opened = _opened_shares(batches)
-    return _in_batches(_unreadable(name) for name, file, share in opened if not _is_sound(file, DAMAGE, share))
+def _unpack_whole(row: dict) -> Iterator[Member]:
+    try:
+        archive = ZipFile(io.BytesIO(row["content"] or b""))
+        entries = archive.infolist()
+        if sum(entry.file_size for entry in entries) <= MOST_HELD_BYTES:
+            contents = [archive.read(entry) for entry in entries]
+        else:
+            _verify(archive, entries)
+            contents = map(archive.read, entries)
+    except DAMAGE_IN_MEMORY:
+        yield _unreadable(row)
+    else:
+        for entry, content in zip(entries, contents):
+            if _counts(archive, entry):
+                yield row["name"], entry.filename, "ok", content
+
+
+def _cut(row: dict, storage: Storage | None, share_bytes: int) -> Iterator[tuple]:
+    """The shares of an archive. One whose directory cannot be read gives a single share without entries."""
+    content = row.get("content")
+    file = io.BufferedReader(storage.open()[0].open_input_file(row["path"])) if storage else io.BytesIO(content)
+    try:
+        with file, ZipFile(file) as archive:
+            entries = sorted(archive.infolist(), key=lambda entry: entry.header_offset)
+        if not all(0 <= entry.header_offset < archive.start_dir for entry in entries):
+            raise BadZipFile("An entry lies outside the archive.")
+    except DAMAGE if storage else DAMAGE_IN_MEMORY:
+        yield row["name"], None, 0, 0, None, None
+        return
+    groups = [list(group) for _, group in groupby(entries, lambda entry: entry.header_offset // share_bytes)]
+    starts = [group[0].header_offset for group in groups]
+    for group, start, end in zip(groups, starts, [*starts[1:], archive.start_dir]):
+        described = [
+            (entry.orig_filename, _counts(archive, entry), *(getattr(entry, number) for number in ENTRY_NUMBERS))
+            for entry in group
+        ]
+        yield row["name"], row.get("path"), start, end, content and content[start:end], described
+
+
+def _open_share(share: dict, storage: Storage | None) -> tuple[ZipFile, list[ZipInfo]]:
+    """The share's bytes as an archive without a directory of its own, and the entries to read from it."""
+    content = share["content"]
+    if storage:
+        with storage.open()[0].open_input_file(share["path"]) as file:
+            content = file.read_at(share["end"] - share["start"], share["start"])
+    entries = [ZipInfo(described["filename"]) for described in share["entries"]]
+    for entry, described in zip(entries, share["entries"]):
+        for number in ENTRY_NUMBERS:
+            setattr(entry, number, described[number])
+        entry.header_offset -= share["start"]
+    return ZipFile(io.BytesIO(content + EMPTY_DIRECTORY)), entries
+
+
+def _check_share(share: dict, storage: Storage | None) -> Iterator[Member]:
+    if share["entries"] is None:
+        yield _unreadable(share)
+        return
+    archive, entries = _open_share(share, storage)
+    try:
+        _verify(archive, entries)
+    except DAMAGE_IN_MEMORY:
+        yield _unreadable(share)
 
 
-def _unpack_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _in_batches(row for name, file, share in _opened_shares(batches) for row in _members(name, file, share))
+def _unpack_share(share: dict, storage: Storage | None) -> Iterator[Member]:
+    archive, entries = _open_share(share, storage)
+    for entry, described in zip(entries, share["entries"]):
+        if described["counts"]:
+            yield share["name"], entry.filename, "ok", archive.read(entry)
 
 
-def _opened_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, BinaryIO, tuple[int, int]]]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            storage, path = open_storage(row["path"])
-            with io.BufferedReader(storage.open_input_file(path), BATCH_BYTES) as file:
-                yield row["archive_name"], file, (row["share"], row["shares"])
+def _verify(archive: ZipFile, entries: list[ZipInfo]) -> None:
+    """Read each entry to its end, which tests its checksum, without keeping it."""
+    for entry in entries:
+        with archive.open(entry) as member:
+            while member.read(BATCH_BYTES):
+                pass
 
 
-def _entries(archive: ZipFile, share: tuple[int, int]) -> list[ZipInfo]:
-    entries, (index, shares) = archive.infolist(), share
-    return entries[len(entries) * index // shares : len(entries) * (index + 1) // shares]
+def _counts(archive: ZipFile, entry: ZipInfo) -> bool:
+    return not entry.filename.endswith("/") and archive.getinfo(entry.filename) is entry
 
 
-def _is_sound(file: BinaryIO, damage: tuple[type[Exception], ...], share: tuple[int, int] = (0, 1)) -> bool:
-    """Read every entry of the share to its end, which verifies its checksum, without keeping it."""
-    try:
-        with ZipFile(file) as archive:
-            for entry in _entries(archive, share):
-                with archive.open(entry) as member:
-                    while member.read(BATCH_BYTES):
-                        pass
-    except damage:
-        return False
-    return True
-
-
-def _members(name: str, file: BinaryIO, share: tuple[int, int] = (0, 1)) -> Iterator[Member]:
-    with ZipFile(file) as archive:
-        for entry in _entries(archive, share):
-            if not entry.filename.endswith("/") and archive.getinfo(entry.filename) is entry:
-                yield name, entry.filename, "ok", archive.read(entry)
-
-
-def _unreadable(name: str) -> Member:
-    return name, "", "unreadable", None
-
-
-def _in_batches(members: Iterable[Member]) -> Iterator[pa.RecordBatch]:
-    """Hand members to Spark a few megabytes at a time, however much an archive holds."""
-    schema = pa.schema({"archive_name": "string", "member": "string", "status": "string", "content": "binary"})
-    rows, size = [], 0
-    for row in members:
-        rows.append(row)
-        size += sum(len(value or "") for value in row)
-        if size >= BATCH_BYTES:
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
-            rows, size = [], 0
-    if rows:
-        yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
+def _unreadable(row: dict) -> Member:
+    return row["name"], "", "unreadable", None

@@ -2,23 +2,12 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stumpline.scale.sizing import use_all_cores
-from stumpline.scale.workers import ship_with_tasks
 from stumpline.sources.datasets import FILES_SCHEMA, is_table_path
-from stumpline.sources.files import open_storage, scan_files
-from stumpline.sources.filesystem import Folder
-
-ship_with_tasks(__name__)
-
-# What Spark would skip or could not address in a file name, and the escape character itself.
-UNSAFE_IN_FILE_NAME = re.compile(r"^[._]|[%/:\x00-\x1f]|(?<=\._COPYING)_$")
+from stumpline.sources.files import Files, write_files
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -29,14 +18,14 @@ def read_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def scan_documents(spark: SparkSession, folder: str, escaped_names: bool = False) -> DataFrame:
-    """Each file under `folder` as one document, whatever its extension, named by its relative path.
+    """Each file under `folder` as one document, whatever its name or size, named by its relative path.
 
     The text is exactly the file's; it is null if that is not UTF-8. Pass `escaped_names` for a folder that
     `write_document_folder` made.
     """
-    name = F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B"))) if escaped_names else F.col("name")
+    name = unescaped_name("name") if escaped_names else F.col("name")
     body = F.try_validate_utf8(F.col("content").cast("string"))
-    return scan_files(spark, folder).select(name.alias("doc_id"), body.alias("body"))
+    return Files(spark, folder).read().select(name.alias("doc_id"), body.alias("body"))
 
 
 def describe_documents(documents: DataFrame) -> DataFrame:
@@ -52,26 +41,21 @@ def describe_documents(documents: DataFrame) -> DataFrame:
 def write_document_folder(documents: DataFrame, folder: str) -> int:
     """Write each non-empty body as a UTF-8 file in a new `folder`, and return how many there are.
 
-    This hands documents, such as quarantined ones, back to their senders. Characters that a file name cannot
-    carry are percent-escaped. A retried task writes the same bytes to the same names.
+    This hands documents, such as quarantined ones, back to their senders.
     """
-    target = Folder(documents.sparkSession, folder)
-    if target.children():
-        raise FileExistsError(f"{target.location} is not empty")
-    target.create()
-    location = target.location
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = open_storage(location)
-        for batch in batches:
-            for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["content"]):
-                with storage.open_output_stream(f"{root}/{_file_name(doc_id)}", compression=None) as file:
-                    file.write(content.as_buffer())
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    contents = documents.where("body <> ''").select("doc_id", F.col("body").cast("binary").alias("content"))
-    return contents.mapInArrow(write_files, "files long").agg(F.sum("files")).first()[0] or 0
-
-
-def _file_name(doc_id: str) -> str:
-    return UNSAFE_IN_FILE_NAME.sub(lambda unsafe: f"%{ord(unsafe.group()):02X}", doc_id)
+    contents = escaped_name("doc_id").alias("name"), F.col("body").cast("binary").alias("content")
+    return write_files(documents.where("body <> ''").select(*contents), folder)
+
+
+def escaped_name(column: str) -> Column:
+    """Any text as the name of one visible file: what a name cannot carry, or would be hidden by, is percent-escaped."""
+
+    def escaped(character: Column, position: Column) -> Column:
+        unsafe = character.rlike(r"[%/:\x00-\x1f]") | ((position == 0) & character.isin(".", "_"))
+        return F.when(unsafe, F.concat(F.lit("%"), F.hex(character))).otherwise(character)
+
+    return F.array_join(F.transform(F.split(column, ""), escaped), "")
+
+
+def unescaped_name(column: str) -> Column:
+    return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))

@@ -1,33 +1,148 @@
-"""Whole files as rows, and access to single files from inside a task."""
+"""Whole files as rows. Tasks list and read them, so no name, size or number of files hides one.
+
+Spark's own scans skip empty files and whatever starts with `.` or `_`, and keep the whole list in one process.
+"""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator, Sequence
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from stumpline.scale.scratch import stash
+from stumpline.scale.sizing import deal_by_size
 from stumpline.scale.workers import ship_with_tasks
 from stumpline.sources.filesystem import Folder
 
 ship_with_tasks(__name__)
 
+BATCH_BYTES = 8 << 20
+TASK_BYTES = 128 << 20
+# Opening a file takes about as long as reading this much of it.
+OPEN_COST_BYTES = 32 << 10
+# A row cannot hold much more.
+MOST_FILE_BYTES = 1 << 30
+
+ENTRIES = pa.schema({"name": "string", "path": "string", "length": "int64", "is_folder": "bool"})
+CONTENTS = pa.schema({"name": "string", "content": "binary"})
+
+
+class Storage:
+    """Reaches the files at or under one fully qualified Hadoop location through Arrow, also from inside a task."""
+
+    def __init__(self, location: str):
+        self._uri = quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@")
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Storage:
+        return cls(Folder(spark, location).location)
+
+    def open(self) -> tuple[FileSystem, str]:
+        """The file system, and the location's path within it."""
+        return FileSystem.from_uri(self._uri)
 
-def scan_files(spark: SparkSession, location: str) -> DataFrame:
-    """`name`, `path`, `length` and `content` of one file, or of all files under a folder.
 
-    `name` is the path relative to the folder. As in every Spark scan, empty files and names that start with
-    `.` or `_` are not data.
+class Files:
+    """One file, or all files under a folder, as they were when listed.
+
+    `entries` has each one's `name` relative to the folder, its `path` within the `storage`, and its `length`.
     """
-    prefix = f"{Folder(spark, location).location}/"
-    path = F.col("path")
-    name = F.when(path.startswith(prefix), F.substr(path, F.lit(len(prefix) + 1)))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(location))
-    return files.select(name.otherwise(F.substring_index(path, "/", -1)).alias("name"), path, "length", "content")
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.storage = Storage.at(spark, location)
+        self.entries = _list_by_level(spark, self.storage)
+
+    def read(self, entries: DataFrame | None = None, growth: int = 1) -> DataFrame:
+        """`name` and `content` of all files, or of some `entries`. The content of one above a gigabyte is null.
+
+        Tasks get fewer files if each byte will later grow to `growth` bytes.
+        """
+        storage, entries = self.storage, self.entries if entries is None else entries
+
+        def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes | None]]:
+            files, _ = storage.open()
+            for entry in rows_in(batches):
+                with files.open_input_stream(entry["path"], compression=None) as file:
+                    yield entry["name"], file.readall() if entry["length"] <= MOST_FILE_BYTES else None
+
+        work = entries.agg(F.sum(growth * F.col("length") + OPEN_COST_BYTES)).first()[0] or 0
+        dealt = deal_by_size(entries, "length", "name", least_tasks=work // TASK_BYTES)
+        return dealt.mapInArrow(lambda batches: in_batches(contents(batches), CONTENTS), from_arrow_schema(CONTENTS))
+
+
+def write_files(contents: DataFrame, folder: str) -> int:
+    """Write each `content` under its relative `name` in a new `folder`, and return how many files there are.
+
+    A retried task writes the same bytes to the same names.
+    """
+    target = Folder(contents.sparkSession, folder)
+    if target.children():
+        raise FileExistsError(f"{target.location} is not empty")
+    target.create()
+    storage = Storage(target.location)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = storage.open()
+        for batch in batches:
+            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+                if {"", ".", ".."} & set(name.split("/")):
+                    raise ValueError(f"'{name}' is not the name of a file inside the folder")
+                if "/" in name:
+                    files.create_dir(f"{root}/{name.rpartition('/')[0]}")
+                with files.open_output_stream(f"{root}/{name}", compression=None) as file:
+                    file.write(content.as_py() or b"")
+            yield pa.record_batch({"files": [batch.num_rows]})
+
+    return contents.select("name", "content").mapInArrow(write, "files long").agg(F.sum("files")).first()[0] or 0
+
+
+def rows_in(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """One row at a time, so that large values are not all copied at once."""
+    for batch in batches:
+        for values in zip(*batch.columns):
+            yield {name: value.as_py() for name, value in zip(batch.column_names, values)}
+
+
+def in_batches(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Hand rows to Spark a few megabytes at a time, however many and however large they are."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(value) for value in row if isinstance(value, str | bytes | list))
+        if size >= BATCH_BYTES:
+            yield pa.record_batch([list(column) for column in zip(*held)], schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch([list(column) for column in zip(*held)], schema=schema)
+
+
+def _list_by_level(spark: SparkSession, storage: Storage) -> DataFrame:
+    """Each job lists the folders that the job before it found."""
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        files, root = storage.open()
+        for folder in rows_in(batches):
+            for found in files.get_file_info(FileSelector(folder["path"])):
+                yield _entry(found, found.path.removeprefix(root).lstrip("/"))
+
+    files, root = storage.open()
+    top = files.get_file_info(root)
+    if top.type == FileType.NotFound:
+        raise FileNotFoundError(root)
+    level = spark.createDataFrame(pa.table([[value] for value in _entry(top, top.base_name)], schema=ENTRIES))
+    entries, folders = level, int(top.type == FileType.Directory)
+    while folders:
+        parents = level.where("is_folder").repartition(min(folders, 4 * spark.sparkContext.defaultParallelism))
+        level = stash(parents.mapInArrow(lambda batches: in_batches(children(batches), ENTRIES), level.schema))
+        entries, folders = entries.union(level), level.where("is_folder").count()
+    return entries.where("NOT is_folder").drop("is_folder")
 
 
-def open_storage(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system for a fully qualified Hadoop path, and the path within it."""
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
+def _entry(found: FileInfo, name: str) -> tuple[str, str, int, bool]:
+    return name, found.path, found.size or 0, found.type == FileType.Directory

@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stumpline import TableFolder
-from stumpline.sources.archives import member_documents, read_archives, scan_archives, unpack
+from stumpline.sources.archives import member_documents, read_archives, unpack, unpack_files
 from stumpline.sources.datasets import ARCHIVES_SCHEMA, FILES_SCHEMA
 from stumpline.sources.documents import read_documents, scan_documents, write_document_folder
+from stumpline.sources.files import Files, write_files
+from tests.support.by_hand import RawData
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.documents import match_text, odd_archives, zipped
+from tests.support.documents import match_text, odd_archives, write_raw_tables, zipped
 
 ODD_NAMES = [
     "a.json",
@@ -57,18 +59,32 @@ def test_an_empty_folder_has_no_documents_and_no_archives(spark, tmp_path):
     assert read_documents(spark, str(tmp_path)).count() == read_archives(spark, str(tmp_path)).count() == 0
 
 
-@pytest.mark.parametrize("share_bytes", [10**9, 700])
-def test_zip_files_unpack_alike_whole_or_in_shares(spark, tmp_path, monkeypatch, share_bytes):
-    monkeypatch.setattr("stumpline.sources.archives.MOST_SHARE_BYTES", share_bytes)
+def test_a_missing_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_documents(spark, str(tmp_path / "typo"))
+
+
+def test_no_file_is_written_outside_its_folder(spark, tmp_path):
+    with pytest.raises(Exception, match="not the name of a file"):
+        write_files(spark.createDataFrame([("../up", b"")], "name string, content binary"), str(tmp_path / "inbox"))
+
+
+@pytest.mark.parametrize(("share_bytes", "held_bytes"), [(10**9, 10**9), (10**9, 0), (700, 10**9), (100, 10**9)])
+def test_zip_files_unpack_alike_whole_or_in_shares(spark, tmp_path, monkeypatch, share_bytes, held_bytes):
     archives = odd_archives([match_text(city=str(number)) for number in range(12)])
-    files = {name: content for name, content in archives.items() if content and "/" not in name}
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content)
-    members = scan_archives(spark, str(tmp_path), share_bytes)
-    assert_same_rows(members, unpack(spark.createDataFrame(files.items(), ARCHIVES_SCHEMA)))
-    assert_same_rows(
-        members.where("status = 'unreadable'").select("archive_name"), [("cut.zip",), ("damaged.zip",), ("text.zip",)]
-    )
+    archives |= {name: archives["mixed.zip"] for name in ("_2019.zip", ".partial/2020.zip")}
+    expected = RawData(write_raw_tables(tmp_path, [], archives, []))
+    assert sorted(expected.unreadable) == ["cut.zip", "damaged.zip", "empty.zip", "null.zip", "text.zip"]
+    members = [(*key, "ok", content) for key, content in expected.members.items()]
+    members += [(name, "", "unreadable", None) for name in expected.unreadable]
+    for name, content in archives.items():
+        (tmp_path / "downloads" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "downloads" / name).write_bytes(content or b"")
+
+    monkeypatch.setattr("stumpline.sources.archives.MOST_SHARE_BYTES", share_bytes)
+    monkeypatch.setattr("stumpline.sources.archives.MOST_HELD_BYTES", held_bytes)
+    assert_same_rows(unpack_files(Files(spark, str(tmp_path / "downloads")), share_bytes), members)
+    assert_same_rows(unpack(spark.createDataFrame(archives.items(), ARCHIVES_SCHEMA), share_bytes), members)
 
 
 @pytest.mark.parametrize("small_archives", [0, 20])
@@ -76,7 +92,7 @@ def test_a_zip_file_with_most_of_the_input_is_unpacked_by_many_tasks(spark, tmp_
     (tmp_path / "all.zip").write_bytes(zipped((f"{number}.json", match_text()) for number in range(400)))
     for number in range(small_archives):
         (tmp_path / f"{number}.zip").write_bytes(zipped([("a.json", match_text())]))
-    documents = member_documents(scan_archives(spark, str(tmp_path), least_share_bytes=2000))
+    documents = member_documents(unpack_files(Files(spark, str(tmp_path)), least_share_bytes=2000))
     names, tasks = zip(*rows_of(documents.select("doc_id", F.spark_partition_id())))
     assert sorted(names)[small_archives:] == sorted(f"all.zip!/{number}.json" for number in range(400))
     assert max(Counter(tasks).values()) <= 1.5 * len(names) / spark.sparkContext.defaultParallelism
