@@ -11,18 +11,20 @@ from stumpline.operators.frames import present
 from stumpline.operators.teams.games import games_of, sides_with_form
 from stumpline.scale.scratch import stash
 
-MEMORY_DAYS = 5 * 365
 # Every team starts from this many wins and as many losses, so that a short record says little.
 PRIOR_RESULTS = 4
 FEATURES = ("record_gap",)
 
 
-def examples(tables: MatchTables) -> DataFrame:
-    """Each dated, decided game with its `year`, whether `a_won`, and the gap between the sides' earlier records."""
+def examples(tables: MatchTables, memory_days: int = 5 * 365) -> DataFrame:
+    """Each dated, decided game with its `year`, whether `a_won`, and the gap between the sides' earlier records.
+
+    A record reaches back `memory_days` from the game.
+    """
     decided = stash(present(games_of(tables), "winner", "match_date"))
     log_odds = f"ln((prior_wins + {PRIOR_RESULTS}) / (prior_games - prior_wins + {PRIOR_RESULTS}))"
     return (
-        sides_with_form(decided, MEMORY_DAYS)
+        sides_with_form(decided, memory_days)
         .groupBy("matches_id", "year", "team_a", "team_b", F.expr("winner = team_a AS a_won"))
         .agg(F.expr(f"sum(if(name = team_a, 1, -1) * {log_odds}) AS record_gap"))
     )

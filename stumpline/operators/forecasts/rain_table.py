@@ -33,10 +33,11 @@ def resource_cells(tables: MatchTables, overs: int = 20) -> DataFrame:
     )
 
 
-def resource_table(tables: MatchTables, overs: int = 20) -> DataFrame:
+def resource_table(tables: MatchTables, overs: int = 20, most_sweeps: int = MOST_SWEEPS) -> DataFrame:
     """The full grid, with `expected_runs` that never fall with more overs left nor rise with more wickets down.
 
-    Spark reduces all overs to at most `overs` x 10 cell means. The table is their weighted isotonic regression.
+    Spark reduces all overs to at most `overs` x 10 cell means. The table is their weighted isotonic regression,
+    which sweeps rows and columns in turn until they agree, or `most_sweeps` times.
     """
     shape = (overs, WICKETS_PER_INNINGS)
     counts, means = np.zeros(shape, dtype=np.int64), np.zeros(shape)
@@ -48,7 +49,7 @@ def resource_table(tables: MatchTables, overs: int = 20) -> DataFrame:
     overs_left, in_hand = np.indices(shape) + 1
     resources = overs_left * np.sqrt(in_hand)
     guess = resources * (counts * means).sum() / max((counts * resources).sum(), 1)
-    fitted = isotonic_grid(np.where(counts > 0, means, guess), np.maximum(counts, UNOBSERVED_WEIGHT))
+    fitted = isotonic_grid(np.where(counts > 0, means, guess), np.maximum(counts, UNOBSERVED_WEIGHT), most_sweeps)
     grid = {
         "overs_left": overs_left.astype(np.int32),
         "wickets_down": (WICKETS_PER_INNINGS - in_hand).astype(np.int32),
@@ -58,10 +59,10 @@ def resource_table(tables: MatchTables, overs: int = 20) -> DataFrame:
     return tables.overs.sparkSession.createDataFrame(pa.table({name: values.ravel() for name, values in grid.items()}))
 
 
-def isotonic_grid(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def isotonic_grid(values: np.ndarray, weights: np.ndarray, most_sweeps: int = MOST_SWEEPS) -> np.ndarray:
     """The grid nearest to `values` that never falls along either axis (Dykstra and Robertson, 1982)."""
     row_shift, column_shift = np.zeros_like(values), np.zeros_like(values)
-    for _ in range(MOST_SWEEPS):
+    for _ in range(most_sweeps):
         by_rows = _isotonic_rows(values + column_shift, weights)
         row_shift = by_rows - values - column_shift
         by_columns = _isotonic_rows((values + row_shift).T, weights.T).T

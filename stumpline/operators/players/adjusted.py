@@ -13,6 +13,7 @@ from stumpline.scale.scratch import stash
 from stumpline.scale.skew import find_hot_keys, salted_join, splittable_join
 
 PAIR = ("batter", "bowler")
+TURNS_BETWEEN_CHECKPOINTS = 3
 
 
 def opponent_adjusted_batting(tables: MatchTables, iterations: int = 10, prior_balls: int = 60) -> DataFrame:
@@ -20,7 +21,7 @@ def opponent_adjusted_batting(tables: MatchTables, iterations: int = 10, prior_b
 
     The runs of a ball are modelled as the overall mean plus a batter's and a bowler's effect, fitted in turns.
     `prior_balls` average balls are added to every player, which keeps short records near the mean. The fit reads
-    one row per pair of players rather than the balls, and Spark reuses the shuffle of those rows in every turn.
+    one row per pair of players rather than the balls, and Spark reuses their shuffle from one checkpoint to the next.
     """
     pairs = stash(_pair_totals(tables))
     mean = pairs.agg(F.sum("runs") / F.sum("balls")).first()[0] or 0.0
@@ -28,18 +29,19 @@ def opponent_adjusted_batting(tables: MatchTables, iterations: int = 10, prior_b
     effect = F.sum(F.col("runs") - F.col("balls") * (mean + F.col("effect"))) / (F.sum("balls") + prior_balls)
 
     def facing(effects: DataFrame, role: str) -> DataFrame:
-        return salted_join(pairs, effects.hint("shuffle_hash"), role, hot_players[role], "inner")
+        return salted_join(pairs, effects, role, hot_players[role], "inner")
 
     against_bowlers = pairs.withColumn("effect", F.lit(0.0))
-    for _ in range(iterations - 1):
-        against_batters = facing(against_bowlers.groupBy("batter").agg(effect.alias("effect")), "batter")
+    for turn in range(1, iterations):
+        batting = against_bowlers.groupBy("batter").agg(effect.alias("effect"))
+        against_batters = facing(batting if turn % TURNS_BETWEEN_CHECKPOINTS else stash(batting), "batter")
         against_bowlers = facing(against_batters.groupBy("bowler").agg(effect.alias("effect")), "bowler")
     batters = against_bowlers.groupBy("batter").agg(
         *sums("balls"),
         strike_rate(F.sum("runs"), F.sum("balls")).alias("strike_rate"),
         (100 * (mean + effect)).alias("adjusted_strike_rate"),
     )
-    return tables.players.selectExpr("id AS batter", "name").join(batters.hint("shuffle_hash"), "batter").drop("batter")
+    return tables.players.selectExpr("id AS batter", "name").join(batters, "batter").drop("batter")
 
 
 def _pair_totals(tables: MatchTables) -> DataFrame:

@@ -66,19 +66,26 @@ def resolve_identities(tables: MatchTables) -> DataFrame:
 
 def _roster_entries(tables: MatchTables) -> DataFrame:
     matches = dated_matches(tables).select("matches_id", "match_date", "gender")
-    teams = tables.teams.join(matches, "matches_id", "left").select(
+    teams = _with_folded_name(tables.teams).join(matches, "matches_id", "left").select(
         F.col("id").alias("team_id"),
         "matches_id",
         "match_date",
-        fold_name("name").alias("team"),
+        F.col("folded").alias("team"),
         F.expr("coalesce(lower(trim(gender)), '') AS listed_gender"),
         F.expr("team_type <=> 'international' AS national"),
     )
-    spelling = F.nullif(fold_name("name"), F.lit("")).alias("spelling")
-    players = tables.players.select(F.col("id").alias("player_id"), "name", spelling, "team_id")
+    spelling = F.nullif("folded", F.lit("")).alias("spelling")
+    players = _with_folded_name(tables.players).select(F.col("id").alias("player_id"), "name", spelling, "team_id")
     return players.join(teams, "team_id", "left").drop("team_id")
 
 
+def _with_folded_name(rows: DataFrame) -> DataFrame:
+    """Add `folded`. Only names beyond ASCII need more than lower-casing, and each of those is folded once."""
+    unusual = rows.select("name").where("octet_length(name) > length(name)").distinct()
+    folded = rows.join(stash(unusual.withColumn("folded", fold_name("name"))), "name", "left")
+    return folded.withColumn("folded", F.expr("coalesce(folded, lower(trim(name)))"))
+
+
 def _usages(entries: DataFrame) -> DataFrame:
     """In how many `rows` each team lists each name that is no stand-in, exactly as written."""
     traceable = present(entries, "spelling", "team")

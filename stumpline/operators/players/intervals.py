@@ -14,8 +14,6 @@ from stumpline.scale.workers import ship_with_tasks
 ship_with_tasks(__name__)
 
 DRAWS_AT_ONCE = 2_000_000
-# Beyond this many innings per distinct score, drawing how often each score comes up beats drawing each innings.
-INNINGS_PER_SCORE = 8
 
 
 def strike_rate_intervals(
@@ -47,16 +45,11 @@ def strike_rate_intervals(
 
 
 def _redrawn_rates(seed: int, runs: np.ndarray, balls: np.ndarray, times: np.ndarray, resamples: int) -> np.ndarray:
+    """Drawing how often each score comes up is the same as drawing each innings."""
     random, innings = np.random.default_rng(abs(seed)), int(times.sum())
-    by_counts = innings > INNINGS_PER_SCORE * len(times)
-    at_once = max(1, DRAWS_AT_ONCE // (len(times) if by_counts else innings))
+    at_once = max(1, DRAWS_AT_ONCE // len(times))
     rates = []
     for done in range(0, resamples, at_once):
-        size = min(at_once, resamples - done)
-        if by_counts:
-            counts = random.multinomial(innings, times / innings, size)
-            rates.append(100 * (counts @ runs) / (counts @ balls))
-        else:
-            picks = random.integers(innings, size=(size, innings))
-            rates.append(100 * np.repeat(runs, times)[picks].sum(axis=1) / np.repeat(balls, times)[picks].sum(axis=1))
+        counts = random.multinomial(innings, times / innings, min(at_once, resamples - done))
+        rates.append(100 * (counts @ runs) / (counts @ balls))
     return np.concatenate(rates)

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import sums
 from stumpline.model import MatchTables
 from stumpline.operators.frames import present
-from stumpline.scale.scratch import materialize
-from stumpline.scale.workers import side_by_side
+from stumpline.scale.scratch import stash
 
 SHOTS = {"dot_share": "runs_batter = 0", "single_share": "runs_batter = 1", "boundary_share": "runs_batter IN (4, 6)"}
-BATTERS_PER_TASK = 200_000
+# Shares and squared distances are added up in these parts of one.
+UNIT = 2**28
 
 
 def shot_shares(tables: MatchTables, min_balls: int = 60) -> DataFrame:
@@ -30,20 +29,61 @@ def shot_shares(tables: MatchTables, min_balls: int = 60) -> DataFrame:
     return batters.where(F.col("balls") >= min_balls)
 
 
-def cluster_styles(shares: DataFrame, styles: int = 4, starts: int = 4) -> DataFrame:
-    """Add each batter's `style` by k-means, the best of several starts. Style 0 leaves the fewest balls unscored."""
-    shares = materialize(shares)
-    batters = shares.count()
-    if batters == 0:
+def cluster_styles(shares: DataFrame, styles: int = 4, starts: int = 8, iterations: int = 12) -> DataFrame:
+    """Add each batter's `style` by k-means, the best of several starts. Style 0 leaves the fewest balls unscored.
+
+    Each step is one aggregate over all batters, which serves all starts at once. Draws follow from the names and sums
+    are of whole numbers, so neither the size of the data nor its partitioning changes the method or the result.
+    """
+    shares = stash(shares)
+    if shares.isEmpty():
         return shares.withColumn("style", F.lit(0))
-    # Seeding samples each partition, so the layout must follow from the data alone for runs to agree.
-    laid_out = shares.repartition(1 + batters // BATTERS_PER_TASK, "name").sortWithinPartitions("name")
-    points = materialize(laid_out.select(array_to_vector(F.array(*SHOTS)).alias("features")))
-    models = side_by_side(shares.sparkSession, lambda seed: KMeans(k=styles, seed=seed).fit(points), range(starts))
-    best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9e}"))
-    return shares.withColumn("style", _nearest(sorted(centre.round(12).tolist() for centre in best.clusterCenters())))
+    trials = shares.select(*SHOTS, "name", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))).alias("start"))
+    centres = _seeds(trials, styles, starts)
+    for _ in range(iterations):
+        centres, costs = _improved(trials, centres)
+    distances = _distances(_literal(sorted(centres[np.argmin(costs)].tolist())))
+    return shares.withColumn("style", _nearest(distances))
+
+
+def _seeds(trials: DataFrame, styles: int, starts: int) -> np.ndarray:
+    """k-means++: each next centre is a batter drawn with a chance in proportion to their squared distance."""
+    centres = np.zeros((starts, 0, len(SHOTS)))
+    for style in range(styles):
+        uniform = (F.pmod(F.xxhash64("name", "start", F.lit(style)), F.lit(UNIT)) + 0.5) / UNIT
+        distance = F.array_min(_distances(_literal(centres.tolist())[F.col("start")])) if style else F.lit(1.0)
+        race = F.struct((distance / -F.log(uniform)).alias("speed"), F.array(*SHOTS).alias("point"))
+        drawn = sorted(trials.groupBy("start").agg(F.max(race)["point"]).collect())
+        centres = np.concatenate([centres, [[point] for _, point in drawn]], axis=1)
+    return centres
+
+
+def _improved(trials: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each centre moved to the mean of its batters, and each start's summed squared distances before the move."""
+    measured = trials.withColumn("distances", _distances(_literal(centres.tolist())[F.col("start")]))
+    amounts = [F.array_min("distances"), *map(F.col, SHOTS)]
+    groups = measured.groupBy("start", _nearest(F.col("distances"))).agg(
+        F.count("*"), *(F.sum((amount * UNIT).cast("long")) for amount in amounts)
+    )
+    moved, costs = centres.copy(), np.zeros(len(centres), np.int64)
+    for start, style, batters, cost, *totals in groups.collect():
+        moved[start, style] = np.array(totals) / (batters * UNIT)
+        costs[start] += cost
+    return moved, costs
+
+
+def _literal(nested: list) -> Column:
+    """Nested lists of numbers as one constant."""
+
+    def as_sql(value: list | float) -> str:
+        return f"array({', '.join(map(as_sql, value))})" if isinstance(value, list) else f"{value!r}D"
+
+    return F.expr(as_sql(nested))
+
+
+def _distances(centres: Column) -> Column:
+    return F.transform(centres, lambda centre: sum((F.col(name) - centre[at]) ** 2 for at, name in enumerate(SHOTS)))
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    distances = F.array(*(sum((F.col(name) - at) ** 2 for name, at in zip(SHOTS, centre)) for centre in centres))
+def _nearest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -1,8 +1,7 @@
 """Ratings that weigh each result by the strength of the opponent.
 
-Both models take many small steps in sequence, and a shuffle per step would cost far more than the arithmetic.
-Teams only ever affect their own pool, so Spark finds the pools and deals them out to tasks, which take all steps
-at once. A pool too large for that takes the same steps as joins across the cluster.
+Both models take many small steps in sequence. In a step, each team sends its rating to its opponents and to itself,
+and then combines what it received. That is one shuffle, with one row per opponent however many games were played.
 """
 
 from __future__ import annotations
@@ -10,24 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stumpline.functions.scoring import sums
-from stumpline.operators.frames import present, stacked
+from stumpline.operators.frames import present
 from stumpline.operators.teams.games import by_side
-from stumpline.scale.components import component_roots, with_component
-from stumpline.scale.scratch import materialize, stash
-from stumpline.scale.sizing import spread
-from stumpline.scale.workers import ship_with_tasks
+from stumpline.scale.scratch import stash
 
-ship_with_tasks(__name__)
-
-MOST_PAIRINGS_PER_TASK = 500_000
-# Most pools are one small league. They are rated in bundles of about this size, as one array operation.
-PAIRINGS_PER_BUNDLE = 2_000
+STEPS_BETWEEN_CHECKPOINTS = 6
 
 ELO_START = 1500.0
 ELO_SCALE = 400
@@ -35,17 +24,15 @@ ELO_STEP = 32
 
 
 class RatingModel(NamedTuple):
-    """One step of a rating, in arithmetic that works on Spark columns and numpy arrays alike."""
-
     start: float
     steps_per_period: int
     # (own rating, opponent's rating, games between them, wins among those) -> what that opponent contributes
-    contribution: Callable
+    contribution: Callable[[Column, Column, Column, Column], Column]
     # (own rating, summed contributions, all games, all wins) -> new rating
-    update: Callable
+    update: Callable[[Column, Column, Column, Column], Column]
 
 
-def elo_ratings(games: DataFrame, most_pairings_per_task: int = MOST_PAIRINGS_PER_TASK) -> DataFrame:
+def elo_ratings(games: DataFrame) -> DataFrame:
     """Each team's Elo `rating` after every `month` in which it had a decided game.
 
     All games of a month use the ratings from its start, and the rating moves by their mean surprise.
@@ -56,14 +43,11 @@ def elo_ratings(games: DataFrame, most_pairings_per_task: int = MOST_PAIRINGS_PE
         contribution=lambda own, other, games, wins: wins - games / (1 + 10 ** ((other - own) / ELO_SCALE)),
         update=lambda own, surprise, games, wins: own + ELO_STEP * surprise / games,
     )
-    monthly = games.withColumn("period", F.unix_date(F.trunc("match_date", "month")))
-    rated = _rate(monthly, ["gender"], model, most_pairings_per_task)
+    rated = _rate(games.withColumn("period", F.unix_date(F.trunc("match_date", "month"))), ["gender"], model)
     return rated.select("name", "gender", F.date_from_unix_date("period").alias("month"), "games", "rating")
 
 
-def team_strengths(
-    games: DataFrame, iterations: int = 20, most_pairings_per_task: int = MOST_PAIRINGS_PER_TASK
-) -> DataFrame:
+def team_strengths(games: DataFrame, iterations: int = 20) -> DataFrame:
     """Each team's Bradley-Terry `strength` per year.
 
     Every team is also given one win and one loss against an imaginary opponent of strength 1, which keeps the
@@ -75,75 +59,65 @@ def team_strengths(
         contribution=lambda own, other, games, wins: games / (own + other),
         update=lambda own, exposure, games, wins: (wins + 1) / (2 / (own + 1) + exposure),
     )
-    rated = _rate(games.withColumn("period", F.lit(0)), ["year", "gender"], model, most_pairings_per_task)
+    rated = _rate(games.withColumn("period", F.lit(0)), ["year", "gender"], model)
     return rated.select("name", "year", "gender", "games", "wins", F.col("rating").alias("strength"))
 
 
-def _rate(games: DataFrame, scope: Sequence[str], model: RatingModel, most_pairings_per_task: int) -> DataFrame:
-    """`games`, `wins` and `rating` of each team and `period`. Each value of `scope` is rated alone."""
-    pairings = stash(
-        by_side(present(games, "winner", "match_date"))
-        .groupBy(*scope, "period", "name", F.expr("if(name = team_a, team_b, team_a) AS opponent"))
-        .agg(F.count("*").alias("games"), F.count_if("won").alias("wins"))
-    )
-    pool = [*scope, "pool"]
-    pooled = with_component(pairings, component_roots(pairings, scope, "name", "opponent"), "name", "pool")
-    sizes = pooled.groupBy(pool).agg(F.count("*").alias("pairings"))
-    total, largest = (value or 0 for value in sizes.agg(F.sum("pairings"), F.max("pairings")).first())
-    bundles = 1 + total // PAIRINGS_PER_BUNDLE
-    if largest <= most_pairings_per_task:
-        return _rate_in_tasks(pooled, scope, model, bundles)
-    oversized = stash(sizes.where(F.col("pairings") > most_pairings_per_task).select(pool))
-    rated = _rate_in_tasks(pooled.join(oversized, pool, "left_anti"), scope, model, bundles)
-    return rated.unionByName(_rate_with_joins(pooled.join(oversized, pool, "left_semi"), scope, model))
-
-
-def _rate_in_tasks(pooled: DataFrame, scope: Sequence[str], model: RatingModel, bundles: int) -> DataFrame:
-    def rate_bundle(pairings: pd.DataFrame) -> pd.DataFrame:
-        pairings = pairings.sort_values(["period", "name", "opponent"], ignore_index=True)
-        sides = [pd.MultiIndex.from_frame(pairings[[*scope, side]]) for side in ("name", "opponent")]
-        teams = sides[0].unique()
-        own, other = map(teams.get_indexer, sides)
-        games, wins = pairings["games"].to_numpy(), pairings["wins"].to_numpy()
-        ratings, after_period = np.full(len(teams), model.start), np.empty(len(pairings))
-        for rows in np.split(np.arange(len(pairings)), np.flatnonzero(np.diff(pairings["period"])) + 1):
-            active, slot = np.unique(own[rows], return_inverse=True)
-            record = np.bincount(slot, games[rows]), np.bincount(slot, wins[rows])
-            for _ in range(model.steps_per_period):
-                parts = model.contribution(ratings[own[rows]], ratings[other[rows]], games[rows], wins[rows])
-                ratings[active] = model.update(ratings[active], np.bincount(slot, parts), *record)
-            after_period[rows] = ratings[own[rows]]
-        by_team = pairings.assign(rating=after_period).groupby([*scope, "period", "name"], as_index=False)
-        return by_team.agg({"games": "sum", "wins": "sum", "rating": "first"})
-
-    schema = pooled.select(*scope, "period", "name", "games", "wins", F.lit(0.0).alias("rating")).schema
-    bundled = pooled.withColumn("bundle", F.pmod(F.xxhash64(*scope, "pool"), F.lit(bundles))).drop("pool")
-    return spread(bundled, "bundle").groupBy("bundle").applyInPandas(rate_bundle, schema)
-
-
-def _rate_with_joins(pairings: DataFrame, scope: Sequence[str], model: RatingModel) -> DataFrame:
+def _rate(games: DataFrame, scope: Sequence[str], model: RatingModel) -> DataFrame:
+    """`games`, `wins` and `rating` of each team and `period`. Each value of `scope` is rated alone.
+
+    A team carries its results along as `history`, whose length the calendar bounds, so no step is read twice.
+    """
     team = [*scope, "name"]
-    pairings = stash(pairings.hint("rebalance", "period"), "period")
-    ratings = materialize(pairings.select(team).distinct().withColumn("rating", F.lit(model.start)))
-    history = []
-    for (period,) in sorted(pairings.select("period").distinct().collect()):
-        played = pairings.where(F.col("period") == period)
-        active = ratings
-        for _ in range(model.steps_per_period):
-            active = materialize(_step(played, active.select(*team, "rating"), scope, model))
-        history.append(active)
-        ratings = materialize(ratings.join(active, team, "left_anti").unionByName(active.select(*team, "rating")))
-    return stacked(history)
-
-
-def _step(played: DataFrame, ratings: DataFrame, scope: Sequence[str], model: RatingModel) -> DataFrame:
-    """New ratings for the teams in `played`. A busy team has one row per opponent, not per game."""
-    own, other, games, wins = map(F.col, ("own", "other", "games", "wins"))
+    pairings = stash(_pairings(games, scope).hint("rebalance", "period"), "period")
+    no_history = F.array().cast("array<struct<period int, games long, wins long, rating double>>")
+    ratings = pairings.select(team).distinct().withColumns({"rating": F.lit(model.start), "history": no_history})
+    periods = sorted(period for (period,) in pairings.select("period").distinct().collect())
+    steps = [(period, step) for period in periods for step in range(1, model.steps_per_period + 1)]
+    advance = _step(scope, model)
+    for done, (period, step) in enumerate(steps, start=1):
+        ratings = advance(ratings, pairings.where(f"period = {period}"), step == model.steps_per_period)
+        if done % STEPS_BETWEEN_CHECKPOINTS == 0:
+            ratings = stash(ratings)
+    return ratings.select(*team, F.inline("history"))
+
+
+def _pairings(games: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Who sends a rating, as `name`, to which `receiver` in each period, with the receiver's games and wins there.
+
+    Every team that plays in a period is also paired with itself, with no games.
+    """
+    sides = by_side(present(games, "winner", "match_date")).withColumnRenamed("name", "receiver")
+    senders = "explode(array(team_a, team_b)) AS name"
     return (
-        played.join(ratings.toDF(*scope, "opponent", "other"), [*scope, "opponent"])
-        .join(ratings.toDF(*scope, "name", "own"), [*scope, "name"])
-        .groupBy(*scope, "period", "name", "own")
-        .agg(F.sum(model.contribution(own, other, games, wins)).alias("contributed"), *sums("games", "wins"))
-        .withColumn("rating", model.update(own, F.col("contributed"), games, wins))
-        .drop("own", "contributed")
+        sides.selectExpr(*scope, "period", "receiver", "won", senders)
+        .groupBy(*scope, "period", "name", "receiver")
+        .agg(F.expr("count_if(name <> receiver) AS games"), F.expr("count_if(name <> receiver AND won) AS wins"))
     )
+
+
+def _step(scope: Sequence[str], model: RatingModel) -> Callable[[DataFrame, DataFrame, bool], DataFrame]:
+    """A function from all ratings and some pairings to the new ratings, which it may also add to the history."""
+    team = [*scope, "name"]
+    is_own = F.col("games") == 0
+    own = F.max(F.when(is_own, F.col("rating"))).over(Window.partitionBy(team))
+    contribution = F.when(~is_own, model.contribution(*map(F.col, ("own", "rating", "games", "wins"))))
+    games, wins = F.sum("games").alias("games"), F.sum("wins").alias("wins")
+    rating = F.coalesce(model.update(F.max("own"), F.sum(contribution), games, wins), F.max("own")).alias("rating")
+    history = F.any_value("history", True).alias("history")
+    result = F.struct(F.max("period").alias("period"), games, wins, rating)
+    extended = F.when(games > 0, F.array_append(history, result)).otherwise(history).alias("history")
+
+    def advance(ratings: DataFrame, pairings: DataFrame, record: bool) -> DataFrame:
+        messages = ratings.join(pairings, team, "left").selectExpr(
+            *scope,
+            "coalesce(receiver, name) AS name",
+            "coalesce(games, 0) AS games",
+            "if(games > 0, NULL, history) AS history",
+            "period",
+            "wins",
+            "rating",
+        )
+        return messages.withColumn("own", own).groupBy(team).agg(rating, extended if record else history)
+
+    return advance

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Hashable, Mapping, Sequence
+from functools import lru_cache
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.scale.scratch import stash
 from stumpline.scale.sizing import is_small
 
 # The session setting for how many rows of one key a task should take at most.
@@ -15,11 +18,8 @@ ROWS_PER_KEY = "spark.stumpline.rowsPerKey"
 DEFAULT_ROWS_PER_KEY = 250_000
 # A key at that limit shows up about this often in the sample.
 SAMPLED_ROWS_PER_KEY = 250
-# Further hot keys are left to adaptive execution.
-MOST_SALTED_KEYS = 500
 # No shuffle has so many partitions that further salts would spread a key more evenly.
 MOST_SALTS = 1_000_000
-ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 HotKeys = Mapping[Hashable, int]
 
@@ -27,17 +27,19 @@ HotKeys = Mapping[Hashable, int]
 def find_hot_keys(rows: DataFrame, key: str, locate: Callable[[DataFrame], DataFrame] | None = None) -> HotKeys:
     """The values of `key` with too many rows for one task, each with the number of tasks it needs.
 
-    The answer comes from a sample and only steers where rows go: a key that is missed is still processed in full.
-    If the rows get their key through a join, `locate` makes that join for the sample alone.
+    The answer comes from a sample and only steers where rows go. If the rows get their key through a join, `locate`
+    makes that join for the sample alone. Two keys per shuffle partition are enough: any key beyond those has less than
+    half an even partition's rows, so it cannot unbalance one.
     """
     if is_small(rows):
         return {}
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY)))
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY)))
     quota = min(limit, SAMPLED_ROWS_PER_KEY)
-    sample = rows.sample(quota / limit, seed=0)
+    sample = _sample_of(rows, quota / limit)
     keys = (locate(sample) if locate else sample).select(key).dropna()
-    counts = keys.groupBy(key).agg(F.count("*").alias("seen"))
-    busiest = counts.where(F.col("seen") > quota).orderBy(F.desc("seen")).limit(MOST_SALTED_KEYS)
+    counts = keys.groupBy(key).agg(F.count("*").alias("seen")).where(F.col("seen") > quota)
+    busiest = counts.orderBy(F.desc("seen")).limit(2 * int(settings.get("spark.sql.shuffle.partitions")))
     return {value: min(math.ceil(seen / quota), MOST_SALTS) for value, seen in busiest.collect()}
 
 
@@ -48,20 +50,30 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot_keys: HotKeys,
     """
     if not hot_keys and how == "inner":
         return rows.join(lookup, key)
-    salts = F.lit(1)
-    if hot_keys:
-        by_key = F.create_map(*(F.lit(item) for entry in hot_keys.items() for item in entry))
-        salts = F.when(F.col(key).isin(*hot_keys), by_key[F.col(key)]).otherwise(1)
-    row_hash = F.hash(*rows.columns)
-    scattered = rows.withColumn("_salt", F.when(F.isnull(key), row_hash).otherwise(F.pmod(row_hash, salts)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(repeated, [key, "_salt"], how).drop("_salt")
+    salt = F.when(F.isnull(key), F.hash(*rows.columns)).otherwise(F.pmod(F.hash(*rows.columns), "_salts"))
+    scattered = _with_salts(rows, key, hot_keys).withColumn("_salt", salt).drop("_salts")
+    repeated = _with_salts(lookup, key, hot_keys).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    return scattered.join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join so that adaptive execution can split a hot key, though `lookup` was itself grouped or joined by `keys`.
 
     It splits only joins that read both sides straight from a shuffle, and Spark would finish such a lookup inside
-    the join's stage. The `coalesce` moves no row, but makes it finish the lookup beforehand.
+    the join's stage. So the lookup is stored first, which also reveals its true size.
     """
-    return rows.join(lookup.coalesce(ANY_NUMBER_OF_PARTITIONS), list(keys), how)
+    return rows.join(lookup if is_small(lookup) else stash(lookup), list(keys), how)
+
+
+@lru_cache(maxsize=8)
+def _sample_of(rows: DataFrame, fraction: float) -> DataFrame:
+    """One scan of a table serves all searches for its hot keys."""
+    return stash(rows.sample(fraction, seed=0))
+
+
+def _with_salts(rows: DataFrame, key: str, hot_keys: HotKeys) -> DataFrame:
+    """Add `_salts`, the number of tasks over which each row's key is spread."""
+    if not hot_keys:
+        return rows.withColumn("_salts", F.lit(1))
+    salts = pa.table({key: list(hot_keys), "_salts": pa.array(hot_keys.values(), pa.int32())})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(salts)), key, "left").fillna(1, ["_salts"])

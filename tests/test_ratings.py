@@ -3,8 +3,6 @@
 from collections import defaultdict
 from itertools import groupby
 
-import pytest
-
 from stumpline.operators.teams import ratings
 from stumpline.operators.teams.games import games_of
 from stumpline.queries import players, teams
@@ -58,11 +56,8 @@ def test_team_strengths(spark, data_dir):
     assert_same_rows(teams.team_strengths(spark, data_dir), strengths_by_hand(data_dir))
 
 
-@pytest.mark.parametrize("most_pairings_per_task", [0, 20])
-def test_pools_too_large_for_a_task_get_the_same_ratings(spark, messy, most_pairings_per_task):
-    games = games_of(stored_tables(spark, messy))
-    assert_same_rows(ratings.elo_ratings(games, most_pairings_per_task), elo_by_hand(messy))
-    assert_same_rows(ratings.team_strengths(games, 5, most_pairings_per_task), strengths_by_hand(messy, 5))
+def test_strengths_take_exactly_the_steps_asked_for(spark, messy):
+    assert_same_rows(ratings.team_strengths(games_of(stored_tables(spark, messy)), 5), strengths_by_hand(messy, 5))
 
 
 def test_opponent_adjusted_batting(spark, data_dir):

@@ -98,7 +98,8 @@ def test_a_hot_group_meets_its_totals_in_many_tasks(spark, lopsided):
     assert len({row.task for row in joined if row.key == 0}) > 1
 
 
-def test_components_of_long_chains_and_stars_across_many_batches(spark, as_if_large):
+def test_components_of_long_chains_and_stars_across_many_batches(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("stumpline.scale.components.BYTES_AT_ONCE", 1)
     nodes = Random(0).sample(range(100_000), 3000)
     chain, star, pairs = nodes[:1500], nodes[1500:2500], nodes[2500:]
     edges = [*zip(chain, chain[1:]), *((max(star), node) for node in star), *zip(pairs[::2], pairs[1::2])]
