@@ -5,28 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions.scoring import BALLS_PER_OVER, WICKETS_PER_INNINGS, runs_per_over
+from stumpline.functions.scoring import BALLS_PER_OVER, WICKETS_PER_INNINGS
 from stumpline.model import MatchTables
 from stumpline.operators.context import with_match
 from stumpline.operators.frames import present
 from stumpline.operators.lookups import with_name
 from stumpline.operators.order_of_play import opening_innings
+from stumpline.operators.teams.games import games_of
 from stumpline.operators.totals import with_totals
 
 TABLE = ["event_name", "year", "gender"]
+OVER_LENGTH = f"if(balls_per_over > 0, balls_per_over, {BALLS_PER_OVER})"
 # A side that is bowled out counts as having used all its overs.
-BALLS_USED = f"if(wickets >= {WICKETS_PER_INNINGS}, {BALLS_PER_OVER} * bigint(overs), balls - illegal_balls)"
+OVERS_USED = f"if(wickets >= {WICKETS_PER_INNINGS}, overs, (balls - illegal_balls) / {OVER_LENGTH})"
 
 
 def net_run_rates(tables: MatchTables) -> DataFrame:
     """Per event, year, gender and team: the runs per over that it scored less those that it conceded.
 
-    A limited-overs match counts if two different sides faced a ball in its first two innings. Tie-breaks do not.
+    A limited-overs game counts if it was won or tied on the field and both sides faced a ball in its first two
+    innings. So one without a result is left out, and so is one with any method: an awarded game was not played out,
+    and the par score of a rain-rule game is not in the tables. Tie-breaks do not count. A repeated wicket row is one
+    dismissal, and a batter who retired hurt is not out.
     """
-    innings = present(with_match(tables, opening_innings(tables, 2), *TABLE, "overs"), *TABLE).where("overs > 0")
-    innings = with_name(tables, innings, "innings.team_id", how="inner")
-    played = with_totals(tables, innings, "inning_id", ["runs", "balls", "illegal_balls", "wickets"]).where("balls > 0")
-    side = F.struct("name", "runs", F.expr(BALLS_USED).alias("balls"))
+    innings = with_name(tables, opening_innings(tables, 2), "innings.team_id", how="inner")
+    innings = innings.join(_played_out(tables), "matches_id").where("name IN (team_a, team_b)")
+    dismissals = tables.wickets.where("kind IS DISTINCT FROM 'retired hurt'").select("delivery_id", "player_out_id")
+    scored = tables.replace(wickets=dismissals.distinct())
+    played = with_totals(scored, innings, "inning_id", ["runs", "balls", "illegal_balls", "wickets"]).where("balls > 0")
+    side = F.struct("name", "runs", F.expr(OVERS_USED).alias("overs"))
     records = (
         played.groupBy(*TABLE, "matches_id")
         .agg(F.min(side).alias("one"), F.max(side).alias("other"))
@@ -36,10 +43,19 @@ def net_run_rates(tables: MatchTables) -> DataFrame:
         .agg(
             F.count("*").alias("games"),
             F.sum("own.runs").alias("runs_for"),
-            F.sum("own.balls").alias("balls_faced"),
+            F.sum("own.overs").alias("overs_faced"),
             F.sum("opponent.runs").alias("runs_against"),
-            F.sum("opponent.balls").alias("balls_bowled"),
+            F.sum("opponent.overs").alias("overs_bowled"),
         )
     )
-    net_rate = runs_per_over("runs_for", "balls_faced") - runs_per_over("runs_against", "balls_bowled")
+    net_rate = F.try_divide("runs_for", "overs_faced") - F.try_divide("runs_against", "overs_bowled")
     return records.withColumn("net_run_rate", net_rate)
+
+
+def _played_out(tables: MatchTables) -> DataFrame:
+    """The limited-overs games of the points tables that were won or tied without any method."""
+    outcomes = tables.outcomes.groupBy("matches_id").agg(
+        F.max("method").alias("method"), F.expr("bool_or(result = 'tie') AS tied")
+    )
+    games = with_match(tables, present(games_of(tables), *TABLE), "overs", "balls_per_over").where("overs > 0")
+    return games.join(outcomes, "matches_id", "left").where("method IS NULL AND (winner IS NOT NULL OR tied)")

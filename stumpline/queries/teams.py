@@ -145,8 +145,9 @@ def event_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 def net_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's net run rate in every limited-overs competition and year.
 
-    That is the runs per over that it scored less those that it conceded. A side that is bowled out is charged all
-    its overs, and tie-break innings do not count.
+    That is the runs per over that it scored less those that it conceded. Only games that were won or tied on the field
+    count: not those without a result, awarded ones, or those settled by a rain rule. A side that is bowled out is
+    charged all its overs, a batter who retired hurt is not out, and tie-break innings do not count.
     """
     return run_rates.net_run_rates(stored_tables(spark, data_dir))
 

@@ -75,6 +75,8 @@ def _add_match(tables: dict[str, list[dict]], dice: Random) -> None:
         venue=maybe("North Oval", ""),
         event_name=maybe("Harbour Cup", "Shield"),
         match_number=maybe(1, 2),
+        toss_decision=maybe("bat", "field"),
+        balls_per_over=maybe(6, 6, 6, 5, 8, 0),
     )
     header = tables["matches"][-1]
     sides = dice.choice([2, 2, 2, 2, 2, 3, 4, 1, 0])
@@ -89,6 +91,7 @@ def _add_match(tables: dict[str, list[dict]], dice: Random) -> None:
         "outcomes",
         matches_id=match_id,
         method=dice.choice([None, None, None, None, "D/L", "D/L ", "d/l"]),
+        result=maybe(None, None, "tie", "no result"),
         by_runs=maybe(None, 0, 7),
         by_wickets=maybe(None, 8, 10),
         **{role: link("teams", teams) for role in ("winner_id", "bowl_out_id", "eliminator_id")},
