@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.model import BALL_ROLES, MatchTables
-from stumpline.operators.context import keyed_balls, through_overs, with_match_id
+from stumpline.operators.context import keyed_overs, with_match_id
 from stumpline.operators.frames import present
 from stumpline.operators.lookups import join_on_link
 from stumpline.operators.repairs.edits import Repair
@@ -25,15 +25,18 @@ def relink_to_own_match(tables: MatchTables) -> Repair:
     strays = stash(stray_players(tables))
     # Strays mostly lead to rows that were loaded earlier, so their range rules out most links before the second join.
     ranges = strays.groupBy("matches_id").agg(F.min("old_player_id").alias("low"), F.max("old_player_id").alias("high"))
-
-    def in_affected_matches(overs: DataFrame) -> DataFrame:
-        return splittable_join(with_match_id(tables, overs), ranges, ["matches_id"])
+    overs = splittable_join(with_match_id(tables, keyed_overs(tables)), ranges, ["matches_id"])
+    overs = overs.selectExpr("over_id", "matches_id AS own_match", "low", "high")
+    in_range = " OR ".join(f"{link} BETWEEN low AND high" for link in PLAYER_LINKS.values())
+    # This is the only shuffle of all balls. It sets the few suspects apart, and later steps read just those.
+    sorted_out = tables.deliveries.join(overs, "over_id", "left").withColumn("suspect", F.expr(f"({in_range}) IS TRUE"))
+    balls = stash(sorted_out.drop("low", "high"), "suspect")
 
     roles = [F.col(link).alias(role) for role, link in PLAYER_LINKS.items()]
     report = stash(
-        through_overs(tables, keyed_balls(tables), in_affected_matches)
-        .unpivot(["delivery_id", "matches_id", "low", "high"], roles, "role", "old_player_id")
-        .where("old_player_id BETWEEN low AND high")
+        balls.where("suspect")
+        .select(F.col("id").alias("delivery_id"), F.col("own_match").alias("matches_id"), *roles)
+        .unpivot(["delivery_id", "matches_id"], list(BALL_ROLES), "role", "old_player_id")
         .join(strays, ["matches_id", "old_player_id"])
         .select("delivery_id", "role", "matches_id", "old_player_id", "name", "new_player_id")
     )
@@ -42,10 +45,11 @@ def relink_to_own_match(tables: MatchTables) -> Repair:
         .groupBy(F.col("delivery_id").alias("id"))
         .agg(*(F.expr(f"max(new_player_id) FILTER (WHERE role = '{role}') AS new_{role}") for role in BALL_ROLES))
     )
-    relinked = tables.deliveries.join(fixes, "id", "left").withColumns(
+    relinked = balls.where("suspect").join(fixes, "id", "left").withColumns(
         {link: F.coalesce(f"new_{role}", link) for role, link in PLAYER_LINKS.items()}
     )
-    return Repair({"deliveries": relinked.select(tables.deliveries.columns)}, report)
+    columns = tables.deliveries.columns
+    return Repair({"deliveries": balls.where("NOT suspect").select(columns).union(relinked.select(columns))}, report)
 
 
 def stray_players(tables: MatchTables) -> DataFrame:

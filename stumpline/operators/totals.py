@@ -47,15 +47,16 @@ def ball_totals(tables: MatchTables, by: Sequence[str], measures: Sequence[str])
     """Sum the named `measures` by columns of the deliveries, or by `inning_id`. No sum is null.
 
     Few balls have a wicket or an extra. Those rows look up their ball and are then added in as rows of their
-    own, so that the deliveries are summed where they are read, in order of play, before any shuffle.
+    own, so that the deliveries are summed where they are read, in order of play, before any shuffle. If only wickets
+    and extras are measured, that second reading is not needed, and a group without any has no row.
     """
     keys = [innings_link(tables) if key == "inning_id" else key for key in by]
     amounts = [f"{BALL_MEASURES[name]} AS {name}" for name in measures if name in BALL_MEASURES]
-    entries = tables.deliveries.selectExpr(*keys, *amounts)
+    entries = [tables.deliveries.selectExpr(*keys, *amounts)] if amounts else []
     if events := events_per_ball(tables, measures):
         located = tables.deliveries.selectExpr("id AS delivery_id", *keys).join(stacked(events), "delivery_id")
-        entries = stacked([entries, located.drop("delivery_id")])
-    return roll_up(tables, entries, by, [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures])
+        entries.append(located.drop("delivery_id"))
+    return roll_up(tables, stacked(entries), by, [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures])
 
 
 def innings_link(tables: MatchTables) -> str:
