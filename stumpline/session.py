@@ -22,14 +22,18 @@ WRITE_DEFAULTS = {
     # A match document is about 25 KB. At the default cost of 4 MB a task would read only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
 }
-DEFAULTS = {
-    **WRITE_DEFAULTS,
+# Plans on the match tables are safe only with these, so opening the tables sets them in any session that has not.
+GUARDS = {
     # Consecutive ids shrink to a byte or two per row on disk. Judged by its files alone, a table of many
     # millions of rows would pass as small enough to broadcast.
     "spark.sql.sources.fileCompressionFactor": "16",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Split a skewed join partition even when the step after the join then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+DEFAULTS = {
+    **WRITE_DEFAULTS,
+    **GUARDS,
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # Join without sorting where the measured partitions of one side are small enough to hash.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
@@ -38,8 +42,12 @@ DEFAULTS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Settings given to spark-submit outrank `DEFAULTS`, and `settings` outrank all."""
     builder = SparkSession.builder.appName("stumpline").config(map={**AT_START, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in still_unset(spark, DEFAULTS).items():
+    return with_defaults((builder.master(master) if master else builder).getOrCreate(), DEFAULTS)
+
+
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """The same session, after setting those of `defaults` for which nobody has chosen a value."""
+    for key, value in still_unset(spark, defaults).items():
         spark.conf.set(key, value)
     return spark
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.model import TABLE_SCHEMAS, MatchTables
 from stumpline.scale.sizing import use_all_cores
+from stumpline.session import GUARDS, with_defaults
 
 FILES_SCHEMA = "doc_id string, body string"
 ARCHIVES_SCHEMA = "archive_name string, content binary"
@@ -25,6 +26,7 @@ def is_table_path(location: str) -> bool:
 
 def read_stored_tables(spark: SparkSession, data_dir: str) -> MatchTables:
     """The nine `stored_*` tables, as a relational database exports them."""
+    with_defaults(spark, GUARDS)
     return MatchTables(
         lambda name: spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, f"stored_{name}"))
     )

@@ -1,8 +1,9 @@
-"""The library's settings are defaults: they yield to the operator's, and jobs leave the session as they found it."""
+"""The library's settings are defaults: they yield to the operator's, and writing leaves the session as it was."""
 
 from stumpline import TableFolder, build_session
+from stumpline.queries.inputs import stored_tables
 from stumpline.scale.sizing import is_small
-from stumpline.session import with_settings
+from stumpline.session import GUARDS, with_settings
 
 
 def test_chosen_settings_outrank_the_defaults(spark):
@@ -23,3 +24,10 @@ def test_millions_of_rows_in_a_small_file_are_not_broadcast(spark, tmp_path, cap
     overs = spark.read.parquet(str(tmp_path / "overs"))
     spark.range(10**10).toDF("inning_id").join(overs, "inning_id").explain()
     assert "Broadcast" not in capsys.readouterr().out and not is_small(overs)
+
+
+def test_opening_the_tables_guards_a_plain_session_unless_it_chose_otherwise(spark, sample):
+    plain, (first, second) = spark.newSession(), GUARDS
+    plain.conf.set(first, "3")
+    stored_tables(plain, sample)
+    assert (plain.conf.get(first), plain.conf.get(second)) == ("3", GUARDS[second])
