@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from stumpline.functions.scoring import REPORT_YEAR
 from stumpline.operators.forecasts import chase, innings_total, match_winner
 from stumpline.plans import loading, reporting
-from stumpline.plans.full_run import run_from_archives
+from stumpline.plans.full_run import load_and_save_reports
+from stumpline.plans.ledger import load_with_ledger
 from stumpline.plans.training import score_with_saved_model
 from stumpline.plans.views import register_tables
 from stumpline.queries.catalog import all_queries
@@ -43,6 +44,8 @@ FORECASTS = {"chase": chase, "innings-total": innings_total, "match-winner": mat
 ARGUMENTS = {
     "archives": {"help": "a ZIP file, a folder of them, or a .parquet table of archives"},
     "source": {"help": "a folder of match documents, or a .parquet table of them"},
+    "loose": {"help": "a folder of match documents"},
+    "zips": {"help": "a folder of ZIP files"},
     "updates": {"help": "Parquet files of new and corrected documents"},
     "balls": {"help": "the folder in which Parquet files of deliveries land"},
     "wickets": {"help": "the folder in which Parquet files of wickets land"},
@@ -60,8 +63,9 @@ ARGUMENTS = {
     "--files": {"nargs": "+", "type": Path, "help": "SQL files to run in place of the standard reports"},
     "--zipped": {"action": "store_true", "help": "the source holds ZIP archives of documents"},
     "--friendlies": {"action": "store_true", "help": "also load matches that belong to no event"},
+    "--full-schema": {"action": "store_true", "help": "also fill the tables meta, officials and registry"},
     "--year": {"type": int, "help": f"the year to report on, by default {REPORT_YEAR}"},
-    "--load-id": {"help": "run again with the same id and input to resume a load that stopped"},
+    "--load-id": {"help": "run again with the same id to resume a load that stopped"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "help": "work through a backlog in batches of this many files"},
     "--output": {"help": "where the query puts the tables or the model that it writes"},
@@ -72,20 +76,34 @@ DELIVERY = ("--save", "--rows")
 PACE = ("--every", "--files-per-batch")
 
 
-def run(args: Namespace) -> None:
-    """Unpack archives, replace all tables and show the standard reports."""
-    result = run_from_archives(build_session(), args.archives, args.store, **_given(args, "year", "load_id"))
-    _print_counts(result.counts)
-    for name, report in result.reports.items():
-        print(f"{name}: {reporting.standard_description(name)}")
-        report.show(args.rows, truncate=False)
+def run(args: Namespace) -> int:
+    """Unpack archives, replace all tables, and save every report in full. The exit status is 1 if any failed."""
+    options = _given(args, "files", "year", "load_id")
+    counts, saved = load_and_save_reports(build_session(), args.archives, args.store, **options)
+    _print_counts(counts)
+    run_log = saved.notes[reporting.RUN_LOG]
+    for entry in run_log:
+        name = entry["report"]
+        if entry["status"] == "failed":
+            print(f"{name} failed: {entry['message']}")
+        else:
+            print(f"{name}: {saved.notes[name]}", f"{entry['row_count']} rows saved in {saved.location}", sep="\n")
+            saved.read(name).show(args.rows, truncate=False)
+    return int(any(entry["status"] == "failed" for entry in run_log))
 
 
 def load(args: Namespace) -> None:
     """Replace all tables by the documents of a source."""
     spark = build_session()
     store, documents = MatchStore(spark, args.store), _documents(spark, args)
-    _print_counts(loading.load_documents(store, documents, args.load_id, require_event=not args.friendlies).counts())
+    options = {"require_event": not args.friendlies, "full_schema": args.full_schema}
+    _print_counts(loading.load_documents(store, documents, args.load_id, **options).counts())
+
+
+def load_folders(args: Namespace) -> None:
+    """Replace all tables by a folder of documents and a folder of ZIP files, and list every file in 'ledger'."""
+    store = MatchStore(build_session(), args.store)
+    _print_counts(load_with_ledger(store, args.loose, args.zips, args.load_id).counts())
 
 
 def backfill(args: Namespace) -> None:
@@ -189,8 +207,9 @@ def score(args: Namespace) -> None:
 
 
 COMMANDS: dict[Callable[[Namespace], int | None], Sequence[str]] = {
-    run: ["archives", "store", "--year", "--load-id", "--rows"],
-    load: ["source", "store", "--zipped", "--friendlies", "--load-id"],
+    run: ["archives", "store", "--files", "--year", "--load-id", "--rows"],
+    load: ["source", "store", "--zipped", "--friendlies", "--full-schema", "--load-id"],
+    load_folders: ["loose", "zips", "store", "--load-id"],
     backfill: ["year", "source", "store", "--zipped", "--load-id"],
     merge: ["updates", "store", "--load-id"],
     compact: ["store"],

@@ -32,6 +32,8 @@ TABLE_SCHEMAS = {
     "extras": "id bigint, delivery_id bigint, extra_type string, count int",
 }
 TABLE_NAMES = tuple(TABLE_SCHEMAS)
+# Tables that only a load of the full schema fills.
+DETAIL_TABLES = ("meta", "officials", "registry")
 
 
 def table_columns(table: str) -> list[str]:
@@ -111,8 +113,9 @@ class MatchTables:
     wickets = _table("wickets")
     extras = _table("extras")
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, open_table: Callable[[str], DataFrame], full_schema: bool = False):
         self._open_table = cache(open_table)
+        self._full_schema = full_schema
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -124,7 +127,11 @@ class MatchTables:
 
     def replace(self, **frames: DataFrame) -> MatchTables:
         """The same tables with some of them swapped."""
-        return MatchTables(lambda name: frames[name] if name in frames else self[name])
+        return MatchTables(lambda name: frames[name] if name in frames else self[name], self._full_schema)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in TABLE_NAMES}
+
+    def details(self) -> dict[str, DataFrame]:
+        """The `DETAIL_TABLES`, or none unless the full schema was loaded."""
+        return {name: self[name] for name in DETAIL_TABLES if self._full_schema}

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.functions.json_values import first_date, json_string, length_of, path_key
+from stumpline.functions.json_values import first_date, json_string, length_of
 from stumpline.operators.documents.flatten import with_ids
+from stumpline.operators.documents.records import PEOPLE
 from stumpline.operators.documents.resolving import resolve_player
 from stumpline.operators.documents.validation import validate_documents
 from stumpline.scale.skew import splittable_join
 
-REGISTRY_LAYOUT = "info struct<registry: struct<people: map<string, variant>>>"
-
 
 def match_details(records: DataFrame) -> DataFrame:
     """The meta table: one row per match. The toss winner and player of the match are kept only if they resolve."""
@@ -32,20 +31,13 @@ def match_details(records: DataFrame) -> DataFrame:
     )
 
 
-def officials(records: DataFrame) -> DataFrame:
-    """The officials table: one row per umpire that a match lists."""
-    umpires = with_ids(records).selectExpr("matches_id", "posexplode(umpires) AS (pos, name)")
-    return umpires.selectExpr(f"{path_key('matches_id', 'pos')} AS id", "matches_id", "name")
-
-
 def registered_people(raw: DataFrame) -> DataFrame:
     """Each pair of `name` and `person_id` in the registries of valid documents, and when it was listed."""
-    people = f"from_json(body, '{REGISTRY_LAYOUT}').info.registry.people"
     entries = (
         validate_documents(raw)
         .where("reason IS NULL")
         .selectExpr(f"{first_date('info.dates')} AS match_date", "body")
-        .selectExpr("match_date", f"explode({people}) AS (name, person)")
+        .selectExpr("match_date", f"explode({PEOPLE}) AS (name, person)")
         .selectExpr("match_date", "name", f"{json_string('person')} AS person_id")
         .where("person_id IS NOT NULL")
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from stumpline.functions.json_values import path_key
+from stumpline.functions.json_values import json_string, path_key
 from stumpline.model import BALL_ROLES, MatchTables, table_columns
 from stumpline.operators.documents.resolving import resolve_player, resolve_team, team_position
 
@@ -32,14 +32,20 @@ ADDED_COLUMNS = {
     "wickets": ["matches_id", "year"],
     "extras": ["matches_id", "year"],
 }
+DETAIL_COLUMNS = {
+    "meta": ["data_version", "created", "revision", "matches_id", "year"],
+    "officials": ["id", "name", "matches_id", "year"],
+    "registry": ["id", "person_id", "player_id", "matches_id", "year"],
+}
 
 
 def to_tables(records: DataFrame) -> MatchTables:
-    """The nine linked tables of valid match records."""
+    """The nine linked tables of valid match records, and the detail tables too if the records list their `people`."""
     builders = (matches, teams, outcomes, players, innings, overs, deliveries, wickets, extras)
-    by_name = {builder.__name__: builder for builder in builders}
+    by_name = {builder.__name__: builder for builder in (*builders, meta, officials, registry)}
+    columns = {name: [*table_columns(name), *added] for name, added in ADDED_COLUMNS.items()} | DETAIL_COLUMNS
     records = with_ids(records)
-    return MatchTables(lambda name: by_name[name](records).selectExpr(*table_columns(name), *ADDED_COLUMNS[name]))
+    return MatchTables(lambda name: by_name[name](records).selectExpr(*columns[name]), "people" in records.columns)
 
 
 def matches(records: DataFrame) -> DataFrame:
@@ -130,6 +136,24 @@ def extras(records: DataFrame) -> DataFrame:
     )
 
 
+def meta(records: DataFrame) -> DataFrame:
+    """One row per document with its version, even if it states none."""
+    return with_ids(records)
+
+
+def officials(records: DataFrame) -> DataFrame:
+    """One row per umpire that a match lists, repeats included."""
+    umpires = with_ids(records).selectExpr("*", "posexplode(umpires) AS (umpire_pos, name)")
+    return umpires.selectExpr("*", f"{_id('umpire_pos')} AS id")
+
+
+def registry(records: DataFrame) -> DataFrame:
+    """One row per roster entry to whose name its own document gives a person id."""
+    person_id = json_string("try_element_at(people, name)")
+    entries = players(records).selectExpr("*", "id AS player_id", f"{person_id} AS person_id")
+    return entries.where("person_id IS NOT NULL")
+
+
 def with_ids(records: DataFrame) -> DataFrame:
     """Add `year`, `matches_id` and the arrays in which team and player names are looked up, unless they are there.
 

@@ -51,6 +51,7 @@ DETAILS = {
     "player_of_match": json_string(optional_field("info.player_of_match", "[0]")),
     "umpires": f"array_compact(transform({UMPIRES}, umpire -> {json_string('umpire')}))",
 }
+PEOPLE = "from_json(body, 'info struct<registry: struct<people: map<string, variant>>>').info.registry.people"
 
 # Only the rosters of listed teams count, once each, and in the order in which names resolve.
 ROSTER = flat_map(
@@ -92,9 +93,12 @@ PLAY = {
 }
 
 
-def match_records(raw: DataFrame, require_event: bool = True) -> DataFrame:
-    """One record per document, with the `reason` and `body` of those that cannot be loaded."""
-    columns = {**HEADER, **DETAILS, "roster": ROSTER, **PLAY}
+def match_records(raw: DataFrame, require_event: bool = True, with_people: bool = False) -> DataFrame:
+    """One record per document, with the `reason` and `body` of those that cannot be loaded.
+
+    `with_people` adds the map from player names to person ids, which takes a second look at the text.
+    """
+    columns = {**HEADER, **DETAILS, "roster": ROSTER, **PLAY, **({"people": PEOPLE} if with_people else {})}
     return (
         validate_documents(raw, require_event)
         .selectExpr("*", f"{PLACED_OVERS} AS placed_overs")

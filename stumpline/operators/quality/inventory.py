@@ -83,3 +83,21 @@ def _with_match_sums(tables: MatchTables, amounts: Mapping[str, Mapping[str, str
     names = entries.columns[1:]
     totals = entries.groupBy("matches_id").agg(*sums(*names))
     return dated_matches(tables).join(totals, "matches_id", "left").fillna(0, names)
+
+
+def detail_summaries(tables: MatchTables) -> DataFrame:
+    """The rows of `meta`, `officials` and `registry` counted by their values, and each registered person's batting."""
+    meta, officials, registry = tables.details().values()
+    version, row_count = ["data_version", "created", "revision"], F.count("*").alias("row_count")
+    batting = tables.deliveries.groupBy(F.col("batter_id").alias("player_id")).agg(
+        F.count("*").alias("balls"), F.sum("runs_batter").alias("runs")
+    )
+    people = (
+        registry.join(tables.players.selectExpr("id AS player_id", "name"), "player_id")
+        .join(batting, "player_id", "left")
+        .groupBy("person_id", "name")
+        .agg(row_count, *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("balls", "runs")))
+    )
+    groups = meta.groupBy(version).agg(row_count), officials.groupBy("name").agg(row_count), people
+    rows = stacked(frame.withColumn("table_name", F.lit(name)) for name, frame in zip(tables.details(), groups))
+    return rows.select("table_name", *version, "name", "person_id", "row_count", "balls", "runs")

@@ -1,17 +1,20 @@
-"""The whole run, from downloaded archives to the standard reports."""
+"""The whole run, from downloaded archives to the reports."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.functions.scoring import REPORT_YEAR
 from stumpline.plans.loading import LoadCounts, load_documents
-from stumpline.plans.reporting import standard_reports
+from stumpline.plans.reporting import run_sql_reports, standard_report_files, standard_reports
 from stumpline.sources.archives import member_documents, read_archives
 from stumpline.sources.match_store import MatchStore
+from stumpline.sources.table_folder import TableFolder
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +24,11 @@ class FullRun(NamedTuple):
     reports: dict[str, DataFrame]
 
 
+class SavedRun(NamedTuple):
+    counts: LoadCounts
+    reports: TableFolder
+
+
 def run_from_archives(
     spark: SparkSession, archives: str, store_location: str, year: int = REPORT_YEAR, load_id: str | None = None
 ) -> FullRun:
@@ -29,6 +37,29 @@ def run_from_archives(
     Unreadable archives and invalid documents go to the store's quarantine and count as failed.
     """
     store = MatchStore(spark, store_location)
-    counts = load_documents(store, member_documents(read_archives(spark, archives)), load_id).counts()
-    log.info("Loaded %d documents into %s; %d failed", counts.loaded, store_location, counts.failed)
-    return FullRun(counts, standard_reports(store.tables(), year))
+    return FullRun(_load_archives(store, archives, load_id), standard_reports(store.tables(), year))
+
+
+def load_and_save_reports(
+    spark: SparkSession,
+    archives: str,
+    store_location: str,
+    files: Sequence[Path] | None = None,
+    year: int = REPORT_YEAR,
+    load_id: str | None = None,
+) -> SavedRun:
+    """Load as `run_from_archives` does, then run SQL `files`, by default the standard ones, and save all their rows.
+
+    The reports go to the store's subfolder `reports`. One that fails is recorded in their log, and stops no other.
+    """
+    store = MatchStore(spark, store_location)
+    counts = _load_archives(store, archives, load_id)
+    reports = TableFolder(spark, f"{store.folder.location}/reports")
+    run_sql_reports(store.tables(), standard_report_files() if files is None else files, reports, {"year": year})
+    return SavedRun(counts, reports)
+
+
+def _load_archives(store: MatchStore, archives: str, load_id: str | None) -> LoadCounts:
+    counts = load_documents(store, member_documents(read_archives(store.folder.spark, archives)), load_id).counts()
+    log.info("Loaded %d documents into %s; %d failed", counts.loaded, store.folder.location, counts.failed)
+    return counts

@@ -2,12 +2,14 @@
 
 Every load parses its documents once into staged Parquet records, derives the nine tables and the quarantine from
 those, and publishes them together. A document therefore loads wholly or not at all. If a load stops, running it
-again on the same input with the same `load_id` keeps whatever was finished. Running a finished load again gives
-the same tables.
+again with the same `load_id` keeps whatever was finished, provided that its input and options are still the same.
+Running a finished load again gives the same tables.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -45,21 +47,26 @@ def load_documents(
     load_id: str | None = None,
     require_event: bool = True,
     closing_only: bool = False,
+    full_schema: bool = False,
+    ledger: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Load:
     """Replace the whole content of `store` by `documents`.
 
     Without `require_event`, matches outside any competition load too. With `closing_only`, just the finish of each
-    match is kept. The store remembers both, and later merges and backfills follow suit.
+    match is kept. With `full_schema`, the tables `meta`, `officials` and `registry` are filled as well. The store
+    remembers all three, and later merges and backfills follow suit. `ledger` makes the table of that name from the
+    staged records, which keep all columns of the documents.
     """
-    load_id, options = load_id or new_load_id(), {"require_event": require_event, "closing_only": closing_only}
+    options = {"require_event": require_event, "closing_only": closing_only, "full_schema": full_schema}
+    load_id = _tied_to_input(load_id, documents, options)
     records = store.folder.stage(STAGED_RECORDS, _records(documents, **options), load_id)
-    store.replace_all(to_tables(accepted(records)), rejected(records), options, load_id)
+    store.replace_all(to_tables(accepted(records)), rejected(records), options, load_id, ledger and ledger(records))
     return Load(records)
 
 
 def replace_year(store: MatchStore, documents: DataFrame, year: int, load_id: str | None = None) -> Load:
     """Replace one year of `store` by the `documents` of that year. No file of another year is read or written."""
-    load_id = load_id or new_load_id()
+    load_id = _tied_to_input(load_id, documents, year)
     wanted = F.col("reason").isNotNull() | (F.year("match_date") == year)
     records = store.folder.stage(STAGED_RECORDS, _records(documents, **store.load_options).where(wanted), load_id)
     store.replace_year(year, to_tables(accepted(records)), _new_rejects(store, records), load_id)
@@ -72,7 +79,7 @@ def merge_updates(store: MatchStore, updates: DataFrame, load_id: str | None = N
     An update counts only if it is valid and newer than what is stored, so updates may come in any order, in any
     batches and any number of times. The cost of writing follows the updates, not the size of the store.
     """
-    load_id = load_id or new_load_id()
+    load_id = _tied_to_input(load_id, updates, "merge")
     versions = newest_versions(_records(updates.select("doc_id", *VERSION_ORDER, "body"), **store.load_options))
     stored = None
     if store.exists:
@@ -84,8 +91,21 @@ def merge_updates(store: MatchStore, updates: DataFrame, load_id: str | None = N
     return Load(records)
 
 
-def _records(documents: DataFrame, require_event: bool = True, closing_only: bool = False) -> DataFrame:
-    records = match_records(documents, require_event)
+def _tied_to_input(load_id: str | None, rows: DataFrame, options: object) -> str:
+    """The id under which a load's work is kept. It changes with any row or option, so stale work is never taken up.
+
+    This reads the input once more, without parsing it. A load without an id cannot be resumed, and is spared that.
+    """
+    if load_id is None:
+        return new_load_id()
+    checksum = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))).first()
+    return f"{load_id}-{hashlib.sha256(repr((*checksum, options)).encode()).hexdigest()[:16]}"
+
+
+def _records(
+    documents: DataFrame, require_event: bool = True, closing_only: bool = False, full_schema: bool = False
+) -> DataFrame:
+    records = match_records(documents, require_event, with_people=full_schema)
     return finishes_only(records) if closing_only else records
 
 

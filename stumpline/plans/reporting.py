@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from importlib import resources
 from itertools import takewhile
@@ -27,6 +28,10 @@ STANDARD_REPORTS = ("team_win_records", "best_teams", "strike_rate_leaders")
 TEAM_COLUMNS = ("gender", "games", "wins", "winning_percentage")
 BATTER_COLUMNS = ("runs", "atbat", "strike_rate")
 DEFAULT_PARAMETERS = {"year": REPORT_YEAR, "top": 20}
+# Everything up to the first semicolon outside quotes and comments.
+FIRST_STATEMENT = re.compile(r"""(?:--[^\n]*|/\*.*?\*/|(["'])(?:\\.|.)*?\1|`[^`]*`|[^;])*""", re.DOTALL)
+# The note that holds the log of the last run. No report can have this name.
+RUN_LOG = "run log"
 RUN_LOG_SCHEMA = pa.schema(
     {"report": "string", "position": "int32", "status": "string", "row_count": "int64", "message": "string"}
 )
@@ -50,19 +55,14 @@ def standard_report_files() -> list[Path]:
     return [resources.files(__package__) / "reports" / f"{name}.sql" for name in STANDARD_REPORTS]
 
 
-def standard_description(report: str) -> str:
-    """What one of the standard reports shows, in a sentence."""
-    return _description(standard_report_files()[STANDARD_REPORTS.index(report)].read_text(encoding="utf-8"))
-
-
 def run_sql_reports(
     tables: MatchTables, files: Sequence[Path], output: TableFolder, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run one Spark SQL query per file, in order, and return a log with one row for each.
+    """Run the first Spark SQL statement of each file, in order, and return a log with one row for each.
 
     A file's name is the report's name and its opening comment the description; `:name` in the text takes a value
     from `parameters`. The rows replace that table of `output`, and the description goes into its notes under the
-    same name. A report that fails publishes nothing.
+    same name. A report that fails publishes nothing. The log is saved in the notes too.
     """
     register_tables(tables)
     entries = []
@@ -70,16 +70,33 @@ def run_sql_reports(
         entry = {"report": file.name.removesuffix(".sql"), "position": position}
         try:
             text = file.read_text(encoding="utf-8")
-            rows = output.spark.sql(text, args={**DEFAULT_PARAMETERS, **(parameters or {})})
+            rows = output.spark.sql(FIRST_STATEMENT.match(text)[0], args={**DEFAULT_PARAMETERS, **(parameters or {})})
             output.publish({entry["report"]: rows}, notes={entry["report"]: _description(text)})
             entries.append({**entry, "status": "ok", "row_count": output.read(entry["report"]).count()})
         except Exception as error:
             message = f"{type(error).__name__}: {error}".strip().splitlines()[0]
             log.warning("Report %s failed: %s", entry["report"], message)
             entries.append({**entry, "status": "failed", "message": message})
+    output.publish(notes={RUN_LOG: entries})
     return output.spark.createDataFrame(pa.Table.from_pylist(entries, RUN_LOG_SCHEMA))
 
 
+def saved_reports(output: TableFolder, columns: str) -> DataFrame:
+    """All rows that the last run saved in `output`, stacked under their `report`, `position` and `status`.
+
+    `columns` declares the columns to show, which are null where a report lacks them. A report that saved no rows
+    gives one row, with the status 'failed' or 'empty'.
+    """
+    layout = output.spark.createDataFrame([], f"report string, position int, status string, {columns}").limit(0)
+    frames = [layout]
+    for entry in output.notes[RUN_LOG]:
+        rows = output.read(entry["report"]) if entry.get("row_count") else output.spark.range(1).select()
+        status = "empty" if entry.get("row_count") == 0 else entry["status"]
+        marks = {"report": entry["report"], "position": entry["position"], "status": status}
+        frames.append(rows.withColumns({name: F.lit(value) for name, value in marks.items()}))
+    return stacked(frames).select(layout.columns)
+
+
 def _description(text: str) -> str:
     comment = takewhile(lambda line: line.startswith("--"), text.lstrip().splitlines())
     return " ".join(line.removeprefix("--").strip() for line in comment)

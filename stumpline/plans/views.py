@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stumpline.model import MatchTables
 
-# Declared for the sake of existing SQL, though no load fills them. `{id}` is the type of the tables' ids.
+# Empty, except that a load of the full schema fills the first three. `{id}` is the type of the tables' ids.
 EMPTY_TABLES = {
     "meta": {"data_version": "string", "created": "date", "revision": "int"},
     "officials": {"id": "{id}", "name": "string"},
@@ -31,6 +31,7 @@ def register_tables(tables: MatchTables) -> dict[str, DataFrame]:
         frames[table] = frames[table].select("*", *nulls(columns, frames[table].columns))
     for table, columns in EMPTY_TABLES.items():
         frames[table] = spark.range(0).select(nulls(columns, []))
+    frames |= tables.details()
     for table, frame in frames.items():
         frame.createOrReplaceTempView(table)
     return {table: spark.table(table) for table in frames}

@@ -114,7 +114,8 @@ def flatten_match_details(spark: SparkSession, data_dir: str, output: str | None
     """
     folder, load_id = output_folder(spark, output, "details"), new_load_id()
     headers = folder.stage("headers", _records(spark, data_dir).drop(*PLAY), load_id)
-    folder.publish({"meta": details.match_details(headers), "officials": details.officials(headers)}, load_id=load_id)
+    officials = flatten.officials(headers).select("id", "matches_id", "name")
+    folder.publish({"meta": details.match_details(headers), "officials": officials}, load_id=load_id)
     return folder.read("meta").drop("matches_id")
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stumpline.functions.scoring import REPORT_YEAR
+from stumpline.operators.documents.assembling import match_documents
 from stumpline.operators.documents.flatten import to_tables
 from stumpline.operators.documents.records import finishes_only, valid_records
+from stumpline.operators.documents.validation import validate_documents
 from stumpline.operators.players.strike_rates import batter_totals, top_batters
 from stumpline.operators.quality import inventory
 from stumpline.operators.quality.keys import column_fill
@@ -22,14 +24,16 @@ from stumpline.queries.inputs import (
     stored_tables,
 )
 from stumpline.scale.scratch import new_folder
+from stumpline.scale.sizing import use_all_cores
 from stumpline.sources.archives import member_documents
 from stumpline.sources.datasets import table_path
 from stumpline.sources.match_store import MatchStore
+from stumpline.sources.parquet import write_parquet
 
 
-def _loaded_store(spark: SparkSession, data_dir: str, output: str | None, closing_only: bool = False) -> MatchStore:
+def _loaded_store(spark: SparkSession, data_dir: str, output: str | None, **options: bool) -> MatchStore:
     store = output_store(spark, output)
-    loading.load_documents(store, match_files(spark, data_dir), closing_only=closing_only)
+    loading.load_documents(store, match_files(spark, data_dir), **options)
     return store
 
 
@@ -65,6 +69,32 @@ def load_match_folder(spark: SparkSession, data_dir: str, output: str | None = N
     return inventory.rows_per_year(_loaded_store(spark, data_dir, output).tables())
 
 
+def load_full_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the match files with `meta`, `officials` and `registry`, open all tables to SQL, and summarise those three.
+
+    One row per document version in `meta`, per umpire in `officials`, and per person id and player name in
+    `registry`, each with its `row_count`. A person also has the `balls` faced and `runs` scored under that id, which
+    keeps namesakes apart. Absent or mistyped details reject no document.
+    """
+    tables = _loaded_store(spark, data_dir, output, full_schema=True).tables()
+    register_tables(tables)
+    return inventory.detail_summaries(tables)
+
+
+def export_match_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn the tables back into one JSON document per match, and tell which of them would load.
+
+    The documents go to the table `match_files.parquet` in a new data folder `output`, from which they can be loaded
+    again. One row per `matches_id`, with the written `body`, its numbers of roster entries, balls and wickets, and the
+    `reason` for which a load would quarantine it.
+    """
+    location = table_path(output or new_folder(spark, "export"), "match_files")
+    documents = match_documents(stored_tables(spark, data_dir)).selectExpr("*", "matches_id || '.json' AS doc_id")
+    write_parquet(documents, location)
+    written = use_all_cores(spark.read.schema(documents.schema).parquet(location))
+    return validate_documents(written).select("matches_id", "body", "n_players", "n_deliveries", "n_wickets", "reason")
+
+
 def upsert_match_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the match files, merge the updates into them, and summarise each match as it then stands.
 
@@ -109,6 +139,7 @@ def register_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make all thirteen tables available to SQL by name, and show how far each column is filled.
 
     One row per table and column, with its type and its number of nulls. `meta`, `officials`, `registry` and
-    `outcome` are declared but empty. Views of the same names are replaced.
+    `outcome` are declared but empty, except that a store of the full schema has rows in the first three. Views of the
+    same names are replaced.
     """
     return column_fill(register_tables(stored_tables(spark, data_dir)))

@@ -12,17 +12,22 @@ from copy import copy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stumpline.model import MatchTables, match_key
+from stumpline.model import DETAIL_TABLES, MatchTables, match_key
 from stumpline.scale.sizing import is_small
+from stumpline.session import GUARDS, with_defaults
 from stumpline.sources.table_folder import WRITTEN_IN, TableFolder
 
 QUARANTINE = "quarantine"
+# Table with what became of each file of the last full refresh, if that kept one.
+LEDGER = "ledger"
 # Table with the `matches_id` of each match that an update replaced, and the version that it `stood_in`.
 REPLACED_MATCHES = "replaced_matches"
 # Note from a year to the version that last replaced all its rows.
 REPLACED_YEARS = "replaced_years"
 # Note with the version that last wrote all rows.
 LAST_REWRITE = "last_rewrite"
+# Note with the version up to which loads have been compacted.
+LAST_COMPACTION = "last_compaction"
 # Note with the options of the last full refresh.
 LOAD_OPTIONS = "load_options"
 
@@ -31,17 +36,12 @@ class MatchStore:
     """Loaded matches at `location`, as they stood when it was opened or last changed through this object."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self.folder = TableFolder(spark, location)
+        self.folder = TableFolder(with_defaults(spark, GUARDS), location)
 
     @property
     def exists(self) -> bool:
         return "matches" in self.folder
 
-    @property
-    def load_count(self) -> int:
-        """How many loads' files a reader has to open."""
-        return len(self.folder.paths("matches"))
-
     @property
     def load_options(self) -> Mapping[str, bool]:
         """How the stored documents were turned into rows."""
@@ -50,7 +50,7 @@ class MatchStore:
     def tables(self) -> MatchTables:
         """The current rows. Later changes to the store do not show in the returned tables."""
         pinned = copy(self.folder)
-        return MatchTables(lambda table: _current_rows(pinned, table).drop(WRITTEN_IN))
+        return MatchTables(lambda table: _current_rows(pinned, table).drop(WRITTEN_IN), "meta" in pinned)
 
     def quarantine(self) -> DataFrame:
         """`doc_id`, `update_id`, `reason` and the unchanged `body` of all that could not be loaded."""
@@ -61,13 +61,19 @@ class MatchStore:
         return _current_rows(self.folder, "matches")
 
     def replace_all(
-        self, tables: MatchTables, rejects: DataFrame, load_options: Mapping[str, bool], load_id: str | None = None
+        self,
+        tables: MatchTables,
+        rejects: DataFrame,
+        load_options: Mapping[str, bool],
+        load_id: str | None = None,
+        ledger: DataFrame | None = None,
     ) -> None:
-        """Make `tables` and `rejects` the whole content of the store."""
-        notes = {LAST_REWRITE: self.folder.version + 1, REPLACED_YEARS: {}, LOAD_OPTIONS: load_options}
-        self.folder.publish(
-            _sized(tables, rejects), drop=[REPLACED_MATCHES], notes=notes, partition_by="year", load_id=load_id
-        )
+        """Make `tables`, `rejects` and any `ledger` the whole content of the store."""
+        version = self.folder.version + 1
+        notes = {LAST_REWRITE: version, LAST_COMPACTION: version, REPLACED_YEARS: {}, LOAD_OPTIONS: load_options}
+        content = _sized(tables, rejects) | ({} if ledger is None else {LEDGER: ledger.hint("rebalance")})
+        optional = [REPLACED_MATCHES, LEDGER, *DETAIL_TABLES]
+        self.folder.publish(content, drop=optional, notes=notes, partition_by="year", load_id=load_id)
 
     def replace_year(self, year: int, tables: MatchTables, rejects: DataFrame, load_id: str) -> None:
         """Make `tables`, which hold matches of `year` only, the whole content of that year."""
@@ -85,21 +91,24 @@ class MatchStore:
 
     def compact(self) -> None:
         """Rewrite the store as one load, so that readers no longer skip replaced rows or open many small files."""
-        self.replace_all(self.tables(), self.quarantine(), self.load_options)
+        ledger = self.folder.read(LEDGER) if LEDGER in self.folder else None
+        self.replace_all(self.tables(), self.quarantine(), self.load_options, ledger=ledger)
 
-    def compact_recent(self) -> None:
-        """Rewrite as one load just the loads since the last full refresh or `compact`, which is far cheaper."""
-        folder, settled = self.folder, self.folder.notes.get(LAST_REWRITE, 0)
+    def compact_recent(self, after: int | None = None) -> None:
+        """Rewrite as one load just those `after` a version, by default that of the last compaction or full refresh."""
+        folder = self.folder
+        settled = folder.notes.get(LAST_COMPACTION, 0) if after is None else after
 
         def recent(rows: DataFrame) -> DataFrame:
             return rows.where(F.col(WRITTEN_IN) > settled).drop(WRITTEN_IN)
 
-        tables = MatchTables(lambda table: recent(_current_rows(folder, table)))
+        tables = MatchTables(lambda table: recent(_current_rows(folder, table)), "meta" in folder)
         rewritten = _sized(tables, recent(folder.read(QUARANTINE, with_version=True)))
         if REPLACED_MATCHES in folder:
-            still_needed = folder.read(REPLACED_MATCHES).where(F.col("stood_in") <= settled)
-            rewritten[REPLACED_MATCHES] = still_needed.hint("rebalance")
-        folder.publish(append=rewritten, append_to_version=settled, partition_by="year")
+            withdrawn = recent(folder.read(REPLACED_MATCHES, with_version=True))
+            rewritten[REPLACED_MATCHES] = withdrawn.where(F.col("stood_in") <= settled).hint("rebalance")
+        notes = {LAST_COMPACTION: folder.version + 1}
+        folder.publish(append=rewritten, append_to_version=settled, notes=notes, partition_by="year")
 
 
 def _current_rows(folder: TableFolder, table: str) -> DataFrame:
@@ -116,6 +125,6 @@ def _sized(tables: MatchTables, rejects: DataFrame) -> dict[str, DataFrame]:
     """Gather rows into files of a useful size. The deliveries of a large load fill theirs without a shuffle."""
     frames = {
         name: table if name == "deliveries" and not is_small(table) else table.hint("rebalance", "year")
-        for name, table in tables.as_dict().items()
+        for name, table in (tables.as_dict() | tables.details()).items()
     }
     return {**frames, QUARANTINE: rejects.hint("rebalance")}

@@ -57,6 +57,10 @@ class TableFolder:
         """The plain Parquet folders that make up a table, oldest first."""
         return [f"{self.location}/{part}" for _, part in self._parts(table)]
 
+    def versions(self, table: str) -> list[int]:
+        """The versions with which those folders were published."""
+        return [version for version, _ in self._parts(table)]
+
     def read(self, table: str, with_version: bool = False) -> DataFrame:
         """A table; `with_version` adds the column `written_in`."""
         if table not in self:

@@ -358,6 +358,20 @@ class RawData:
     def load_match_folder(self) -> list[tuple]:
         return rows_per_year(self.matches)
 
+    def load_full_schema(self) -> list[tuple]:
+        rows, scores = Counter(), defaultdict(list)
+        for d, details in zip(self.matches, self.flatten_match_details()):
+            rows[("meta", *details[1:4], None, None)] += 1
+            umpires = [umpire for umpire in items(d.info, "officials", "umpires") if type(umpire) is str]
+            rows.update(("officials", None, None, None, umpire, None) for umpire in umpires)
+            for team, place, _, name in d.players:
+                if type(person := (at(d.info, "registry", "people", of=dict) or {}).get(name)) is str:
+                    rows[key := ("registry", None, None, None, name, person)] += 1
+                    faced = [ball for _, ball in d.balls if ball["batter"] == name] * (d.ref(name) == f"{team}/{place}")
+                    scores[key] += [ball["runs"]["batter"] for ball in faced]
+        batting = {key: (len(runs), sum(runs)) for key, runs in scores.items()}
+        return [(*key, count, *batting.get(key, (None, None))) for key, count in rows.items()]
+
     def replace_one_year(self) -> list[tuple]:
         kept = [d for d in self.matches if d.date.year != 2019]
         return rows_per_year(kept + [d for d in valid(self.unpacked) if d.date.year == 2019])

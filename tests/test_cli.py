@@ -5,7 +5,7 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
-from stumpline import cli
+from stumpline import TableFolder, cli
 from stumpline.queries import plain_sql
 from stumpline.queries.catalog import all_queries
 from stumpline.sources.datasets import UPDATES_SCHEMA
@@ -49,6 +49,26 @@ def test_a_store_from_download_to_compaction(stumpline, tmp_path):
     assert [file.read_text() for file in (tmp_path / "returned").glob("malformed_json-*")] == ["Rain stopped play."]
 
 
+def test_the_whole_run_saves_own_reports_in_full_and_survives_a_broken_one(spark, stumpline, tmp_path):
+    (tmp_path / "all.zip").write_bytes(zipped((f"{number}.json", match_text()) for number in range(10)))
+    (tmp_path / "typo.sql").write_text("SELEC 1")
+    (tmp_path / "balls.sql").write_text("-- Each ball; it's long.\nSELECT id, ';' FROM deliveries; DROP VIEW overs")
+    files = tmp_path / "typo.sql", tmp_path / "balls.sql"
+    printed = stumpline("run", tmp_path / "all.zip", tmp_path / "store", "--files", *files, status=1)
+    assert "typo failed: ParseException" in printed and "balls: Each ball; it's long.\n70 rows saved" in printed
+    saved = TableFolder(spark, tmp_path / "store" / "reports")
+    assert saved.read("balls").count() == 70 and "typo" not in saved and spark.table("overs").count() == 40
+
+
+def test_two_folders_load_with_a_ledger(stumpline, tmp_path):
+    for folder, content in {"loose": match_text().encode(), "zips": b""}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "_first").write_bytes(content)
+    printed = stumpline("load-folders", tmp_path / "loose", tmp_path / "zips", tmp_path / "store")
+    assert printed == "1 documents loaded, 1 failed\n"
+    assert "unreadable_archive" in stumpline("show", "ledger", tmp_path / "store")
+
+
 def test_friendlies_load_only_on_request(stumpline, tmp_path):
     (tmp_path / "friendly.json").write_text(match_text(event=None))
     command = "load", tmp_path / "friendly.json", tmp_path / "store"

@@ -8,8 +8,9 @@ import pytest
 from stumpline import MatchStore, TableFolder
 from stumpline.model import TABLE_NAMES
 from stumpline.operators.quality import inventory, keys
-from stumpline.plans import loading
+from stumpline.plans import ledger, loading
 from stumpline.plans.full_run import run_from_archives
+from stumpline.plans.views import register_tables
 from stumpline.queries import play, players
 from stumpline.sources.datasets import FILES_SCHEMA, UPDATES_SCHEMA
 from tests.support.compare import assert_same_rows, rows_of
@@ -114,10 +115,63 @@ def test_a_stopped_load_shows_nothing_and_resumes_without_redoing_work(spark, tm
     )
 
     assert content(loaded(spark, folder, load_id="nightly")) == unbroken
-    assert all(len(list(folder.glob(f"{table}/*/written_by=nightly.*/_SUCCESS"))) == 1 for table in TABLE_NAMES)
+    assert all(len(list(folder.glob(f"{table}/*/written_by=nightly-*/_SUCCESS"))) == 1 for table in TABLE_NAMES)
     assert content(loaded(spark, folder, load_id="nightly")) == unbroken
 
 
+@pytest.mark.parametrize(
+    ("bodies", "options"),
+    [
+        ({"monday": match_text(), "tuesday": match_text()}, {}),
+        ({"monday": match_text(city="Westport")}, {}),
+        ({"monday": match_text()}, {"closing_only": True}),
+    ],
+)
+def test_a_load_that_resumes_on_other_input_or_options_starts_afresh(spark, tmp_path, bodies, options):
+    with stopping_at("deliveries"):
+        loaded(spark, tmp_path / "store", {"monday": match_text()}, load_id="nightly")
+    resumed = loaded(spark, tmp_path / "store", bodies, load_id="nightly", **options)
+    assert content(resumed) == content(loaded(spark, tmp_path / "unbroken", bodies, **options))
+
+
+def test_no_name_or_size_hides_a_file_from_the_ledger(spark, tmp_path):
+    valid = match_text().encode()
+    inbox = {f"files/{name}": valid for name in ("a.json", "_b.json", ".c.json", "_late/d.json")} | {"files/empty": b""}
+    inbox |= {"zips/_2019.zip": zipped([("a.json", valid)]), "zips/zero.zip": b""}
+    inbox["zips/bare.zip"] = zipped([("folder/", "")])
+    for name, data in inbox.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(data)
+    store = MatchStore(spark, tmp_path / "store")
+    assert ledger.load_with_ledger(store, str(tmp_path / "files"), str(tmp_path / "zips")).counts() == (5, 2)
+    assert_same_rows(
+        ledger.ledger_with_deliveries(store),
+        [
+            *(("files", name, "", "loaded", 7) for name in ("a.json", "_b.json", ".c.json", "_late/d.json")),
+            ("files", "empty", "", "malformed_json", 0),
+            ("archives", "_2019.zip", "a.json", "loaded", 7),
+            ("archives", "zero.zip", "", "unreadable_archive", 0),
+            ("archives", "bare.zip", "", "empty_archive", 0),
+        ],
+    )
+
+
+def test_the_full_schema_follows_merges_and_goes_with_a_plain_load(spark, tmp_path):
+    def people():
+        register_tables(store.tables())
+        return spark.sql("SELECT person_id, name FROM registry JOIN players ON players.id = player_id")
+
+    store = loaded(spark, tmp_path, {"a": match_text()}, full_schema=True)
+    assert_same_rows(people(), [("p1", "A1"), ("p2", "B1")])
+    corrected = match_text(registry={"people": {"A2": "p3", "B2": 7, "U One": "p4"}}, officials=None)
+    loading.merge_updates(store, updates(spark, [update(1, "a", corrected)]))
+    store.compact_recent()
+    assert_same_rows(people(), [("p3", "A2")])
+    assert (spark.table("meta").count(), spark.table("officials").count()) == (1, 0)
+    store = loaded(spark, tmp_path, {"a": match_text()})
+    assert people().isEmpty() and spark.table("meta").isEmpty()
+
+
 def test_a_resumed_merge_yields_to_newer_versions_that_came_meanwhile(spark, tmp_path):
     store = loaded(spark, tmp_path, {"a": match_text()})
     older, newer = (updates(spark, [update(number, "a", match_text(), minute=number)]) for number in (1, 2))
@@ -181,7 +235,7 @@ def test_merging_is_the_same_in_any_order_and_any_number_of_times(spark, tmp_pat
     assert spark.read.parquet(*piecemeal.folder.paths("deliveries")).count() == 21
 
 
-def test_compacting_recent_loads_changes_no_row_and_leaves_the_first_load_alone(spark, tmp_path):
+def test_compacting_recent_loads_changes_no_row_and_leaves_earlier_work_alone(spark, tmp_path):
     store = loaded(spark, tmp_path)
     first_load = store.folder.paths("deliveries")
     loading.merge_updates(store, updates(spark, [update(1, "a", match_text()), update(2, "b", "junk")]))
@@ -191,10 +245,14 @@ def test_compacting_recent_loads_changes_no_row_and_leaves_the_first_load_alone(
 
     store.compact_recent()
     assert content(store) == before
-    assert store.load_count == 2 and store.folder.paths("deliveries")[:1] == first_load
-    loading.merge_updates(store, updates(spark, [update(4, "a", match_text())]))
+    compacted = store.folder.paths("deliveries")
+    assert len(compacted) == 2 and compacted[:1] == first_load
+    for number in (4, 5):
+        loading.merge_updates(store, updates(spark, [update(number, "a", match_text())]))
+    store.compact_recent()
+    assert store.folder.paths("deliveries")[:-1] == compacted
     summaries = inventory.match_summaries(store.tables()).select("doc_id", "update_id", "n_deliveries")
-    assert_same_rows(summaries, [("a", 4, 7), ("copy of a", None, 7), ("older", None, 7)])
+    assert_same_rows(summaries, [("a", 5, 7), ("copy of a", None, 7), ("older", None, 7)])
 
 
 def test_the_whole_run_from_a_folder_of_zip_files(spark, tmp_path):

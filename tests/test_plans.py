@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from stumpline.queries import documents, loads, play, players, teams
+from stumpline.queries import documents, inputs, loads, play, players, teams
 from stumpline.session import with_settings
 from tests.support.sessions import sample_dir
 
@@ -70,3 +70,8 @@ def test_balls_are_totalled_where_they_are_read(plan_of):
     [scan] = scans_of("\n".join(lines), "stored_deliveries")
     above = [line for line in lines[: lines.index(scan)] if "Exchange" in line or "Aggregate" in line]
     assert "partial_sum" in above[-1]
+
+
+def test_archives_are_unpacked_once_and_their_members_are_not_shuffled(plan_of):
+    plan = plan_of(inputs.archive_members)
+    assert plan.count("MapInArrow") == 1 and "Exchange" not in plan[: plan.index("MapInArrow")]
