@@ -3,39 +3,50 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.model import MatchTables
-from stumpline.operators.players.strike_rates import batter_totals, merge_totals, top_batters_by_year
-from stumpline.sources.table_folder import TableFolder, new_load_id
+from stumpline.operators.players.strike_rates import batter_totals, top_batters_by_year
+from stumpline.scale.pruning import near_keys
+from stumpline.sources.table_folder import TableFolder
 from stumpline.streaming import plumbing
 
-TOTALS = "totals"
 LEADERS = "leaders"
+BATTER_YEAR = ["name", "year"]
 
 
 def start_leaderboard(
     balls: DataFrame, tables: MatchTables, location: str, every: str | None = None, top: int = 20
 ) -> StreamingQuery:
-    """Add each batch of `balls` to the stored totals of all batters; the other `tables` stand still.
+    """Add each batch of `balls` to the stored totals of its batters; the other `tables` stand still.
 
-    A rate can fall as well as rise, so a leader may drop out and return, and every batter's totals must be kept.
-    They are published together with the leaders and the batch's number, which is what stops a ball counting twice.
+    A batch reads only the ranges of ids that it leads to, and writes only the totals that it changes. A rate can fall
+    as well as rise, so a leader may drop out and return; the years that a batch touches are therefore ranked anew.
     """
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        output, load_id = TableFolder(batch.sparkSession, location), new_load_id()
+        output = TableFolder(batch.sparkSession, location)
         if plumbing.is_replay(output, batch_id):
             return
-        totals = batter_totals(tables.replace(deliveries=batch))
-        if TOTALS in output:
-            totals = merge_totals(totals.unionByName(output.read(TOTALS)))
-        totals = output.stage(TOTALS, totals, load_id)
-        published = {TOTALS: totals, LEADERS: top_batters_by_year(totals, top)}
-        output.publish(published, notes={plumbing.LAST_BATCH: batch_id}, load_id=load_id)
+        totals = plumbing.KeyedSink(batch.sparkSession, f"{location}/totals", BATTER_YEAR)
+        totals.add(batter_totals(_reached_from(batch, tables)), batch_id)
+        years = [year for (year,) in totals.changed_by(batch_id).select("year").distinct().collect()]
+        leaders = top_batters_by_year(totals.read().where(F.col("year").isin(years)), top)
+        if LEADERS in output:
+            leaders = leaders.unionByName(output.read(LEADERS).where(~F.col("year").isin(years)))
+        output.publish({LEADERS: leaders}, notes={plumbing.LAST_BATCH: batch_id})
 
     return plumbing.start(balls, location, add_batch, every)
 
 
 def read_leaderboard(spark: SparkSession, location: str) -> DataFrame:
     return TableFolder(spark, location).read(LEADERS)
+
+
+def _reached_from(balls: DataFrame, tables: MatchTables) -> MatchTables:
+    overs = near_keys(tables.overs, "id", balls.select("over_id"))
+    innings = near_keys(tables.innings, "id", overs.select("inning_id"))
+    matches = near_keys(tables.matches, "id", innings.select("matches_id"))
+    players = near_keys(tables.players, "id", balls.select("batter_id"))
+    return MatchTables.of(deliveries=balls, overs=overs, innings=innings, matches=matches, players=players)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.plans.loading import merge_updates
 from stumpline.scale.sizing import use_all_cores
-from stumpline.sources.match_store import MatchStore
+from stumpline.sources.match_store import LAST_REWRITE, MatchStore
 from stumpline.streaming import plumbing
 
 
@@ -20,7 +20,8 @@ def start_loading(updates: DataFrame, store_location: str, every: str | None = N
     def merge(batch: DataFrame, batch_id: int) -> None:
         store = MatchStore(batch.sparkSession, store_location)
         merge_updates(store, use_all_cores(batch))
-        if store.load_count > plumbing.BATCHES_BETWEEN_COMPACTIONS:
-            store.compact_recent()
+        settled = plumbing.fold_after(store.folder.versions("matches"), store.folder.notes.get(LAST_REWRITE, 0))
+        if settled is not None:
+            store.compact_recent(after=settled)
 
     return plumbing.start(updates, store_location, merge, every)

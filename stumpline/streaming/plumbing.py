@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stumpline.functions.scoring import sums
 from stumpline.model import TABLE_SCHEMAS
+from stumpline.scale.pruning import near_keys
+from stumpline.scale.scratch import stash
 from stumpline.sources.datasets import UPDATES_SCHEMA
-from stumpline.sources.table_folder import TableFolder
+from stumpline.sources.table_folder import WRITTEN_IN, TableFolder
 
 STREAM_SCHEMAS = {"updates": UPDATES_SCHEMA, **TABLE_SCHEMAS}
 LAST_BATCH = "last_batch"
@@ -40,32 +44,68 @@ def is_replay(output: TableFolder, batch_id: int) -> bool:
     return batch_id <= output.notes.get(LAST_BATCH, -1)
 
 
+def fold_after(versions: Sequence[int], settled: int = 0) -> int | None:
+    """Given the versions of a table's parts, the one after which they are due to be folded into one part, if any.
+
+    That is when more than `BATCHES_BETWEEN_COMPACTIONS` parts in a row each cover about as many versions. Batches are
+    folded with batches and folds with folds, so over n batches a row is rewritten, and parts pile up, as log n.
+    """
+    marks = [settled, *(version for version in versions if version > settled)]
+    spans = [later - earlier for earlier, later in pairwise(marks)]
+    rows = zip(marks, spans, spans[BATCHES_BETWEEN_COMPACTIONS:])
+    return next((mark for mark, first_span, last_span in rows if first_span < 2 * last_span), None)
+
+
 class KeyedSink:
     """A table with one row per key, stored as the rows that each batch changed and folded together now and then."""
 
     def __init__(self, spark: SparkSession, location: str, keys: Sequence[str]):
-        self._spark, self._location, self._keys = spark, location, list(keys)
+        self._folder, self._keys = TableFolder(spark, location), list(keys)
+
+    @property
+    def exists(self) -> bool:
+        return CHANGES in self._folder
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of those that agree with a row of `only` in its columns."""
-        changes = self.changes() if only is None else self.changes().join(only, only.columns, "left_semi")
+        """The current row of every key, or of those that agree with a row of `only`, which has leading key columns."""
+        changes = self.changes()
+        if only is not None:
+            wanted, first = F.struct(*only.columns).alias("_wanted"), self._keys[0]
+            nearby = near_keys(changes, first, only.select(first)).select("*", wanted)
+            changes = nearby.join(only.select(wanted), "_wanted", "left_semi").drop("_wanted")
         return self._latest(changes).drop("batch_id")
 
     def changes(self) -> DataFrame:
         """The rows as published, each with its `batch_id`."""
-        return TableFolder(self._spark, self._location).read(CHANGES)
+        return self._folder.read(CHANGES)
+
+    def changed_by(self, batch_id: int) -> DataFrame:
+        """The rows of the batch that was published last."""
+        return self._written_after(self._folder.version - 1).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
         """Publish the rows that a batch changed, unless that batch has been published before."""
-        output = TableFolder(changed.sparkSession, self._location)
-        rows, notes = changed.withColumn("batch_id", F.lit(batch_id).cast("long")), {LAST_BATCH: batch_id}
-        if is_replay(output, batch_id):
+        folder = self._folder
+        if is_replay(folder, batch_id):
             # Spark saves the state of a batch only as its rows are consumed.
             changed.write.format("noop").mode("append").save()
-        elif len(output.paths(CHANGES)) < BATCHES_BETWEEN_COMPACTIONS:
-            output.publish(append={CHANGES: rows}, notes=notes)
-        else:
-            output.publish({CHANGES: self._latest(rows.unionByName(output.read(CHANGES)))}, notes=notes)
+            return
+        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        settled = fold_after([*folder.versions(CHANGES), folder.version + 1])
+        if settled is not None:
+            rows = self._latest(rows.unionByName(self._written_after(settled)))
+        in_order = rows.sortWithinPartitions(self._keys)
+        folder.publish(append={CHANGES: in_order}, append_to_version=settled, notes={LAST_BATCH: batch_id})
+
+    def add(self, amounts: DataFrame, batch_id: int) -> None:
+        """Like `write`, for rows whose values are to be added to the current ones of their keys."""
+        if self.exists:
+            amounts = stash(amounts)
+            amounts = amounts.unionByName(self.read(amounts.select(self._keys)))
+        self.write(amounts.groupBy(self._keys).agg(*sums(*amounts.drop(*self._keys).columns)), batch_id)
+
+    def _written_after(self, version: int) -> DataFrame:
+        return self._folder.read(CHANGES, with_version=True).where(F.col(WRITTEN_IN) > version).drop(WRITTEN_IN)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = [F.max_by(name, "batch_id").alias(name) for name in changes.columns if name not in self._keys]

@@ -11,6 +11,7 @@ for its ball. Scores are then added up in three steps:
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import partial
 
@@ -50,7 +51,8 @@ def start_scoreboard(
 ) -> StreamingQuery:
     """Publish, after each batch, the score of every innings that it changed. `overs` stands still.
 
-    A ball whose over does not exist counts nowhere, and nor does a wicket whose ball never comes.
+    A ball whose over does not exist counts nowhere, and nor does a wicket whose ball never comes. Of the overs and the
+    stored pieces, a batch reads only the ranges of ids that it touches.
     """
     bowled = balls.select("id", "over_id", F.lit(1), ball_runs(), F.lit(0)).toDF(*SLOT)
     fallen = wickets.select("delivery_id", F.lit(0), F.lit(0), F.lit(0), F.lit(1)).toDF(*SLOT)
@@ -64,8 +66,8 @@ def start_scoreboard(
     def publish(reported: DataFrame, batch_id: int) -> None:
         spark = reported.sparkSession
         pieces = plumbing.KeyedSink(spark, f"{location}/pieces", PIECE_KEYS)
-        pieces.write(_changed_pieces(reported, overs), batch_id)
-        changed_innings = pieces.changes().where(F.col("batch_id") == batch_id).select(KEYS)
+        pieces.write(_changed_pieces(stash(reported), overs), batch_id)
+        changed_innings = pieces.changed_by(batch_id).select(KEYS)
         plumbing.KeyedSink(spark, location, KEYS).write(_scores(pieces.read(changed_innings)), batch_id)
 
     return plumbing.start(passages, location, publish, every)
@@ -77,8 +79,8 @@ def read_scoreboard(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _changed_pieces(passages: DataFrame, overs: DataFrame) -> DataFrame:
-    # The outer join makes Spark read every passage even if there are no overs, and only then is the state saved.
-    placed = passages.join(overs.selectExpr("id AS over_id", "inning_id"), "over_id", "left")
+    nearby = near_keys(overs, "id", passages.select("over_id"))
+    placed = passages.join(nearby.selectExpr("id AS over_id", "inning_id"), "over_id")
     last_fall = F.expr("max(if(wickets > 0, last_delivery_id, NULL))").over(Window.partitionBy(PIECE_KEYS))
     return (
         placed.withColumn("last_fall", last_fall)
@@ -121,8 +123,8 @@ def _update_block(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     arrived = _unpacked(b"")
     for shares in batches:
         arrived = _merged(np.concatenate([arrived, _unpacked(b"".join(shares["slots"]))]))
-    slots = _merged(np.concatenate([arrived, _unpacked(state.get[0] if state.exists else b"")]))
-    state.update((slots.tobytes(),))
+    slots = _merged(np.concatenate([arrived, _thawed(state.get[0])])) if state.exists else arrived
+    state.update((_frozen(slots),))
 
     ids, over_ids, balls, runs, wickets = slots[slots[:, SLOT.index("balls")] > 0].T
     if len(ids) == 0:
@@ -143,3 +145,12 @@ def _merged(slots: np.ndarray) -> np.ndarray:
 
 def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, SLOT_TYPE).reshape(-1, len(SLOT))
+
+
+def _frozen(slots: np.ndarray) -> bytes:
+    """A wicket may come at any time, so a block is kept for good. As differences, a ball takes a byte or two."""
+    return zlib.compress(np.diff(slots, axis=0, prepend=0).astype(SLOT_TYPE).tobytes(), level=3)
+
+
+def _thawed(frozen: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(zlib.decompress(frozen)), axis=0)

@@ -2,59 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stumpline.functions.json_values import first_date, position_of
 from stumpline.functions.scoring import RAIN_RULE, win_percentage
-from stumpline.functions.times import microseconds_between
 from stumpline.operators.documents.validation import accepted, validate_documents
 from stumpline.operators.teams.win_records import TEAM_YEAR
-from stumpline.scale.workers import ship_with_tasks
+from stumpline.scale.scratch import stash
+from stumpline.scale.sizing import use_all_cores
 from stumpline.streaming import plumbing
 
-ship_with_tasks(__name__)
 
-# What a version adds to the records. It passes through the state as JSON text, which Python never opens.
-RESULT_SCHEMA = "year int, gender string, teams array<string>, winner_pos int"
-STATE_SCHEMA = "saved_at long, update_id long, result string"
-VERSION = ["saved_at", "update_id"]
-EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+def start_win_records(updates: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
+    """Keep each document's newest result, and add the differences that a batch makes to the stored records.
 
+    A result is stored together with the one that it withdrew, so a replayed batch finds the same differences.
+    """
 
-def start_win_records(updates: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Remember each document's newest result, and feed the differences that updates make into running sums."""
-    result = f"""to_json(struct(
-        year({first_date("info.dates")}) AS year, info.gender, info.teams,
-        {position_of("info.outcome.winner", "info.teams")} AS winner_pos))"""
-    counts = f"info.gender IS NOT NULL AND info.outcome.method IS DISTINCT FROM '{RAIN_RULE}'"
-    versions = accepted(validate_documents(updates)).selectExpr(
-        "doc_id",
-        f"{microseconds_between(EPOCH, 'modified_at')} AS saved_at",
-        "update_id",
-        f"if({counts}, {result}, '{{}}') AS result",
-    )
-    differences = (
-        versions.mapInPandas(_drop_outdated, versions.schema.toNullable())
-        .groupBy("doc_id")
-        .applyInPandasWithState(
-            _swap_result, "result string, sign int", STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    records = (
-        differences.select("sign", F.inline(F.array(F.from_json("result", RESULT_SCHEMA))))
-        .selectExpr("*", "posexplode(teams) AS (team_pos, name)")
-        .where("name IS NOT NULL")
-        .groupBy(TEAM_YEAR)
-        .agg(F.sum("sign").alias("games"), F.expr("sum(if(team_pos = winner_pos, sign, 0)) AS wins"))
-    )
-    sink = plumbing.KeyedSink(updates.sparkSession, location, TEAM_YEAR)
-    return plumbing.start(records, location, sink.write, every)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        results = plumbing.KeyedSink(batch.sparkSession, f"{location}/results", ["doc_id"])
+        results.write(_news(stash(_newest_results(use_all_cores(batch))), results), batch_id)
+        records = plumbing.KeyedSink(batch.sparkSession, location, TEAM_YEAR)
+        records.add(_differences(results.changed_by(batch_id)), batch_id)
+
+    return plumbing.start(updates, location, apply, every)
 
 
 def read_win_records(spark: SparkSession, location: str) -> DataFrame:
@@ -63,17 +36,30 @@ def read_win_records(spark: SparkSession, location: str) -> DataFrame:
     return records.withColumn("winning_percentage", win_percentage("wins", "games"))
 
 
-def _drop_outdated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Thin out a document's versions before the shuffle, in case one document makes up much of the stream."""
-    for versions in batches:
-        yield versions.sort_values(VERSION).drop_duplicates("doc_id", keep="last")
+def _newest_results(updates: DataFrame) -> DataFrame:
+    """The newest valid `version` of each document, and its `result`, which is null if it counts in no record."""
+    result = f"""struct(
+        year({first_date("info.dates")}) AS year, info.gender, info.teams,
+        {position_of("info.outcome.winner", "info.teams")} AS winner_pos)"""
+    counts = f"info.gender IS NOT NULL AND info.outcome.method IS DISTINCT FROM '{RAIN_RULE}'"
+    versions = accepted(validate_documents(updates)).selectExpr(
+        "doc_id", "struct(modified_at, update_id) AS version", f"if({counts}, {result}, NULL) AS result"
+    )
+    return versions.groupBy("doc_id").agg(F.max(F.struct("version", "result")).alias("it")).select("doc_id", "it.*")
+
 
+def _news(arrived: DataFrame, results: plumbing.KeyedSink) -> DataFrame:
+    """Those results that are newer than the stored one of their document, which they make `withdrawn`."""
+    stored = results.read(arrived.select("doc_id")) if results.exists else arrived.limit(0)
+    standing = stored.selectExpr("doc_id", "version AS standing", "result AS withdrawn")
+    return arrived.join(standing, "doc_id", "left").where("standing IS NULL OR version > standing").drop("standing")
 
-def _swap_result(doc_id: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """If a newer version has come, withdraw the remembered result and add the new one."""
-    newest = max(max(zip(*(versions[name].tolist() for name in (*VERSION, "result")))) for versions in batches)
-    if state.exists and newest[:2] <= tuple(state.get[:2]):
-        return
-    withdrawn = [(state.get[2], -1)] if state.exists else []
-    state.update(newest)
-    yield pd.DataFrame([*withdrawn, (newest[2], 1)], columns=["result", "sign"])
+
+def _differences(news: DataFrame) -> DataFrame:
+    return (
+        news.selectExpr("stack(2, 1, result, -1, withdrawn) AS (sign, result)")
+        .selectExpr("sign", "result.*", "posexplode(result.teams) AS (team_pos, name)")
+        .where("name IS NOT NULL")
+        .groupBy(TEAM_YEAR)
+        .agg(F.sum("sign").alias("games"), F.expr("sum(if(team_pos = winner_pos, sign, 0)) AS wins"))
+    )

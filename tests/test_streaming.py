@@ -16,7 +16,7 @@ from stumpline.streaming import intake, leaders, match_updates, plumbing, scoreb
 from tests.support.by_hand import raw_data
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.documents import match_text, update
-from tests.support.messy_tables import write_table
+from tests.support.messy_tables import write_stored_tables, write_table
 
 WAVES = 3
 
@@ -136,3 +136,57 @@ def test_the_scoreboard_publishes_only_changed_innings(spark, tmp_path):
     assert_same_rows(
         changes.select("batch_id", "inning_id", "wickets", "score_at_last_wicket"), [(0, 10, 0, None), (1, 20, 1, 1)]
     )
+
+
+def test_a_second_fold_leaves_the_files_of_the_first_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(plumbing, "BATCHES_BETWEEN_COMPACTIONS", 2)
+    sink, parts = plumbing.KeyedSink(spark, tmp_path, ["key"]), []
+    for batch in range(6):
+        sink.add(spark.createDataFrame([(batch, 1), (None, 1)], "key long, amount long"), batch)
+        parts.append(TableFolder(spark, tmp_path).paths(plumbing.CHANGES))
+    assert [len(paths) for paths in parts] == [1, 2, 1, 2, 3, 2] and parts[5][0] == parts[2][0]
+    assert_same_rows(sink.read(), [(None, 6), *((batch, 1) for batch in range(6))])
+
+
+def test_folding_rewrites_a_batch_only_a_few_times_however_long_the_stream_runs():
+    versions, rewritten = [], 0
+    for version in range(1, 50_000):
+        versions.append(version)
+        if (settled := plumbing.fold_after(versions)) is not None:
+            versions = [*(earlier for earlier in versions if earlier <= settled), version]
+            rewritten += version - settled
+        assert len(versions) <= 4 * plumbing.BATCHES_BETWEEN_COMPACTIONS and rewritten <= 3 * version
+
+
+def test_a_batch_of_one_ball_neither_reads_all_overs_nor_rewrites_all_totals(spark, as_if_large, tmp_path):
+    data_dir = write_stored_tables(
+        tmp_path,
+        {
+            "matches": [{"id": 1, "match_date": date(2019, 5, 1)}],
+            "innings": [{"id": 1, "matches_id": 1}],
+            "overs": [{"id": number, "inning_id": 1} for number in range(2000)],
+            "players": [{"id": number, "name": f"P{number}"} for number in range(50)],
+        },
+    )
+    overs, tables = tmp_path / "stored_overs.parquet", stored_tables(spark, data_dir)
+    pq.write_table(pq.read_table(overs), overs, row_group_size=1000)
+    for kind in ("deliveries", "wickets"):
+        (tmp_path / kind).mkdir()
+
+    def send(name, balls):
+        write_table(tmp_path / "deliveries", name, plumbing.STREAM_SCHEMAS["deliveries"], balls)
+        balls, wickets = (plumbing.arrivals(spark, kind, tmp_path / kind) for kind in ("deliveries", "wickets"))
+        leaders.start_leaderboard(balls, tables, f"{tmp_path}/leaders", top=1).awaitTermination()
+        scoreboard.start_scoreboard(balls, wickets, tables.overs, f"{tmp_path}/scores").awaitTermination()
+
+    send("first", [{"id": number, "over_id": number, "batter_id": number, "runs_batter": 1} for number in range(50)])
+    # From here on the early overs are corrupted on purpose, so that a job which read them would fail.
+    content = overs.read_bytes()
+    overs.write_bytes(content[:4] + b"\xff" * 200 + content[204:])
+    send("second", [{"id": 10**6, "over_id": 1999, "batter_id": 7, "runs_batter": 6}])
+
+    assert rows_of(leaders.read_leaderboard(spark, f"{tmp_path}/leaders")) == [("P7", 2019, 7, 2, 350.0, 1)]
+    assert rows_of(scoreboard.read_scoreboard(spark, f"{tmp_path}/scores").select("runs", "balls")) == [(56, 51)]
+    assert plumbing.KeyedSink(spark, f"{tmp_path}/leaders/totals", leaders.BATTER_YEAR).changes().count() == 51
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        tables.overs.collect()
