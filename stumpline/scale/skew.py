@@ -67,8 +67,8 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
 
 @lru_cache(maxsize=8)
 def _sample_of(rows: DataFrame, fraction: float) -> DataFrame:
-    """One scan of a table serves all searches for its hot keys."""
-    return stash(rows.sample(fraction, seed=0))
+    """One scan of a table serves all searches for its hot keys. Its own ids are never among them."""
+    return stash(rows.drop("id").sample(fraction, seed=0))
 
 
 def _with_salts(rows: DataFrame, key: str, hot_keys: HotKeys) -> DataFrame:
