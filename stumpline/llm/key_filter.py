@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +14,38 @@ from pyspark.sql import functions as F
 # The filter has 2^20 cells of 64 bits. A hash picks a cell by its top bits, and three bits of it by its lowest.
 CELL_BITS = 20
 BIT_FIELDS = (0, 6, 12)
+# Cells travel in pages. A row for each would take several times their own 8 MB.
+PAGE_BITS = 7
 
 
 @dataclass(frozen=True)
 class KeyFilter:
     """Never misses a key. It lets 1% of other keys pass at five million keys and more beyond, so a join must follow."""
 
-    cells: DataFrame
+    pages: DataFrame
 
     @classmethod
     def of(cls, keys: DataFrame, key_hash: Column) -> KeyFilter:
-        return cls(keys.groupBy(_cell(key_hash).alias("_cell")).agg(F.bit_or(_bits(key_hash)).alias("_bits")))
+        cells = keys.withColumns(_address(key_hash)).groupBy("_page", "_cell").agg(F.bit_or("_bits").alias("_bits"))
+        filled = cells.groupBy("_page").agg(F.map_from_entries(F.collect_list(F.struct("_cell", "_bits"))).alias("set"))
+        every_cell = F.sequence(F.lit(0), F.lit(2**PAGE_BITS - 1))
+        page = F.transform(every_cell, lambda cell: F.coalesce(F.try_element_at("set", cell), F.lit(0)))
+        return cls(filled.select("_page", page.alias("_cells")))
 
     def flag(self, rows: DataFrame, key_hash: Column, name: str) -> DataFrame:
         """Add a column that says whether each row's key may be among the filter's."""
-        wanted = rows.withColumns({"_cell": _cell(key_hash), "_wanted": _bits(key_hash)})
-        passes = F.col("_bits").bitwiseAND(F.col("_wanted")).eqNullSafe(F.col("_wanted"))
-        return wanted.join(F.broadcast(self.cells), "_cell", "left").select(*rows.columns, passes.alias(name))
+        addressed = rows.withColumns(_address(key_hash)).join(F.broadcast(self.pages), "_page", "left")
+        return addressed.select(*rows.columns, F.expr("(get(_cells, _cell) & _bits) <=> _bits").alias(name))
 
     def keep(self, rows: DataFrame, key_hash: Column) -> DataFrame:
         return self.flag(rows, key_hash, "_passes").where("_passes").drop("_passes")
 
     def for_tasks(self) -> Broadcast[np.ndarray]:
         """The cells as 8 MB of numbers, for `may_contain`."""
-        filled = self.cells.toArrow()
-        cells = np.zeros(1 << CELL_BITS, np.int64)
-        cells[filled["_cell"].to_numpy()] = filled["_bits"].to_numpy()
-        return self.cells.sparkSession.sparkContext.broadcast(cells.view(np.uint64))
+        filled = self.pages.toArrow()
+        cells = np.zeros((2 ** (CELL_BITS - PAGE_BITS), 2**PAGE_BITS), np.int64)
+        cells[filled["_page"].to_numpy()] = pc.list_flatten(filled["_cells"]).to_numpy().reshape(-1, 2**PAGE_BITS)
+        return self.pages.sparkSession.sparkContext.broadcast(cells.ravel().view(np.uint64))
 
 
 def may_contain(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -52,11 +58,13 @@ def may_contain(cells: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _cell(key_hash: Column) -> Column:
-    return F.shiftrightunsigned(key_hash, 64 - CELL_BITS)
-
-
-def _bits(key_hash: Column) -> Column:
+def _address(key_hash: Column) -> dict[str, Column]:
+    """The `_page` of a hash, its `_cell` there, and its `_bits` in that."""
+    cell = F.shiftrightunsigned(key_hash, 64 - CELL_BITS).cast("int")
     places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in BIT_FIELDS]
     bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    return reduce(lambda some, more: some.bitwiseOR(more), bits)
+    return {
+        "_page": F.shiftright(cell, PAGE_BITS),
+        "_cell": cell % 2**PAGE_BITS,
+        "_bits": reduce(lambda some, more: some.bitwiseOR(more), bits),
+    }
