@@ -54,6 +54,10 @@ class Similarity:
         if not 0 < self.slots <= MOST_SLOTS:
             raise ValueError(f"slots must be between 1 and {MOST_SLOTS}")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10_000)
+
 
 def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, the smallest id that links reach as `component_id`, and `kept`.
@@ -120,6 +124,8 @@ def _roots(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
         return roots
+    hopeful = _able_to_link(member_texts.join(crowded, "doc_id", "left_semi"), similarity)
+    crowded = crowded.join(hopeful, "doc_id", "left_semi")
     tiles = _crossing_tiles(stash(with_component(crowded, roots, "doc_id", "label")), similarity.block_places)
     late_links = stash(_links_in_tiles(tiles, member_texts, similarity))
     return roots if late_links.isEmpty() else component_roots(roots.unionByName(late_links), [], "node", "root")
@@ -155,6 +161,28 @@ def _block_tiles(members: DataFrame) -> DataFrame:
     return placed.select(F.array("pivot", "block").alias("tile"), "doc_id", F.col("doc_id").alias("label"))
 
 
+def _able_to_link(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of the texts that do not have too many shingles to themselves to reach the threshold with any other.
+
+    This empties the neighbourhoods that only a common passage has filled, before their blocks are paired.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingle_set(some: pa.Array) -> pa.Array:
+        parts = portions([pa.record_batch({"text": some})])
+        sets = (Words.of(part["text"]).shingle_sets(similarity.shingle_words) for part in parts)
+        return pa.concat_arrays([list_array(shingles.view(np.int64), bounds) for shingles, bounds in sets])
+
+    sets = stash(texts.select("doc_id", shingle_set("text").alias("shingles")))
+    slack = 1 - similarity.exact_threshold
+    allowed = sets.selectExpr("doc_id", f"size(shingles) * {slack.numerator}L div {slack.denominator} AS spare")
+    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    alone = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders")).where("holders = 1")
+    balance = allowed.withColumn("texts", F.lit(1)).union(alone.select("doc_id", F.lit(-1), F.lit(0)))
+    # The balances of several texts with one id cannot be told apart, so such an id always stays.
+    return balance.groupBy("doc_id").agg(F.expr("sum(spare) >= 0 OR sum(texts) > 1 AS able")).where("able")
+
+
 def _crossing_tiles(members: DataFrame, block_places: int) -> DataFrame:
     """Tiles in which all members of a neighbourhood meet whose `label` shows them still in different components.
 
@@ -183,7 +211,7 @@ def _crossing_tiles(members: DataFrame, block_places: int) -> DataFrame:
 
 def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of labels, as `node` and `root`, that connect whatever the near copies within each tile connect."""
-    threshold = Fraction(similarity.threshold).limit_denominator(10_000)
+    threshold = similarity.exact_threshold
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in portions(batches) for row in zip(*batch.to_pydict().values()))

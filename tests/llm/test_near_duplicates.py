@@ -99,6 +99,13 @@ def test_a_link_that_only_a_crowded_bucket_holds_is_found(spark):
     assert_same_rows(find_near_duplicates(frame(spark, rows), similarity), expected)
 
 
+def test_a_common_passage_hides_no_pair_among_the_texts_that_it_crowds_together(spark):
+    passage = prose(4, 60)
+    rows = [(n, f"{passage} {prose(n + 10, 5 + n % 20)}") for n in range(200)]
+    rows += [(200 + n, f"{text} more") for n, text in rows[:20]] + [(7, rows[19][1] + " other")]
+    assert_same_rows(find_near_duplicates(frame(spark, rows), Similarity(block_places=8)), by_hand(rows, 5, 0.8))
+
+
 def test_one_document_of_each_group_stays(spark, as_if_large):
     kept = [(1, prose(1, 200)), (3, prose(3, 200)), (None, prose(1, 200)), (5, None), (6, "")]
     rows = [*kept, (2, edited(prose(1, 200), 2, 0)), (4, prose(3, 200))]
