@@ -39,10 +39,6 @@ class Storage:
     def __init__(self, location: str):
         self._uri = quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@")
 
-    @classmethod
-    def at(cls, spark: SparkSession, location: str) -> Storage:
-        return cls(Folder(spark, location).location)
-
     def open(self) -> tuple[FileSystem, str]:
         """The file system, and the location's path within it."""
         return FileSystem.from_uri(self._uri)
@@ -55,7 +51,7 @@ class Files:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.storage = Storage.at(spark, location)
+        self.storage = Storage(Folder(spark, location).location)
         self.entries = _list_by_level(spark, self.storage)
 
     def read(self, entries: DataFrame | None = None, growth: int = 1) -> DataFrame:

@@ -1,15 +1,18 @@
 """Folders of documents, ZIP files and published tables."""
 
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from stumpline import TableFolder
 from stumpline.sources.archives import member_documents, read_archives, unpack, unpack_files
 from stumpline.sources.datasets import ARCHIVES_SCHEMA, FILES_SCHEMA
 from stumpline.sources.documents import read_documents, scan_documents, write_document_folder
-from stumpline.sources.files import Files, write_files
+from stumpline.sources.files import Files, Storage, write_files
 from tests.support.by_hand import RawData
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.documents import match_text, odd_archives, write_raw_tables, zipped
@@ -59,6 +62,12 @@ def test_an_empty_folder_has_no_documents_and_no_archives(spark, tmp_path):
     assert read_documents(spark, str(tmp_path)).count() == read_archives(spark, str(tmp_path)).count() == 0
 
 
+def test_tasks_reach_storage_without_an_installed_copy_of_the_library(tmp_path):
+    shipped = cloudpickle.dumps(Storage(tmp_path.as_uri()))
+    task = "import pickle, sys; sys.modules['stumpline'] = None; pickle.load(sys.stdin.buffer).open()"
+    subprocess.run([sys.executable, "-c", task], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_documents(spark, str(tmp_path / "typo"))
