@@ -20,6 +20,7 @@ from stumpline.scale.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+LINKS_PER_TASK = 250_000
 BYTES_AT_ONCE = 16 << 20
 
 
@@ -31,8 +32,11 @@ def component_roots(edges: DataFrame, scope: Sequence[str], left: str, right: st
     links = edges.where(F.col(left) != F.col(right)).select(
         *scope, F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     )
+    links = materialize(links)
+    # The more links a task sees together, the more it settles without a further pass.
+    tasks = 1 + links.count() // LINKS_PER_TASK
     while True:
-        links = links.distinct().sortWithinPartitions(*scope, "root")
+        links = links.distinct().coalesce(tasks).sortWithinPartitions(*scope, "root")
         links = materialize(links.mapInArrow(_contract_batches, links.schema.toNullable()))
         if _only_stars(links, scope):
             return links

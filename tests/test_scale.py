@@ -100,6 +100,7 @@ def test_a_hot_group_meets_its_totals_in_many_tasks(spark, lopsided):
 
 def test_components_of_long_chains_and_stars_across_many_batches(spark, as_if_large, monkeypatch):
     monkeypatch.setattr("stumpline.scale.components.BYTES_AT_ONCE", 1)
+    monkeypatch.setattr("stumpline.scale.components.LINKS_PER_TASK", 100)
     nodes = Random(0).sample(range(100_000), 3000)
     chain, star, pairs = nodes[:1500], nodes[1500:2500], nodes[2500:]
     edges = [*zip(chain, chain[1:]), *((max(star), node) for node in star), *zip(pairs[::2], pairs[1::2])]
