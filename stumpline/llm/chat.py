@@ -1,12 +1,11 @@
 """Formatting conversations for fine-tuning, with a loss mask that is aligned to the tokens by their offsets.
 
-A conversation is rendered as one text and encoded once, exactly as a model will see it. The character spans of the
-turns to be learnt are then intersected with the token spans by binary search.
+A conversation is rendered as one text and encoded once, exactly as a model will see it. The spans of the turns
+to be learnt are then intersected with the token spans by binary search.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -15,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stumpline.llm.frames import PerWorker, text_or_empty
-from stumpline.llm.tokenizing import load_tokenizer, read_definition
+from stumpline.llm.tokenizing import SPLIT_PATTERN, RankEncoder, read_definition
 from stumpline.scale.ordered import OrderedGroups
 from stumpline.scale.scratch import stash
 
@@ -43,7 +41,7 @@ class ChatTemplate:
     turn_start: str = "<turn>"
     role_end: str = "</role>"
     turn_end: str = "</turn>"
-    reserved: tuple[str, ...] = ()
+    reserved: tuple[str, ...] = ("<|endoftext|>",)
 
     def __post_init__(self) -> None:
         openers = {marker[:1] for marker in self.markers}
@@ -65,11 +63,11 @@ class ChatTemplate:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
     def render(self, turns: Sequence[tuple[str, str]]) -> tuple[str, np.ndarray]:
-        """The text of turns given as role and text, and the start and end of each turn's own text in it."""
+        """The text of turns given as role and text, and the start and end of each turn's own text in its UTF-8."""
         pieces = []
         for role, text in turns:
             pieces += [self.turn_start + self.escape(role) + self.role_end, self.escape(text), self.turn_end]
-        return "".join(pieces), np.cumsum([len(piece) for piece in pieces]).reshape(-1, 3)[:, :2]
+        return "".join(pieces), np.cumsum([len(piece.encode()) for piece in pieces]).reshape(-1, 3)[:, :2]
 
     def parse(self, rendered: str) -> list[tuple[str, str]]:
         turns = (turn.removeprefix(self.turn_start).split(self.role_end) for turn in rendered.split(self.turn_end)[:-1])
@@ -82,9 +80,12 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     learn_roles: Sequence[str] = ("assistant",),
     part_bytes: int = 1 << 20,
+    split_pattern: str = SPLIT_PATTERN,
 ) -> DataFrame:
     """From rows of `conv_id`, `turn`, `role` and `text`, each conversation's `text`, `input_ids` and `loss_mask`.
 
+    `tokenizer_path` names a rank file, and `split_pattern` is the one that belongs to its vocabulary.
+
     The mask is true for exactly the tokens of what `learn_roles` say. A conversation is one row with `part` 0. One of
     more than `part_bytes`, far beyond any model's context, is marked `in_parts` and comes as several rows of about
     that size, cut between turns; in the order of `part` they add up to the same text, ids and mask.
@@ -94,9 +95,7 @@ def format_conversations(
     conversation. Other columns are ignored, and no rows give no rows.
     """
     definition = read_definition(tokenizer_path)
-    own_controls = [token["content"] for token in json.loads(definition)["added_tokens"] if token["special"]]
-    template = ChatTemplate(*template.markers, (*template.reserved, *(text for text in own_controls if text[1:])))
-    tokenizer = PerWorker(turns.sparkSession, load_tokenizer, definition, template.markers)
+    tokenizer = PerWorker(turns.sparkSession, RankEncoder, definition, template.markers, split_pattern)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _few_rows_at_once(batches):
@@ -132,17 +131,15 @@ def format_conversations(
 
 
 def read_back(formatted: DataFrame, tokenizer_path: str, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """What the ids and the mask of each formatted row really hold, for a tokenizer that decodes without loss.
+    """What the ids and the mask of each formatted row really hold.
 
     Returns `conv_id`, `part`, the `turns`, the unescaped `loss_text` under the mask, and `n_chars` of the whole.
     """
-    tokenizer = PerWorker(formatted.sparkSession, load_tokenizer, read_definition(tokenizer_path), template.markers)
+    tokenizer = PerWorker(formatted.sparkSession, RankEncoder, read_definition(tokenizer_path), template.markers)
     turns_type = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
-    def decode(ids: np.ndarray) -> str:
-        return tokenizer.get().decode(ids.tolist(), skip_special_tokens=False)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = tokenizer.get().decode
         for batch in _few_rows_at_once(batches):
             ids, masks = (batch[name].to_numpy(zero_copy_only=False) for name in ("input_ids", "loss_mask"))
             texts = [decode(row) for row in ids]
@@ -160,16 +157,15 @@ def read_back(formatted: DataFrame, tokenizer_path: str, template: ChatTemplate
 
 
 def _encode(
-    turns: Sequence[tuple[str, str]], template: ChatTemplate, tokenizer: Tokenizer, learn_roles: Sequence[str]
+    turns: Sequence[tuple[str, str]], template: ChatTemplate, tokenizer: RankEncoder, learn_roles: Sequence[str]
 ) -> tuple[str, np.ndarray, np.ndarray]:
     text, spans = template.render(turns)
-    learnt = spans[np.array([role in learn_roles and said != "" for role, said in turns])]
-    encoding = tokenizer.encode(text, add_special_tokens=False)
-    offsets = np.array(encoding.offsets, [("start", np.int64), ("end", np.int64)])
-    steps = np.zeros(len(offsets) + 1, np.int64)
-    np.add.at(steps, np.searchsorted(offsets["end"], learnt[:, 0], "right"), 1)
-    np.add.at(steps, np.searchsorted(offsets["start"], learnt[:, 1], "left"), -1)
-    return text, np.array(encoding.ids, np.int32), np.cumsum(steps[:-1]) > 0
+    starts, ends = spans[np.array([role in learn_roles for role, _ in turns])].T
+    ids, bounds = tokenizer.encode(text)
+    steps = np.zeros(len(bounds), np.int64)
+    np.add.at(steps, np.searchsorted(bounds[1:], starts, "right"), 1)
+    np.add.at(steps, np.searchsorted(bounds[:-1], ends, "left"), -1)
+    return text, ids, np.cumsum(steps[:-1]) > 0
 
 
 def _few_rows_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,7 @@ from stumpline.scale.sizing import use_all_cores
 from stumpline.sources.datasets import table_path
 
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
-CHAT_TOKENIZER = "byte_bpe_50k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 # For each label, the fold that no model may learn from, and the number of folds.
 HELD_OUT = {"toxic": (2, 4), "quality": (0, 5)}
 SCORE_THRESHOLD = 0.3

@@ -1,7 +1,8 @@
-"""Token ids from a ready-made tokenizer file of the `tokenizers` library."""
+"""Token ids from ready-made vocabularies: JSON files of the `tokenizers` library, and rank files of `tiktoken`."""
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Sequence
 from itertools import chain
@@ -10,7 +11,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+import tiktoken
+from tokenizers import Tokenizer
 
 from stumpline.llm.arrays import binary_array, bounds_of, list_array, portions
 from stumpline.llm.words import joined_bytes
@@ -19,6 +21,9 @@ MOST_REMEMBERED_WORDS = 1_500_000
 # The library keeps some hundred bytes per token while it encodes.
 BYTES_PER_CALL = 1 << 16
 
+# How byte-level vocabularies usually split text. Without the bound, a huge run of white space overflows the matcher.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,100000}(?!\S)|\s+"
+
 OTHER, SPACE, LETTER, PUNCTUATION = range(4)
 BYTE_KINDS = bytes(
     SPACE if byte.isspace() else LETTER if byte.isalpha() else PUNCTUATION if byte in b'.,;:!?")*%&$#' else OTHER
@@ -38,21 +43,36 @@ def read_definition(path: str) -> str:
     return Path(path).read_text(encoding="utf-8")
 
 
-def load_tokenizer(definition: str, markers: Sequence[str] = ()) -> Tokenizer:
-    """A tokenizer that stays on its task's core, never cuts or pads, and gives each marker an id of its own."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([AddedToken(marker, normalized=False, special=True) for marker in markers])
-    return tokenizer
+class RankEncoder:
+    """Byte-level BPE from a rank file. It loses no byte, so the tokens' lengths give their exact offsets.
+
+    Each marker is one token. Their ids follow the vocabulary and the id that is usually kept for the end of a text.
+    """
+
+    def __init__(self, definition: str, markers: Sequence[str], pattern: str = SPLIT_PATTERN):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, definition.splitlines())}
+        special = {marker: number for number, marker in enumerate(markers, start=max(ranks.values()) + 2)}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+        self._lengths = np.zeros(self._encoding.n_vocab, np.int64)
+        self._lengths[[*ranks.values(), *special.values()]] = [*map(len, [*ranks, *map(str.encode, special)])]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, and the bounds of the tokens in the text's UTF-8."""
+        ids = self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        return ids, bounds_of(self._lengths[ids])
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self._encoding.decode(ids.tolist(), errors="strict")
 
 
 class TextEncoder:
-    """Encodes each text as a whole, which suits any tokenizer."""
+    """Encodes each text as a whole, which suits any JSON tokenizer. It stays on its core, and never cuts or pads."""
 
     def __init__(self, definition: str):
-        self._tokenizer = load_tokenizer(definition)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The unsigned 32-bit ids of each text, with no special tokens added."""

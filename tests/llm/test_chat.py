@@ -6,10 +6,11 @@ from itertools import compress, groupby
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from stumpline.llm.chat import ChatTemplate, format_conversations
 from stumpline.llm.queries import CHAT_TOKENIZER, chat_digests, read_table
-from stumpline.llm.tokenizing import load_tokenizer, read_definition, tokenizer_file
+from stumpline.llm.tokenizing import RankEncoder, read_definition, tokenizer_file
 from tests.llm.corpus import frame, prose, table_rows
 from tests.support.compare import assert_same_rows
 
@@ -57,7 +58,8 @@ def test_any_text_survives_the_template(texts):
 def test_the_mask_covers_the_answer_and_no_text_forges_a_marker(spark):
     turns = [(1, 0, "user", FORGED), (1, 1, "assistant", "Hello there")]
     [row] = format_conversations(frame(spark, turns, SCHEMA), TOKENIZER).collect()
-    tokenizer = load_tokenizer(read_definition(TOKENIZER), ChatTemplate().markers)
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.add_special_tokens(list(ChatTemplate().markers))
     assert row.input_ids == tokenizer.encode(row.text).ids
     assert row.text.endswith("<turn>assistant</role>Hello there</turn>")
     assert [tokenizer.decode([token]) for token in compress(row.input_ids, row.loss_mask)] == ["Hello", " there"]
@@ -65,6 +67,13 @@ def test_the_mask_covers_the_answer_and_no_text_forges_a_marker(spark):
     assert [controls[token].content for token in row.input_ids if token in controls] == [*ChatTemplate().markers] * 2
 
 
+@pytest.mark.parametrize("filler", [" ", "\n", "yz", "7", "\u00e9!"])
+def test_a_run_of_millions_of_characters_encodes_whole(filler):
+    encoder, text = RankEncoder(read_definition(TOKENIZER), ["<turn>"]), f"<turn>{filler * 1_500_000}x"
+    ids, bounds = encoder.encode(text)
+    assert encoder.decode(ids) == text and bounds[-1] == len(text.encode())
+
+
 def test_odd_rows_and_the_sample_read_back(spark, sample):
     assert_same_rows(chat_digests(frame(spark, TURNS, SCHEMA)).drop("formatted_chars"), by_hand(TURNS))
     expected = by_hand(table_rows(sample, "conversations", "conv_id", "turn", "role", "text"))
