@@ -1,13 +1,15 @@
 """Following links: from balls up to their over, innings and match.
 
 Going upward drops rows whose parent does not exist. Where rows already carry the wanted columns, as those of a
-`MatchStore` do, no join is made.
+`MatchStore` do, no join is made. A faulty export can hang a large share of all rows on one parent, so a join to
+parents that are too many to broadcast is salted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,10 @@ from pyspark.sql import functions as F
 from stumpline.functions.scoring import match_year
 from stumpline.model import MatchTables, table_columns
 from stumpline.scale.sizing import is_small
+from stumpline.scale.skew import HotKeys, find_hot_keys, salted_join
+
+# For each link on the way up, the table whose rows hold it.
+CHILDREN = {"over_id": "deliveries", "inning_id": "overs", "matches_id": "innings"}
 
 
 def dated_matches(tables: MatchTables) -> DataFrame:
@@ -46,21 +52,34 @@ def narrowed_to_year(tables: MatchTables, year: int) -> MatchTables:
     return tables.replace(matches=tables.matches.where(began_that_year))
 
 
+def join_parents(tables: MatchTables, rows: DataFrame, parents: DataFrame, link: str, how: str = "inner") -> DataFrame:
+    """Join rows to their over, innings or match, spreading those of a parent with too many children for one task."""
+    if is_small(parents):
+        return rows.join(parents, link, how)
+    return salted_join(rows, parents, link, _crowded_parents(tables[CHILDREN[link]], link), how)
+
+
 def with_inning_id(tables: MatchTables, rows: DataFrame) -> DataFrame:
     """Add `inning_id` to rows that have an `over_id`."""
-    return rows if "inning_id" in rows.columns else rows.join(keyed_overs(tables).drop("over_number"), "over_id")
+    if "inning_id" in rows.columns:
+        return rows
+    return join_parents(tables, rows, keyed_overs(tables).drop("over_number"), "over_id")
 
 
 def with_match_id(tables: MatchTables, rows: DataFrame) -> DataFrame:
     """Add `matches_id` to rows that have an `inning_id` or an `over_id`."""
     if "matches_id" in rows.columns:
         return rows
-    return with_inning_id(tables, rows).join(keyed_innings(tables).drop("team_id"), "inning_id")
+    return join_parents(tables, with_inning_id(tables, rows), keyed_innings(tables).drop("team_id"), "inning_id")
 
 
 def with_match(tables: MatchTables, rows: DataFrame, *columns: str) -> DataFrame:
-    """Add `columns` of the match. This joins once per level, so total the balls first or go `through_overs`."""
-    return with_match_id(tables, rows).join(dated_matches(tables).select("matches_id", *columns), "matches_id")
+    """Add `columns` of the match. This joins balls twice, so total them first or go `through_overs`."""
+    matches = dated_matches(tables).select("matches_id", *columns)
+    if "matches_id" in rows.columns:
+        return join_parents(tables, rows, matches, "matches_id")
+    innings = join_parents(tables, keyed_innings(tables).drop("team_id"), matches, "matches_id")
+    return join_parents(tables, with_inning_id(tables, rows), innings, "inning_id")
 
 
 def through_overs(tables: MatchTables, balls: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -69,11 +88,24 @@ def through_overs(tables: MatchTables, balls: DataFrame, enrich: Callable[[DataF
     Unless all of it can be broadcast, the overs are enriched first, so that the balls are shuffled only once.
     """
     overs = keyed_overs(tables)
-    return enrich(balls.join(overs, "over_id")) if is_small(overs) else balls.join(enrich(overs), "over_id")
+    if is_small(overs):
+        return enrich(balls.join(overs, "over_id"))
+    return join_parents(tables, balls, enrich(overs), "over_id")
 
 
 def balls_with_match(tables: MatchTables, *columns: str) -> DataFrame:
-    """The deliveries with `columns` of their match."""
+    """The deliveries with `columns` of their match, in one scan.
+
+    Sampling them for crowded overs would take a second one, so those are left to adaptive execution to split.
+    """
     if set(columns) <= set(tables.deliveries.columns):
         return tables.deliveries.withColumnRenamed("id", "delivery_id")
-    return through_overs(tables, keyed_balls(tables), lambda rows: with_match(tables, rows, *columns))
+    balls, overs = keyed_balls(tables), keyed_overs(tables)
+    if is_small(overs):
+        return with_match(tables, balls.join(overs, "over_id"), *columns)
+    return balls.join(with_match(tables, overs, *columns), "over_id")
+
+
+@lru_cache(maxsize=8)
+def _crowded_parents(children: DataFrame, link: str) -> HotKeys:
+    return find_hot_keys(children, link)

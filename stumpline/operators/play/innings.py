@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stumpline.functions.scoring import BALLS_PER_OVER, ball_runs, runs_per_over, sums
 from stumpline.model import BALL_ROLES, MatchTables, table_columns
 from stumpline.operators.context import (
+    join_parents,
     keyed_balls,
     keyed_innings,
     keyed_overs,
@@ -122,12 +123,10 @@ def partnerships(tables: MatchTables) -> DataFrame:
 
 def delivery_context(tables: MatchTables) -> DataFrame:
     """One wide row per ball whose batter row, over, innings and match exist."""
-
-    def with_innings(overs: DataFrame) -> DataFrame:
-        rows = with_match(tables, overs.join(keyed_innings(tables), "inning_id"), "year", "gender", "match_type")
-        return with_name(tables, rows, "innings.team_id", "batting_team")
-
-    balls = through_overs(tables, tables.deliveries.select(table_columns("deliveries")), with_innings)
+    innings = with_match(tables, keyed_innings(tables), "year", "gender", "match_type")
+    innings = with_name(tables, innings, "innings.team_id", "batting_team")
+    balls = tables.deliveries.select(table_columns("deliveries"))
+    balls = through_overs(tables, balls, lambda overs: join_parents(tables, overs, innings, "inning_id"))
     # The struct tells a player row without a name from a link that leads nowhere.
     players = tables.players.select("id", F.struct("name"))
     named = with_looked_up(tables, balls, "deliveries", players, {f"{role}_id": role for role in BALL_ROLES})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.model import BALL_ROLES, MatchTables
-from stumpline.operators.context import keyed_overs, with_match_id
+from stumpline.operators.context import join_parents, keyed_overs, with_match_id
 from stumpline.operators.frames import present
 from stumpline.operators.lookups import join_on_link
 from stumpline.operators.repairs.edits import Repair
@@ -29,8 +29,8 @@ def relink_to_own_match(tables: MatchTables) -> Repair:
     overs = overs.selectExpr("over_id", "matches_id AS own_match", "low", "high")
     in_range = " OR ".join(f"{link} BETWEEN low AND high" for link in PLAYER_LINKS.values())
     # This is the only shuffle of all balls. It sets the few suspects apart, and later steps read just those.
-    sorted_out = tables.deliveries.join(overs, "over_id", "left").withColumn("suspect", F.expr(f"({in_range}) IS TRUE"))
-    balls = stash(sorted_out.drop("low", "high"), "suspect")
+    placed = join_parents(tables, tables.deliveries, overs, "over_id", "left")
+    balls = stash(placed.withColumn("suspect", F.expr(f"({in_range}) IS TRUE")).drop("low", "high"), "suspect")
 
     roles = [F.col(link).alias(role) for role, link in PLAYER_LINKS.items()]
     report = stash(

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stumpline import MatchTables
+from stumpline.operators.context import through_overs, with_inning_id, with_match, with_match_id
 from stumpline.operators.lookups import join_on_link
 from stumpline.scale.components import component_roots
 from stumpline.scale.ordered import SLICE, OrderedGroups
@@ -86,6 +87,28 @@ def test_a_player_who_is_hot_in_any_role_is_spread(spark, lopsided):
     assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.25
 
 
+@pytest.mark.parametrize(
+    "follow",
+    [
+        pytest.param(lambda tables: with_inning_id(tables, tables.deliveries), id="over"),
+        pytest.param(lambda tables: through_overs(tables, tables.deliveries, lambda overs: overs), id="enriched over"),
+        pytest.param(lambda tables: with_match_id(tables, tables.overs), id="innings"),
+        pytest.param(lambda tables: with_match(tables, tables.innings, "year"), id="match"),
+    ],
+)
+def test_children_of_a_crowded_parent_are_spread_without_adaptive_execution(spark, lopsided, follow):
+    tables = MatchTables.of(
+        deliveries=lopsided.selectExpr("id", "key AS over_id"),
+        overs=lopsided.selectExpr("id", "key AS inning_id", "value AS over_number"),
+        innings=lopsided.selectExpr("id", "key AS matches_id", "value AS team_id"),
+        matches=lopsided.selectExpr("id", "2019 AS year"),
+    )
+    with with_settings(spark, {ROWS_PER_KEY: "200", "spark.sql.adaptive.enabled": "false"}):
+        joined = follow(tables)
+        assert_same_rows(joined.select("id"), lopsided.dropna(subset="key").select("id"))
+        assert largest_share(joined.withColumn("task", F.spark_partition_id()), "task") < 0.25
+
+
 def test_a_hot_group_meets_its_totals_in_many_tasks(spark, lopsided):
     totals = lopsided.groupBy("key").count()
     any_size_may_be_skewed = {
