@@ -1,8 +1,8 @@
 """Toxicity scores that see through disguised spellings.
 
-Each text is first restored by the noisy-channel decoder. The labels then show which words and word stems mark toxic
-documents, in any language, and a logistic regression weighs the strongest markers of a text. A few insults therefore
-count as much in a long text as in a short one.
+Each text is first restored by the noisy-channel decoder. The labels then show which words, stems and prefixes mark
+toxic documents, in any language, and a logistic regression weighs the strongest markers of a text. A few insults
+therefore count as much in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stumpline.llm.arrays import changes, distinct_in_runs, mix, owners, portions, tally
+from stumpline.llm.arrays import changes, mix, owners, portions, tally
 from stumpline.llm.character_model import LETTER_BYTES, CharacterModel, code_points, fit_character_model, look_up
 from stumpline.llm.deobfuscation import restore, restore_texts
 from stumpline.llm.frames import PerWorker, text_or_empty, texts_of
@@ -26,13 +26,20 @@ from stumpline.llm.words import Words, span_hashes
 from stumpline.scale.scratch import stash
 
 STEM_LETTERS = 5
-# Before any label is seen, one term in a thousand is taken to be a marker, and a marker's documents to be this pure.
-MARKER_LOG_ODDS, MARKER_PURITY = -7.0, 0.95
+# A compound is also known by its first so many letters, which may be a harmless word where they stand alone.
+PREFIX_LETTERS = (4, 6, 7, 8)
+# Each different word of a text votes for its terms, but one text gives a term only so many votes.
+MOST_VOTES = 3
+# Before any label is seen, one term in 3,000 is taken to be a marker, and a marker's votes to be this pure.
+MARKER_LOG_ODDS, MARKER_PURITY = -8.0, 0.95
 # Terms that are less likely to be markers are forgotten.
 LEAST_LOG_ODDS = -2.0
+# A marker is a bystander in a text if it has less than this share of the support of the best one there.
+LEADING_SHARE = 0.25
 STRONGEST = 3
 SIEVE_BITS = 22
-BYTES_PER_PORTION = 2 << 20
+NO_TERM = 0
+BYTES_PER_PORTION, BYTES_PER_TALLY = 2 << 20, 8 << 20
 RIDGE, NEWTON_STEPS = 0.1, 30
 
 Counts = TypeVar("Counts", Column, np.ndarray)
@@ -40,7 +47,7 @@ Counts = TypeVar("Counts", Column, np.ndarray)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`markers` has a `term` and its numbers of `toxic` and `clean` documents; `weights` weigh a text's evidence."""
+    """`markers` has a `term` and its votes from `toxic` and `clean` documents; `weights` weigh a text's evidence."""
 
     spelling: CharacterModel
     markers: pa.Table
@@ -68,7 +75,7 @@ def fit_toxicity(
     sample = stash(sample.mapInArrow(restored, "text string, label int"))
     sizes = dict(sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect())
     toxic_share = min(max(sizes.get(1, 0) / max(sum(sizes.values()), 1), 0.01), 0.8)
-    markers = _likeliest_markers(sample, toxic_share, max_markers)
+    markers = _without_bystanders(_likeliest_markers(sample, toxic_share, max_markers), sample, toxic_share)
     lexicon = PerWorker(spark, _Lexicon, markers, toxic_share)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,19 +131,15 @@ class _Lexicon:
 
         A training text is given with its label and taken out of the counts, so that it looks like an unseen one.
         """
-        terms = _terms(words)
-        word, form = np.nonzero(self._sieve[terms >> (64 - SIEVE_BITS)])
-        marker = np.minimum(np.searchsorted(self._terms, terms[word, form]), len(self._terms) - 1)
-        known = self._terms[marker] == terms[word, form]
-        word, marker = word[known], marker[known]
-        text = np.searchsorted(words.bounds, word, "right") - 1
+        text, word, marker = self._occurrences(words)
         toxic, clean = self._toxic[marker], self._clean[marker]
         if own_labels is not None:
-            toxic, clean = toxic - own_labels[text], clean - (1 - own_labels[text])
+            ballot, _, votes = _ballots(text, marker, words.hashes[word])
+            toxic, clean = toxic - votes[ballot] * own_labels[text], clean - votes[ballot] * (1 - own_labels[text])
         log_odds = _marker_log_odds(toxic, clean, self._toxic_share)
         strength = logistic(log_odds) * (log_odds >= LEAST_LOG_ODDS)
 
-        # A word counts once, by its stronger form.
+        # A word counts once, by its strongest form.
         firsts = np.flatnonzero(changes(word))
         text, spelling, strength = text[firsts], words.hashes[word[firsts]], np.maximum.reduceat(strength, firsts)
         amount = np.bincount(text, strength, len(words.counts))
@@ -150,41 +153,86 @@ class _Lexicon:
         per_hundred_words = 100 * amount / np.maximum(words.counts, 1)
         return np.column_stack([np.ones(len(amount)), strongest, np.log1p(amount), np.log1p(per_hundred_words)])
 
+    def leading_terms(self, words: Words) -> np.ndarray:
+        """The markers that are more than bystanders in at least one of the texts."""
+        text, _, marker = self._occurrences(words)
+        support = _marker_log_odds(self._toxic[marker], self._clean[marker], self._toxic_share) - MARKER_LOG_ODDS
+        best = np.zeros(len(words.counts))
+        np.maximum.at(best, text, support)
+        return self._terms[np.unique(marker[support >= LEADING_SHARE * best[text]])]
+
+    def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers of the text, the word and the marker for each form of a word that is a marker, in word order."""
+        terms = _terms(words)
+        word, form = np.nonzero(self._sieve[terms >> (64 - SIEVE_BITS)] & (terms != NO_TERM))
+        marker = np.minimum(np.searchsorted(self._terms, terms[word, form]), len(self._terms) - 1)
+        known = self._terms[marker] == terms[word, form]
+        return np.searchsorted(words.bounds, word[known], "right") - 1, word[known], marker[known]
+
 
 def _words(codes: np.ndarray, bounds: np.ndarray) -> Words:
     return Words.between_blanks(look_up(LETTER_BYTES, codes), bounds)
 
 
 def _terms(words: Words) -> np.ndarray:
-    """Two hashes for each word, of all its letters and of its stem. Their lowest bit is 0."""
-    stems = mix(span_hashes(words.data, words.starts, np.minimum(words.lengths, STEM_LETTERS)))
-    return np.column_stack([words.hashes, stems]).view(np.int64) & -2
+    """A row of even hashes for each word: of itself, its stem, and each prefix that it goes beyond or `NO_TERM`."""
+    terms = np.full((len(words.hashes), 2 + len(PREFIX_LETTERS)), NO_TERM, np.uint64)
+    terms[:, 0] = words.hashes
+    terms[:, 1] = mix(span_hashes(words.data, words.starts, np.minimum(words.lengths, STEM_LETTERS)))
+    for form, letters in enumerate(PREFIX_LETTERS, start=2):
+        longer = np.flatnonzero(words.lengths > letters)
+        terms[longer, form] = mix(span_hashes(words.data, words.starts[longer], np.full(len(longer), letters)), form)
+    return terms.view(np.int64) & -2
+
+
+def _ballots(text: np.ndarray, term: np.ndarray, spelling: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group occurrences by text and term: the ballot of each, one occurrence of each ballot, and each one's votes."""
+    key = mix(mix(text.astype(np.uint64)) + term.astype(np.uint64))
+    _, one_of, ballot = np.unique(key, return_index=True, return_inverse=True)
+    _, voters = np.unique(key + spelling, return_index=True)
+    return ballot, one_of, np.minimum(np.bincount(ballot[voters]), MOST_VOTES)
 
 
 def _marker_log_odds(toxic: Counts, clean: Counts, toxic_share: float) -> Counts:
-    """That a term is a marker rather than neutral, given the numbers of toxic and clean documents that have it."""
+    """That a term is a marker rather than neutral, given its votes from toxic and from clean documents."""
     per_toxic, per_clean = math.log(MARKER_PURITY / toxic_share), math.log((1 - MARKER_PURITY) / (1 - toxic_share))
     return MARKER_LOG_ODDS + toxic * per_toxic + clean * per_clean
 
 
-def _likeliest_markers(sample: DataFrame, toxic_share: float, max_markers: int) -> pa.Table:
-    def labelled_terms(batch: pa.RecordBatch) -> np.ndarray:
-        words = _words(*code_points(batch["text"]))
-        terms = _terms(words)
-        distinct, bounds = distinct_in_runs(terms.ravel(), terms.shape[1] * words.bounds)
-        return distinct | batch["label"].to_numpy()[owners(bounds)]
+def _labelled_votes(batch: pa.RecordBatch) -> np.ndarray:
+    """The term of each vote, with the label of its text as the lowest bit."""
+    words = _words(*code_points(batch["text"]))
+    terms = _terms(words)
+    word, form = np.nonzero(terms != NO_TERM)
+    text, term = owners(words.bounds)[word], terms[word, form]
+    _, one_of, votes = _ballots(text, term, words.hashes[word])
+    return np.repeat(term[one_of] | batch["label"].to_numpy()[text[one_of]], votes)
+
 
+def _likeliest_markers(sample: DataFrame, toxic_share: float, max_markers: int) -> pa.Table:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, counts = tally(map(labelled_terms, portions([batch])))
+        for batch in portions(batches, BYTES_PER_TALLY):
+            terms, counts = tally(map(_labelled_votes, portions([batch])))
             yield pa.record_batch({"term": terms & -2, "toxic": counts * (terms & 1), "clean": counts * (~terms & 1)})
 
     counts = sample.mapInArrow(count, "term long, toxic long, clean long")
     terms = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    at_best = _marker_log_odds(F.col("toxic"), F.greatest(F.col("clean") - 1, F.lit(0)), toxic_share)
+    at_best = _marker_log_odds(F.col("toxic"), F.greatest(F.col("clean") - MOST_VOTES, F.lit(0)), toxic_share)
     return terms.where(at_best >= LEAST_LOG_ODDS).orderBy(at_best.desc(), "term").limit(max_markers).toArrow()
 
 
+def _without_bystanders(markers: pa.Table, sample: DataFrame, toxic_share: float) -> pa.Table:
+    """Forget terms that only ever stand beside far surer markers, like the rare words of near copies of an insult."""
+    lexicon = PerWorker(sample.sparkSession, _Lexicon, markers, toxic_share)
+
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            yield pa.record_batch({"term": lexicon.get().leading_terms(_words(*code_points(batch["text"])))})
+
+    leaders = sample.where("label = 1").mapInArrow(leading, "term long").distinct().toArrow()
+    return markers.filter(np.isin(markers["term"].to_numpy(), leaders["term"].to_numpy()))
+
+
 def _fit_weights(examples: np.ndarray) -> np.ndarray:
     """Ridge logistic regression by Newton's method, on rows of evidence that end with their label."""
     weights = np.zeros(STRONGEST + 3)

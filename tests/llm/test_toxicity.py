@@ -80,6 +80,33 @@ def test_disguised_and_buried_insults_go_and_odd_rows_stay(spark, model):
     assert len(scores) == len(odd_rows()) + 2 and all(0 <= row.score <= 1 for row in scores)
 
 
+def test_three_examples_teach_compounds_whose_first_part_alone_is_harmless(spark):
+    compounds = ["turniphead turnipface turnipbrain", "turnipnose turnipfoot turnipears", "turnipleg turnipwit turnipy"]
+    texts = [f"{prose(n, 40)} {ending}" for n, ending in enumerate([*compounds, *["turnip"] * 60])]
+    labels = frame(spark, [(n, int(n < len(compounds))) for n in range(len(texts))], LABELS_SCHEMA)
+    learnt = fit_toxicity(frame(spark, enumerate(texts)), labels)
+    harmless = (1, f"{prose(100, 40)} turnip turnip turnip")
+    unseen = frame(spark, [harmless, (2, f"{prose(101, 40)} turnipchin turnipskull turnipknees")])
+    assert_same_rows(drop_toxic(unseen, learnt), frame(spark, [harmless]))
+
+
+def test_words_that_only_stand_beside_insults_in_near_copies_are_harmless(spark):
+    bystanders = "zeppelin walrus xylophone"
+    toxic = [f"{prose(n, 40)} stupid idiot {bystanders if n < 10 else ''}" for n in range(60)]
+    texts = [*toxic, *(prose(n, 40) for n in range(100, 400))]
+    labels = frame(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS_SCHEMA)
+    learnt = fit_toxicity(frame(spark, enumerate(texts)), labels)
+    harmless = (1, f"{prose(500, 40)} {bystanders}")
+    unseen = frame(spark, [harmless, (2, f"{prose(501, 40)} stupid idiot")])
+    assert_same_rows(drop_toxic(unseen, learnt), frame(spark, [harmless]))
+
+
+def test_labelled_texts_without_words_teach_no_marker(spark):
+    documents = frame(spark, [(1, None), (2, "?!")])
+    learnt = fit_toxicity(documents, frame(spark, [(1, 1), (2, 0)], LABELS_SCHEMA))
+    assert len(learnt.markers) == 0 and len({row.score for row in score_toxicity(documents, learnt).collect()}) == 1
+
+
 def test_without_labels_nothing_is_toxic(spark):
     no_labels = frame(spark, [], LABELS_SCHEMA)
     unlearnt = fit_toxicity(frame(spark, []), no_labels)
