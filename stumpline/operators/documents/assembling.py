@@ -1,7 +1,8 @@
 """Nesting the nine tables into one JSON document per match: the reverse of flattening.
 
-Rows are gathered level by level, and each level travels on as finished JSON text. A document is one value, so a
-match cannot exceed the 2 GB of a row.
+A ball is shuffled twice: as ids to meet all that it refers to, and as JSON text straight to its match. There the texts
+of innings, overs and balls are put in order and closed. A document is one value, so a match cannot exceed the 2 GB of
+a row.
 """
 
 from __future__ import annotations
@@ -11,10 +12,15 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import sums
 from stumpline.model import BALL_ROLES, MatchTables, table_columns
-from stumpline.operators.frames import present
-from stumpline.operators.lookups import with_looked_up, with_name
+from stumpline.operators.context import join_parents, keyed_innings, keyed_overs, with_match_id
+from stumpline.operators.frames import present, stacked
+from stumpline.operators.lookups import players_by_stretch, with_name, with_stretch, with_stretch_maps
+from stumpline.scale.pruning import sift
+from stumpline.scale.sizing import is_small
 
 COUNTS = ["n_deliveries", "n_wickets"]
+# The `depth` of a piece of text is the number of innings and overs that enclose it.
+INNINGS, OVER, BALL = range(3)
 
 
 def match_documents(tables: MatchTables) -> DataFrame:
@@ -24,8 +30,11 @@ def match_documents(tables: MatchTables) -> DataFrame:
     becomes the name of the row that it leads to, in whichever match. Nulls are omitted, except in rosters.
     """
     matches = _own_columns(tables, "matches").withColumnRenamed("id", "matches_id")
+    honoured = tables.players
+    if not is_small(honoured):
+        honoured, _ = sift(honoured, ["id"], matches.select("player_of_match_id"))
     for link in ("winner", "toss_winner", "player_of_match"):
-        matches = with_name(tables, matches, f"matches.{link}_id", link)
+        matches = with_name(tables.replace(players=honoured), matches, f"matches.{link}_id", link)
     for part in (_sides(tables), _outcomes(tables), _innings(tables)):
         matches = matches.join(part, "matches_id", "left")
     info = f"""struct(
@@ -39,7 +48,7 @@ def match_documents(tables: MatchTables) -> DataFrame:
         if(player_of_match IS NULL, NULL, array(player_of_match)) AS player_of_match)"""
     return matches.selectExpr(
         "matches_id",
-        f"{_with_children(f'{info} AS info', 'innings')} AS body",
+        f"concat({_opening(f'{info} AS info', 'innings')}, nvl(children, ''), ']}}') AS body",
         *(f"coalesce({count}, 0) AS {count}" for count in ("n_players", *COUNTS)),
     )
 
@@ -51,6 +60,7 @@ def _sides(tables: MatchTables) -> DataFrame:
     return (
         present(teams, "team")
         .join(rosters, "team_id", "left")
+        .repartition("matches_id")
         .groupBy("matches_id", "team")
         .agg(
             F.collect_list(F.struct("team_id", "team")).alias("listed"),
@@ -76,50 +86,83 @@ def _outcomes(tables: MatchTables) -> DataFrame:
 
 
 def _innings(tables: MatchTables) -> DataFrame:
-    overs = _own_columns(tables, "overs").join(_gathered(_balls(tables), "over_id"), "id", "left")
-    overs = overs.withColumn("json", F.expr(_with_children("over_number AS `over`", "deliveries")))
-    innings = with_name(tables, _own_columns(tables, "innings"), "innings.team_id", "team")
-    innings = innings.join(_gathered(overs, "inning_id"), "id", "left")
-    by_match = _gathered(innings.withColumn("json", F.expr(_with_children("team", "overs"))), "matches_id")
-    return by_match.withColumnRenamed("id", "matches_id")
+    """For each match, the JSON of its innings as comma-separated `children`, and their counts."""
+    innings = with_name(tables, keyed_innings(tables), "innings.team_id", "team")
+    overs = with_match_id(tables, keyed_overs(tables))
+    pieces = stacked(
+        [
+            innings.selectExpr("*", f"{INNINGS} AS depth", f"{_opening('team', 'overs')} AS json"),
+            overs.selectExpr("*", f"{OVER} AS depth", f"{_opening('over_number AS `over`', 'deliveries')} AS json"),
+            _passages(_balls(tables, overs)),
+        ]
+    )
+    # Nulls and lesser depths sort first, which puts the opening of an innings or over before all that is in it.
+    in_order = F.expr("sort_array(collect_list(struct(inning_id, over_id, depth, stretch, json))) AS pieces")
+    following = "get(pieces, at + 1).depth"
+    closed = f"""concat(
+        piece.json,
+        repeat(']}}', least(piece.depth + 1, {BALL}) - nvl({following}, {INNINGS})),
+        if({following} <= piece.depth, ',', ''))"""
+    return (
+        present(pieces, "matches_id")
+        .groupBy("matches_id")
+        .agg(in_order, *sums(*COUNTS))
+        .selectExpr("matches_id", f"concat_ws('', transform(pieces, (piece, at) -> {closed})) AS children", *COUNTS)
+    )
+
+
+def _passages(balls: DataFrame) -> DataFrame:
+    """One piece of text for the balls of an over within a stretch, which are in the same task already."""
+    text = F.expr("array_join(sort_array(collect_list(struct(id, json))).json, ',') AS json")
+    passages = balls.groupBy("stretch", "over_id", "inning_id", "matches_id").agg(text, *sums(*COUNTS))
+    return passages.withColumn("depth", F.lit(BALL))
 
 
-def _balls(tables: MatchTables) -> DataFrame:
+def _balls(tables: MatchTables, overs: DataFrame) -> DataFrame:
+    """The `json` of each ball and its place in a match, which is null if none of the `overs` is its own."""
     dismissals = with_name(tables, tables.wickets, "wickets.player_out_id", "player_out")
-    wickets = dismissals.groupBy("delivery_id").agg(
-        F.expr("sort_array(collect_list(struct(id, struct(player_out, kind) AS wicket))).wicket AS wickets")
+    wickets = (
+        with_stretch(tables, present(dismissals, "delivery_id"), "delivery_id")
+        .groupBy("stretch", "delivery_id")
+        .agg(F.expr("sort_array(collect_list(struct(id, struct(player_out, kind) AS wicket))).wicket"))
     )
     extras = (
-        present(tables.extras, "extra_type")
-        .groupBy("delivery_id", "extra_type")
+        with_stretch(tables, present(tables.extras, "delivery_id", "extra_type"), "delivery_id")
+        .groupBy("stretch", "delivery_id", "extra_type")
         .agg(F.expr("coalesce(sum(count), 0) AS count"))
-        .groupBy("delivery_id")
-        .agg(F.expr("map_from_entries(sort_array(collect_list(struct(extra_type, count)))) AS extras"))
+        .groupBy("stretch", "delivery_id")
+        .agg(F.expr("map_from_entries(sort_array(collect_list(struct(extra_type, count))))"))
     )
-    roles = {f"{role}_id": role for role in BALL_ROLES}
-    balls = _own_columns(tables, "deliveries")
-    balls = with_looked_up(tables, balls, "deliveries", tables.players.select("id", "name"), roles)
-    for events in (wickets, extras):
-        balls = balls.join(events.withColumnRenamed("delivery_id", "id"), "id", "left")
-    runs = "struct(runs_batter AS batter, runs_extras AS extras) AS runs"
+    # Rows compress best with the columns that change from ball to ball side by side.
+    columns = ["stretch", "over_id", "bowler_id", "batter_id", "non_striker_id", "runs_extras", "runs_batter", "id"]
+    balls = with_stretch(tables, tables.deliveries).select(columns)
+    places = join_parents(tables, balls.select("stretch", "over_id").distinct(), overs, "over_id")
+    balls = with_stretch_maps(
+        balls,
+        names=players_by_stretch(tables, tables.players.select("id", "name"), [f"{role}_id" for role in BALL_ROLES]),
+        places=places.select("stretch", "over_id", F.struct("matches_id", "inning_id")),
+        wickets=wickets,
+        extras=extras,
+    )
+    fields = [
+        *(f"try_element_at(names, {role}_id) AS {role}" for role in BALL_ROLES),
+        "struct(runs_batter AS batter, runs_extras AS extras) AS runs",
+        *(f"try_element_at({events}, id) AS {events}" for events in ("extras", "wickets")),
+    ]
     return balls.selectExpr(
-        "id",
+        *(f"try_element_at(places, over_id).{link} AS {link}" for link in ("matches_id", "inning_id")),
         "over_id",
-        f"to_json(struct({', '.join(BALL_ROLES)}, {runs}, extras, wickets)) AS json",
+        "id",
+        "stretch",
+        f"to_json(struct({', '.join(fields)})) AS json",
         "1 AS n_deliveries",
-        "array_size(wickets) AS n_wickets",
+        "array_size(try_element_at(wickets, id)) AS n_wickets",
     )
 
 
-def _gathered(rows: DataFrame, parent: str) -> DataFrame:
-    """For each parent, as `id`, the `json` of its rows as comma-separated `children`, and their counts."""
-    children = F.expr("array_join(sort_array(collect_list(struct(id, json))).json, ',') AS children")
-    return rows.groupBy(parent).agg(children, *sums(*COUNTS)).withColumnRenamed(parent, "id")
-
-
-def _with_children(fields: str, key: str) -> str:
-    """SQL for the JSON of `fields` followed by the array `key`, into whose empty brackets the `children` go."""
-    return f"concat(regexp_replace(to_json(struct({fields}, array() AS {key})), ']}}$', ''), nvl(children, ''), ']}}')"
+def _opening(fields: str, key: str) -> str:
+    """SQL for the JSON of `fields` followed by the array `key`, up to and including that array's opening bracket."""
+    return f"regexp_replace(to_json(struct({fields}, array() AS {key})), ']}}$', '')"
 
 
 def _unless_blank(**fields: str) -> str:

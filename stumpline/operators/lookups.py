@@ -6,13 +6,15 @@ whenever the table that is looked up is too large to broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stumpline.model import MENTIONS, MatchTables, mentions_of
+from stumpline.operators.frames import stacked
 from stumpline.scale.sizing import is_small
 from stumpline.scale.skew import HotKeys, find_hot_keys, salted_join
 
@@ -63,6 +65,37 @@ def with_looked_up(
     return rows
 
 
+def with_stretch(tables: MatchTables, rows: DataFrame, ball: str = "id") -> DataFrame:
+    """Add the `stretch` of neighbouring balls in which each row's `ball` lies. In a store, that is its document."""
+    if "matches_id" in tables.deliveries.columns:
+        return rows.withColumn("stretch", F.col("matches_id"))
+    numbered = isinstance(rows.schema[ball].dataType, IntegralType)
+    return rows.withColumn("stretch", F.shiftright(ball, STRETCH_BITS) if numbered else F.col(ball))
+
+
+def with_stretch_maps(balls: DataFrame, **lookups: DataFrame) -> DataFrame:
+    """Hand the balls one map for each of the `lookups`, whose columns are a stretch, a key and a value.
+
+    However many there are, the balls are shuffled once, and next to their neighbours, with which they compress well.
+    A map is bounded: by the length of a stretch, or in a store by one document.
+    """
+    entries = stacked(
+        rows.toDF("stretch", "key", "value").select("stretch", F.struct("key", "value").alias(name))
+        for name, rows in lookups.items()
+    )
+    maps = (F.map_from_entries(F.collect_list(name)).alias(name) for name in lookups)
+    # The entries of a stretch come from many tasks, so collecting them before the shuffle would only add bulk.
+    return balls.join(entries.repartition("stretch").groupBy("stretch").agg(*maps), "stretch", "left")
+
+
+def players_by_stretch(tables: MatchTables, lookup: DataFrame, links: Iterable[str]) -> DataFrame:
+    """Each stretch with those ids and values of `lookup` at which the `links` of its balls point."""
+    used = with_stretch(tables, tables.deliveries).select("stretch", F.explode(F.array(*links)).alias("player"))
+    values = lookup.toDF("player", "value")
+    found = join_on_link(tables, used.distinct(), "deliveries.batter_id", values, "inner", key="player")
+    return found.select("stretch", "player", "value")
+
+
 @lru_cache(maxsize=8)
 def _hot_ids(table: DataFrame, *links: str) -> HotKeys:
     """The ids that are hot across all `links`, such as a ball's three players. One sample serves all their joins."""
@@ -72,18 +105,9 @@ def _hot_ids(table: DataFrame, *links: str) -> HotKeys:
 def _looked_up_by_stretch(
     tables: MatchTables, balls: DataFrame, lookup: DataFrame, links: Mapping[str, str]
 ) -> DataFrame:
-    """Shuffle the balls once rather than once per link.
-
-    Neighbouring balls share their few players, so those are looked up once per stretch and handed to its balls as
-    one map. The map is bounded: by the length of a stretch, or in a store by the rosters of one document.
-    """
-    stretch = F.col("matches_id") if "matches_id" in tables.deliveries.columns else F.shiftright("id", STRETCH_BITS)
-    used = tables.deliveries.select(stretch.alias("stretch"), F.explode(F.array(*links)).alias("player")).distinct()
-    found = join_on_link(tables, used, "deliveries.batter_id", lookup.toDF("player", "value"), "inner", key="player")
-    maps = found.groupBy("stretch").agg(F.expr("map_from_entries(collect_list(struct(player, value))) AS found"))
+    """Neighbouring balls share their few players, so those are looked up once per stretch rather than per link."""
     return (
-        balls.withColumn("stretch", stretch)
-        .join(maps, "stretch", "left")
+        with_stretch_maps(with_stretch(tables, balls), found=players_by_stretch(tables, lookup, links))
         .withColumns({value: F.try_element_at("found", F.col(column)) for column, value in links.items()})
         .drop("stretch", "found")
     )

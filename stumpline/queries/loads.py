@@ -24,7 +24,7 @@ from stumpline.queries.inputs import (
     stored_tables,
 )
 from stumpline.scale.scratch import new_folder
-from stumpline.scale.sizing import use_all_cores
+from stumpline.scale.sizing import tasks_sized_for, use_all_cores
 from stumpline.sources.archives import member_documents
 from stumpline.sources.datasets import table_path
 from stumpline.sources.match_store import MatchStore
@@ -89,8 +89,10 @@ def export_match_documents(spark: SparkSession, data_dir: str, output: str | Non
     `reason` for which a load would quarantine it.
     """
     location = table_path(output or new_folder(spark, "export"), "match_files")
-    documents = match_documents(stored_tables(spark, data_dir)).selectExpr("*", "matches_id || '.json' AS doc_id")
-    write_parquet(documents, location)
+    tables = stored_tables(spark, data_dir)
+    with tasks_sized_for(tables.deliveries):
+        documents = match_documents(tables).selectExpr("*", "matches_id || '.json' AS doc_id")
+        write_parquet(documents, location)
     written = use_all_cores(spark.read.schema(documents.schema).parquet(location))
     return validate_documents(written).select("matches_id", "body", "n_players", "n_deliveries", "n_wickets", "reason")
 

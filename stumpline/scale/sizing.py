@@ -1,10 +1,22 @@
-"""Size checks that cost no Spark job, and ways to even out small or lumpy inputs."""
+"""Cheap size checks, and ways to give tasks an even share of small, large or lumpy inputs."""
 
 from __future__ import annotations
 
+import math
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.session import with_settings
+
+# The session setting for how many rows of a large table a task should sort or group.
+ROWS_PER_TASK = "spark.stumpline.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 1_000_000
+# About what a row of a few ids takes in a shuffle, and a whole delivery in a file.
+SHUFFLED_ROW_BYTES = 8
+STORED_ROW_BYTES = 16
+
 
 def is_small(frame: DataFrame) -> bool:
     """Whether all inputs of `frame` together are within the session's broadcast threshold.
@@ -17,6 +29,33 @@ def is_small(frame: DataFrame) -> bool:
     return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size())) <= limit
 
 
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks share the rows of a stored table, at least one per core. Parquet's footers give the count."""
+    spark = table.sparkSession
+    return max(spark.sparkContext.defaultParallelism, math.ceil(table.count() / _rows_per_task(table)))
+
+
+def tasks_sized_for(table: DataFrame) -> AbstractContextManager[None]:
+    """Let the jobs inside the block meet a growing `table` with more tasks rather than larger ones.
+
+    Spark sizes tasks by compressed bytes and stops at a fixed number of partitions. Ids take ten times as much room in
+    memory, so that every sort of them would spill. A session that already asks for smaller tasks keeps them.
+    """
+    spark = table.sparkSession
+    if is_small(table):
+        return with_settings(spark, {})
+    rows = _rows_per_task(table)
+    limits = {
+        "spark.sql.files.maxPartitionBytes": rows * STORED_ROW_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": rows * SHUFFLED_ROW_BYTES,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": rows * SHUFFLED_ROW_BYTES,
+    }
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {key: str(min(in_bytes(spark.conf.get(key)), limit)) for key, limit in limits.items()}
+    tasks = max(spark._jsparkSession.sessionState().conf().numShufflePartitions(), tasks_for(table))
+    return with_settings(spark, {**sizes, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks)})
+
+
 def has_few_splits(scan: DataFrame) -> bool:
     """Whether a scan would leave half of the cores idle."""
     return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
@@ -39,3 +78,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle rows that are few bytes but much work. Left alone, Spark would give a small shuffle to one core."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if is_small(rows) else rows.repartition(*keys)
+
+
+def _rows_per_task(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
