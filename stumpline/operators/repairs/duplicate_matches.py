@@ -11,7 +11,9 @@ from stumpline.operators.context import dated_matches, with_match_id
 from stumpline.operators.frames import present, stacked
 from stumpline.operators.repairs.edits import Repair, repointed, without
 from stumpline.operators.totals import ball_totals
+from stumpline.scale.pruning import sift
 from stumpline.scale.scratch import stash
+from stumpline.scale.sizing import is_small
 from stumpline.scale.skew import splittable_join
 from stumpline.scale.workers import side_by_side
 
@@ -72,7 +74,10 @@ def _rows_of_copies(tables: MatchTables, copies: DataFrame) -> dict[str, DataFra
     for table, column, parent in OWNERS:
         owners = removed[parent].selectExpr(f"id AS {column}", "copy_id", "kept_id")
         name = ["name"] if "name" in tables[table].columns else []
-        owned = tables[table].join(owners, column).select("id", "copy_id", "kept_id", *name)
+        rows = tables[table]
+        if table in PARENT_TABLES and not is_small(owners):
+            rows, _ = sift(rows, [column], owners.select(column))
+        owned = rows.join(owners, column).select("id", "copy_id", "kept_id", *name)
         removed[table] = stash(owned) if table in PARENT_TABLES else owned
     return removed
 

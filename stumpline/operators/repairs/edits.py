@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from stumpline.model import MatchTables, mentions_of
 from stumpline.operators.lookups import with_looked_up
+from stumpline.scale.pruning import sift
+from stumpline.scale.scratch import stash
+from stumpline.scale.sizing import is_small
 
 
 class Repair(NamedTuple):
@@ -19,16 +22,29 @@ class Repair(NamedTuple):
 
 
 def without(rows: DataFrame, column: str, gone: DataFrame) -> DataFrame:
-    """The rows whose `column` holds no `id` of `gone`."""
-    return rows.join(gone.selectExpr(f"id AS {column}"), column, "left_anti").select(rows.columns)
+    """The rows whose `column` holds no `id` of `gone`. Those that are clear of it are not shuffled."""
+    ids = gone.selectExpr(f"id AS {column}")
+    if is_small(ids):
+        return rows.join(ids, column, "left_anti").select(rows.columns)
+    suspects, clear = sift(rows, [column], ids)
+    return clear.unionByName(suspects.join(ids, column, "left_anti"))
 
 
 def repointed(tables: MatchTables, parent: str, moves: DataFrame, edited: MatchTables) -> dict[str, DataFrame]:
     """Those of the `edited` tables that mention `parent`, with each `id` of `moves` turned into its `new_id`."""
     new_ids = moves.select("id", "new_id")
+
+    def moved(source: MatchTables, rows: DataFrame, table: str, columns: list[str]) -> DataFrame:
+        rows = with_looked_up(source, rows, table, new_ids, {column: f"new_{column}" for column in columns})
+        rows = rows.withColumns({column: F.coalesce(f"new_{column}", column) for column in columns})
+        return rows.select(tables[table].columns)
+
     result = {}
     for table, columns in mentions_of(parent).items():
-        rows = with_looked_up(tables, edited[table], table, new_ids, {column: f"new_{column}" for column in columns})
-        moved = rows.withColumns({column: F.coalesce(f"new_{column}", column) for column in columns})
-        result[table] = moved.select(tables[table].columns)
+        if table != "deliveries" or is_small(new_ids):
+            result[table] = moved(tables, edited[table], table, columns)
+        else:
+            suspects, clear = sift(edited[table], columns, new_ids.select("id"))
+            suspects = stash(suspects)
+            result[table] = moved(tables.replace(deliveries=suspects), suspects, table, columns).unionByName(clear)
     return result

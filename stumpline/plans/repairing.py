@@ -8,6 +8,7 @@ from stumpline.operators.repairs.edits import Repair
 from stumpline.operators.repairs.repeated_players import dedupe_players
 from stumpline.operators.repairs.stray_links import relink_to_own_match
 from stumpline.scale.scratch import stash
+from stumpline.scale.sizing import tasks_sized_for
 from stumpline.scale.workers import side_by_side
 from stumpline.sources.table_folder import TableFolder
 
@@ -22,7 +23,8 @@ def repair_all(tables: MatchTables, output: TableFolder) -> MatchTables:
         written = side_by_side(output.spark, stash, repair.tables.values())
         return tables.replace(**dict(zip(repair.tables, written)))
 
-    relinked = applied(tables, relink_to_own_match(tables))
-    distinct = applied(relinked, drop_duplicate_matches(relinked))
-    output.publish(distinct.replace(**dedupe_players(distinct).tables).as_dict())
+    with tasks_sized_for(tables.deliveries):
+        relinked = applied(tables, relink_to_own_match(tables))
+        distinct = applied(relinked, drop_duplicate_matches(relinked))
+        output.publish(distinct.replace(**dedupe_players(distinct).tables).as_dict())
     return MatchTables(output.read)

@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from stumpline.model import MatchTables
 from stumpline.operators.players.identities import resolve_identities
 from stumpline.operators.quality import inventory, keys, reconcile
 from stumpline.operators.repairs import duplicate_matches, repeated_players, stray_links
 from stumpline.operators.repairs.edits import Repair
 from stumpline.plans.repairing import repair_all
 from stumpline.queries.inputs import output_folder, stored_tables
+from stumpline.scale.sizing import tasks_sized_for
 
 
-def _published(spark: SparkSession, repair: Repair, output: str | None) -> DataFrame:
-    output_folder(spark, output, "repaired").publish(repair.tables)
+def _published(
+    spark: SparkSession, data_dir: str, mend: Callable[[MatchTables], Repair], output: str | None
+) -> DataFrame:
+    tables = stored_tables(spark, data_dir)
+    with tasks_sized_for(tables.deliveries):
+        repair = mend(tables)
+        output_folder(spark, output, "repaired").publish(repair.tables)
     return repair.report
 
 
@@ -93,7 +102,7 @@ def dedupe_players(spark: SparkSession, data_dir: str, output: str | None = None
     Of the rows with one team row and name, the lowest id survives and inherits all links. `copies` is how many rows
     it stands for and `links` how many now point at it. Rows without a name all survive.
     """
-    return _published(spark, repeated_players.dedupe_players(stored_tables(spark, data_dir)), output)
+    return _published(spark, data_dir, repeated_players.dedupe_players, output)
 
 
 def relink_to_own_match(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -102,7 +111,7 @@ def relink_to_own_match(spark: SparkSession, data_dir: str, output: str | None =
     One row per ball and `role` whose player row belongs to another match. `new_player_id` is the first row of that
     name in the ball's own match. If there is none, it is null and the old link is kept.
     """
-    return _published(spark, stray_links.relink_to_own_match(stored_tables(spark, data_dir)), output)
+    return _published(spark, data_dir, stray_links.relink_to_own_match, output)
 
 
 def drop_duplicate_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -112,7 +121,7 @@ def drop_duplicate_matches(spark: SparkSession, data_dir: str, output: str | Non
     Each removed match is listed with the rows that went with it. Links into those rows move to a remaining row of
     the same name.
     """
-    return _published(spark, duplicate_matches.drop_duplicate_matches(stored_tables(spark, data_dir)), output)
+    return _published(spark, data_dir, duplicate_matches.drop_duplicate_matches, output)
 
 
 def repair_stored_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

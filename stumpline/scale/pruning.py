@@ -1,16 +1,20 @@
-"""Reading just the part of a large table in which a batch of keys can lie."""
+"""Reading or shuffling just the part of a large table in which a batch of keys can lie."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.scale.scratch import stash
 from stumpline.scale.sizing import is_small
 
 RANGES = 32
+# The most rows, of 64 bits each, that `sift` broadcasts.
+SIEVE_WORDS = 1 << 19
 
 
 def near_keys(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
@@ -25,3 +29,27 @@ def near_keys(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     ranges = values.groupBy(F.spark_partition_id(), F.isnull("key")).agg(F.min("key"), F.max("key")).collect()
     tests = [F.isnull(column) if is_null else F.col(column).between(low, high) for _, is_null, low, high in ranges]
     return table.where(reduce(or_, tests, F.lit(False)))
+
+
+def sift(rows: DataFrame, columns: Iterable[str], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split off, without a shuffle, the rows in which any of `columns` may hold a value of the one column of `keys`.
+
+    No row of the second part does. The keys are hashed into a bitmap of bounded size, so the first part also has some
+    rows that hold none, the more so the more keys there are, and an exact join has to follow.
+    """
+    columns = list(columns)
+    key_type = rows.schema[columns[0]].dataType
+
+    def position(column: str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(F.col(column).try_cast(key_type))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS)), bit
+
+    word, bit = position(keys.columns[0])
+    bitmap = stash(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.withColumn("_hit", F.lit(False))
+    for word, bit in map(position, columns):
+        hit = F.col("_hit") | (F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0)
+        marked = marked.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+        marked = marked.select(*rows.columns, hit.alias("_hit"))
+    return marked.where("_hit").drop("_hit"), marked.where("NOT _hit").drop("_hit")

@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from stumpline.operators.repairs.edits import repointed, without
 from stumpline.queries import loads
+from stumpline.queries.inputs import stored_tables
+from stumpline.scale import pruning
 from stumpline.scale.sizing import ROWS_PER_TASK
 from stumpline.session import with_settings
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.messy_tables import write_stored_tables
 
 BALLS, TASKS = 3700, 37
@@ -62,3 +65,16 @@ def test_an_export_shuffles_the_balls_twice(spark, season, written_plans):
     exported = loads.export_match_documents(spark, season)
     assert rows_of(exported.select("n_deliveries")) == [(BALLS // 2,)] * 2
     assert sum(ball_shuffles(*written_plans)) == 2
+
+
+@pytest.mark.parametrize("words", [1, pruning.SIEVE_WORDS])
+def test_edits_pass_untouched_balls_without_a_shuffle_however_full_the_sieve(spark, season, capsys, monkeypatch, words):
+    monkeypatch.setattr(pruning, "SIEVE_WORDS", words)
+    tables = stored_tables(spark, season)
+    kept = without(tables.deliveries, "over_id", tables.overs.where("id BETWEEN 5 AND 44"))
+    moves = tables.players.where("id = 0").selectExpr("id", "7L AS new_id")
+    edited = repointed(tables, "players", moves, tables.replace(deliveries=kept))["deliveries"]
+    edited.explain()
+    assert 0 in ball_shuffles(capsys.readouterr().out)
+    expected = tables.deliveries.where("over_id NOT BETWEEN 5 AND 44").replace(0, 7, "batter_id")
+    assert_same_rows(edited, expected)
