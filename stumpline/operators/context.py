@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import match_year
 from stumpline.model import MatchTables, table_columns
-from stumpline.scale.sizing import is_small
+from stumpline.scale.sizing import is_small, tasks_for
 from stumpline.scale.skew import HotKeys, find_hot_keys, salted_join
 
 # For each link on the way up, the table whose rows hold it.
@@ -94,16 +94,17 @@ def through_overs(tables: MatchTables, balls: DataFrame, enrich: Callable[[DataF
 
 
 def balls_with_match(tables: MatchTables, *columns: str) -> DataFrame:
-    """The deliveries with `columns` of their match, in one scan.
+    """The deliveries with `columns` of their match.
 
-    Sampling them for crowded overs would take a second one, so those are left to adaptive execution to split.
+    The join sorts all balls, so its tasks are counted by their rows. The search for crowded overs reads one column.
     """
     if set(columns) <= set(tables.deliveries.columns):
         return tables.deliveries.withColumnRenamed("id", "delivery_id")
     balls, overs = keyed_balls(tables), keyed_overs(tables)
     if is_small(overs):
         return with_match(tables, balls.join(overs, "over_id"), *columns)
-    return balls.join(with_match(tables, overs, *columns), "over_id")
+    crowded = find_hot_keys(balls.select("over_id"), "over_id")
+    return salted_join(balls, with_match(tables, overs, *columns), "over_id", crowded, "inner", tasks_for(balls))
 
 
 @lru_cache(maxsize=8)

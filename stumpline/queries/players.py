@@ -18,6 +18,7 @@ from stumpline.operators.players import (
     styles,
 )
 from stumpline.queries.inputs import output_folder, stored_tables
+from stumpline.scale.sizing import tasks_sized_for
 
 
 def batter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +171,9 @@ def approx_distinct_players(spark: SparkSession, data_dir: str, output: str | No
     One row per gender and `period`, which is a year or 'all'. `balls` is exact, and the other counts have a
     standard error below 1%.
     """
-    sketches = census.player_sketches(stored_tables(spark, data_dir))
-    folder = output_folder(spark, output, "sketches").publish({"player_sketches": sketches})
+    tables, folder = stored_tables(spark, data_dir), output_folder(spark, output, "sketches")
+    with tasks_sized_for(tables.deliveries):
+        folder.publish({"player_sketches": census.player_sketches(tables)})
     return census.distinct_players(folder.read("player_sketches"))
 
 

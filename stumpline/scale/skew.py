@@ -43,17 +43,26 @@ def find_hot_keys(rows: DataFrame, key: str, locate: Callable[[DataFrame], DataF
     return {value: min(math.ceil(seen / quota), MOST_SALTS) for value, seen in busiest.collect()}
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot_keys: HotKeys, how: str) -> DataFrame:
-    """An inner or left join on `key` that scatters the rows of hot and null keys over many tasks.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot_keys: HotKeys, how: str, tasks: int | None = None
+) -> DataFrame:
+    """An inner or left join on `key` that scatters the rows of hot and null keys over many tasks, or over `tasks`.
 
     The salt is a hash of the row, so a retried task sends each row to the same place.
     """
     if not hot_keys and how == "inner":
-        return rows.join(lookup, key)
+        return join_in_tasks(rows, lookup, [key], how, tasks)
     salt = F.when(F.isnull(key), F.hash(*rows.columns)).otherwise(F.pmod(F.hash(*rows.columns), "_salts"))
     scattered = _with_salts(rows, key, hot_keys).withColumn("_salt", salt).drop("_salts")
     repeated = _with_salts(lookup, key, hot_keys).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    return scattered.join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    return join_in_tasks(scattered, repeated.drop("_salts"), [key, "_salt"], how, tasks).drop("_salt")
+
+
+def join_in_tasks(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, tasks: int | None) -> DataFrame:
+    """Join in that many `tasks`, if given. Adaptive execution neither merges nor splits those, so no key may be hot."""
+    if tasks:
+        rows, lookup = rows.repartition(tasks, *keys), lookup.repartition(tasks, *keys)
+    return rows.join(lookup, keys, how)
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

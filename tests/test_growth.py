@@ -4,12 +4,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from stumpline.operators.context import balls_with_match
 from stumpline.operators.repairs.edits import repointed, without
 from stumpline.queries import loads
 from stumpline.queries.inputs import stored_tables
 from stumpline.scale import pruning
 from stumpline.scale.sizing import ROWS_PER_TASK
+from stumpline.scale.skew import ROWS_PER_KEY
 from stumpline.session import with_settings
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.messy_tables import write_stored_tables
@@ -78,3 +81,13 @@ def test_edits_pass_untouched_balls_without_a_shuffle_however_full_the_sieve(spa
     assert 0 in ball_shuffles(capsys.readouterr().out)
     expected = tables.deliveries.where("over_id NOT BETWEEN 5 AND 44").replace(0, 7, "batter_id")
     assert_same_rows(edited, expected)
+
+
+@pytest.mark.parametrize("over", ["over_id", "least(over_id, 99)"])
+def test_balls_meet_their_match_in_bounded_tasks_even_if_one_over_has_most(spark, season, over):
+    tables = stored_tables(spark, season)
+    tables = tables.replace(deliveries=tables.deliveries.withColumn("over_id", F.expr(over)))
+    with with_settings(spark, {ROWS_PER_KEY: "20"}):
+        per_task = balls_with_match(tables, "year").groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in rows_of(per_task)]
+    assert sum(sizes) == BALLS and max(sizes) <= 3 * BALLS // TASKS
