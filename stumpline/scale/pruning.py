@@ -17,17 +17,21 @@ RANGES = 32
 SIEVE_WORDS = 1 << 19
 
 
-def near_keys(table: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+def near_keys(table: DataFrame, column: str, keys: DataFrame, reach: int = 0) -> DataFrame:
     """A superset of the rows whose `column` equals a value in the one column of `keys`, null included.
 
     The filter is a few ranges, which reach the scan. Of a Parquet table that was written in the order of `column`,
-    as exports and the streams' own tables are, the pages outside them are never read.
+    as exports and the streams' own tables are, the pages outside them are never read. With `reach`, a numeric key
+    also stands for that many values after it.
     """
     if is_small(table):
         return table
     values = keys.toDF("key").distinct().repartitionByRange(RANGES, "key")
     ranges = values.groupBy(F.spark_partition_id(), F.isnull("key")).agg(F.min("key"), F.max("key")).collect()
-    tests = [F.isnull(column) if is_null else F.col(column).between(low, high) for _, is_null, low, high in ranges]
+    tests = [
+        F.isnull(column) if is_null else F.col(column).between(low, high + reach if reach else high)
+        for _, is_null, low, high in ranges
+    ]
     return table.where(reduce(or_, tests, F.lit(False)))
 
 

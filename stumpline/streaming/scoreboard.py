@@ -5,7 +5,8 @@ A block holds a bounded number of balls, whatever an over or an innings looks li
 for its ball. Scores are then added up in three steps:
 
 1. A block that a batch touched reports its passages of play, each of which ends with its over or with a wicket.
-2. The passages find their innings, and give that block's piece of every innings that changed.
+   They stay packed in one row, beside a bitmap of their overs.
+2. Those overs are brought to the block, and give its piece of every innings that changed.
 3. The stored pieces of those innings give their scores.
 """
 
@@ -18,7 +19,8 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -40,7 +42,13 @@ PIECE_KEYS = [*KEYS, "block"]
 # their own fields and leave the others 0, so that slots of the same id merge by addition.
 SLOT = ["delivery_id", "over_id", "balls", "runs", "wickets"]
 SLOT_TYPE = "<i8"
-PASSAGE_SCHEMA = "block long, over_id long, last_delivery_id long, balls long, runs long, wickets long, news long"
+# A passage is a row like a slot: its last ball and over, the sums of its slots, and how many of those changed.
+PASSAGE = [*SLOT, "news"]
+# A span is this many consecutive over ids. It goes by the first, and has a bit for each over that a block needs.
+SPAN = 64
+REPORT_SCHEMA = "block long, passages binary, spans array<long>, needed array<long>"
+PIECE_AMOUNTS = ["balls", "runs", "wickets", "runs_to_last_wicket", "last_delivery_id"]
+ZLIB_MARK = b"\x78"
 
 
 def start_scoreboard(
@@ -58,11 +66,11 @@ def start_scoreboard(
     """
     bowled = balls.select("id", "over_id", F.lit(1), ball_runs(), F.lit(0)).toDF(*SLOT)
     fallen = wickets.select("delivery_id", F.lit(0), F.lit(0), F.lit(0), F.lit(1)).toDF(*SLOT)
-    passages = (
+    reports = (
         present(bowled.union(fallen), "delivery_id", "over_id")
         .mapInArrow(partial(_pack_by_block, block_bits=block_bits), "block long, slots binary")
         .groupBy("block")
-        .applyInPandasWithState(_update_block, PASSAGE_SCHEMA, "slots binary", "update", GroupStateTimeout.NoTimeout)
+        .applyInPandasWithState(_update_block, REPORT_SCHEMA, "slots binary", "update", GroupStateTimeout.NoTimeout)
     )
 
     def publish(reported: DataFrame, batch_id: int) -> None:
@@ -72,7 +80,7 @@ def start_scoreboard(
         changed_innings = pieces.changed_by(batch_id).select(KEYS)
         plumbing.KeyedSink(spark, location, KEYS).write(_scores(pieces.read(changed_innings)), batch_id)
 
-    return plumbing.start(passages, location, publish, every)
+    return plumbing.start(reports, location, publish, every)
 
 
 def read_scoreboard(spark: SparkSession, location: str) -> DataFrame:
@@ -80,21 +88,45 @@ def read_scoreboard(spark: SparkSession, location: str) -> DataFrame:
     return plumbing.KeyedSink(spark, location, KEYS).read()
 
 
-def _changed_pieces(passages: DataFrame, overs: DataFrame) -> DataFrame:
-    nearby = near_keys(overs, "id", passages.select("over_id"))
-    placed = passages.join(nearby.selectExpr("id AS over_id", "inning_id"), "over_id")
-    last_fall = F.expr("max(if(wickets > 0, last_delivery_id, NULL))").over(Window.partitionBy(PIECE_KEYS))
-    return (
-        placed.withColumn("last_fall", last_fall)
-        .groupBy(PIECE_KEYS)
-        .agg(
-            *sums("balls", "runs", "wickets", "news"),
-            F.expr("sum(runs) FILTER (WHERE last_delivery_id <= last_fall) AS runs_to_last_wicket"),
-            F.max("last_delivery_id").alias("last_delivery_id"),
-        )
-        .where("news > 0")
-        .drop("news")
+def _changed_pieces(reports: DataFrame, overs: DataFrame) -> DataFrame:
+    spans = reports.selectExpr("block AS needed_by", "inline(arrays_zip(spans, needed)) AS (span, bits)")
+    nearby = near_keys(overs, "id", spans.select("span"), reach=SPAN - 1)
+    needed = (
+        nearby.selectExpr("bigint(id) AS id", "inning_id", f"id & {-SPAN} AS span")
+        .join(spans, "span")
+        .where(f"getbit(bits, int(id & {SPAN - 1})) = 1")
+        .select("needed_by", "id", "inning_id")
     )
+    fields = [f"inning_id {dict(overs.dtypes)['inning_id']}", *(f"{name} long" for name in ["block", *PIECE_AMOUNTS])]
+    by_block = reports.select("block", "passages").groupBy("block").cogroup(needed.groupBy("needed_by"))
+    return by_block.applyInArrow(_pieces_of_block, ", ".join(fields))
+
+
+def _pieces_of_block(report: pa.Table, overs: pa.Table) -> pa.Table:
+    """Add up the passages of one block by the innings of their `overs`, and keep the innings with news."""
+    passages = _thawed(report["passages"][0].as_py(), len(PASSAGE))
+    found = pc.index_in(passages[:, PASSAGE.index("over_id")], overs["id"]).fill_null(-1).to_numpy()
+    innings = overs["inning_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    piece, size = innings.indices.to_numpy()[found[found >= 0]], len(innings.dictionary)
+    last_ids, _, balls, runs, wickets, news = passages[found >= 0].T
+
+    def per_piece(values: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+        result = np.zeros(size, np.int64)
+        combine.at(result, piece, values)
+        return result
+
+    turns = np.arange(len(piece))
+    fallen, last_fall = per_piece(wickets), per_piece(turns * (wickets > 0), np.maximum)
+    pieces = {
+        "inning_id": innings.dictionary,
+        "block": pa.repeat(report["block"][0], size),
+        "balls": per_piece(balls),
+        "runs": per_piece(runs),
+        "wickets": fallen,
+        "runs_to_last_wicket": pa.array(per_piece(runs * (turns <= last_fall[piece])), mask=fallen == 0),
+        "last_delivery_id": last_ids[per_piece(turns, np.maximum)],
+    }
+    return pa.table(pieces).filter(per_piece(news) > 0)
 
 
 def _scores(pieces: DataFrame) -> DataFrame:
@@ -121,38 +153,54 @@ def _pack_by_block(batches: Iterator[pa.RecordBatch], block_bits: int) -> Iterat
 
 
 def _update_block(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge the new slots into the block, and report its passages. `news` counts their balls that changed."""
+    """Merge the new slots into the block, and report its passages and the overs that they need."""
     arrived = _unpacked(b"")
     for shares in batches:
         arrived = _merged(np.concatenate([arrived, _unpacked(b"".join(shares["slots"]))]))
-    slots = _merged(np.concatenate([arrived, _thawed(state.get[0])])) if state.exists else arrived
+    slots = _merged(np.concatenate([arrived, _thawed(state.get[0], len(SLOT))])) if state.exists else arrived
     state.update((_frozen(slots),))
 
-    ids, over_ids, balls, runs, wickets = slots[slots[:, SLOT.index("balls")] > 0].T
-    if len(ids) == 0:
+    news = np.isin(slots[:, 0], arrived[:, 0])
+    bowled = np.column_stack([slots, news]).compress(slots[:, SLOT.index("balls")] > 0, axis=0)
+    if len(bowled) == 0:
         return
-    ends_passage = (over_ids[:-1] != over_ids[1:]) | (wickets[:-1] > 0)
-    firsts, lasts = np.flatnonzero(np.r_[True, ends_passage]), np.flatnonzero(np.r_[ends_passage, True])
-    amounts = {"balls": balls, "runs": runs, "wickets": wickets, "news": np.isin(ids, arrived[:, 0])}
-    totals = {name: np.add.reduceat(values, firsts, dtype=np.int64) for name, values in amounts.items()}
-    yield pd.DataFrame({"block": key[0], "over_id": over_ids[lasts], "last_delivery_id": ids[lasts], **totals})
+    _, over_ids, _, _, wickets, _ = bowled.T
+    passages = _summed(bowled, (over_ids[:-1] != over_ids[1:]) | (wickets[:-1] > 0), labels=2)
+    over_ids = np.sort(passages[:, PASSAGE.index("over_id")])
+    spans, starts = np.unique(over_ids & -SPAN, return_index=True)
+    needed = np.bitwise_or.reduceat(1 << (over_ids & (SPAN - 1)), starts)
+    yield pd.DataFrame({"block": [key[0]], "passages": [_frozen(passages)], "spans": [spans], "needed": [needed]})
 
 
 def _merged(slots: np.ndarray) -> np.ndarray:
     """One slot per delivery id, in order of play."""
-    ordered = slots[np.argsort(slots[:, 0], kind="stable")]
-    ids, starts = np.unique(ordered[:, 0], return_index=True)
-    return np.column_stack([ids, np.add.reduceat(ordered[:, 1:], starts)]).astype(SLOT_TYPE)
+    ordered = slots.take(np.argsort(slots[:, 0], kind="stable"), axis=0).astype(SLOT_TYPE, copy=False)
+    return _summed(ordered, ordered[:-1, 0] != ordered[1:, 0], labels=1)
+
+
+def _summed(rows: np.ndarray, breaks: np.ndarray, labels: int) -> np.ndarray:
+    """Add up the rows between the `breaks`. The first columns are `labels`, which are taken from the last row."""
+    if breaks.all():
+        return rows
+    lasts = np.flatnonzero(np.r_[breaks, True])
+    totals = np.diff(np.cumsum(rows, axis=0).take(lasts, axis=0), axis=0, prepend=0)
+    totals[:, :labels] = rows.take(lasts, axis=0)[:, :labels]
+    return totals
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
     return np.frombuffer(packed, SLOT_TYPE).reshape(-1, len(SLOT))
 
 
-def _frozen(slots: np.ndarray) -> bytes:
+def _frozen(rows: np.ndarray) -> bytes:
     """A wicket may come at any time, so a block is kept for good. As differences, a ball takes a byte or two."""
-    return zlib.compress(np.diff(slots, axis=0, prepend=0).astype(SLOT_TYPE).tobytes(), level=3)
+    return pa.compress(np.diff(rows, axis=0, prepend=0).astype(SLOT_TYPE, copy=False).tobytes(), "zstd", asbytes=True)
 
 
-def _thawed(frozen: bytes) -> np.ndarray:
-    return np.cumsum(_unpacked(zlib.decompress(frozen)), axis=0)
+def _thawed(frozen: bytes, width: int) -> np.ndarray:
+    """Saved progress may still hold blocks that were compressed with zlib."""
+    if frozen.startswith(ZLIB_MARK):
+        differences = zlib.decompress(frozen)
+    else:
+        differences = pa.input_stream(pa.py_buffer(frozen), "zstd").read()
+    return np.cumsum(np.frombuffer(differences, SLOT_TYPE).reshape(-1, width), axis=0)

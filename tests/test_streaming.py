@@ -1,8 +1,10 @@
 """Streams end with the batch answer, whatever the batches, the order of arrival, the stops and the replays."""
 
+import zlib
 from datetime import date, datetime
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -138,6 +140,31 @@ def test_the_scoreboard_publishes_only_changed_innings(spark, tmp_path):
     )
 
 
+def test_a_block_of_the_scoreboard_reports_one_row_whatever_its_overs(spark, as_if_large, tmp_path, monkeypatch):
+    over_ids = [-(2**63), -1, 0, 63, 64, 10**12, 2**63 - 1]
+    innings = [10, 10, 20, 10, None, 20, 10]
+    overs = spark.createDataFrame([*zip(over_ids, innings), (62, 30)], "id long, inning_id long")
+    arrived = {
+        "deliveries": [{"id": at, "over_id": over, "runs_batter": 2**at} for at, over in enumerate([*over_ids, 5])],
+        "wickets": [{"id": 1, "delivery_id": 0}, {"id": 2, "delivery_id": 3}, {"id": 3, "delivery_id": 7}],
+    }
+    for kind, rows in arrived.items():
+        (tmp_path / kind).mkdir()
+        write_table(tmp_path / kind, "sent", plumbing.STREAM_SCHEMAS[kind], rows)
+    reported, stash = [], scoreboard.stash
+    monkeypatch.setattr(scoreboard, "stash", lambda rows: reported.append(stash(rows)) or reported[-1])
+    streams = (plumbing.arrivals(spark, kind, tmp_path / kind) for kind in arrived)
+    scoreboard.start_scoreboard(*streams, overs, f"{tmp_path}/scores").awaitTermination()
+    expected = [(10, 75, 4, 6, 2, 11), (20, 36, 2, 5, 0, None), (None, 16, 1, 4, 0, None)]
+    assert_same_rows(scoreboard.read_scoreboard(spark, f"{tmp_path}/scores"), expected)
+    assert [rows.count() for rows in reported] == [1]
+
+
+def test_the_scoreboard_reads_blocks_that_were_saved_with_zlib():
+    saved = zlib.compress(np.array([[7, 3, 1, 4, 0], [1, 0, 0, -4, 1]], scoreboard.SLOT_TYPE).tobytes(), level=3)
+    assert scoreboard._thawed(saved, len(scoreboard.SLOT)).tolist() == [[7, 3, 1, 4, 0], [8, 3, 1, 0, 1]]
+
+
 def test_a_second_fold_leaves_the_files_of_the_first_alone(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(plumbing, "BATCHES_BETWEEN_COMPACTIONS", 2)
     sink, parts = plumbing.KeyedSink(spark, tmp_path, ["key"]), []
