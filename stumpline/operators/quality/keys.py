@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stumpline.model import LINKS, OWNERS, MatchTables
 from stumpline.operators.frames import stacked
+from stumpline.scale.sizing import is_small, tasks_for
+from stumpline.scale.skew import join_in_tasks
 
 # What should occur only once. Two innings or balls may well be alike, so those have only their id.
 NATURAL_KEYS = {
@@ -54,23 +56,27 @@ def audit_foreign_keys(tables: MatchTables) -> DataFrame:
 
 
 def _audit_links_to(tables: MatchTables, parent: str) -> DataFrame:
-    """The ids of `parent` and all links to them meet in one aggregation, in which a much-used id is one row."""
+    """Links are counted per id, so that a much-used id is one row, and then look for it among the ids of `parent`.
+
+    Those are unique, so grouping them would only fill memory. They go straight to a join with tasks of bounded size.
+    """
     links = [link for link in LINKS if link.parent == parent]
-    sightings = [tables[parent].selectExpr("id", "cast(NULL AS int) AS link")]
+    sightings = []
     for table in dict.fromkeys(link.table for link in links):
         own = [f"{link.column}, {number}" for number, link in enumerate(links) if link.table == table]
         sightings.append(tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (id, link)"))
     uses = (F.expr(f"count_if(link = {number}) AS uses_{number}") for number in range(len(links)))
-    per_id = stacked(sightings).groupBy("id").agg(F.expr("id IS NOT NULL AND every(link IS NOT NULL) AS lost"), *uses)
+    per_id, ids = stacked(sightings).groupBy("id").agg(*uses), tables[parent].select("id")
+    unmatched = join_in_tasks(per_id, ids, ["id"], "left_anti", None if is_small(ids) else tasks_for(ids))
     findings = ", ".join(
         f"""struct(
             '{link.table}' AS table_name, '{link.column}' AS column_name, '{parent}' AS parent_table,
             coalesce(sum(uses_{number}) FILTER (WHERE id IS NULL), 0) AS null_links,
-            coalesce(sum(uses_{number}) FILTER (WHERE lost), 0) AS orphans,
-            count_if(lost AND uses_{number} > 0) AS missing_parents)"""
+            coalesce(sum(uses_{number}) FILTER (WHERE id IS NOT NULL), 0) AS orphans,
+            count_if(id IS NOT NULL AND uses_{number} > 0) AS missing_parents)"""
         for number, link in enumerate(links)
     )
-    return per_id.where("lost OR id IS NULL").selectExpr(f"array({findings}) AS links").selectExpr("inline(links)")
+    return unmatched.selectExpr(f"array({findings}) AS links").selectExpr("inline(links)")
 
 
 def childless_rows(tables: MatchTables) -> DataFrame:

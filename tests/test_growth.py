@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stumpline.operators.context import balls_with_match
 from stumpline.operators.repairs.edits import repointed, without
-from stumpline.queries import loads
+from stumpline.queries import loads, quality
 from stumpline.queries.inputs import stored_tables
 from stumpline.scale import pruning
 from stumpline.scale.sizing import ROWS_PER_TASK
@@ -91,3 +91,12 @@ def test_balls_meet_their_match_in_bounded_tasks_even_if_one_over_has_most(spark
         per_task = balls_with_match(tables, "year").groupBy(F.spark_partition_id()).count()
         sizes = [size for _, size in rows_of(per_task)]
     assert sum(sizes) == BALLS and max(sizes) <= 3 * BALLS // TASKS
+
+
+def test_links_look_for_their_parents_in_bounded_tasks(spark, season, capsys):
+    audit = quality.check_foreign_keys(spark, season)
+    audit.explain()
+    tasks = re.findall(r"Exchange hashpartitioning\(id#\d+L, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert max(map(int, tasks), default=0) >= TASKS
+    bowlers = audit.where("column_name = 'bowler_id'").select("null_links", "orphans", "missing_parents")
+    assert rows_of(bowlers) == [(BALLS, 0, 0)]
