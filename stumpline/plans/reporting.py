@@ -20,6 +20,7 @@ from stumpline.operators.frames import stacked
 from stumpline.operators.players.strike_rates import batter_totals, top_batters
 from stumpline.operators.teams.win_records import best_teams, sort_records, win_records
 from stumpline.plans.views import register_tables
+from stumpline.scale.sizing import tasks_sized_for
 from stumpline.sources.table_folder import TableFolder
 
 log = logging.getLogger(__name__)
@@ -63,6 +64,8 @@ def run_sql_reports(
     A file's name is the report's name and its opening comment the description; `:name` in the text takes a value
     from `parameters`. The rows replace that table of `output`, and the description goes into its notes under the
     same name. A report that fails publishes nothing. The log is saved in the notes too.
+
+    A statement cannot know how large the tables are, so its tasks are sized here, for a join of all deliveries.
     """
     register_tables(tables)
     entries = []
@@ -71,7 +74,8 @@ def run_sql_reports(
         try:
             text = file.read_text(encoding="utf-8")
             rows = output.spark.sql(FIRST_STATEMENT.match(text)[0], args={**DEFAULT_PARAMETERS, **(parameters or {})})
-            output.publish({entry["report"]: rows}, notes={entry["report"]: _description(text)})
+            with tasks_sized_for(tables.deliveries):
+                output.publish({entry["report"]: rows}, notes={entry["report"]: _description(text)})
             entries.append({**entry, "status": "ok", "row_count": output.read(entry["report"]).count()})
         except Exception as error:
             message = f"{type(error).__name__}: {error}".strip().splitlines()[0]

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from stumpline import TableFolder
 from stumpline.operators.context import balls_with_match
 from stumpline.operators.repairs.edits import repointed, without
+from stumpline.plans.reporting import run_sql_reports
 from stumpline.queries import loads, quality
 from stumpline.queries.inputs import stored_tables
 from stumpline.scale import pruning
@@ -100,3 +102,14 @@ def test_links_look_for_their_parents_in_bounded_tasks(spark, season, capsys):
     assert max(map(int, tasks), default=0) >= TASKS
     bowlers = audit.where("column_name = 'bowler_id'").select("null_links", "orphans", "missing_parents")
     assert rows_of(bowlers) == [(BALLS, 0, 0)]
+
+
+def test_sql_reports_run_in_bounded_tasks_and_leave_the_session_as_it_was(spark, season, tmp_path):
+    report = tmp_path / "tasks.sql"
+    report.write_text("SELECT spark_partition_id() AS task FROM (SELECT * FROM deliveries DISTRIBUTE BY id)")
+    tables, output = stored_tables(spark, season), TableFolder(spark, tmp_path / "reports")
+    before = spark.conf.getAll
+    run_sql_reports(tables, [report], output)
+    assert spark.conf.getAll == before
+    sizes = [size for _, size in rows_of(output.read("tasks").groupBy("task").count())]
+    assert sum(sizes) == BALLS and max(sizes) <= 3 * BALLS // TASKS
