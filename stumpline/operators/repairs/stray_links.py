@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stumpline.model import BALL_ROLES, MatchTables
-from stumpline.operators.context import join_parents, keyed_overs, with_match_id
-from stumpline.operators.frames import present
-from stumpline.operators.lookups import join_on_link
+from stumpline.operators.context import with_match_id
+from stumpline.operators.lookups import join_on_link, with_stretch, with_stretch_maps
 from stumpline.operators.repairs.edits import Repair
-from stumpline.operators.totals import ball_totals
+from stumpline.scale.pruning import sift
 from stumpline.scale.scratch import stash
-from stumpline.scale.skew import splittable_join
 
 PLAYER_LINKS = {role: f"{role}_id" for role in BALL_ROLES}
 
@@ -22,48 +20,66 @@ def relink_to_own_match(tables: MatchTables) -> Repair:
 
     A link stays as it is if there is no such row. The report has one row per ball and `role` with a stray link.
     """
-    strays = stash(stray_players(tables))
-    # Strays mostly lead to rows that were loaded earlier, so their range rules out most links before the second join.
-    ranges = strays.groupBy("matches_id").agg(F.min("old_player_id").alias("low"), F.max("old_player_id").alias("high"))
-    overs = splittable_join(with_match_id(tables, keyed_overs(tables)), ranges, ["matches_id"])
-    overs = overs.selectExpr("over_id", "matches_id AS own_match", "low", "high")
-    in_range = " OR ".join(f"{link} BETWEEN low AND high" for link in PLAYER_LINKS.values())
-    # This is the only shuffle of all balls. It sets the few suspects apart, and later steps read just those.
-    placed = join_parents(tables, tables.deliveries, overs, "over_id", "left")
-    balls = stash(placed.withColumn("suspect", F.expr(f"({in_range}) IS TRUE")).drop("low", "high"), "suspect")
-
-    roles = [F.col(link).alias(role) for role, link in PLAYER_LINKS.items()]
-    report = stash(
-        balls.where("suspect")
-        .select(F.col("id").alias("delivery_id"), F.col("own_match").alias("matches_id"), *roles)
-        .unpivot(["delivery_id", "matches_id"], list(BALL_ROLES), "role", "old_player_id")
-        .join(strays, ["matches_id", "old_player_id"])
-        .select("delivery_id", "role", "matches_id", "old_player_id", "name", "new_player_id")
-    )
-    fixes = (
-        present(report, "new_player_id")
-        .groupBy(F.col("delivery_id").alias("id"))
-        .agg(*(F.expr(f"max(new_player_id) FILTER (WHERE role = '{role}') AS new_{role}") for role in BALL_ROLES))
+    line_ups = stash(_line_ups(tables))
+    strays = stash(stray_players(tables, line_ups))
+    # Only the balls that may mention a stray are shuffled, and those only once.
+    suspects, clear = sift(tables.deliveries, PLAYER_LINKS.values(), strays.select("old_player_id"))
+    affected = line_ups.join(strays, ["stretch", "matches_id"], "left_semi")
+    suspects = with_stretch_maps(
+        with_stretch(tables, suspects),
+        homes=affected.select("stretch", F.explode("overs"), "matches_id"),
+        strays=strays.select("stretch", F.struct("matches_id", "old_player_id"), F.struct("name", "new_player_id")),
     )
-    relinked = balls.where("suspect").join(fixes, "id", "left").withColumns(
-        {link: F.coalesce(f"new_{role}", link) for role, link in PLAYER_LINKS.items()}
+    found = (
+        f"try_element_at(strays, struct(own_match AS matches_id, {link} AS old_player_id)) AS stray_{role}"
+        for role, link in PLAYER_LINKS.items()
     )
     columns = tables.deliveries.columns
-    return Repair({"deliveries": balls.where("NOT suspect").select(columns).union(relinked.select(columns))}, report)
+    placed = suspects.withColumn("own_match", F.expr("try_element_at(homes, over_id)"))
+    judged = stash(placed.selectExpr(*columns, "own_match", *found))
+
+    roles = ", ".join(f"'{role}', {link}, stray_{role}" for role, link in PLAYER_LINKS.items())
+    report = (
+        judged.selectExpr("id", "own_match", f"stack({len(PLAYER_LINKS)}, {roles}) AS (role, old_player_id, stray)")
+        .where("stray IS NOT NULL")
+        .selectExpr("id AS delivery_id", "role", "own_match AS matches_id", "old_player_id", "stray.*")
+    )
+    relinked = judged.withColumns(
+        {link: F.coalesce(f"stray_{role}.new_player_id", link) for role, link in PLAYER_LINKS.items()}
+    )
+    return Repair({"deliveries": clear.union(relinked.select(columns))}, report)
 
 
-def stray_players(tables: MatchTables) -> DataFrame:
-    """Each match and foreign `old_player_id` that its balls use, with that `name`'s `new_player_id` in the match."""
+def stray_players(tables: MatchTables, line_ups: DataFrame | None = None) -> DataFrame:
+    """Per stretch and match, each foreign `old_player_id` in use, with that `name`'s `new_player_id` in the match."""
     homes = tables.teams.selectExpr("id AS team_id", "matches_id AS home")
     rosters = tables.players.join(homes, "team_id").selectExpr("id AS old_player_id", "name", "home")
-    line_ups = with_match_id(tables, ball_totals(tables, ["inning_id", *PLAYER_LINKS.values()], ["balls"]))
-    used = line_ups.select("matches_id", F.explode(F.array(*PLAYER_LINKS.values())).alias("old_player_id")).distinct()
-    own_rows = rosters.groupBy(F.col("home").alias("matches_id"), "name").agg(
+    line_ups = _line_ups(tables) if line_ups is None else line_ups
+    used = line_ups.select("stretch", "matches_id", F.explode("players").alias("old_player_id"))
+    strays = join_on_link(tables, used, "deliveries.batter_id", rosters, "inner", key="old_player_id")
+    strays = stash(strays.where("home <> matches_id").drop("home"))
+    namesakes, _ = sift(
+        rosters.withColumn("entry", F.xxhash64("home", "name")),
+        ["entry"],
+        strays.select(F.xxhash64(F.col("matches_id").cast(homes.schema["home"].dataType), "name").alias("entry")),
+    )
+    own_rows = namesakes.groupBy(F.col("home").alias("matches_id"), "name").agg(
         F.min("old_player_id").alias("new_player_id")
     )
+    return strays.join(own_rows, ["matches_id", "name"], "left")
+
+
+def _line_ups(tables: MatchTables) -> DataFrame:
+    """Per stretch and match, the `overs` and the `players` of its balls."""
+    sets = ", ".join(f"collect_set({link})" for link in PLAYER_LINKS.values())
+    balls = with_stretch(tables, tables.deliveries)
+    overs = balls.groupBy("stretch", "over_id").agg(F.expr(f"array_distinct(concat({sets})) AS players"))
     return (
-        join_on_link(tables, used, "deliveries.batter_id", rosters, "inner", key="old_player_id")
-        .where("home <> matches_id")
-        .join(own_rows, ["matches_id", "name"], "left")
-        .drop("home")
+        with_match_id(tables, overs)
+        .repartition("stretch")
+        .groupBy("stretch", "matches_id")
+        .agg(
+            F.collect_set("over_id").alias("overs"),
+            F.array_distinct(F.flatten(F.collect_list("players"))).alias("players"),
+        )
     )

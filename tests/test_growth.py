@@ -113,3 +113,9 @@ def test_sql_reports_run_in_bounded_tasks_and_leave_the_session_as_it_was(spark,
     assert spark.conf.getAll == before
     sizes = [size for _, size in rows_of(output.read("tasks").groupBy("task").count())]
     assert sum(sizes) == BALLS and max(sizes) <= 3 * BALLS // TASKS
+
+
+def test_relinking_shuffles_suspect_balls_once_and_the_others_not_at_all(spark, season, written_plans):
+    report = quality.relink_to_own_match(spark, season)
+    assert_same_rows(report, [(ball, "batter", 1, 0, "Ash", 1) for ball in range(10, 20)])
+    assert sum(ball_shuffles(*written_plans)) == 1 and ball_shuffles(written_plans[-1]) == [0, 0]
