stream_strike_rate_leaders: read each batch twice instead of five times

Symptom: Every batch of balls was read five times, and the overs and innings three times per batch.
Evidence: With 11.1 M balls, separate passes found the range of over ids, the range of batter ids, the crowded parents and the row count; the batches alone made up 55.7 M of the 113.6 M rows read.
Fix: One pass per table counts its links in spans of ids, which gives the ranges, the row count and a bound on the busiest key. The search for hot keys still runs whenever that bound allows one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1835 -> 1136 s, shuffle 4.47 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 4.02 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 226 -> 226 MB; at 6 GB of input CPU 6418 -> 4482 s, shuffle 26.65 -> 24.69 GB, spill 6.78 -> 6.78 GB, read 33.72 -> 23.82 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1916 -> 1182 s, shuffle 4.44 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 6.72 -> 4.71 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from stumpline.scale.pruning import KeyProfile
+
 # `teams` has one row per team per match, and `players` one row per roster entry of such a row.
 TABLE_SCHEMAS = {
     "matches": (
@@ -116,6 +118,7 @@ class MatchTables:
     def __init__(self, open_table: Callable[[str], DataFrame], full_schema: bool = False):
         self._open_table = cache(open_table)
         self._full_schema = full_schema
+        self.profiles: Mapping[tuple[str, str], KeyProfile] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -129,6 +132,12 @@ class MatchTables:
         """The same tables with some of them swapped."""
         return MatchTables(lambda name: frames[name] if name in frames else self[name], self._full_schema)
 
+    def with_profiles(self, profiles: Mapping[tuple[str, str], KeyProfile]) -> MatchTables:
+        """The same tables with `profiles` by table and column, which spare joins their probes. `replace` drops them."""
+        tables = self.replace()
+        tables.profiles = profiles
+        return tables
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in TABLE_NAMES}
 

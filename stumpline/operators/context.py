@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stumpline.functions.scoring import match_year
 from stumpline.model import MatchTables, table_columns
+from stumpline.scale.pruning import KeyProfile
 from stumpline.scale.sizing import is_small, tasks_for
 from stumpline.scale.skew import HotKeys, find_hot_keys, salted_join
 
@@ -56,7 +57,8 @@ def join_parents(tables: MatchTables, rows: DataFrame, parents: DataFrame, link:
     """Join rows to their over, innings or match, spreading those of a parent with too many children for one task."""
     if is_small(parents):
         return rows.join(parents, link, how)
-    return salted_join(rows, parents, link, _crowded_parents(tables[CHILDREN[link]], link), how)
+    crowded = _crowded_parents(tables[CHILDREN[link]], link, tables.profiles.get((CHILDREN[link], link)))
+    return salted_join(rows, parents, link, crowded, how)
 
 
 def with_inning_id(tables: MatchTables, rows: DataFrame) -> DataFrame:
@@ -103,10 +105,12 @@ def balls_with_match(tables: MatchTables, *columns: str) -> DataFrame:
     balls, overs = keyed_balls(tables), keyed_overs(tables)
     if is_small(overs):
         return with_match(tables, balls.join(overs, "over_id"), *columns)
-    crowded = find_hot_keys(balls.select("over_id"), "over_id")
-    return salted_join(balls, with_match(tables, overs, *columns), "over_id", crowded, "inner", tasks_for(balls))
+    profile = tables.profiles.get(("deliveries", "over_id"))
+    crowded = find_hot_keys(balls.select("over_id"), "over_id", profile=profile)
+    tasks = tasks_for(balls, profile.rows if profile else None)
+    return salted_join(balls, with_match(tables, overs, *columns), "over_id", crowded, "inner", tasks)
 
 
 @lru_cache(maxsize=8)
-def _crowded_parents(children: DataFrame, link: str) -> HotKeys:
-    return find_hot_keys(children, link)
+def _crowded_parents(children: DataFrame, link: str, profile: KeyProfile | None) -> HotKeys:
+    return find_hot_keys(children, link, profile=profile)

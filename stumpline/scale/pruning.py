@@ -5,34 +5,68 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stumpline.scale.scratch import stash
 from stumpline.scale.sizing import is_small
 
 RANGES = 32
+# Whole numbers are counted in spans of this many consecutive values. It must be a power of two.
+KEY_SPAN = 64
+HIGHEST_KEY = 2**63 - 1
 # The most rows, of 64 bits each, that `sift` broadcasts.
 SIEVE_WORDS = 1 << 19
 
 
-def near_keys(table: DataFrame, column: str, keys: DataFrame, reach: int = 0) -> DataFrame:
+class KeyProfile(NamedTuple):
+    """A column of so many `rows`, whose non-null values lie in `ranges` and occur `most_per_key` times at most."""
+
+    ranges: tuple[tuple[Any, Any], ...]
+    has_null: bool
+    rows: int
+    most_per_key: int
+
+
+def profile_keys(rows: DataFrame, *columns: str) -> dict[str, KeyProfile]:
+    """The profile of each of the `columns`, from a single pass over the rows. Only a few ranges each are collected."""
+    if not columns:
+        return {}
+    numbered = [name for name in columns if isinstance(rows.schema[name].dataType, IntegralType)]
+    grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, F.lit(name)) for name in columns))
+    parts = (
+        rows.withColumns({name: F.col(name).bitwiseAND(-KEY_SPAN) for name in numbered})
+        .groupingSets([[name] for name in columns], *columns)
+        .agg(grouped_by.alias("column"), F.count("*").alias("rows"))
+        .repartitionByRange(RANGES * len(columns), *columns)
+        .groupBy("column", F.spark_partition_id(), *map(F.isnull, columns))
+        .agg(
+            F.struct(*(F.min(name).alias(name) for name in columns)).alias("low"),
+            F.struct(*(F.max(name).alias(name) for name in columns)).alias("high"),
+            F.sum("rows").alias("rows"),
+            F.max("rows").alias("most"),
+        )
+        .collect()
+    )
+    return {name: _profile(name, [part for part in parts if part.column == name], name in numbered) for name in columns}
+
+
+def near_keys(table: DataFrame, column: str, keys: DataFrame | KeyProfile, reach: int = 0) -> DataFrame:
     """A superset of the rows whose `column` equals a value in the one column of `keys`, null included.
 
     The filter is a few ranges, which reach the scan. Of a Parquet table that was written in the order of `column`,
     as exports and the streams' own tables are, the pages outside them are never read. With `reach`, a numeric key
-    also stands for that many values after it.
+    also stands for that many values after it. Passing the profile of the keys saves reading them again.
     """
     if is_small(table):
         return table
-    values = keys.toDF("key").distinct().repartitionByRange(RANGES, "key")
-    ranges = values.groupBy(F.spark_partition_id(), F.isnull("key")).agg(F.min("key"), F.max("key")).collect()
-    tests = [
-        F.isnull(column) if is_null else F.col(column).between(low, high + reach if reach else high)
-        for _, is_null, low, high in ranges
-    ]
-    return table.where(reduce(or_, tests, F.lit(False)))
+    profile = keys if isinstance(keys, KeyProfile) else profile_keys(keys.toDF("key"), "key")["key"]
+    ranges = [(low, min(high + reach, HIGHEST_KEY) if reach else high) for low, high in profile.ranges]
+    tests = [F.col(column).between(low, high) for low, high in ranges]
+    return table.where(reduce(or_, tests, F.isnull(column) if profile.has_null else F.lit(False)))
 
 
 def sift(rows: DataFrame, columns: Iterable[str], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,3 +91,21 @@ def sift(rows: DataFrame, columns: Iterable[str], keys: DataFrame) -> tuple[Data
         marked = marked.join(F.broadcast(bitmap), word == F.col("_word"), "left")
         marked = marked.select(*rows.columns, hit.alias("_hit"))
     return marked.where("_hit").drop("_hit"), marked.where("NOT _hit").drop("_hit")
+
+
+def _profile(column: str, parts: list[Row], in_spans: bool) -> KeyProfile:
+    """Ranges of spans that touch become one, which makes a filter on them cheaper."""
+    filled = [part for part in parts if part.low[column] is not None]
+    ranges = []
+    for low, high in sorted((part.low[column], part.high[column]) for part in filled):
+        if in_spans:
+            high += KEY_SPAN - 1
+            if ranges and ranges[-1][1] + 1 == low:
+                low, _ = ranges.pop()
+        ranges.append((low, high))
+    return KeyProfile(
+        ranges=tuple(ranges),
+        has_null=len(filled) < len(parts),
+        rows=sum(part.rows for part in parts),
+        most_per_key=max((part.most for part in filled), default=0),
+    )

@@ -29,10 +29,13 @@ def is_small(frame: DataFrame) -> bool:
     return sum(int(inputs.apply(i).computeStats().sizeInBytes()) for i in range(inputs.size())) <= limit
 
 
-def tasks_for(table: DataFrame) -> int:
-    """How many tasks share the rows of a stored table, at least one per core. Parquet's footers give the count."""
-    spark = table.sparkSession
-    return max(spark.sparkContext.defaultParallelism, math.ceil(table.count() / _rows_per_task(table)))
+def tasks_for(table: DataFrame, rows: int | None = None) -> int:
+    """How many tasks share the rows of a stored table, at least one per core. Parquet's footers give the count.
+
+    A stream's batch is read in full to be counted, so pass its number of `rows` if that is known.
+    """
+    rows = table.count() if rows is None else rows
+    return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _rows_per_task(table)))
 
 
 def tasks_sized_for(table: DataFrame) -> AbstractContextManager[None]:

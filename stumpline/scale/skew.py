@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stumpline.scale.pruning import KeyProfile
 from stumpline.scale.scratch import stash
 from stumpline.scale.sizing import is_small
 
@@ -24,17 +25,25 @@ MOST_SALTS = 1_000_000
 HotKeys = Mapping[Hashable, int]
 
 
-def find_hot_keys(rows: DataFrame, key: str, locate: Callable[[DataFrame], DataFrame] | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame,
+    key: str,
+    locate: Callable[[DataFrame], DataFrame] | None = None,
+    profile: KeyProfile | None = None,
+) -> HotKeys:
     """The values of `key` with too many rows for one task, each with the number of tasks it needs.
 
     The answer comes from a sample and only steers where rows go. If the rows get their key through a join, `locate`
     makes that join for the sample alone. Two keys per shuffle partition are enough: any key beyond those has less than
-    half an even partition's rows, so it cannot unbalance one.
+    half an even partition's rows, so it cannot unbalance one. If the `profile` of `key` shows that no value is hot,
+    the rows are not read.
     """
     if is_small(rows):
         return {}
     settings = rows.sparkSession.conf
     limit = int(settings.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY)))
+    if profile and profile.most_per_key <= limit:
+        return {}
     quota = min(limit, SAMPLED_ROWS_PER_KEY)
     sample = _sample_of(rows, quota / limit)
     keys = (locate(sample) if locate else sample).select(key).dropna()

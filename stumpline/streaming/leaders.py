@@ -8,12 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stumpline.model import MatchTables
 from stumpline.operators.players.strike_rates import batter_totals, top_batters_by_year
-from stumpline.scale.pruning import near_keys
+from stumpline.scale.pruning import near_keys, profile_keys
+from stumpline.scale.sizing import is_small
 from stumpline.sources.table_folder import TableFolder
 from stumpline.streaming import plumbing
 
 LEADERS = "leaders"
 BATTER_YEAR = ["name", "year"]
+# For each table on the way from a ball to its batter and its match, the links to follow and where they lead.
+FOLLOWED_LINKS = {
+    "deliveries": {"over_id": "overs", "batter_id": "players"},
+    "overs": {"inning_id": "innings"},
+    "innings": {"matches_id": "matches"},
+}
 
 
 def start_leaderboard(
@@ -45,8 +52,12 @@ def read_leaderboard(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _reached_from(balls: DataFrame, tables: MatchTables) -> MatchTables:
-    overs = near_keys(tables.overs, "id", balls.select("over_id"))
-    innings = near_keys(tables.innings, "id", overs.select("inning_id"))
-    matches = near_keys(tables.matches, "id", innings.select("matches_id"))
-    players = near_keys(tables.players, "id", balls.select("batter_id"))
-    return MatchTables.of(deliveries=balls, overs=overs, innings=innings, matches=matches, players=players)
+    """The ranges of ids that the balls lead to. The pass that finds them also counts the rows for the joins."""
+    reached, profiles = {"deliveries": balls}, {}
+    for child, links in FOLLOWED_LINKS.items():
+        reached |= {parent: tables[parent] for parent in links.values()}
+        to_large_tables = [link for link, parent in links.items() if not is_small(tables[parent])]
+        for link, profile in profile_keys(reached[child], *to_large_tables).items():
+            reached[links[link]] = near_keys(tables[links[link]], "id", profile)
+            profiles[child, link] = profile
+    return MatchTables.of(**reached).with_profiles(profiles)

@@ -85,10 +85,23 @@ def test_edits_pass_untouched_balls_without_a_shuffle_however_full_the_sieve(spa
     assert_same_rows(edited, expected)
 
 
+def test_keys_of_any_type_are_profiled_together_and_ranges_that_touch_become_one(spark):
+    rows = spark.createDataFrame([(0, "a"), (1, "a"), (64, "a"), (None, "a")], "number long, text string")
+    assert pruning.profile_keys(rows, "number", "text") == {
+        "number": pruning.KeyProfile(((0, 127),), has_null=True, rows=4, most_per_key=2),
+        "text": pruning.KeyProfile((("a", "a"),), has_null=False, rows=4, most_per_key=4),
+    }
+    assert pruning.profile_keys(rows.limit(0), "number") == {"number": pruning.KeyProfile((), False, 0, 0)}
+
+
+@pytest.mark.parametrize("profiled", [False, True])
 @pytest.mark.parametrize("over", ["over_id", "least(over_id, 99)"])
-def test_balls_meet_their_match_in_bounded_tasks_even_if_one_over_has_most(spark, season, over):
+def test_balls_meet_their_match_in_bounded_tasks_even_if_one_over_has_most(spark, season, over, profiled):
     tables = stored_tables(spark, season)
     tables = tables.replace(deliveries=tables.deliveries.withColumn("over_id", F.expr(over)))
+    if profiled:
+        profile = pruning.profile_keys(tables.deliveries, "over_id")["over_id"]
+        tables = tables.with_profiles({("deliveries", "over_id"): profile})
     with with_settings(spark, {ROWS_PER_KEY: "20"}):
         per_task = balls_with_match(tables, "year").groupBy(F.spark_partition_id()).count()
         sizes = [size for _, size in rows_of(per_task)]

@@ -13,6 +13,8 @@ from stumpline import MatchStore, TableFolder
 from stumpline.operators.quality.inventory import match_summaries
 from stumpline.queries import plain_sql
 from stumpline.queries.inputs import stored_tables
+from stumpline.scale import skew
+from stumpline.session import with_settings
 from stumpline.sources.datasets import UPDATES_SCHEMA
 from stumpline.streaming import intake, leaders, match_updates, plumbing, scoreboard, win_records
 from tests.support.by_hand import raw_data
@@ -94,6 +96,38 @@ def test_strike_rate_leaders(spark, feed, messy):
     )
 
 
+@pytest.mark.parametrize(("rows_per_key", "passes", "samples"), [(100, 2, 0), (5, 3, 1)])
+def test_the_leaders_read_a_batch_twice_unless_an_over_is_crowded(
+    spark, as_if_large, tmp_path, monkeypatch, rows_per_key, passes, samples
+):
+    rows = {
+        "matches": [{"id": 1, "match_date": date(2019, 5, 1)}, {"id": 2}],
+        "innings": [{"id": 1, "matches_id": 1}, {"id": 2, "matches_id": 2}],
+        "overs": [{"id": over, "inning_id": inning} for over, inning in [(-1, 1), (2, 1), (2, 1), (3, 2), (4, None)]],
+        "players": [{"id": 1, "name": "Ash"}, {"id": 2**63 - 1}],
+    }
+    tables = stored_tables(spark, write_stored_tables(tmp_path, rows))
+    # Every ball has the same id. Over 2 is stored twice, so its ball counts twice; the last six lead nowhere.
+    links = [*[(-1, 1)] * 6, (2, 2**63 - 1), (3, 1), (4, 1), (None, 1), (999, 1), (-1, None), (-1, 999)]
+    balls = [{"id": 7, "over_id": over, "batter_id": batter, "runs_batter": 2} for over, batter in links]
+    (tmp_path / "inbox").mkdir()
+    sampled, sample_of = [], skew._sample_of
+    monkeypatch.setattr(skew, "_sample_of", lambda *args: sampled.append(args) or sample_of(*args))
+
+    def balls_read(name, sent):
+        write_table(tmp_path / "inbox", name, plumbing.STREAM_SCHEMAS["deliveries"], sent)
+        with with_settings(spark, {skew.ROWS_PER_KEY: str(rows_per_key)}):
+            stream = plumbing.arrivals(spark, "deliveries", tmp_path / "inbox")
+            job = leaders.start_leaderboard(stream, tables, f"{tmp_path}/leaders")
+            job.awaitTermination()
+        return job.lastProgress.numInputRows
+
+    read = balls_read("odd", balls), balls_read("empty", [])
+    expected = [("Ash", 2019, 12, 6, 200.0, 1), (None, 2019, 4, 2, 200.0, 1)]
+    assert_same_rows(leaders.read_leaderboard(spark, f"{tmp_path}/leaders"), expected)
+    assert read == (passes * len(balls), 0) and len(sampled) == samples
+
+
 @pytest.mark.parametrize("block_bits", [6, scoreboard.BLOCK_BITS])
 def test_scoreboard(spark, feed, messy, block_bits):
     def start(balls, wickets, output):
