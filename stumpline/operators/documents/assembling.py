@@ -14,7 +14,7 @@ from stumpline.functions.scoring import sums
 from stumpline.model import BALL_ROLES, MatchTables, table_columns
 from stumpline.operators.context import join_parents, keyed_innings, keyed_overs, with_match_id
 from stumpline.operators.frames import present, stacked
-from stumpline.operators.lookups import players_by_stretch, with_name, with_stretch, with_stretch_maps
+from stumpline.operators.lookups import hot_players, players_by_stretch, with_name, with_stretch, with_stretch_maps
 from stumpline.scale.pruning import sift
 from stumpline.scale.sizing import is_small
 
@@ -120,7 +120,11 @@ def _passages(balls: DataFrame) -> DataFrame:
 
 def _balls(tables: MatchTables, overs: DataFrame) -> DataFrame:
     """The `json` of each ball and its place in a match, which is null if none of the `overs` is its own."""
-    dismissals = with_name(tables, tables.wickets, "wickets.player_out_id", "player_out")
+    # Two left joins that are salted alike share one scan and one shuffle of the players.
+    hot_ids = hot_players(tables, "deliveries", "wickets")
+    links = [f"{role}_id" for role in BALL_ROLES]
+    names = players_by_stretch(tables, tables.players.select("id", "name"), links, "left", hot_ids)
+    dismissals = with_name(tables, tables.wickets, "wickets.player_out_id", "player_out", "left", hot_ids)
     wickets = (
         with_stretch(tables, present(dismissals, "delivery_id"), "delivery_id")
         .groupBy("stretch", "delivery_id")
@@ -139,7 +143,7 @@ def _balls(tables: MatchTables, overs: DataFrame) -> DataFrame:
     places = join_parents(tables, balls.select("stretch", "over_id").distinct(), overs, "over_id")
     balls = with_stretch_maps(
         balls,
-        names=players_by_stretch(tables, tables.players.select("id", "name"), [f"{role}_id" for role in BALL_ROLES]),
+        names=names,
         places=places.select("stretch", "over_id", F.struct("matches_id", "inning_id")),
         wickets=wickets,
         extras=extras,

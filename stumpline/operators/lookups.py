@@ -6,6 +6,7 @@ whenever the table that is looked up is too large to broadcast.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from functools import lru_cache
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from stumpline.model import MENTIONS, MatchTables, mentions_of
-from stumpline.operators.frames import stacked
+from stumpline.operators.frames import present, stacked
 from stumpline.scale.sizing import is_small
 from stumpline.scale.skew import HotKeys, find_hot_keys, salted_join
 
@@ -24,20 +25,38 @@ LINK_NAMED = {f"{link.table}.{link.column}": link for link in MENTIONS}
 
 
 def join_on_link(
-    tables: MatchTables, rows: DataFrame, link: str, lookup: DataFrame, how: str, key: str | None = None
+    tables: MatchTables,
+    rows: DataFrame,
+    link: str,
+    lookup: DataFrame,
+    how: str,
+    key: str | None = None,
+    hot_ids: HotKeys | None = None,
 ) -> DataFrame:
-    """Join on the values of `link`, written 'table.column'. Both sides hold them in that column, or in `key`."""
+    """Join on the values of `link`, written 'table.column'. Both sides hold them in that column, or in `key`.
+
+    The link's table is searched for its `hot_ids` unless they are given.
+    """
     table, column, parent = LINK_NAMED[link]
     if is_small(lookup):
         return rows.join(lookup, key or column, how)
-    hot_ids = _hot_ids(tables[table], *mentions_of(parent)[table])
+    if hot_ids is None:
+        hot_ids = _hot_ids(tables[table], *mentions_of(parent)[table])
     return salted_join(rows, lookup, key or column, hot_ids, how)
 
 
-def with_name(tables: MatchTables, rows: DataFrame, link: str, name: str = "name", how: str = "left") -> DataFrame:
+def with_name(
+    tables: MatchTables,
+    rows: DataFrame,
+    link: str,
+    name: str = "name",
+    how: str = "left",
+    hot_ids: HotKeys | None = None,
+) -> DataFrame:
     """Add, as column `name`, the name of the team or player row that `link` points at."""
     _, column, parent = LINK_NAMED[link]
-    return join_on_link(tables, rows, link, tables[parent].selectExpr(f"id AS {column}", f"name AS {name}"), how)
+    names = tables[parent].selectExpr(f"id AS {column}", f"name AS {name}")
+    return join_on_link(tables, rows, link, names, how, hot_ids=hot_ids)
 
 
 def with_player(tables: MatchTables, rows: DataFrame, role: str, name: str = "name") -> DataFrame:
@@ -88,14 +107,25 @@ def with_stretch_maps(balls: DataFrame, **lookups: DataFrame) -> DataFrame:
     return balls.join(entries.repartition("stretch").groupBy("stretch").agg(*maps), "stretch", "left")
 
 
-def players_by_stretch(tables: MatchTables, lookup: DataFrame, links: Iterable[str]) -> DataFrame:
+def players_by_stretch(
+    tables: MatchTables, lookup: DataFrame, links: Iterable[str], how: str = "inner", hot_ids: HotKeys | None = None
+) -> DataFrame:
     """Each stretch with those ids and values of `lookup` at which the `links` of its balls point."""
     used = with_stretch(tables, tables.deliveries).select("stretch", F.explode(F.array(*links)).alias("player"))
-    values = lookup.toDF("player", "value")
-    found = join_on_link(tables, used.distinct(), "deliveries.batter_id", values, "inner", key="player")
+    used, values = present(used, "player").distinct(), lookup.toDF("player", "value")
+    found = join_on_link(tables, used, "deliveries.batter_id", values, how, key="player", hot_ids=hot_ids)
     return found.select("stretch", "player", "value")
 
 
+def hot_players(tables: MatchTables, *mentioned_in: str) -> HotKeys:
+    """The players that are hot in any of the named tables, each with the most tasks that one of those needs."""
+    hot_ids = Counter()
+    if not is_small(tables.players):
+        for table in mentioned_in:
+            hot_ids |= Counter(_hot_ids(tables[table], *mentions_of("players")[table]))
+    return hot_ids
+
+
 @lru_cache(maxsize=8)
 def _hot_ids(table: DataFrame, *links: str) -> HotKeys:
     """The ids that are hot across all `links`, such as a ball's three players. One sample serves all their joins."""

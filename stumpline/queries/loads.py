@@ -25,6 +25,7 @@ from stumpline.queries.inputs import (
 )
 from stumpline.scale.scratch import new_folder
 from stumpline.scale.sizing import tasks_sized_for, use_all_cores
+from stumpline.scale.skew import estimated_rows
 from stumpline.sources.archives import member_documents
 from stumpline.sources.datasets import table_path
 from stumpline.sources.match_store import MatchStore
@@ -90,7 +91,7 @@ def export_match_documents(spark: SparkSession, data_dir: str, output: str | Non
     """
     location = table_path(output or new_folder(spark, "export"), "match_files")
     tables = stored_tables(spark, data_dir)
-    with tasks_sized_for(tables.deliveries):
+    with tasks_sized_for(tables.deliveries, count=estimated_rows):
         documents = match_documents(tables).selectExpr("*", "matches_id || '.json' AS doc_id")
         write_parquet(documents, location)
     written = use_all_cores(spark.read.schema(documents.schema).parquet(location))

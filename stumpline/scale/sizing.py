@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
@@ -38,11 +39,12 @@ def tasks_for(table: DataFrame, rows: int | None = None) -> int:
     return max(table.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / _rows_per_task(table)))
 
 
-def tasks_sized_for(table: DataFrame) -> AbstractContextManager[None]:
+def tasks_sized_for(table: DataFrame, count: Callable[[DataFrame], int] | None = None) -> AbstractContextManager[None]:
     """Let the jobs inside the block meet a growing `table` with more tasks rather than larger ones.
 
     Spark sizes tasks by compressed bytes and stops at a fixed number of partitions. Ids take ten times as much room in
     memory, so that every sort of them would spill. A session that already asks for smaller tasks keeps them.
+    `count` is a way to get the number of rows without a scan of its own.
     """
     spark = table.sparkSession
     if is_small(table):
@@ -55,7 +57,8 @@ def tasks_sized_for(table: DataFrame) -> AbstractContextManager[None]:
     }
     in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     sizes = {key: str(min(in_bytes(spark.conf.get(key)), limit)) for key, limit in limits.items()}
-    tasks = max(spark._jsparkSession.sessionState().conf().numShufflePartitions(), tasks_for(table))
+    needed = tasks_for(table, count(table) if count else None)
+    tasks = max(spark._jsparkSession.sessionState().conf().numShufflePartitions(), needed)
     return with_settings(spark, {**sizes, "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks)})
 
 

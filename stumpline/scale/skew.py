@@ -41,10 +41,9 @@ def find_hot_keys(
     if is_small(rows):
         return {}
     settings = rows.sparkSession.conf
-    limit = int(settings.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY)))
+    limit, quota = _limit_and_quota(rows)
     if profile and profile.most_per_key <= limit:
         return {}
-    quota = min(limit, SAMPLED_ROWS_PER_KEY)
     sample = _sample_of(rows, quota / limit)
     keys = (locate(sample) if locate else sample).select(key).dropna()
     counts = keys.groupBy(key).agg(F.count("*").alias("seen")).where(F.col("seen") > quota)
@@ -52,6 +51,12 @@ def find_hot_keys(
     return {value: min(math.ceil(seen / quota), MOST_SALTS) for value, seen in busiest.collect()}
 
 
+def estimated_rows(rows: DataFrame) -> int:
+    """About how many rows a table has. If it is searched for hot keys anyway, this takes no further pass over it."""
+    limit, quota = _limit_and_quota(rows)
+    return _sample_of(rows, quota / limit).count() * limit // quota
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, key: str, hot_keys: HotKeys, how: str, tasks: int | None = None
 ) -> DataFrame:
@@ -83,6 +88,12 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how
     return rows.join(lookup if is_small(lookup) else stash(lookup), list(keys), how)
 
 
+def _limit_and_quota(rows: DataFrame) -> tuple[int, int]:
+    """How many rows make a key hot: in the table, and in its sample."""
+    limit = int(rows.sparkSession.conf.get(ROWS_PER_KEY, str(DEFAULT_ROWS_PER_KEY)))
+    return limit, min(limit, SAMPLED_ROWS_PER_KEY)
+
+
 @lru_cache(maxsize=8)
 def _sample_of(rows: DataFrame, fraction: float) -> DataFrame:
     """One scan of a table serves all searches for its hot keys. Its own ids are never among them."""

@@ -9,6 +9,7 @@ from stumpline.model import BALL_ROLES, OWNERS, TABLE_NAMES
 from stumpline.queries import loads
 from tests.support.by_hand import Document
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.messy_tables import write_stored_tables
 from tests.support.sessions import sample_dir
 
 
@@ -77,6 +78,26 @@ def test_every_match_becomes_its_document(spark, data_dir):
         assert verdict == [listed, len(read.balls), len(read.wickets), read.reason]
 
 
+def test_null_dangling_and_repeated_ids_are_exported_as_they_are_stored(spark, as_if_large, tmp_path):
+    tables = {
+        "matches": [{"id": 1}],
+        "innings": [{"id": 1, "matches_id": 1}],
+        "overs": [{"id": 1, "inning_id": 1}, {"id": 2, "inning_id": 1}],
+        "players": [{"id": 1, "name": "Ash"}, {"id": 2}, *[{"id": 3, "name": "Birch"}] * 2],
+        "deliveries": [
+            *[{"id": 1, "over_id": 1, "batter_id": 1, "bowler_id": 2, "non_striker_id": 99}] * 2,
+            {"id": 2, "over_id": 1},
+            {"id": 3, "batter_id": 1},
+            {"id": 4, "over_id": 99, "batter_id": 1},
+        ],
+        "wickets": [{"id": 1, "delivery_id": 2, "player_out_id": 3}, {"id": 2, "delivery_id": 2}],
+    }
+    (exported,) = loads.export_match_documents(spark, write_stored_tables(tmp_path, tables)).collect()
+    balls = [*[{"batter": "Ash", "runs": {}}] * 2, {"runs": {}, "wickets": [*[{"player_out": "Birch"}] * 2, {}]}]
+    assert json.loads(exported.body)["innings"] == [{"overs": [{"deliveries": balls}, {"deliveries": []}]}]
+    assert (exported.n_deliveries, exported.n_wickets) == (3, 3)
+
+
 def test_an_exported_store_loads_into_the_same_rows(spark, tmp_path):
     store, export = str(tmp_path / "store"), str(tmp_path / "export")
     loads.load_match_folder(spark, sample_dir("sf0.001"), store)

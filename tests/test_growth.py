@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stumpline import TableFolder
 from stumpline.operators.context import balls_with_match
+from stumpline.operators.documents.assembling import match_documents
 from stumpline.operators.repairs.edits import repointed, without
 from stumpline.plans.reporting import run_sql_reports
 from stumpline.queries import loads, quality
@@ -26,7 +27,7 @@ BALLS, TASKS = 3700, 37
 def season(spark, tmp_path):
     """Two matches, planned as if large. In the second, the first over's batter is a row of the first match."""
     tables = {
-        "matches": [{"id": match} for match in (0, 1)],
+        "matches": [{"id": match, "player_of_match_id": match} for match in (0, 1)],
         "teams": [{"id": match, "matches_id": match, "name": "Arden"} for match in (0, 1)],
         "players": [{"id": match, "team_id": match, "name": "Ash"} for match in (0, 1)],
         "innings": [{"id": match, "matches_id": match} for match in (0, 1)],
@@ -35,6 +36,7 @@ def season(spark, tmp_path):
             {"id": ball, "over_id": ball // 10, "batter_id": 0 if ball < 20 else ball // 10 % 2, "runs_batter": 1}
             for ball in range(BALLS)
         ],
+        "wickets": [{"id": 0, "delivery_id": 0, "player_out_id": 0}],
     }
     with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: str(BALLS // TASKS)}):
         yield write_stored_tables(tmp_path, tables)
@@ -72,6 +74,29 @@ def test_an_export_shuffles_the_balls_twice(spark, season, written_plans):
     assert sum(ball_shuffles(*written_plans)) == 2
 
 
+def test_an_export_sizes_its_tasks_without_a_scan_to_count_the_balls(spark, season, written_plans, monkeypatch):
+    frame = type(spark.range(0))
+    counted, count = [], frame.count
+    monkeypatch.setattr(frame, "count", lambda rows: counted.extend(rows.inputFiles()) or count(rows))
+    with with_settings(spark, {ROWS_PER_KEY: "500"}):
+        loads.export_match_documents(spark, season)
+    assert not any("stored_deliveries" in file for file in counted)
+    tasks = re.search(r"Exchange hashpartitioning\(stretch#\d+L, (\d+)\)", written_plans[-1])
+    assert int(tasks[1]) == pytest.approx(TASKS, rel=0.1)
+
+
+@pytest.mark.parametrize(("rows_per_key", "salted"), [(BALLS, False), (500, True)])
+def test_balls_and_wickets_are_named_from_one_scan_of_the_players(spark, season, capsys, rows_per_key, salted):
+    with with_settings(spark, {ROWS_PER_KEY: str(rows_per_key), "spark.sql.maxMetadataStringLength": "1000"}):
+        documents = match_documents(stored_tables(spark, season))
+        assert [row.n_deliveries for row in documents.collect()] == [BALLS // 2] * 2
+        documents.explain()
+    executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    # The other two scans are for the rosters and the players of the match.
+    assert executed.count("stored_players.parquet") == 3
+    assert ("LocalTableScan [player" in executed) == salted
+
+
 @pytest.mark.parametrize("words", [1, pruning.SIEVE_WORDS])
 def test_edits_pass_untouched_balls_without_a_shuffle_however_full_the_sieve(spark, season, capsys, monkeypatch, words):
     monkeypatch.setattr(pruning, "SIEVE_WORDS", words)
