@@ -75,6 +75,10 @@ class KeyedSink:
             changes = nearby.join(only.select(wanted), "_wanted", "left_semi").drop("_wanted")
         return self._latest(changes).drop("batch_id")
 
+    def snapshot(self, only: DataFrame) -> DataFrame:
+        """Like `read`, for rows that several steps need: they are picked out of the table's history only once."""
+        return stash(self.read(only))
+
     def changes(self) -> DataFrame:
         """The rows as published, each with its `batch_id`."""
         return self._folder.read(CHANGES)

@@ -78,7 +78,7 @@ def start_scoreboard(
         pieces = plumbing.KeyedSink(spark, f"{location}/pieces", PIECE_KEYS)
         pieces.write(_changed_pieces(stash(reported), overs), batch_id)
         changed_innings = pieces.changed_by(batch_id).select(KEYS)
-        plumbing.KeyedSink(spark, location, KEYS).write(_scores(pieces.read(changed_innings)), batch_id)
+        plumbing.KeyedSink(spark, location, KEYS).write(_scores(pieces.snapshot(changed_innings)), batch_id)
 
     return plumbing.start(reports, location, publish, every)
 

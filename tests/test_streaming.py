@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from stumpline import MatchStore, TableFolder
 from stumpline.operators.quality.inventory import match_summaries
@@ -194,6 +195,35 @@ def test_a_block_of_the_scoreboard_reports_one_row_whatever_its_overs(spark, as_
     assert [rows.count() for rows in reported] == [1]
 
 
+def test_the_scoreboard_looks_up_its_stored_pieces_once_per_batch(spark, as_if_large, tmp_path, monkeypatch):
+    overs = spark.createDataFrame([(1, 10), (1, 10), (2, None)], "id long, inning_id long")
+    balls = [(0, 1, 1), (2, 1, 2), (3, 1, None), (4, 1, 4), (5, None, 6), (6, 2, 8)]
+    odd = {
+        "deliveries": [{"id": ball, "over_id": over, "runs_batter": runs} for ball, over, runs in balls],
+        "wickets": [{"id": 1, "delivery_id": ball} for ball in (2, 2, 5, 6, 99, None)],
+    }
+    from_pieces, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **kwargs):
+        from_pieces.append(any("/scores/pieces/" in file for file in writer._df.inputFiles()))
+        write(writer, *args, **kwargs)
+
+    def lookups_for(name, arrived):
+        from_pieces.clear()
+        for kind, rows in arrived.items():
+            (tmp_path / kind).mkdir(exist_ok=True)
+            write_table(tmp_path / kind, name, plumbing.STREAM_SCHEMAS[kind], rows)
+        streams = (plumbing.arrivals(spark, kind, tmp_path / kind) for kind in arrived)
+        scoreboard.start_scoreboard(*streams, overs, f"{tmp_path}/scores", block_bits=1).awaitTermination()
+        return sum(from_pieces)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    lookups = lookups_for("odd", odd), lookups_for("empty", dict.fromkeys(odd, []))
+    expected = [(10, 7, 4, 4, 2, 3), (None, 8, 1, 6, 1, None)]
+    assert_same_rows(scoreboard.read_scoreboard(spark, f"{tmp_path}/scores"), expected)
+    assert lookups == (1, 0)
+
+
 def test_the_scoreboard_reads_blocks_that_were_saved_with_zlib():
     saved = zlib.compress(np.array([[7, 3, 1, 4, 0], [1, 0, 0, -4, 1]], scoreboard.SLOT_TYPE).tobytes(), level=3)
     assert scoreboard._thawed(saved, len(scoreboard.SLOT)).tolist() == [[7, 3, 1, 4, 0], [8, 3, 1, 0, 1]]
